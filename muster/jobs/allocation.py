@@ -120,7 +120,7 @@ def max_fill_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def repull_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Allocate again without the shifts that have passed, and merge in only the differences."""
     campaign = Campaign(spark, data_dir)
-    audience = materialize(campaign.audience, "audience")
+    audience, requested = materialize(campaign.audience, "audience"), campaign.stored_shifts
     table = StoredTable(spark, f"{output_folder(spark, output)}/assignment")
 
     def assign(shifts: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def repull_changes(spark: SparkSession, data_dir: str, output: str | None = None
 
     old, new = concurrently(
         spark,
-        lambda: table.write(assign(campaign.shifts)),
-        lambda: assign(upcoming(campaign.shifts, NOW)),
+        lambda: table.write(assign(requested)),
+        lambda: assign(upcoming(requested, NOW)),
     )
     changes = materialize(assignment_changes(old, new), "changes")
     merge_changes(table, changes)
@@ -140,7 +140,8 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested shift has enough people in range, and how many it got."""
     campaign = Campaign(spark, data_dir)
     candidates = campaign.candidates()
-    return reports.coverage(candidates, first_fit(candidates, RULES), campaign.shifts, RULES.rate)
+    assignment = first_fit(candidates, RULES)
+    return reports.coverage(candidates, assignment, campaign.stored_shifts, RULES.rate)
 
 
 def shift_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,11 +155,9 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every stage of the main pull, and whether an empty one would stop it."""
     campaign = Campaign(spark, data_dir)
     audience, shifts = concurrently(
-        spark,
-        lambda: materialize(campaign.audience, "audience"),
-        lambda: materialize(campaign.shifts, "shifts"),
+        spark, lambda: materialize(campaign.audience, "audience"), lambda: campaign.stored_shifts
     )
-    candidates = campaign.candidates(audience=audience, shifts=shifts)
+    candidates = campaign.candidates(audience=audience)
     assignment = first_fit(candidates, RULES)
     return reports.stage_counts(campaign.sources, shifts, audience, candidates, assignment)
 

@@ -64,6 +64,11 @@ class Campaign:
         """The shifts under sign-up requests."""
         return under_requests(self.catalog, self.sources.job_requests, (SIGNUP,), RULES.radius)
 
+    @cached_property
+    def stored_shifts(self) -> DataFrame:
+        """``shifts``, computed once for jobs that read them several times."""
+        return materialize(self.shifts, "shifts")
+
     @cached_property
     def weekly_shifts(self) -> DataFrame:
         """Those of ``shifts`` that the weekly list is for."""
@@ -72,7 +77,7 @@ class Campaign:
     @cached_property
     def quotas(self) -> DataFrame:
         """The text quota of each of ``shifts``."""
-        return shift_quotas(self.shifts, RULES.rate)
+        return shift_quotas(self.stored_shifts, RULES.rate)
 
     @cached_property
     def pasted_ids(self) -> DataFrame:
@@ -107,7 +112,7 @@ class Campaign:
         """The stored candidates of the main pull, or of one with other people, shifts or rules."""
         matching = match_by_radius(
             self.audience if audience is None else audience,
-            self.shifts if shifts is None else shifts,
+            self.stored_shifts if shifts is None else shifts,
             self.sources.zip_pairs,
             rules,
             nearest_only,

@@ -148,7 +148,7 @@ def pull_with_learned_rates(
 ) -> DataFrame:
     """Fill each requested shift until its invitees' learned chances add up to its open places."""
     sources = Sources.from_folder(spark, data_dir)
-    store = ListStore(spark, output_folder(spark, output), history=sources)
+    store = ListStore(spark, output_folder(spark, output))
     model = acceptance.AcceptanceModel.learn(sources, before=NOW)
     model.save(spark, f"{store.root}/models/acceptance")
     allocator = acceptance.LearnedRateAllocator(model, sources.contacts, NOW)
@@ -201,8 +201,9 @@ def pull_cascade_restart(
 
     store = ListStore(spark, root)
     run_cascade(sources, store, tiers)
-    sizes = store.cells().groupBy("table_name").agg(F.count("*").alias("list_rows"))
-    return store.ledger().join(sizes, "table_name", "left").fillna(0, ["list_rows"])
+    ledger = store.ledger()
+    sizes = store.cells(ledger).groupBy("table_name").agg(F.count("*").alias("list_rows"))
+    return ledger.join(sizes, "table_name", "left").fillna(0, ["list_rows"])
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -231,14 +232,15 @@ def _tiers() -> list[PullSpec]:
 
 def _run(spark: SparkSession, data_dir: str, output: str | None, spec: PullSpec) -> DataFrame:
     sources = Sources.from_folder(spark, data_dir)
-    return _publish(Pull(sources, ListStore(spark, output_folder(spark, output), sources), spec))
+    store = ListStore(spark, output_folder(spark, output), history=sources)
+    return _publish(Pull(sources, store, spec))
 
 
 def _run_statewide(
     spark: SparkSession, data_dir: str, output: str | None, spec: StatewideSpec
 ) -> DataFrame:
     sources = Sources.from_folder(spark, data_dir)
-    return publish_statewide(sources, ListStore(spark, output_folder(spark, output), sources), spec)
+    return publish_statewide(sources, ListStore(spark, output_folder(spark, output)), spec)
 
 
 def _publish(pull: Pull) -> DataFrame:

@@ -7,12 +7,21 @@ per person and sign-up event, with the drawn shift and its ``proximity_rank``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.operators.skew import first_per_group, hot_groups, nulls_last, spread_join
+from muster.operators.skew import (
+    DEFAULT_HOT_ROWS,
+    SALT,
+    first_per_group,
+    hot_groups,
+    nulls_last,
+    salt,
+    spread_join,
+)
 from muster.session import concurrently
 from muster.settings import Rules
 from muster.storage.scratch import materialize
@@ -21,6 +30,8 @@ NAMES = ("first_name", "last_name")
 # The order in which one of a person's rows is preferred when several would do.
 _PERSON_ORDER = ("phone", "zip", *NAMES, "state")
 _OFFER = ("mobilize_id", "event_id", "request_id", "distance", "capacity", "attendee_count")
+# The usual number of shifts in a person's range. It only serves to size tasks.
+_FAN_OUT = 20
 
 
 @dataclass(frozen=True)
@@ -64,24 +75,35 @@ def match_by_radius(
     With ``nearest_only`` the result stops at rank ``rules.depth``. Those rows are exactly the
     same as without, but events that cannot be among them are never joined to people.
     """
+    spark = audience.sparkSession
     place = ["zip", "state"] if rules.same_state else ["zip"]
-    homes = first_per_group(audience.dropna(subset=place), ["external_id", *place], _PERSON_ORDER)
-    offers = _offers(shifts, zip_pairs).withColumnRenamed("event_state", "state")
-    offers = offers.select(*place, *_OFFER)
 
     def stored_offers() -> DataFrame:
-        stored = materialize(offers, "offers")
-        if not nearest_only:
-            return stored
-        return materialize(_within_depth(stored, shifts, place, rules.depth), "offers")
+        offers = materialize(_offers(shifts, zip_pairs, place), "offers")
+        if nearest_only:
+            return materialize(_within_depth(offers, shifts, place, rules.depth), "offers")
+        return offers
 
-    people, offered = concurrently(
-        audience.sparkSession, lambda: materialize(homes, "homes"), stored_offers
+    homes, offers = concurrently(
+        spark, lambda: materialize(_homes(audience, place), "homes"), stored_offers
+    )
+    count, hot = concurrently(spark, homes.count, lambda: hot_groups(homes, place, _FAN_OUT))
+    people = homes.select("external_id", "phone", *place, "is_only_home")
+    people, offers, keys = salt(people, offers, place, hot)
+
+    # Someone with one home, as nearly everyone has, gets all their matches in the task that
+    # joins them. They are drawn and ranked right there, so the largest table is never shuffled.
+    tasks = max(spark.sparkContext.defaultParallelism, count // DEFAULT_HOT_ROWS)
+    settled = people.where("is_only_home").repartition(tasks, *keys).join(offers, keys)
+    scattered = people.where("NOT is_only_home").join(offers, keys)
+    candidates = (
+        _draw_and_rank(settled, rules.seed, colocated_by=keys)
+        .unionByName(_draw_and_rank(scattered, rules.seed))
+        .drop("is_only_home", SALT)
     )
-    candidates = _draw_and_rank(people.select("external_id", "phone", *place), offered, place, rules)
     if nearest_only:
         candidates = candidates.where(F.col("proximity_rank") <= rules.depth)
-    return Matching(candidates, people.select("external_id", *place, *NAMES))
+    return Matching(candidates, homes.select("external_id", *place, *NAMES))
 
 
 def match_by_radius_or_school(
@@ -116,7 +138,9 @@ def match_by_radius_or_school(
     school = "institution_name"
     routes = F.array(_route("zip", None), _route(None, school), _route("zip", school))
     people = people.withColumn("route", F.explode(F.array_distinct(routes))).drop(school)
-    return Matching(_draw_and_rank(people, offered, ["route", *state], rules).drop("route"))
+    keys = ["route", *state]
+    matches = spread_join(people, offered, keys, hot=hot_groups(people, keys, _FAN_OUT))
+    return Matching(_draw_and_rank(matches.drop("route"), rules.seed))
 
 
 def nearest_open_shift(offers: DataFrame, keys: list[str]) -> DataFrame:
@@ -131,7 +155,7 @@ def residents(audience: DataFrame) -> DataFrame:
     a row in each. Summing ``people`` over the distinct ``resident`` values is an exact count.
     """
     homes = audience.select("external_id", "zip").dropna().distinct()
-    has_one_home = F.count("*").over(Window.partitionBy("external_id")) == 1
+    has_one_home = _is_only_home()
     resident = F.struct(
         has_one_home.alias("is_zip"),
         F.when(has_one_home, F.col("zip")).otherwise(F.col("external_id")).alias("name"),
@@ -150,10 +174,21 @@ def _route(home: str | None, school: str | None) -> Column:
     ).alias("route")
 
 
-def _offers(shifts: DataFrame, zip_pairs: DataFrame) -> DataFrame:
+def _homes(audience: DataFrame, place: list[str]) -> DataFrame:
+    """Each person's preferred row at each of their places, and whether it ``is_only_home``."""
+    homes = first_per_group(audience.dropna(subset=place), ["external_id", *place], _PERSON_ORDER)
+    return homes.withColumn("is_only_home", _is_only_home())
+
+
+def _is_only_home() -> Column:
+    return F.count("*").over(Window.partitionBy("external_id")) == 1
+
+
+def _offers(shifts: DataFrame, zip_pairs: DataFrame, place: list[str]) -> DataFrame:
     """One row per ZIP and shift in range, under the earliest request that reaches that far."""
-    keys = ["event_id", "mobilize_id", "zip"]
-    return first_per_group(reach(shifts, zip_pairs), keys, ["request_id"])
+    in_range = reach(shifts, zip_pairs).withColumnRenamed("event_state", "state")
+    earliest = first_per_group(in_range, ["event_id", "mobilize_id", "zip"], ["request_id"])
+    return earliest.select(*place, *_OFFER)
 
 
 def _within_depth(offers: DataFrame, shifts: DataFrame, place: list[str], depth: int) -> DataFrame:
@@ -193,20 +228,15 @@ def _within_depth(offers: DataFrame, shifts: DataFrame, place: list[str], depth:
     )
 
 
-def _draw_and_rank(
-    people: DataFrame, offers: DataFrame, keys: list[str], rules: Rules
-) -> DataFrame:
-    """Join people to offers, draw one shift per person and event, and rank by distance."""
-    # While the offers are small enough to be broadcast, this is the only shuffle: the matches,
-    # some twenty per person, are made, drawn and ranked where the person already is.
-    hot = hot_groups(people, keys)
-    tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matches = spread_join(people.repartition(tasks, "external_id"), offers, keys, hot=hot)
+def _draw_and_rank(matches: DataFrame, seed: int, colocated_by: Sequence[str] = ()) -> DataFrame:
+    """Draw one shift per person and event, and rank each person's events by distance.
 
+    ``colocated_by`` names columns that are constant per person and partition ``matches`` already.
+    """
     # Ids share long prefixes. Leading with their hash lets the sorts compare one number.
-    person = [F.xxhash64("external_id"), "external_id"]
-    lot = F.md5(F.concat_ws("|", F.lit(str(rules.seed)), "external_id", "event_id"))
-    ties = ["distance", "request_id", *(name for name in _PERSON_ORDER if name in people.columns)]
+    person = [F.xxhash64("external_id"), "external_id", *colocated_by]
+    lot = F.md5(F.concat_ws("|", F.lit(str(seed)), "external_id", "event_id"))
+    ties = ["distance", "request_id", *(name for name in _PERSON_ORDER if name in matches.columns)]
     drawn = first_per_group(matches, [*person, "mobilize_id"], [lot, *ties])
 
     nearest_first = nulls_last(["distance", "event_id", "mobilize_id"])

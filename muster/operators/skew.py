@@ -9,7 +9,7 @@ only the hot ones. The measurement decides where work runs, never what comes out
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ DEFAULT_HOT_ROWS = 100_000
 # Any group beyond this many of the largest has under 0.01% of the rows and needs no splitting.
 MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_PIECE = 200
+SALT = "_salt"
 
 # The hash of each hot group's key, with the number of pieces to split the group into.
 HotGroups = Mapping[int, int]
@@ -32,9 +33,12 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Estimate which groups are too large for one task. Runs a job over the key columns."""
-    threshold = hot_rows(rows.sparkSession)
+def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGroups:
+    """Estimate which groups are too large for one task if each row becomes ``fan_out`` rows.
+
+    Runs one job over a sample of the key columns.
+    """
+    threshold = max(hot_rows(rows.sparkSession) // fan_out, 1)
     piece = min(threshold, _SAMPLED_ROWS_PER_PIECE)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(piece / threshold, seed=0)
     large = sampled.groupBy("key").count().where(F.col("count") > piece)
@@ -54,18 +58,27 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for inner and left joins, with hot keys salted.
 
-    Only the lookup rows of hot keys are repeated. Whether the lookup is broadcast is left to
-    Spark, which goes by its size. Unless ``hot`` is given, ``rows`` is read once more to
-    measure it, so it should be a source or a stored table.
+    Whether the lookup is broadcast is left to Spark, which goes by its size. Unless ``hot`` is
+    given, ``rows`` is read once more to measure it, so it should be a source or a stored table.
+    """
+    rows, lookup, keys = salt(rows, lookup, keys, hot_groups(rows, keys) if hot is None else hot)
+    return rows.join(lookup, keys, how).drop(SALT)
+
+
+def salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotGroups
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, extended by ``SALT`` if any group is hot.
+
+    The rows of a hot key are dealt out over its pieces, and only its lookup rows are repeated.
     """
-    hot = hot_groups(rows, keys) if hot is None else hot
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return rows, lookup, list(keys)
     pieces = _pieces(keys, hot)
     # The partition number parts exact copies, and a retried task computes the same salts.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
+    repeated = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return rows.withColumn(SALT, dealt), lookup.withColumn(SALT, repeated), [*keys, SALT]
 
 
 def first_per_group(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
@@ -82,7 +95,7 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: HotGroups | None = None
 ) -> DataFrame:
     """Add the bigint column ``name``, which numbers each group's rows from 1 in ``order``."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}, hot)
+    return _accumulate(rows, keys, order, {name: F.lit(1)}, hot, is_count=True)
 
 
 def running_totals(
@@ -98,15 +111,7 @@ def running_totals(
     independently and then offset by the totals of the slices before them. Unless ``hot`` is
     given as empty, ``rows`` is read several times and should be a source or a stored table.
     """
-    hot = hot_groups(rows, keys) if hot is None else hot
-    order = nulls_last(order)
-    if not hot:
-        return _window_totals(rows, keys, order, amounts)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    slices = min(sum(hot.values()), _most_pieces(rows.sparkSession))
-    return _window_totals(rows.where(~is_hot), keys, order, amounts).unionByName(
-        _sliced_totals(rows.where(is_hot), keys, order, amounts, slices)
-    )
+    return _accumulate(rows, keys, order, amounts, hot, is_count=False)
 
 
 def nulls_last(order: Order) -> list[Column]:
@@ -114,54 +119,86 @@ def nulls_last(order: Order) -> list[Column]:
     return [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
 
 
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    hot: HotGroups | None,
+    is_count: bool,
+) -> DataFrame:
+    hot = hot_groups(rows, keys) if hot is None else hot
+    order = nulls_last(order)
+    if not hot:
+        return _window_totals(rows, keys, order, amounts)
+
+    is_hot = _is_among(keys, hot)
+    slices = min(sum(hot.values()), _most_pieces(rows.sparkSession))
+    sliced = _store_in_slices(rows.where(is_hot), keys, order, slices)
+    offset = sliced.join(_slice_offsets(sliced, amounts), ["_group", "_slice"])
+    if is_count:
+        within = offset.withColumns(dict.fromkeys(amounts, F.expr("_row - _first_row + 1")))
+    else:
+        within = _window_totals(offset, [*keys, "_slice"], order, amounts)
+    totals = ((F.col(name) + F.col("_before")[name]).alias(name) for name in amounts)
+    ordinary = _window_totals(rows.where(~is_hot), keys, order, amounts)
+    return ordinary.unionByName(within.select(*rows.columns, *totals))
+
+
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: list[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # With the hash in front, the sort tells groups apart by comparing one number.
+    group = Window.partitionBy(F.xxhash64(*keys), *keys)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
-def _sliced_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: list[Column],
-    amounts: Mapping[str, Column],
-    slices: int,
+def _store_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: list[Column], slices: int
 ) -> DataFrame:
-    # Rows that tie in every respect are parted by where they came from. Slice borders are drawn
-    # by sampling, so the slices are stored before both readers below rely on them.
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        slices, *keys, *order, "_slice"
+    """Sort ``rows`` across tasks, and note each one's ``_slice`` and its ``_row`` in there.
+
+    The borders of the slices come from a sample, so the result is stored before it is relied on.
+    """
+    # Rows that tie in every respect are parted by the partition that they came from.
+    ranged = (
+        rows.withColumn("_slice", F.spark_partition_id())
+        .repartitionByRange(slices, *keys, *order, "_slice")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-    sliced = sliced.withColumn("_group", F.struct(*keys))
+    return materialize(ranged, "slices").withColumn("_group", F.struct(*keys))
 
+
+def _slice_offsets(sliced: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Per group and slice, its ``_first_row`` and the totals of the slices ``_before`` it."""
     totals = sliced.groupBy("_group", "_slice").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+        F.min("_row").alias("_first_row"),
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
     )
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
-    # One row per hot group plus one per slice at most, however large the input is.
-    offsets = F.broadcast(totals.select("_group", "_slice", before.alias("_before")))
-
-    return (
-        _window_totals(sliced, [*keys, "_slice"], order, amounts)
-        .join(offsets, ["_group", "_slice"])
-        .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
-        .drop("_group", "_slice", "_before")
-    )
+    # At most one row per hot group plus one per slice, however large the input is.
+    return F.broadcast(totals.select("_group", "_slice", "_first_row", before.alias("_before")))
 
 
 def _pieces(keys: Sequence[str], hot: HotGroups) -> Column:
     """Each row's number of pieces. Being powers of two, they take only a few set lookups."""
     pieces = F.lit(1)
-    for count in set(hot.values()):
+    for count in sorted(set(hot.values())):
         members = [key for key, value in hot.items() if value == count]
-        pieces = F.when(F.xxhash64(*keys).isin(members), count).otherwise(pieces)
+        pieces = F.when(_is_among(keys, members), count).otherwise(pieces)
     return pieces
 
 
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    # As SQL text, thousands of values reach the JVM in one call instead of one call each.
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def _most_pieces(spark: SparkSession) -> int:
     """A few pieces per shuffle partition spread a group evenly; more would gain nothing."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

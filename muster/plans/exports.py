@@ -21,6 +21,15 @@ from muster.storage.scratch import materialize
 UPLOAD_LIMIT = 18 * 1024 * 1024
 
 
+def as_list_rows(stored: DataFrame, name: str, shifts: DataFrame) -> DataFrame:
+    """A published list with its ``table_name``, and the ``event_date`` of each row's shift."""
+    rows = stored.withColumn("table_name", F.lit(name))
+    if "ak_event_id" not in stored.columns:
+        return rows
+    days = shifts.selectExpr("string(id) AS ak_event_id", "date(starts_at) AS event_date")
+    return spread_join(rows, days, ["ak_event_id"], "left")
+
+
 def export_by_list(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Write the ``columns`` of each list to ``list=<name>``. Needs no shuffle."""
     return _export(_with_list_folder(rows), path, columns, ["list"])
@@ -75,35 +84,39 @@ def export_by_size(
     if limit < 1:
         raise InvalidSetting(f"the size limit must be positive, not {limit}")
     room = limit - header_bytes(columns)
-    size, is_bulky = F.col("_bytes"), F.col("_bytes") * 2 > room
-    sized = rows.select(*{"table_name": None, **dict.fromkeys(columns)})
-    sized = sized.withColumn("_bytes", record_bytes(columns))
-    lists = sized.groupBy("table_name").agg(
-        (F.sum(size) <= room).alias("_fits"),
-        F.count_if(is_bulky).alias("_bulky_records"),
-        (room + 1 - F.max(F.when(~is_bulky, size))).alias("_stride"),
+    size = F.col("_bytes")
+    is_bulky = size * 2 > room
+    lists = (
+        rows.select("table_name", record_bytes(columns).alias("_bytes"))
+        .groupBy("table_name")
+        .agg(
+            (F.sum(size) <= room).alias("_fits"),
+            F.count_if(is_bulky).alias("_bulky_records"),
+            (room + 1 - F.max(F.when(~is_bulky, size))).alias("_stride"),
+        )
     )
     lists = materialize(lists, "list-sizes")
     hot = hot_groups(rows, ["table_name"])
 
-    whole = spread_join(sized, lists.where("_fits"), ["table_name"], hot=hot)
-    split = running_totals(
-        spread_join(sized, lists.where("NOT _fits"), ["table_name"], hot=hot),
-        ["table_name"],
-        [F.xxhash64(*columns), *columns],
-        {"_nth_bulky": is_bulky.cast("int"), "_end": F.when(is_bulky, 0).otherwise(size)},
-        hot,
-    )
-    stride_number = F.col("_bulky_records") + 1 + F.expr("(_end - _bytes) div _stride")
-    part = F.when(is_bulky, F.col("_nth_bulky")).otherwise(stride_number)
-    parts = whole.withColumn("part", F.lit(1)).unionByName(
-        split.withColumn("part", part), allowMissingColumns=True
-    )
+    parts = spread_join(rows, lists.where("_fits"), ["table_name"], hot=hot)
+    parts = parts.withColumn("part", F.lit(1))
+    if not (too_long := lists.where("NOT _fits")).isEmpty():
+        records = spread_join(rows, too_long, ["table_name"], hot=hot)
+        laid_out = running_totals(
+            records.withColumn("_bytes", record_bytes(columns)),
+            ["table_name"],
+            [F.xxhash64(*columns), *columns],
+            {"_nth_bulky": is_bulky.cast("int"), "_end": F.when(is_bulky, 0).otherwise(size)},
+            hot,
+        )
+        stride_number = F.expr("_bulky_records + 1 + (_end - _bytes) div _stride")
+        part = F.when(is_bulky, F.col("_nth_bulky")).otherwise(stride_number)
+        parts = parts.unionByName(laid_out.withColumn("part", part).select(parts.columns))
     files = _with_list_folder(parts).repartition("list", "part")
     return _export(files, path, columns, ["list", "part"])
 
 
-def exported_files(read_back: DataFrame, keys: Sequence[str]) -> DataFrame:
+def exported_files(read_back: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per file of an export, its ``keys``, ``path``, ``bytes`` and number of ``records``."""
     located = read_back.selectExpr(*keys, "_metadata.file_path path", "_metadata.file_size bytes")
     return located.groupBy(located.columns).agg(F.count("*").alias("records"))

@@ -123,19 +123,16 @@ class Pull:
     @cached_property
     def excluded_lists(self) -> DataFrame | None:
         """Each ``table_name`` that is left out, once per ``reason``; None if none can be."""
-        spec, spark, found = self.spec, self.sources.spark, {}
+        spec, name, found = self.spec, F.col("table_name"), {}
         if spec.exclusions:
-            names = [[name] for name in set(spec.exclusions)]
-            found["named"] = literal_table(spark, {"table_name": "string"}, names)
-            self._refuse_unknown_lists(set(spec.exclusions))
+            found["named"] = self._named_lists()
         if spec.exclude_containing:
-            name = F.col("table_name")
-            marked = name.contains(spec.exclude_containing) & (name != spec.name)
-            found["marked"] = self._known_cells.where(marked).select(name).distinct()
+            is_marked = name.contains(spec.exclude_containing) & (name != spec.name)
+            found["marked"] = self.store.known_lists(is_marked)
         if spec.exclude_active:
-            ledger = self.store.ledger().where(~F.col("table_name").isin(*self._later))
+            ledger = self.store.ledger().where(~name.isin(*self._later))
             found["active"] = exclusions.active_lists(ledger, self.shifts, spec.name, spec.as_of)
-        lists = [rows.select("table_name", F.lit(why).alias("reason")) for why, rows in found.items()]
+        lists = [rows.select(name, F.lit(why).alias("reason")) for why, rows in found.items()]
         return materialize(union_all(lists), "exclusions") if lists else None
 
     @cached_property
@@ -143,7 +140,7 @@ class Pull:
         """``table_name`` and ``cell`` of all rows of the excluded lists."""
         if self.excluded_lists is None:
             return None
-        return exclusions.rows_of_lists(self._known_cells, self.excluded_lists)
+        return self.store.cells(self.excluded_lists)
 
     @cached_property
     def audience(self) -> DataFrame:
@@ -215,8 +212,8 @@ class Pull:
         groups = self.shifts.groupBy("job_id", F.col("event_state").alias("state"))
         return groups.agg(F.max("event_date").alias("event_date"))
 
-    def store_list(self) -> DataFrame:
-        """Write the reports and then the list. Raises ``EmptyPull`` instead if a stage is empty."""
+    def check(self) -> None:
+        """Raise ``EmptyPull`` if a stage is empty, so that there is nothing to publish."""
         name = self.spec.name
         if self.spec.audience is Audience.STUDENTS and self.schools.isEmpty():
             raise EmptyPull(f"pull {name}: no event is mapped to a school")
@@ -225,7 +222,10 @@ class Pull:
         if self.matching.candidates.isEmpty():
             raise EmptyPull(f"pull {name}: nobody is in range of a selected shift")
 
-        reports = {"coverage": self.coverage}
+    def store_list(self) -> DataFrame:
+        """After ``check``, write the reports and then the list. Return the list as stored."""
+        self.check()
+        name, reports = self.spec.name, {"coverage": self.coverage}
         if self.excluded_lists is not None:
             reports["excluded_lists"] = self.excluded_lists
             reports["keyless_cells"] = exclusions.keyless_cells(self.excluded_cells)
@@ -247,16 +247,12 @@ class Pull:
         self.record()
         return stored
 
-    @cached_property
-    def _known_cells(self) -> DataFrame:
-        return self.store.cells()
-
-    def _refuse_unknown_lists(self, names: set[str]) -> None:
-        """A mistyped exclusion would silently get its people texted."""
-        unknown = names - set(self.store.names())
-        for load in (self.store.ledger, lambda: self._known_cells):
-            if unknown:
-                known = load().select("table_name").where(F.col("table_name").isin(*unknown))
-                unknown -= {row.table_name for row in known.distinct().collect()}
-        if unknown:
+    def _named_lists(self) -> DataFrame:
+        """The explicit exclusions. A mistyped one is refused, or its people would get texted."""
+        names = set(self.spec.exclusions)
+        is_named = F.col("table_name").isin(*names)
+        recorded = self.store.ledger().where(is_named).select("table_name").distinct()
+        known = self.store.known_lists(is_named).unionByName(recorded)
+        if unknown := names - {row.table_name for row in known.collect()}:
             raise InvalidSetting(f"pull {self.spec.name}: unknown exclusions {sorted(unknown)}")
+        return literal_table(self.sources.spark, {"table_name": "string"}, zip(sorted(names)))

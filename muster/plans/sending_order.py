@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import hot_groups, number_rows
+from muster.storage.scratch import materialize
 
 _COPIES_PER_ROW = 1_000
 
@@ -35,6 +36,9 @@ def _with_copy_numbers(rows: DataFrame, is_large: bool) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_ROW)))
     )
     if is_large:
-        blocks = blocks.repartition("_first", *rows.columns)
+        blocks = materialize(blocks, "copies")
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        further = blocks.where("_first > 1").repartition(tasks, "_first", *rows.columns)
+        blocks = blocks.where("_first = 1").unionByName(further)
     last = F.least(F.col("_first") + _COPIES_PER_ROW - 1, F.col("_copies"))
     return blocks.select(*rows.columns, F.explode(F.sequence("_first", last)).alias("_copy"))

@@ -69,7 +69,7 @@ def request_diagnosis(sources: Sources, requested: DataFrame, audience: DataFram
 
 def radius_needed(quotas: DataFrame, audience: DataFrame, zip_pairs: DataFrame) -> DataFrame:
     """Per shift with a quota, the smallest radius within which that many people live."""
-    wanted = materialize(quotas.where("quota > 0"), "quotas")
+    wanted = quotas.where("quota > 0")
     areas = distances(zip_pairs).join(wanted, "event_zip", "left_semi")
     outwards = Window.partitionBy("event_zip").orderBy("distance")
     rings = (

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
 from muster.functions.clock import wall_clock
-from muster.session import union_all
+from muster.operators.exclusions import rows_of_lists
+from muster.session import literal_table, union_all
 from muster.settings import list_name
 from muster.sources.exclusion_files import ExclusionTable
 from muster.sources.schemas import TABLES, conform
@@ -24,9 +25,8 @@ log = logging.getLogger(__name__)
 class ListStore:
     """Lists, their reports, imported exclusions and the ledger, under one root folder.
 
-    ``history`` names read-only ``past_lists`` and ``ledger`` tables from before the store. Its
-    lists can be excluded like stored ones, and a stored list hides one of the same name. Its
-    ledger is the starting point of the store's own.
+    ``history`` gives read-only ``past_lists`` and ``ledger`` tables of lists that were made
+    elsewhere. They count like the store's own, unless the store has a list of the same name.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Sources | None = None):
@@ -53,21 +53,26 @@ class ListStore:
         folders = Folder(self.spark, f"{self.root}/lists").names()
         return [name for name in folders if name[0].isalnum() and self.table(name).exists()]
 
-    def cells(self) -> DataFrame:
-        """``table_name`` and ``cell`` of every row of every known list.
-
-        A filter on the name leaves only the matching lists in the plan.
-        """
-        names = self.names()
-        earlier = self.history.past_lists.where(~F.col("table_name").isin(names))
-        stored = (self.table(name).read().withColumn("table_name", F.lit(name)) for name in names)
-        imported = [self.imported.cells()] if self.imported.phones.exists() else []
-        parts = (rows.select("table_name", "cell") for rows in (earlier, *stored, *imported))
+    def known_lists(self, condition: Column) -> DataFrame:
+        """Each ``table_name`` that meets ``condition``, whether stored, imported or archived."""
+        own = literal_table(self.spark, {"table_name": "string"}, zip(self.names()))
+        others = self._outside_cells().select("table_name")
+        return own.unionByName(others).where(condition).distinct()
+
+    def cells(self, lists: DataFrame) -> DataFrame:
+        """``table_name`` and ``cell`` of all rows of the ``lists``. No other list is read."""
+        own = self.names()
+        is_own = F.col("table_name").isin(own)
+        parts = [rows_of_lists(self._outside_cells(), lists.where(~is_own))]
+        wanted = lists.where(is_own).select("table_name").distinct().collect() if own else []
+        for (name,) in wanted:
+            parts.append(self.table(name).read().select(F.lit(name).alias("table_name"), "cell"))
         return union_all(parts)
 
     def ledger(self) -> DataFrame:
         """Which list was pulled for which job and state, and until when it has events there."""
-        return self.ledger_table.read() if self.ledger_table.exists() else self.history.ledger
+        own = self._own_ledger()
+        return own.unionByName(self.history.ledger.join(own, "table_name", "left_anti"))
 
     def put(self, name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
         """Replace the list ``name`` by the ``rows`` pulled at ``as_of``; return them as stored."""
@@ -75,17 +80,16 @@ class ListStore:
         log.info("stored list %s", name)
         return stored
 
-    def record(self, name: str, entries: DataFrame, as_of: datetime) -> DataFrame:
-        """Replace the ledger rows of the list ``name`` and return the new ledger.
+    def record(self, name: str, entries: DataFrame, as_of: datetime) -> None:
+        """Replace the ledger rows of the list ``name``.
 
         ``entries`` gives the ``job_id``, ``state`` and last ``event_date`` of each row.
         """
         stamped = entries.withColumns({"table_name": F.lit(name), "created_at": wall_clock(as_of)})
-        others = self.ledger().where(~F.col("table_name").eqNullSafe(name))
+        others = self._own_ledger().where(~F.col("table_name").eqNullSafe(name))
         ledger = others.unionByName(conform(stamped, TABLES["ledger"], "ledger entries"))
-        stored = self.ledger_table.write(ledger.hint("rebalance"))
+        self.ledger_table.write(ledger.hint("rebalance"))
         log.info("recorded list %s", name)
-        return stored
 
     def is_stored(self, name: str, as_of: datetime) -> bool:
         """Whether the list ``name`` is complete and comes from the pull made at ``as_of``."""
@@ -95,7 +99,18 @@ class ListStore:
     def is_recorded(self, name: str, as_of: datetime) -> bool:
         """Whether the ledger has the rows of the list ``name`` as pulled at ``as_of``."""
         own = (F.col("table_name") == name) & (F.col("created_at") == wall_clock(as_of))
-        return not self.ledger().where(own).isEmpty()
+        return not self._own_ledger().where(own).isEmpty()
+
+    def _own_ledger(self) -> DataFrame:
+        if self.ledger_table.exists():
+            return self.ledger_table.read()
+        return literal_table(self.spark, TABLES["ledger"])
+
+    def _outside_cells(self) -> DataFrame:
+        archived = self.history.past_lists.select("table_name", "cell")
+        if self.imported.phones.exists():
+            return archived.unionByName(self.imported.cells())
+        return archived
 
     def _path(self, area: str, name: str) -> str:
         try:
