@@ -32,14 +32,22 @@ def account_and_voter() -> Column:
 
 def student_hash(document: Column) -> Column:
     """The non-empty top-level string ``student_hash`` of a valid JSON text, else null."""
-    # The parser stops after the first value. Inside brackets, text that follows it is an error
-    # or a second element.
-    parsed = F.try_parse_json(F.concat(F.lit("["), document, F.lit("]")))
-    member = F.try_variant_get(parsed, "$[0].student_hash", "variant")
+    # The parser ignores whatever follows the first value. As the first of two array elements,
+    # the text has to end where its value does.
+    elements = F.from_json(
+        F.concat(F.lit("["), document, F.lit(", {}]")),
+        "array<struct<student_hash: variant>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+
+    def text_member(parsed: Column) -> Column:
+        member = F.get(parsed, 0)["student_hash"]
+        is_text = (F.size(parsed) == 2) & (F.schema_of_variant(member) == "STRING")
+        return F.when(is_text & (member.cast("string") != ""), member.cast("string"))
+
+    # Most texts are ruled out unparsed, and going through an array parses the others only once.
     may_hold_it = document.contains("student_hash") | document.contains("\\u")
-    is_text = F.schema_of_variant(member) == "STRING"
-    stands_alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(may_hold_it & is_text & stands_alone, F.nullif(member.cast("string"), F.lit("")))
+    return F.when(may_hold_it, F.transform(F.array(elements), text_member)[0])
 
 
 def linked_event_ids(text: Column, pattern: str = EVENT_LINK) -> Column:
