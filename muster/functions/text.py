@@ -49,6 +49,12 @@ def fingerprint(text: Column) -> Column:
     return F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
 
 
+def standard_zip(typed: Column) -> Column:
+    """A ZIP without padding and four-digit extension, and with its leading zeros back."""
+    digits = F.nullif(F.regexp_extract(typed, r"\A\s*([0-9]+)(-[0-9]*)?\s*\z", 1), F.lit(""))
+    return F.when(F.length(digits) < 5, F.lpad(digits, 5, "0")).otherwise(digits)
+
+
 def contains_ignoring_case(text: Column, part: str) -> Column:
     """Whether ``text`` holds the literal ``part`` in any case; null for null."""
     return text.rlike("(?iu)" + re.escape(part))

@@ -44,7 +44,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 class Campaign:
-    """The tables in one folder, seen through the main pull: all supporters, all sign-up requests."""
+    """The tables of one folder, seen through the main pull: supporters and sign-up requests."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.sources = Sources.from_folder(spark, data_dir)

@@ -47,6 +47,12 @@ def exclusion_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exclusion_breaches(sources.past_lists, sources.ledger)
 
 
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists on which the ledger and the stored rows disagree, so that exclusions go wrong."""
+    sources = Sources.from_folder(spark, data_dir)
+    return reports.ledger_audit(sources.past_lists, sources.ledger)
+
+
 def list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many phones each two lists share."""
     return reports.list_overlap(_archive(spark, data_dir))

@@ -8,6 +8,7 @@ from muster.jobs.campaign import Campaign, output_folder
 from muster.operators import audiences, identity
 from muster.operators.exclusions import with_phone
 from muster.operators.messages import with_recipient_fields
+from muster.operators.shifts import school_mapping
 from muster.reports import people as reports
 from muster.sources.lookups import blocked_name_patterns
 from muster.sources.tables import Sources
@@ -68,6 +69,19 @@ def remaining_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.remaining_audience(audience, with_phone(campaign.excluded_rows))
 
 
+def repairable_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIPs that keep supporters out of every pull only because of how they were typed."""
+    campaign = Campaign(spark, data_dir)
+    return reports.repairable_zips(campaign.audience, campaign.sources.zip_pairs)
+
+
+def school_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students each mapped school name matches, and how many it narrowly misses."""
+    sources = Sources.from_folder(spark, data_dir)
+    schools = school_mapping(sources.job_requests)
+    return reports.school_mapping_check(schools, audiences.students(sources))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and voters grouped through shared phones, so that a household is texted once."""
     return identity.phone_clusters(Sources.from_folder(spark, data_dir).phones)

@@ -116,7 +116,7 @@ def pull_pinned(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def pull_with_overrides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Invite to special events: unlisted shifts too, one venue and title, links to single shifts."""
+    """Invite to special events: unlisted shifts too, one venue and title, links per shift."""
     spec = _spec(
         "special",
         variant="adhoc",
@@ -192,7 +192,7 @@ def pull_cascade(spark: SparkSession, data_dir: str, output: str | None = None)
 def pull_cascade_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: abandon the cascade before tier 2 is recorded, rerun it, show the ledger."""
+    """A recovery drill: stop the cascade before tier 2 is recorded, rerun it, show the ledger."""
     sources, tiers = Sources.from_folder(spark, data_dir), _tiers()
     root = output_folder(spark, output)
     for step in cascade_steps(sources, ListStore(spark, root), tiers):
@@ -207,7 +207,7 @@ def pull_cascade_restart(
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take over the ledger and record the weekly list in it, once and then again as a rerun does."""
+    """Take over the ledger and record the weekly list in it twice, as a rerun would."""
     campaign = Campaign(spark, data_dir)
     store = ListStore(spark, output_folder(spark, output))
     if not store.ledger_table.exists():

@@ -101,7 +101,8 @@ def filtered_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
         "mob_id_in": campaign.pasted_ids,
     }
     previews = {name: {name: value} for name, value in examples.items()}
-    previews["combined"] = {name: examples[name] for name in ("date_range", "state_in", "mob_id_in")}
+    combined = ("date_range", "state_in", "mob_id_in")
+    previews["combined"] = {name: examples[name] for name in combined}
 
     catalog = materialize(campaign.catalog, "catalog")
     selections = (

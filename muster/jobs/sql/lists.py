@@ -45,6 +45,18 @@ WHERE e.event_date::TIMESTAMP > l.pulled_at AND (e.state = 'NATL' OR e.state = l
 """,
 )
 
+LEDGER_AUDIT = """
+SELECT *,
+    CASE WHEN pulls = 0 THEN 'unrecorded' WHEN list_rows = 0 THEN 'no_rows'
+         WHEN pulls > 1 THEN 'recorded_again' ELSE 'ok' END AS finding
+FROM (
+    SELECT table_name,
+        (SELECT count(*) FROM past_lists WHERE table_name = n.table_name) AS list_rows,
+        (SELECT count(DISTINCT created_at) FROM ledger WHERE table_name = n.table_name) AS pulls,
+        (SELECT max(event_date) FROM ledger WHERE table_name = n.table_name) AS last_event_date
+    FROM (SELECT table_name FROM past_lists UNION SELECT table_name FROM ledger) n)
+"""
+
 LIST_OVERLAP = query(
     """
 SELECT a.table_name AS list_a, b.table_name AS list_b, a.size AS phones_a, b.size AS phones_b,

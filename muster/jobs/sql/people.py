@@ -97,9 +97,38 @@ SELECT state, count(DISTINCT external_id) AS people,
 FROM ({SUPPORTER_AUDIENCE}) LEFT JOIN ({EXCLUDED_PHONES}) USING (phone) GROUP BY state
 """
 
+REPAIRABLE_ZIPS = query(
+    """
+SELECT zip, repeat('0', greatest(5 - length(digits), 0)) || digits AS repaired_zip,
+    count(DISTINCT external_id) AS supporters
+FROM typed
+WHERE digits <> '' AND zip NOT IN (SELECT zip_2 FROM zip_pairs)
+    AND repaired_zip IN (SELECT zip_2 FROM zip_pairs)
+GROUP BY ALL
+""",
+    typed=rf"""
+SELECT *, regexp_extract(zip, '^\s*(\d+)(-\d*)?\s*$', 1) AS digits FROM ({SUPPORTER_AUDIENCE})
+""",
+)
+
+SCHOOL_MAPPING_CHECK = query(
+    r"""
+SELECT school_name, events, count(*) FILTER (institution_name = school_name) AS students,
+    count(*) FILTER (institution_name <> school_name) AS near_misses
+FROM mapped LEFT JOIN enrolled ON lower(trim(regexp_replace(institution_name, '\s+', ' ', 'g')))
+    = lower(trim(regexp_replace(school_name, '\s+', ' ', 'g')))
+GROUP BY school_name, events
+""",
+    mapped="""
+SELECT school_name, count(DISTINCT mobilize_id) AS events
+FROM job_requests WHERE kind = 'school' AND mobilize_id IS NOT NULL GROUP BY school_name
+""",
+    enrolled=f"SELECT DISTINCT external_id, institution_name FROM ({STUDENT_AUDIENCE})",
+)
+
 
 def lowest_reachable(memberships: str) -> str:
-    """Each ``node`` of ``memberships`` with the ``lowest`` one reachable through shared ``tie``s."""
+    """Each ``node`` of ``memberships`` with the ``lowest`` one reachable through shared ties."""
     return f"""
 WITH RECURSIVE members AS MATERIALIZED ({memberships}),
 links AS MATERIALIZED (

@@ -136,7 +136,7 @@ FROM constituents m WHERE constituency = 'union_members' AND state IN ('BR', 'CL
 def _tier(number: int) -> dict[str, str]:
     """The steps that make one tier's list from the people whom the earlier tiers left."""
     still_free = "".join(
-        f" AND '+1' || phone NOT IN (SELECT cell FROM list{earlier})" for earlier in range(1, number)
+        f" AND '+1' || phone NOT IN (SELECT cell FROM list{tier})" for tier in range(1, number)
     )
     return {
         f"selected{number}": f"""{SIGNUP_SHIFTS} AND request_id IN (

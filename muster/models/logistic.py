@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.session import literal_table
@@ -42,7 +42,7 @@ def fit_logistic(
         rawPredictionCol="",
         predictionCol="",
         regParam=1e-3,
-        maxIter=50,
+        tol=1e-5,
     )
     training = hasher.transform(materialize(weighted.hint("rebalance"), "examples"))
     return PipelineModel([hasher, regression.fit(training)])
@@ -74,7 +74,7 @@ def prediction_quality(predictions: DataFrame, label: str, baseline: float) -> D
     )
     beaten = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
 
-    def mean(total: str):
+    def mean(total: str) -> Column:
         return F.try_divide(F.sum(total), F.sum("rows"))
 
     return bins.withColumn("wins", F.col("yes") * beaten).agg(

@@ -15,7 +15,7 @@ from muster.functions import ids
 from muster.functions.phones import ten_digits
 from muster.functions.support import SUPPORTIVE_SCORES, is_opposed, is_supportive
 from muster.functions.text import title_case
-from muster.operators.skew import first_per_group
+from muster.operators.skew import first_per_group, hot_groups, spread_join
 from muster.sources.schemas import AUDIENCE, MEMBERS, STUDENT_AUDIENCE, conform
 from muster.sources.tables import Sources
 
@@ -27,9 +27,9 @@ def supporters(sources: Sources, voter_scores: Sequence[int] = SUPPORTIVE_SCORES
 
     Both halves are distinct and their ids cannot meet, so the union needs no further shuffle.
     """
-    welcome = welcoming_accounts(sources.accounts, account_standing(sources.contacts))
-    holders = phone_holders(welcome, sources.phones)
-    return holders.unionByName(voters(sources.contacts, sources.phones, voter_scores))
+    accounts, contacts, phones = sources.tables("accounts", "contacts", "phones")
+    holders = phone_holders(welcoming_accounts(accounts, account_standing(contacts)), phones)
+    return holders.unionByName(voters(contacts, phones, voter_scores))
 
 
 def account_standing(contacts: DataFrame) -> DataFrame:
@@ -52,9 +52,10 @@ def best_cells(phones: DataFrame, owner: str) -> DataFrame:
 
 def phone_holders(accounts: DataFrame, phones: DataFrame) -> DataFrame:
     """One audience row per best cell: the newest of the ``accounts`` that have it."""
-    owners = accounts.withColumnRenamed("id", "actionkit_id").join(
-        best_cells(phones, "actionkit_id"), "actionkit_id"
-    )
+    key = ["actionkit_id"]
+    hot = hot_groups(phones.dropna(subset=key), key)
+    accounts = accounts.withColumnRenamed("id", *key)
+    owners = spread_join(best_cells(phones, *key), accounts, key, hot=hot)
     newest_first = [F.desc_nulls_last("created_at"), F.desc("actionkit_id")]
     return (
         first_per_group(owners, ["phone"], newest_first)

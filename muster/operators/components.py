@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import hot_groups, hot_rows, spread_join
@@ -24,11 +24,11 @@ def link_by_key(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another, with the lowest node of its ``component``.
+    """Each ``node`` that is linked to another, with the member that stands for its ``component``.
 
     The graph is contracted until no link is left: every node merges into the neighbour with the
-    lowest hash (Boegeholz, Brand and Todor, 2020). Each level is a constant factor smaller than
-    the one before, so the total work is linear and even long chains take few levels.
+    lowest hash (Boegeholz, Brand and Todor, 2020). Each level has a constant factor fewer nodes
+    than the one before, so even long chains take few levels.
     """
     threshold = hot_rows(links.sparkSession)
     levels = []
@@ -40,22 +40,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(arcs, seed=len(levels) // 2), "leaders")
         levels.append((leaders, is_large))
         hot = hot_groups(arcs, ["node"]) if is_large else {}
-        for end in "ab":
+        for end in ("a", "b"):
             links = spread_join(links, leaders.withColumnRenamed("node", end), [end], hot=hot)
             links = links.drop(end).withColumnRenamed("leader", end)
         links = materialize(_tidy(links), "links")
-    if not levels:
-        return links.toDF("node", "component")
 
-    roots, _ = levels.pop()
+    roots = links.toDF("node", "component")
     for leaders, is_large in reversed(levels):
         roots = _follow(leaders, roots, is_large)
-    roots = materialize(roots, "roots")
-    lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return spread_join(roots, lowest, ["leader"]).select("node", "component")
+    return roots
 
 
-def _arc(start: str, end: str):
+def label_components(members: DataFrame, *labels: Column) -> DataFrame:
+    """Give every row of ``members`` the aggregates ``labels`` over its ``component``."""
+    members = materialize(members, "components")
+    return spread_join(members, members.groupBy("component").agg(*labels), ["component"])
+
+
+def _arc(start: str, end: str) -> Column:
     return F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
 
 
@@ -67,7 +69,7 @@ def _tidy(links: DataFrame) -> DataFrame:
 def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
     """Per node, the one with the lowest hash among itself and its neighbours."""
 
-    def ticket(column: str):
+    def ticket(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
 
     winner = F.min(F.least(ticket("node"), ticket("neighbour")))
@@ -75,23 +77,7 @@ def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(leaders: DataFrame, roots: DataFrame, is_large: bool) -> DataFrame:
-    """Replace each leader by the root that it ended up in at the later levels."""
-    onward = roots.selectExpr("node AS leader", "leader AS root")
+    """Each node of one level with the component that its leader ended up in at the later ones."""
+    onward = roots.withColumnRenamed("node", "leader")
     followed = spread_join(leaders, onward, ["leader"], "left", None if is_large else {})
-    return followed.select("node", F.coalesce("root", "leader").alias("leader"))
-
-
-def clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each distinct ``external_id`` of ``nodes`` its ``cluster_id`` and ``cluster_size``."""
-    linked = materialize(connected_components(links).toDF("external_id", "cluster_id"), "clusters")
-    sizes = linked.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return (
-        nodes.select("external_id")
-        .distinct()
-        .join(spread_join(linked, sizes, ["cluster_id"]), "external_id", "left")
-        .select(
-            "external_id",
-            F.coalesce("cluster_id", "external_id").alias("cluster_id"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
-    )
+    return followed.select("node", F.coalesce("component", "leader").alias("component"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from muster.functions import ids
 from muster.functions.phones import is_personal
-from muster.functions.text import fingerprint
+from muster.functions.text import fingerprint, standard_zip
 from muster.operators.audiences import member_rows, voter_details
-from muster.operators.components import clusters, link_by_key
+from muster.operators.components import connected_components, label_components, link_by_key
 from muster.operators.skew import first_per_group, hot_groups, spread_join
 from muster.session import concurrently
 from muster.sources.tables import Sources
@@ -35,7 +35,8 @@ def phone_clusters(phones: DataFrame) -> DataFrame:
     """Accounts and voters grouped through shared phones, by chains of any length."""
     owners = phone_owners(phones)
     telling = owners.where(is_personal(F.col("phone")))
-    return clusters(owners, link_by_key(telling, ["phone"], "external_id"))
+    linked = connected_components(link_by_key(telling, ["phone"], "external_id"))
+    return _clusters(owners, linked.withColumnRenamed("node", "external_id"))
 
 
 def same_humans(sources: Sources, namesake_risk: float = NAMESAKE_RISK) -> DataFrame:
@@ -55,13 +56,14 @@ def same_humans(sources: Sources, namesake_risk: float = NAMESAKE_RISK) -> DataF
     mentions = materialize(_mentions(sources), "mentions")
     is_complete = F.col("first").isNotNull() & F.col("last").isNotNull()
     spellings = mentions.dropna(subset=["first"]).groupBy("external_id", "first", "last")
-    usual_first = [is_complete.desc(), F.desc("seen"), "first", "last"]
-    names = first_per_group(spellings.agg(F.sum("seen").alias("seen")), ["external_id"], usual_first)
-    names = materialize(names.drop("seen"), "names")
+    usual = [is_complete.desc(), F.desc("seen"), "first", "last"]
+    names = first_per_group(spellings.agg(F.sum("seen").alias("seen")), ["external_id"], usual)
+    # Each id goes by its usual name, and by a number that is cheaper to link than text.
+    names = materialize(names.withColumn("node", F.monotonically_increasing_id()), "names")
 
     def named(detail: str) -> DataFrame:
         details = mentions.select("external_id", detail).dropna().distinct()
-        return materialize(details.join(names, "external_id"), detail)
+        return materialize(details.join(names, "external_id").drop("external_id", "seen"), detail)
 
     by_phone, by_home = concurrently(
         sources.spark,
@@ -71,7 +73,21 @@ def same_humans(sources: Sources, namesake_risk: float = NAMESAKE_RISK) -> DataF
     entries = _entries(by_phone, ("phone", "first", None), ("phone", "last", "first")).unionByName(
         _entries(by_home, ("zip", "first", "last"), ("zip", "last", "first"))
     )
-    return clusters(mentions, _link_near_spellings(materialize(entries, "entries")))
+    linked = connected_components(_link_near_spellings(materialize(entries, "entries")))
+    return _clusters(mentions, linked.join(names, "node").select("external_id", "component"))
+
+
+def _clusters(people: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each distinct ``external_id`` of ``people`` with its ``cluster_id`` and ``cluster_size``."""
+    labelled = label_components(
+        linked, F.min("external_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    everyone = people.select("external_id").distinct().join(labelled, "external_id", "left")
+    return everyone.select(
+        "external_id",
+        F.coalesce("cluster_id", "external_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
 
 
 def _mentions(sources: Sources) -> DataFrame:
@@ -100,7 +116,7 @@ def _mentions(sources: Sources) -> DataFrame:
             "external_id",
             _even_name("first_name").alias("first"),
             _even_name("last_name").alias("last"),
-            _even_zip(F.col("zip")).alias("zip"),
+            standard_zip(F.col("zip")).alias("zip"),
             _even_phone(F.col("phone")).alias("phone"),
             "seen",
         )
@@ -111,12 +127,6 @@ def _even_name(column: str) -> Column:
     return F.nullif(F.regexp_replace(fingerprint(F.col(column)), NOT_A_NAME, ""), F.lit(""))
 
 
-def _even_zip(zip_code: Column) -> Column:
-    """Without padding and four-digit extension, and with its leading zeros back."""
-    digits = F.nullif(F.regexp_extract(zip_code, r"\A\s*([0-9]+)(-[0-9]*)?\s*\z", 1), F.lit(""))
-    return F.when(F.length(digits) < 5, F.lpad(digits, 5, "0")).otherwise(digits)
-
-
 def _even_phone(phone: Column) -> Column:
     """Without the country code; null for placeholders and malformed numbers."""
     national = F.when(phone.between(10**10, 2 * 10**10), phone % 10**10).otherwise(phone)
@@ -135,15 +145,15 @@ def _with_rare_names(homes: DataFrame, namesake_risk: float) -> DataFrame:
 
 
 def _entries(rows: DataFrame, *rules: tuple[str, str, str | None]) -> DataFrame:
-    """Per row and rule, a ``block`` of two columns that must be equal and a loose ``spelling``."""
+    """Per row and rule, a ``block`` for the two columns that must agree, and the ``spelling``."""
     entries = [
         F.struct(
-            F.concat(F.lit(f"{place}|{name}|"), place, F.lit("|"), name).alias("block"),
+            F.xxhash64(F.lit(f"{place} {name}"), place, name).alias("block"),
             (F.col(loose) if loose else F.lit("")).alias("spelling"),
         )
         for place, name, loose in rules
     ]
-    return rows.select("external_id", F.inline(F.array(*entries))).dropna()
+    return rows.select("node", F.inline(F.array(*entries))).dropna()
 
 
 def _link_near_spellings(entries: DataFrame) -> DataFrame:
@@ -152,14 +162,14 @@ def _link_near_spellings(entries: DataFrame) -> DataFrame:
     Two such spellings become equal when at most one letter is deleted from each, so those
     deletions serve as keys. Only blocks with more than one spelling need them.
     """
-    spellings = entries.groupBy("block").agg(F.min("spelling"), F.max("spelling"))
-    mixed = spellings.toDF("block", "lowest", "highest").where("lowest <> highest").select("block")
+    code = F.xxhash64("spelling")
+    blocks = entries.groupBy("block").agg((F.min(code) < F.max(code)).alias("is_mixed"))
     tolerant = entries.where(F.length("spelling").between(*TYPO_LENGTHS))
-    deletions = F.transform(
-        F.sequence(F.lit(1), F.length("spelling") + 1),
-        lambda position: F.overlay("spelling", F.lit(""), position, 1),
+    variants = (
+        spread_join(tolerant, blocks.where("is_mixed"), ["block"])
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("spelling") + 1)))
+        .withColumn("spelling", F.overlay("spelling", F.lit(""), "position", 1))
     )
-    variants = spread_join(tolerant, mixed, ["block"]).withColumn("spelling", F.explode(deletions))
-    equal = link_by_key(entries, ["block", "spelling"], "external_id")
-    near = link_by_key(materialize(variants, "variants"), ["block", "spelling"], "external_id")
-    return equal.unionByName(near)
+    spelled = entries.unionByName(variants.select(entries.columns))
+    keys = spelled.select("node", "block", code.alias("code"))
+    return link_by_key(materialize(keys, "keys"), ["block", "code"], "node")

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import (
     DEFAULT_HOT_ROWS,
     SALT,
     first_per_group,
+    group_window,
     hot_groups,
     nulls_last,
     salt,
@@ -181,7 +182,7 @@ def _homes(audience: DataFrame, place: list[str]) -> DataFrame:
 
 
 def _is_only_home() -> Column:
-    return F.count("*").over(Window.partitionBy("external_id")) == 1
+    return F.count("*").over(group_window(["external_id"])) == 1
 
 
 def _offers(shifts: DataFrame, zip_pairs: DataFrame, place: list[str]) -> DataFrame:
@@ -218,7 +219,7 @@ def _within_depth(offers: DataFrame, shifts: DataFrame, place: list[str], depth:
     at_worst = tagged.where("event_id = highest_id").select(
         *place, standing("highest_id").alias("cutoff")
     )
-    nth = F.row_number().over(Window.partitionBy(*place).orderBy("cutoff"))
+    nth = F.row_number().over(group_window(place).orderBy("cutoff"))
     cutoffs = at_worst.withColumn("nth", nth).where(F.col("nth") == depth)
     has_a_chance = F.col("lowest_id").isNull() | (standing("lowest_id") <= F.col("cutoff"))
     return (
@@ -233,12 +234,11 @@ def _draw_and_rank(matches: DataFrame, seed: int, colocated_by: Sequence[str] =
 
     ``colocated_by`` names columns that are constant per person and partition ``matches`` already.
     """
-    # Ids share long prefixes. Leading with their hash lets the sorts compare one number.
-    person = [F.xxhash64("external_id"), "external_id", *colocated_by]
+    person = ["external_id", *colocated_by]
     lot = F.md5(F.concat_ws("|", F.lit(str(seed)), "external_id", "event_id"))
     ties = ["distance", "request_id", *(name for name in _PERSON_ORDER if name in matches.columns)]
     drawn = first_per_group(matches, [*person, "mobilize_id"], [lot, *ties])
 
     nearest_first = nulls_last(["distance", "event_id", "mobilize_id"])
-    rank = F.row_number().over(Window.partitionBy(*person).orderBy(*nearest_first))
+    rank = F.row_number().over(group_window(person).orderBy(*nearest_first))
     return drawn.withColumn("proximity_rank", rank)

@@ -39,15 +39,16 @@ def shift_catalog(sources: Sources, listed_only: bool = True) -> DataFrame:
     A shift needs a ZIP, a daytime start, a known category and a sign-up event. With
     ``listed_only`` it must also be active, approved and public.
     """
-    shifts = sources.shifts.where(
+    shifts, links, lookups = sources.tables("shifts", "shift_links", "lookups")
+    shifts = shifts.where(
         F.col("zip").isNotNull() & F.hour("starts_at").between(FIRST_HOUR, LAST_HOUR)
     )
     if listed_only:
         shifts = shifts.where("status = 'active' AND is_approved AND NOT is_private")
     return (
         shifts.withColumnsRenamed({"id": "event_id", "zip": "event_zip", "state": "event_state"})
-        .join(categories(sources.lookups), "campaign_id")
-        .join(event_shifts(sources.shift_links), "event_id")
+        .join(categories(lookups), "campaign_id")
+        .join(event_shifts(links), "event_id")
         .withColumn("event_date", F.col("starts_at").cast("date"))
         .withColumn("capacity", default_capacity(F.col("category_name"), F.col("max_attendees")))
     )

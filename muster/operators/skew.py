@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from muster.storage.scratch import materialize
@@ -81,13 +81,13 @@ def salt(
     return rows.withColumn(SALT, dealt), lookup.withColumn(SALT, repeated), [*keys, SALT]
 
 
-def first_per_group(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group in ``order``. Plain column names sort upwards, nulls last.
 
     Spark applies the limit inside every task before the shuffle (``WindowGroupLimit``), so even
     the largest group sends one row per task.
     """
-    window = Window.partitionBy(*keys).orderBy(*nulls_last(order))
+    window = group_window(keys).orderBy(*nulls_last(order))
     return rows.withColumn("_nth", F.row_number().over(window)).where("_nth = 1").drop("_nth")
 
 
@@ -114,6 +114,15 @@ def running_totals(
     return _accumulate(rows, keys, order, amounts, hot, is_count=False)
 
 
+def group_window(keys: Sequence[str]) -> WindowSpec:
+    """A window over the groups of ``keys``.
+
+    Spark's sort looks at the first eight bytes first, and ids and list names share those. With
+    the first key's hash in front, most comparisons are settled by one number.
+    """
+    return Window.partitionBy(F.xxhash64(keys[0]), *keys)
+
+
 def nulls_last(order: Order) -> list[Column]:
     """Sort terms in which plain column names mean upwards with nulls last."""
     return [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
@@ -148,9 +157,7 @@ def _accumulate(
 def _window_totals(
     rows: DataFrame, keys: Sequence[str], order: list[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    # With the hash in front, the sort tells groups apart by comparing one number.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys)
-    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = group_window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 

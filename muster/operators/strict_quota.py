@@ -15,10 +15,10 @@ each leaves about a fifth of its pairs undecided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from muster.operators.skew import HotGroups, hot_groups, running_totals, spread_join
+from muster.operators.skew import HotGroups, group_window, hot_groups, running_totals, spread_join
 from muster.session import union_all
 from muster.storage.scratch import materialize
 
@@ -53,8 +53,8 @@ def fill_nearest_first(pairs: DataFrame, rooms: DataFrame) -> DataFrame:
         waiting = _with_room_left(undecided, accepted[-1], hot)
 
 
-def _by_preference():
-    return Window.partitionBy("external_id").orderBy("distance", "event_id")
+def _by_preference() -> WindowSpec:
+    return group_window(["external_id"]).orderBy("distance", "event_id")
 
 
 def _decide(waiting: DataFrame, hot: HotGroups) -> DataFrame:
@@ -66,14 +66,11 @@ def _decide(waiting: DataFrame, hot: HotGroups) -> DataFrame:
     alive = queued.where(F.col("firm") - firm_weight < F.col("room")).select(
         *_PAIR, "room", (F.col("asked") - weight < F.col("room")).alias("is_safe")
     )
-    return (
-        alive.withColumns(
-            {
-                "is_best": F.row_number().over(_by_preference()) == 1,
-                "accepted": F.first("is_safe").over(_by_preference()),
-            }
-        )
-    ).where("is_best OR NOT accepted")
+    flags = {
+        "is_best": F.row_number().over(_by_preference()) == 1,
+        "accepted": F.first("is_safe").over(_by_preference()),
+    }
+    return alive.withColumns(flags).where("is_best OR NOT accepted")
 
 
 def _with_room_left(undecided: DataFrame, accepted: DataFrame, hot: HotGroups) -> DataFrame:

@@ -52,7 +52,8 @@ def day_batches(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
     calendar = Window.partitionBy("table_name").orderBy("event_date")
     batch = sum(((F.col("day_index") >= cut).cast("int") for cut in cuts), F.lit(1))
     days = rows.select("table_name", "event_date").dropna().distinct()
-    return days.withColumn("day_index", F.row_number().over(calendar) - 1).withColumn("batch", batch)
+    numbered = days.withColumn("day_index", F.row_number().over(calendar) - 1)
+    return numbered.withColumn("batch", batch)
 
 
 def export_by_day(

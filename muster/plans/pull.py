@@ -162,8 +162,10 @@ class Pull:
         people, shifts, zip_pairs = self.audience, self.shifts, self.sources.zip_pairs
         rules = self.spec.rules
         if self.spec.audience is Audience.STUDENTS:
-            return match_by_radius_or_school(people, shifts, self.schools, zip_pairs, rules).stored()
-        return match_by_radius(people, shifts, zip_pairs, rules).stored()
+            matching = match_by_radius_or_school(people, shifts, self.schools, zip_pairs, rules)
+        else:
+            matching = match_by_radius(people, shifts, zip_pairs, rules)
+        return matching.stored()
 
     @cached_property
     def assignment(self) -> DataFrame:
@@ -180,7 +182,8 @@ class Pull:
     @cached_property
     def coverage(self) -> DataFrame:
         """Whether each shift has enough people in range, and how many it got."""
-        return coverage(self.matching.candidates, self.assignment, self.shifts, self.spec.rules.rate)
+        rate = self.spec.rules.rate
+        return coverage(self.matching.candidates, self.assignment, self.shifts, rate)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -229,7 +232,9 @@ class Pull:
         if self.excluded_lists is not None:
             reports["excluded_lists"] = self.excluded_lists
             reports["keyless_cells"] = exclusions.keyless_cells(self.excluded_cells)
-        writes = [partial(self.store.report(name, topic).write, reports[topic]) for topic in reports]
+        writes = [
+            partial(self.store.report(name, topic).write, rows) for topic, rows in reports.items()
+        ]
         rows, *_ = concurrently(self.sources.spark, lambda: self.rows, *writes)
         log.info("pull %s: wrote the reports %s", name, ", ".join(reports))
         return self.store.put(name, rows, self.spec.as_of)

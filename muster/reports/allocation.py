@@ -5,20 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.capacity import is_open, open_places, texts_needed
 from muster.operators.allocation import fits, queue_up
-from muster.operators.components import connected_components, link_by_key
+from muster.operators.components import connected_components, label_components, link_by_key
 from muster.operators.matching import reach
 from muster.operators.shifts import SELECTION_KEY
-from muster.operators.skew import spread_join
 from muster.session import literal_table, union_all
 from muster.settings import Rules
 from muster.sources.lookups import states
 from muster.sources.tables import Sources
-from muster.storage.scratch import materialize
 
 # The rank of an estimated quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
@@ -38,7 +36,7 @@ def coverage(
     )
     counts = ("closest_event", "all_users", "assigned_users")
 
-    def is_enough(count: str):
+    def is_enough(count: str) -> Column:
         return F.when(F.col(count) >= F.col("texts_needed"), 1).otherwise(0)
 
     return (
@@ -227,7 +225,7 @@ def competing_events(candidates: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.count("*").alias("people"))
     )
 
-    def won_by(side: str):
+    def won_by(side: str) -> Column:
         return F.sum(F.when(F.col("winner") == F.col(side), F.col("people")).otherwise(0))
 
     pairs = (
@@ -260,11 +258,13 @@ def independent_event_groups(candidates: DataFrame) -> DataFrame:
     events = (
         candidates.groupBy("mobilize_id")
         .agg(F.count_if(F.col("proximity_rank") == 1).alias("people"))
-        .join(connected_components(links).toDF("mobilize_id", "group_id"), "mobilize_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "mobilize_id"))
+        .join(connected_components(links).toDF("mobilize_id", "component"), "mobilize_id", "left")
+        .withColumn("component", F.coalesce("component", "mobilize_id"))
     )
-    events = materialize(events, "event-groups")
-    sizes = events.groupBy("group_id").agg(
-        F.count("*").alias("group_events"), F.sum("people").alias("group_people")
+    labelled = label_components(
+        events,
+        F.min("mobilize_id").alias("group_id"),
+        F.count("*").alias("group_events"),
+        F.sum("people").alias("group_people"),
     )
-    return spread_join(events, sizes, ["group_id"]).select("mobilize_id", *sizes.columns)
+    return labelled.drop("component", "people")

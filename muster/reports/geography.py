@@ -151,7 +151,7 @@ def new_event_sites(deserts: DataFrame, zip_pairs: DataFrame, radius: int, sites
     Every pick is one aggregation over the pairs of site and desert, which yields a single row.
     """
     near = distances(zip_pairs).where(F.col("distance") <= radius)
-    covers = materialize(near.join(deserts, "zip").select("event_zip", "zip", "supporters"), "covers")
+    covers = materialize(near.join(deserts.select("zip", "supporters"), "zip"), "covers")
     picks, chosen, total = [], [], 0
     for number in range(1, sites + 1):
         covered = covers.where(F.col("event_zip").isin(chosen))
@@ -168,7 +168,8 @@ def new_event_sites(deserts: DataFrame, zip_pairs: DataFrame, radius: int, sites
         chosen.append(best.event_zip)
         picks.append((number, *best, total))
     counts = dict.fromkeys(["gain", "new_zips", "total_gain"], "bigint")
-    return literal_table(covers.sparkSession, {"pick": "int", "site_zip": "string", **counts}, picks)
+    columns = {"pick": "int", "site_zip": "string", **counts}
+    return literal_table(covers.sparkSession, columns, picks)
 
 
 def stale_invitations(

@@ -112,6 +112,25 @@ def exclusion_breaches(list_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_audit(list_rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per list, its rows, its recorded pulls and a ``finding`` on whether the two agree.
+
+    An ``unrecorded`` list is never excluded automatically. One with ``no_rows`` excludes nobody.
+    One that was ``recorded_again`` may stay active on the dates of a pull that it replaced.
+    """
+    sizes = list_rows.groupBy("table_name").agg(F.count("*").alias("list_rows"))
+    records = ledger.groupBy("table_name").agg(
+        F.count_distinct("created_at").alias("pulls"), F.max("event_date").alias("last_event_date")
+    )
+    finding = (
+        F.when(F.col("pulls") == 0, "unrecorded")
+        .when(F.col("list_rows") == 0, "no_rows")
+        .when(F.col("pulls") > 1, "recorded_again")
+        .otherwise("ok")
+    )
+    return sizes.join(records, "table_name", "full").fillna(0).withColumn("finding", finding)
+
+
 def _lists_per_phone(list_rows: DataFrame) -> DataFrame:
     """Each phone's sorted ``lists``. However many rows it has, each name occurs only once."""
     names = F.sort_array(F.collect_list("table_name"))
@@ -126,7 +145,7 @@ def _binding_lists(ledger: DataFrame) -> DataFrame:
     later = areas.select(
         "table_name", "pulled_at", F.explode(F.array("state", F.lit(NATIONWIDE))).alias("state")
     )
-    earlier = areas.select("state", "last_day", F.struct("pulled_at", "table_name").alias("earlier"))
+    earlier = areas.selectExpr("state", "last_day", "struct(pulled_at, table_name) AS earlier")
     return (
         later.distinct()
         .join(earlier, "state")

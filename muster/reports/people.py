@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions import ids
 from muster.functions.support import is_opposed, is_scored, is_supportive
-from muster.functions.text import matches_any, matching_patterns
+from muster.functions.text import matches_any, matching_patterns, squeeze_spaces, standard_zip
 from muster.operators.exclusions import mark_taken
 from muster.session import concurrently, literal_table, union_all
 
@@ -18,7 +18,7 @@ from muster.session import concurrently, literal_table, union_all
 def shared_phones(audience: DataFrame) -> DataFrame:
     """The phones that several people of the audience hold."""
 
-    def people(prefix: str):
+    def people(prefix: str) -> Column:
         external_id = F.col("external_id")
         return F.count_distinct(F.when(external_id.startswith(prefix), external_id))
 
@@ -75,7 +75,7 @@ def blocked_name_hits(audience: DataFrame, patterns: Sequence[str]) -> DataFrame
     hits = (
         audience.where(matches_any(name, patterns))
         .withColumn("patterns", matching_patterns(name, patterns))
-        .withColumn("name_pattern", F.explode("patterns"))
+        .withColumn("name_pattern", F.explode(F.array_distinct("patterns")))
         .groupBy("name_pattern")
         .agg(
             F.count("*").alias("matched_rows"),
@@ -88,6 +88,46 @@ def blocked_name_hits(audience: DataFrame, patterns: Sequence[str]) -> DataFrame
     return listed.join(hits, "name_pattern", "left").fillna(0)
 
 
+def repairable_zips(audience: DataFrame, zip_pairs: DataFrame) -> DataFrame:
+    """The typed ZIPs that are in range of nothing but are a known ZIP in another format."""
+    known = zip_pairs.select("zip_2").distinct()
+    return (
+        audience.groupBy("zip")
+        .agg(F.count_distinct("external_id").alias("supporters"))
+        .withColumn("repaired_zip", standard_zip(F.col("zip")))
+        .join(known.toDF("zip"), "zip", "left_anti")
+        .join(known.toDF("repaired_zip"), "repaired_zip", "left_semi")
+        .select("zip", "repaired_zip", "supporters")
+    )
+
+
+def school_mapping_check(schools: DataFrame, students: DataFrame) -> DataFrame:
+    """Per mapped school, its events, its students and the ``near_misses`` that it fails to match.
+
+    A near miss is a student whose school differs from the mapped name only in case or spacing,
+    counted once for each such spelling.
+    """
+
+    def loosely(column: str) -> Column:
+        return F.lower(squeeze_spaces(F.col(column))).alias("loose_name")
+
+    def students_if(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("people"))))
+
+    mapped = schools.groupBy("school_name").agg(
+        loosely("school_name"), F.count("*").alias("events")
+    )
+    enrolled = students.groupBy("institution_name").agg(
+        loosely("institution_name"), F.count_distinct("external_id").alias("people")
+    )
+    is_exact = F.col("institution_name") == F.col("school_name")
+    return (
+        mapped.join(enrolled, "loose_name", "left")
+        .groupBy("school_name", "events")
+        .agg(students_if(is_exact).alias("students"), students_if(~is_exact).alias("near_misses"))
+    )
+
+
 def frequent_values(fields: Mapping[str, DataFrame], share: float) -> DataFrame:
     """The values that make up more than ``share`` of each named one-column table.
 

@@ -18,10 +18,9 @@ def categories(lookups: DataFrame) -> DataFrame:
 
 
 def states(lookups: DataFrame) -> DataFrame:
-    """Each ``state`` code with its ``state_name``."""
-    return lookups.where(F.col("kind") == "state").selectExpr(
-        "code AS state", "label AS state_name"
-    )
+    """Each ``state`` code once, with its ``state_name``."""
+    codes = lookups.where(F.col("kind") == "state").groupBy(F.col("code").alias("state"))
+    return codes.agg(F.min("label").alias("state_name"))
 
 
 def blocked_name_patterns(lookups: DataFrame) -> list[str]:

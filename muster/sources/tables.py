@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from muster.errors import InvalidSetting
-from muster.session import literal_table
+from muster.session import concurrently, literal_table
 from muster.sources.schemas import TABLES, Schema, check_schema, conform, ddl
 
 
@@ -53,6 +53,10 @@ class Sources:
         """The given DataFrames. Tables that are not given are empty."""
         return cls(spark, lambda name: literal_table(spark, schema_of(name))).replacing(**frames)
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side because each check reads from storage."""
+        return concurrently(self.spark, *(partial(self.table, name) for name in names))
+
     def replacing(self, **frames: DataFrame) -> Sources:
         """The same sources with some tables swapped for other DataFrames."""
         swapped = {name: conform(rows, schema_of(name), name) for name, rows in frames.items()}

@@ -38,8 +38,7 @@ def validate(sources: Sources, path: str) -> DataFrame:
     Each table is written in one pass, partitioned by ``verdict``, so its passed and quarantined
     rows always add up. Raises ``SchemaMismatch`` before writing if any source is malformed.
     """
-    for name in (*RULES, "lookups", "zip_pairs"):
-        sources.table(name)
+    sources.tables(*RULES, "lookups", "zip_pairs")
 
     def sort_out(name: str) -> DataFrame:
         table = StoredTable(sources.spark, f"{path}/{name}")
@@ -69,7 +68,7 @@ def _known_values(sources: Sources, rule: str) -> DataFrame | None:
         case "bad_zip":
             return sources.zip_pairs.select("zip_2").distinct()
         case "bad_state":
-            return states(sources.lookups).select("state").distinct()
+            return states(sources.lookups).select("state")
         case "no_account":
             return sources.accounts.select("id")
     return None
@@ -87,9 +86,10 @@ def _is_broken(rule: str, value: Column, is_known: Column) -> Column:
 
 
 def _failures(name: str, stored: DataFrame) -> DataFrame:
-    failures = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in RULES[name])
+    rules = list(RULES[name])
+    failures = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules)
     return (
         stored.agg(F.count("*").alias("total_rows"), *failures)
-        .unpivot("total_rows", list(RULES[name]), "rule", "failed_rows")
+        .unpivot("total_rows", rules, "rule", "failed_rows")
         .select(F.lit(name).alias("source"), "rule", "total_rows", "failed_rows")
     )

@@ -13,6 +13,7 @@ from muster.storage.snapshots import Snapshots
 # UTF-8, commas, doubled quotes and no trimming. Null and empty text are both an empty field.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -54,4 +55,10 @@ def _local_folder(master: str) -> str:
         raise InvalidSetting(
             f"set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share"
         )
-    return Path(tempfile.gettempdir()).as_uri()
+    return Path(_local_directory().name).as_uri()
+
+
+@cache
+def _local_directory() -> tempfile.TemporaryDirectory:
+    """A directory for runs on a single machine, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="muster-", ignore_cleanup_errors=True)

@@ -56,12 +56,11 @@ def maintain_audience(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         news = standing.apply(_standing_changes(batch, standing.read(before=batch_id)), batch_id)
-        cells = audiences.best_cells(phones, "actionkit_id")
-        affected = cells.join(news.where("turned"), "actionkit_id").select("phone").distinct()
-        holders = audiences.phone_holders(
-            audiences.welcoming_accounts(accounts, standing.read()),
-            phones.join(affected, "phone", "left_semi"),
-        )
+        turned = phones.join(news.where("turned"), "actionkit_id")
+        affected = materialize(turned.select("phone").distinct(), "phones")
+        rivals = materialize(spread_join(phones, affected, ["phone"]), "owners")
+        welcome = audiences.welcoming_accounts(accounts, standing.read())
+        holders = audiences.phone_holders(welcome, rivals)
         voters = audiences.voters(batch, phones, voter_scores).withColumns(
             {"voter": F.struct(*AUDIENCE), DELETED: F.lit(False)}
         )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions import ids
-from muster.functions.clock import hours
+from muster.functions.clock import hours, wall_clock
 from muster.functions.support import is_scored
 from muster.operators import exclusions
+from muster.operators.skew import group_window, spread_join
 from muster.storage.changelog import DELETED, ChangeLog
 from muster.streaming.job import StreamJob, each_update
 
@@ -89,8 +90,8 @@ def alert_on_ask_cap(
 def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> StreamJob:
     """Keep, per sent text, the first support answer that follows it within two days.
 
-    Both streams land in one timeline. Each batch matches its own people again, so either side
-    may come first, and a late answer replaces a later one.
+    Both streams land in one timeline. Each batch matches its own people again over the days that
+    it touches, so either side may come first, and a late answer replaces a later one.
     """
     spark = list_rows.sparkSession
     texts = list_rows.selectExpr("external_id", "texted_at AS at", "table_name").dropna()
@@ -111,8 +112,14 @@ def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> St
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = timeline.apply(batch.distinct(), batch_id)
+        first, last = arrived.agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        margin = hours(24 * FOLLOW_UP_DAYS)
+        is_near = F.col("at").between(wall_clock(first) - margin, wall_clock(last) + margin)
         people = arrived.select("external_id").distinct()
-        matches.apply(first_answers(timeline.read().join(people, "external_id", "semi")), batch_id)
+        nearby = spread_join(timeline.read().where(is_near), people, ["external_id"])
+        matches.apply(first_answers(nearby), batch_id)
 
     return StreamJob(path, {"matches": each_update(arrivals, update)}, matches.read)
 
@@ -139,7 +146,7 @@ def first_answers(timeline: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(days_before))
     )
     # Latest first. At one instant texts come before answers, as those do not follow them.
-    later = Window.partitionBy("external_id", "day").orderBy(F.desc("at"), F.desc("table_name"))
+    later = group_window(["external_id", "day"]).orderBy(F.desc("at"), F.desc("table_name"))
     return (
         entries.unionByName(stand_ins, allowMissingColumns=True)
         .withColumn("next", F.min("answer").over(later.rowsBetween(Window.unboundedPreceding, 0)))

@@ -12,7 +12,7 @@ from tests.support import NOW, write_tables
 ZIPS = ["04185"] * 3 + ["00001", "00002", "00003", "00004", "00005", "00006", "4185", ""]
 HOMES = [*ZIPS, *["04185"] * 4, "90001", "90002", "90003", "04185 "]
 STATES = ["BR", "CL"] * 4 + ["BR", "DU", "ZZ", "br", "NATL"]
-NAMES = ["ann", "ANN", "o'NEIL-roe", " é ", "", "x", "Test 1", "a\\b", "🌻 sola", "ñu\nbo", "lee " * 40]
+NAMES = ["ann", "ANN", "o'NEIL-roe", " é ", "", "x", "Test 1", "a\\b", "🌻 so", "ñu\nbo", "le " * 40]
 VENUES = [
     "Library",
     "  Union \t Hall\x0b",
@@ -27,6 +27,7 @@ VENUES = [
 CITIES = ["elm falls", "Elm Falls", "a/b", "..", "Río O'Neil", "x=1%", " ", "", "long " * 80]
 LISTS = ["big"] * 4 + ["t20200224_field_week", "a_EXCLUSION", "exclusion", "Zed", "é/1", "007", ""]
 PHONES = [9999999999] * 8 + [1005550, 11005550100, *range(1005550100, 1005559000)]
+KINDS = ["signup"] * 4 + ["bulk", "bulk", "copy", "school"]
 ACCOUNTS, VOTERS = 2500, 1500
 DOCUMENTS = [
     '{"student_hash": "%s"}',
@@ -102,8 +103,8 @@ def write_odd_tables(folder, seed):
         (
             *(number, pick([11, 12, 13, 14, 15, 15, 21], 0.02), pick(["Go!!", "debate", ""])),
             *(pick(CITIES), mostly(ZIPS[number // 3 % len(ZIPS)], "00002")),
-            *(mostly(STATES[number // 3 % len(STATES)], "CL"), pick(["1 Elm St", ""]), pick(VENUES)),
-            *(pick(starts, 0.02), mostly("active", "Active"), mostly(True, False)),
+            *(mostly(STATES[number // 3 % len(STATES)], "CL"), pick(["1 Elm St", ""])),
+            *(pick(VENUES), pick(starts, 0.02), mostly("active", "Active"), mostly(True, False)),
             *(mostly(False, True), pick([0, 5, 6, 30]), pick([4, 4, 4, 5, 24, 29, -(2**31)])),
         )
         for number in range(1, 121)
@@ -113,7 +114,7 @@ def write_odd_tables(folder, seed):
     links += [(*link[:2], *downstream_ids()) for link in links[::5]]
     requests = [
         (
-            *(number, lot.randrange(1, 8), lot.choice(["signup"] * 4 + ["bulk", "bulk", "copy", "school"])),
+            *(number, lot.randrange(1, 8), lot.choice(KINDS)),
             *(pick([1, 2, 3, 0]), pick(range(99, 141)), pick(range(125))),
             *(pick([0, 5, 10, 20, 40, -1]), pick([0, 4, 5, 5, 5, 5, 6]), day(), day()),
             *(pick(["Canvass", "canvass", ""]), pick(["See you.", ""], 0.4), pick(["/a", "/b"])),

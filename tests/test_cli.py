@@ -61,7 +61,8 @@ def test_cascade_and_statewide(muster, data, store, tmp_path):
     assert "Published request2." in muster("cascade", specs, *data, *store, *AS_OF)
 
     message = {"link": "/go", "day": "Tuesday", "time": "7:00 AM", "event_date": 20200303}
-    spec = write_json(tmp_path / "all.json", {"name": "all", "states": "BR", "job_id": 1, **message})
+    settings = {"name": "all", "states": "BR", "job_id": 1, **message}
+    spec = write_json(tmp_path / "all.json", settings)
     assert "with 3 rows" in muster("statewide", spec, *data, *store)
 
 

@@ -99,8 +99,8 @@ def test_new_event_sites(spark, folder):
 
 def test_list_preview(spark, folder):
     preview = lists.list_preview(spark, folder)
-    sizes = "SELECT table_name, count(*), count(DISTINCT cell) FROM past_lists GROUP BY 1 ORDER BY 1"
-    assert rows(preview, "table_name", "row_count", "cells") == sql_rows(folder, sizes)
+    sizes = "SELECT table_name, count(*), count(DISTINCT cell) FROM past_lists GROUP BY 1"
+    assert rows(preview, "table_name", "row_count", "cells") == sorted(sql_rows(folder, sizes))
     shown = preview.drop("row_count", "cells")
     listed = sql_rows(folder, f"SELECT {', '.join(shown.columns)} FROM past_lists")
     assert set(rows(shown)) <= set(listed)

@@ -17,7 +17,7 @@ from tests.support import frame, rows, sql_rows
 
 SCHEMA = "table_name string, city1 string, note string"
 COLUMNS = ["table_name", "city1", "note"]
-AWKWARD = ['"', ",", "\n", "\r", "\r\n", "\t", " ", "\\", "#", "'", "é", "🌻", "﻿", "0", "+", "a"]
+AWKWARD = ['"', ",", "\n", "\r", "\r\n", "\t", " ", "\\", "#", "'", "é", "🌻", "\ufeff", "\0", "+"]
 
 
 def awkward_texts(count):
@@ -57,7 +57,8 @@ def test_every_city_gets_a_folder_of_its_own(spark, tmp_path):
 
 def test_a_new_export_holds_nothing_of_the_one_before(spark, tmp_path):
     for city in ("Old", "New"):
-        written = exports.export_by_city(frame(spark, SCHEMA, [("a", city)]), str(tmp_path), COLUMNS)
+        table = frame(spark, SCHEMA, [("a", city)])
+        written = exports.export_by_city(table, str(tmp_path), COLUMNS)
     assert rows(written, "city1") == [("New",)]
     current = tmp_path / CsvExport(spark, str(tmp_path)).location()
     assert [file.parent.name for file in files(current)] == ["city=New"]
@@ -97,7 +98,7 @@ def test_the_size_capped_job_reports_its_files(spark, sample_dir, tmp_path):
     report = lists.export_size_capped(spark, sample_dir, str(tmp_path), limit=100_000)
     sizes = sql_rows(sample_dir, "SELECT table_name, count(*), true FROM past_lists GROUP BY 1")
     assert rows(report, "table_name", "row_count", "within_limit") == sorted(sizes)
-    assert sum(count for (count,) in rows(report, "file_count")) == len(files(tmp_path)) > len(sizes)
+    assert sum(row.file_count for row in report.collect()) == len(files(tmp_path)) > len(sizes)
 
 
 def test_the_sending_order_depends_on_the_seed_alone(spark, strained):

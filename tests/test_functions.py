@@ -47,7 +47,8 @@ def test_patterns_match_whole_names_and_know_only_two_wildcards(spark):
 
 
 def test_many_wildcards_do_not_stall_on_a_long_name(spark):
-    assert_maps(spark, lambda name: text.matches_any(name, ["%a" * 9 + "%b"]), {"a" * 50_000: False})
+    pattern = "%a" * 9 + "%b"
+    assert_maps(spark, lambda name: text.matches_any(name, [pattern]), {"a" * 50_000: False})
 
 
 def test_greeting_tests_the_whole_name_before_cutting_it(spark):
@@ -71,7 +72,7 @@ def test_phone_key_is_the_last_ten_ascii_digits(spark):
 
 def test_a_cell_gives_its_phone_back_whatever_the_length(spark):
     cases = {number: number for number in (1005550100, 5550100, 11005550100, None)}
-    assert_maps(spark, lambda phone: phones.dialed_phone(phones.cell_number(phone)), cases, "bigint")
+    assert_maps(spark, lambda key: phones.dialed_phone(phones.cell_number(key)), cases, "bigint")
 
 
 def test_student_hash_needs_valid_json_and_a_top_level_string(spark):
@@ -164,5 +165,6 @@ def test_meeting_sentence(spark):
 def test_an_estimate_depends_on_the_set_of_values_alone(spark):
     values = spark.range(30_000, numPartitions=1)
     layouts = [values, values.orderBy(F.desc("id")), values.union(values), values.repartition(3)]
-    estimates = {rows.agg(sketches.estimate(sketches.summarize("id"))).first()[0] for rows in layouts}
+    estimate = sketches.estimate(sketches.summarize("id"))
+    estimates = {layout.agg(estimate).first()[0] for layout in layouts}
     assert list(estimates) == [pytest.approx(30_000, rel=0.03)]

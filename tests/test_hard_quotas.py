@@ -3,8 +3,6 @@
 import random
 from collections import Counter, defaultdict, deque
 
-import pytest
-
 from muster.jobs import allocation
 from muster.jobs.sql.allocation import CANDIDATES, QUOTAS
 from muster.operators.max_fill import fill_most

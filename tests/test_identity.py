@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from muster.jobs import people
-from muster.operators.components import connected_components
+from muster.operators.components import connected_components, label_components
 from muster.operators.identity import same_humans
 from muster.operators.venues import canonical_venues
 from tests.support import frame, rows, shift, sources_of, sql_rows
@@ -17,7 +19,9 @@ def test_chains_stars_and_cycles_are_each_one_component(either):
     links += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
     expected = [(node, 0) for node in range(150)] + [(node, 200) for node in range(200, 400)]
     expected += [(node, 500) for node in (500, 501, 502)]
-    assert rows(connected_components(frame(either, "a bigint, b bigint", links))) == expected
+    members = connected_components(frame(either, "a bigint, b bigint", links))
+    labelled = label_components(members, F.min("node").alias("lowest"))
+    assert rows(labelled, "node", "lowest") == expected
 
 
 def test_one_human_is_recognized_across_sources_but_a_household_is_not(spark):
@@ -49,14 +53,16 @@ def test_one_human_is_recognized_across_sources_but_a_household_is_not(spark):
 
 def test_matching_finds_the_links_that_canvassers_confirmed(spark, sample_dir):
     """Contacts that name both an account and a voter are evidence that the matching never uses."""
-    humans = dict(rows(people.fuzzy_person_matching(spark, sample_dir), "external_id", "cluster_id"))
+    matched = people.fuzzy_person_matching(spark, sample_dir)
+    humans = dict(rows(matched, "external_id", "cluster_id"))
     confirmed = sql_rows(
         sample_dir,
         """SELECT 'ak_' || actionkit_id, 'dnc_' || person_id FROM contacts
         WHERE actionkit_id IN (SELECT id FROM accounts) AND person_id IS NOT NULL
         GROUP BY ALL HAVING count(DISTINCT contact_id) > 1""",
     )
-    assert sum(humans[account] == humans[voter] for account, voter in confirmed) > 0.85 * len(confirmed)
+    found = sum(humans[account] == humans[voter] for account, voter in confirmed)
+    assert found > 0.85 * len(confirmed)
 
     voters_per_human = Counter(human for name, human in humans.items() if name.startswith("dnc_"))
     assert sum(count > 1 for count in voters_per_human.values()) < 0.01 * len(voters_per_human)

@@ -39,7 +39,8 @@ def test_acceptance_is_predicted_better_than_by_one_rate(spark, data_root, tmp_p
     assert [row[:4] for row in predictions] == sql_rows(folder, later)
 
     figures = quality(spark, tmp_path)
-    assert figures.auc == pytest.approx(area_under_curve([row[3:] for row in predictions]), abs=1e-3)
+    exact = area_under_curve([row[3:] for row in predictions])
+    assert figures.auc == pytest.approx(exact, abs=1e-3)
     assert figures.auc > 0.65 and figures.brier_score < figures.baseline_brier_score
     assert figures.mean_probability == pytest.approx(figures.actual_rate, rel=0.15)
 
@@ -63,7 +64,8 @@ def test_support_is_predicted_for_known_and_unseen_people(spark, sample_dir, tmp
     assert figures.mean_probability == pytest.approx(figures.actual_rate, abs=0.03)
 
     stranger = frame(spark, TABLES["contacts"], [{"contact_id": 1, "channel": "pigeon"}])
-    assert 0 < SupportModel.load(spark, f"{tmp_path}/model").predict(stranger).first().probability < 1
+    stored = SupportModel.load(spark, f"{tmp_path}/model")
+    assert 0 < stored.predict(stranger).first().probability < 1
 
 
 def test_attendance_is_predicted_better_than_by_the_median(spark, data_root, tmp_path):

@@ -125,8 +125,8 @@ def test_any_text_is_safe_in_an_override(pull):
 def test_wording_can_use_one_jobs_copy_and_another_venue_cleaner(pull, tables):
     tables["shifts"] = [shift(1, venue="field hq")]
     tables["job_requests"] = [
-        {"request_id": job, "job_id": job, "kind": "copy", "mobilize_id": 101, "ak_title": f"T{job}"}
-        for job in (1, 2)
+        {"request_id": n, "job_id": n, "kind": "copy", "mobilize_id": 101, "ak_title": f"T{n}"}
+        for n in (1, 2)
     ]
     wording = Wording(curated_job_id=2, clean_venue=tidy_venue)
     message = pull(variant="adhoc", job_id=2, wording=wording).rows.first()

@@ -43,7 +43,8 @@ def test_a_quarantined_row_names_every_rule_that_it_breaks(spark, tmp_path):
 
 def test_deliveries_are_merged_and_may_be_repeated(spark, tmp_path):
     first, second = tmp_path / "first.csv", tmp_path / "second.csv"
-    first.write_bytes(b"table_name,cell\r\na,+11005550100\r\na,0005550100\r\na,1005550100 \r\nb,\r\n")
+    lines = ["table_name,cell", "a,+11005550100", "a,0005550100", "a,1005550100 ", "b,", ""]
+    first.write_bytes("\r\n".join(lines).encode())
     second.write_text("table_name,cell\na,1005550100\na,1005550101\n")
     table = ExclusionTable(spark, str(tmp_path / "table"))
 

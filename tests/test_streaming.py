@@ -4,7 +4,6 @@ from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
-import pytest
 
 from muster.sources.schemas import TABLES
 from muster.sources.tables import read_stream
