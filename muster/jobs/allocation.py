@@ -105,16 +105,14 @@ def frequency_capped_assignment(spark: SparkSession, data_dir: str) -> DataFrame
 def strict_quota_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate nearest first, with no shift above its quota and no wanted place left empty."""
     campaign = Campaign(spark, data_dir)
-    pairs = allowed_pairs(campaign.candidates(nearest_only=True), RULES.depth)
     rooms = campaign.quotas.withColumnRenamed("quota", "room")
-    return fill_nearest_first(pairs, rooms).select("external_id", "event_id", "distance")
+    return fill_nearest_first(_allowed_pairs(campaign), rooms).drop("weight")
 
 
 def max_fill_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place as many supporters as the quotas allow."""
     campaign = Campaign(spark, data_dir)
-    pairs = allowed_pairs(campaign.candidates(nearest_only=True), RULES.depth)
-    return fill_most(pairs, campaign.quotas)
+    return fill_most(_allowed_pairs(campaign), campaign.quotas)
 
 
 def repull_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -197,6 +195,13 @@ def independent_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.independent_event_groups(Campaign(spark, data_dir).candidates())
 
 
+def _allowed_pairs(campaign: Campaign) -> DataFrame:
+    """Each supporter with the shifts of their nearest events."""
+    shifts, zip_pairs = campaign.stored_shifts, campaign.sources.zip_pairs
+    matching = match_by_radius(campaign.audience, shifts, zip_pairs, RULES, nearest_only=True)
+    return allowed_pairs(matching.candidates, RULES.depth)
+
+
 def _placed(campaign: Campaign) -> DataFrame:
     """The main assignment with each shift's state, category and date."""
     candidates = campaign.candidates(nearest_only=True)

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.session import literal_table
@@ -72,16 +72,24 @@ def prediction_quality(predictions: DataFrame, label: str, baseline: float) -> D
         )
         .withColumn("no", F.col("rows") - F.col("yes"))
     )
-    beaten = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
+    # From the lowest bin up, every yes beats each no before it and ties with those beside it.
+    wins = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("bin", "yes", "no"))),
+        F.expr("named_struct('wins', 0D, 'lower', 0D)"),
+        lambda tally, here: F.struct(
+            (tally.wins + here.yes * (tally.lower + here.no / 2)).alias("wins"),
+            (tally.lower + here.no).alias("lower"),
+        ),
+    )["wins"]
 
     def mean(total: str) -> Column:
         return F.try_divide(F.sum(total), F.sum("rows"))
 
-    return bins.withColumn("wins", F.col("yes") * beaten).agg(
+    return bins.agg(
         F.zeroifnull(F.sum("rows")).alias("labelled_rows"),
         mean("yes").alias("actual_rate"),
         mean("expected").alias("mean_probability"),
-        F.try_divide(F.sum("wins"), F.sum("yes") * F.sum("no")).alias("auc"),
+        F.try_divide(wins, F.sum("yes") * F.sum("no")).alias("auc"),
         mean("error").alias("brier_score"),
         mean("baseline_error").alias("baseline_brier_score"),
     )

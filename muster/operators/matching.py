@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import (
-    DEFAULT_HOT_ROWS,
     SALT,
     first_per_group,
+    fits_broadcast,
     group_window,
     hot_groups,
     nulls_last,
@@ -31,8 +31,10 @@ NAMES = ("first_name", "last_name")
 # The order in which one of a person's rows is preferred when several would do.
 _PERSON_ORDER = ("phone", "zip", *NAMES, "state")
 _OFFER = ("mobilize_id", "event_id", "request_id", "distance", "capacity", "attendee_count")
-# The usual number of shifts in a person's range. It only serves to size tasks.
+# The usual number of shifts in a person's range, and the people that one task can match with as
+# many. Adaptive execution would size the tasks by their small input.
 _FAN_OUT = 20
+_PEOPLE_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -78,30 +80,28 @@ def match_by_radius(
     """
     spark = audience.sparkSession
     place = ["zip", "state"] if rules.same_state else ["zip"]
+    columns = ["external_id", "phone", *place]
 
-    def stored_offers() -> DataFrame:
-        offers = materialize(_offers(shifts, zip_pairs, place), "offers")
-        if nearest_only:
-            return materialize(_within_depth(offers, shifts, place, rules.depth), "offers")
-        return offers
+    def store_homes() -> tuple[DataFrame, int]:
+        located = audience.dropna(subset=place)
+        preferred = first_per_group(located, ["external_id", *place], _PERSON_ORDER)
+        stored = materialize(preferred.select(*columns, *NAMES), "homes")
+        return stored, _tasks_for(stored)
 
-    homes, offers = concurrently(
-        spark, lambda: materialize(_homes(audience, place), "homes"), stored_offers
-    )
-    count, hot = concurrently(spark, homes.count, lambda: hot_groups(homes, place, _FAN_OUT))
-    people = homes.select("external_id", "phone", *place, "is_only_home")
-    people, offers, keys = salt(people, offers, place, hot)
-
-    # Someone with one home, as nearly everyone has, gets all their matches in the task that
-    # joins them. They are drawn and ranked right there, so the largest table is never shuffled.
-    tasks = max(spark.sparkContext.defaultParallelism, count // DEFAULT_HOT_ROWS)
-    settled = people.where("is_only_home").repartition(tasks, *keys).join(offers, keys)
-    scattered = people.where("NOT is_only_home").join(offers, keys)
-    candidates = (
-        _draw_and_rank(settled, rules.seed, colocated_by=keys)
-        .unionByName(_draw_and_rank(scattered, rules.seed))
-        .drop("is_only_home", SALT)
-    )
+    def store_offers() -> tuple[DataFrame, bool]:
+        stored = materialize(_offers(shifts, zip_pairs, place), "offers")
+        if nearest_only:
+            stored = materialize(_within_depth(stored, shifts, place, rules.depth), "offers")
+        return stored, fits_broadcast(stored)
+
+    (homes, tasks), (offers, is_small) = concurrently(spark, store_homes, store_offers)
+    # Either way a person's matches are drawn and ranked in the task that makes them, so that the
+    # largest table of a pull is never shuffled.
+    if is_small:
+        people = homes.select(columns).repartition(tasks, "external_id")
+        candidates = _draw_and_rank(people.join(F.broadcast(offers), place), rules.seed)
+    else:
+        candidates = _match_zip_by_zip(homes.select(columns), offers, place, tasks, rules.seed)
     if nearest_only:
         candidates = candidates.where(F.col("proximity_rank") <= rules.depth)
     return Matching(candidates, homes.select("external_id", *place, *NAMES))
@@ -136,12 +136,16 @@ def match_by_radius_or_school(
         lambda: materialize(students, "students"),
         lambda: materialize(offers, "offers"),
     )
-    school = "institution_name"
+    school, keys = "institution_name", ["route", *state]
     routes = F.array(_route("zip", None), _route(None, school), _route("zip", school))
-    people = people.withColumn("route", F.explode(F.array_distinct(routes))).drop(school)
-    keys = ["route", *state]
-    matches = spread_join(people, offered, keys, hot=hot_groups(people, keys, _FAN_OUT))
-    return Matching(_draw_and_rank(matches.drop("route"), rules.seed))
+    route = F.explode(F.array_distinct(routes))
+    if fits_broadcast(offered):
+        people = people.repartition(_tasks_for(people), "external_id")
+        matches = people.withColumn("route", route).join(F.broadcast(offered), keys)
+    else:
+        people = people.withColumn("route", route)
+        matches = spread_join(people, offered, keys, hot=hot_groups(people, keys, _FAN_OUT))
+    return Matching(_draw_and_rank(matches.drop("route", school), rules.seed))
 
 
 def nearest_open_shift(offers: DataFrame, keys: list[str]) -> DataFrame:
@@ -175,10 +179,29 @@ def _route(home: str | None, school: str | None) -> Column:
     ).alias("route")
 
 
-def _homes(audience: DataFrame, place: list[str]) -> DataFrame:
-    """Each person's preferred row at each of their places, and whether it ``is_only_home``."""
-    homes = first_per_group(audience.dropna(subset=place), ["external_id", *place], _PERSON_ORDER)
-    return homes.withColumn("is_only_home", _is_only_home())
+def _tasks_for(people: DataFrame) -> int:
+    """Enough tasks for the matches of stored ``people``, in whole waves of the cluster's cores."""
+    cores = people.sparkSession.sparkContext.defaultParallelism
+    return cores * (1 + people.count() // (cores * _PEOPLE_PER_TASK))
+
+
+def _match_zip_by_zip(
+    homes: DataFrame, offers: DataFrame, place: list[str], tasks: int, seed: int
+) -> DataFrame:
+    """The candidates when the offers are too many to broadcast.
+
+    People are brought to the offers of their ZIP, with crowded ZIPs salted. Only the matches of
+    the few people with several homes then have to be gathered from different tasks.
+    """
+    hot = hot_groups(homes, place, _FAN_OUT)
+    people, offers, keys = salt(homes.withColumn("is_only", _is_only_home()), offers, place, hot)
+    settled = people.where("is_only").repartition(tasks, *keys).join(offers, keys)
+    scattered = people.where("NOT is_only").join(offers, keys)
+    return (
+        _draw_and_rank(settled, seed, colocated_by=keys)
+        .unionByName(_draw_and_rank(scattered, seed))
+        .drop("is_only", SALT)
+    )
 
 
 def _is_only_home() -> Column:

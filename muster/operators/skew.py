@@ -9,6 +9,7 @@ only the hot ones. The measurement decides where work runs, never what comes out
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -18,9 +19,8 @@ from muster.storage.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.muster.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
-# Any group beyond this many of the largest has under 0.01% of the rows and needs no splitting.
-MAX_HOT_GROUPS = 10_000
-_SAMPLED_ROWS_PER_PIECE = 200
+# The sample is just dense enough to hold this many rows of the smallest hot group.
+_SAMPLED_THRESHOLD = 200
 SALT = "_salt"
 
 # The hash of each hot group's key, with the number of pieces to split the group into.
@@ -29,26 +29,41 @@ Order = Sequence[Column | str]
 
 
 def hot_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group counts as hot."""
+    """The number of rows up to which no group counts as hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGroups:
-    """Estimate which groups are too large for one task if each row becomes ``fan_out`` rows.
+    """Estimate which groups would hold up a shuffle. Runs one job over a sample of the keys.
 
-    Runs one job over a sample of the key columns.
+    A hot group has more than ``hot_rows`` rows, each counted ``fan_out`` times, and more than
+    half of a partition's fair share. So there are fewer than two hot groups per partition.
     """
     threshold = max(hot_rows(rows.sparkSession) // fan_out, 1)
-    piece = min(threshold, _SAMPLED_ROWS_PER_PIECE)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(piece / threshold, seed=0)
-    large = sampled.groupBy("key").count().where(F.col("count") > piece)
-    most = _most_pieces(rows.sparkSession)
+    sampled_threshold = min(threshold, _SAMPLED_THRESHOLD)
+    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(sampled_threshold / threshold, 0)
+    large = sampled.rollup("key").count().where(F.col("count") > sampled_threshold)
+
+    most = 2 * _partitions(rows.sparkSession)
+    sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
+    limit = max(sampled_threshold, sizes.pop(None, 0) / most)
     return {
-        key: min(most, 2 ** math.ceil(math.log2(count / piece)))
-        for key, count in large.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
+        key: min(2 ** math.ceil(math.log2(size / sampled_threshold)), 2 * most)
+        for key, size in sizes.items()
+        if size > limit
     }
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a stored table of plain columns is within the session's broadcast limit."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * len(rows.columns)))
+    return limit >= 0 and rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -142,7 +157,7 @@ def _accumulate(
         return _window_totals(rows, keys, order, amounts)
 
     is_hot = _is_among(keys, hot)
-    slices = min(sum(hot.values()), _most_pieces(rows.sparkSession))
+    slices = min(sum(hot.values()), _partitions(rows.sparkSession))
     sliced = _store_in_slices(rows.where(is_hot), keys, order, slices)
     offset = sliced.join(_slice_offsets(sliced, amounts), ["_group", "_slice"])
     if is_count:
@@ -206,6 +221,7 @@ def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def _most_pieces(spark: SparkSession) -> int:
-    """A few pieces per shuffle partition spread a group evenly; more would gain nothing."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ decisions that are already certain:
 * A pair is *rejected* if those ahead of it who have no better option fill the shift by themselves.
 
 The first pair in the overall order is always one or the other, so the passes end. In practice
-each leaves about a fifth of its pairs undecided.
+each settles most of the pairs that are left.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def fill_nearest_first(pairs: DataFrame, rooms: DataFrame) -> DataFrame:
     hot = hot_groups(pairs, _SHIFT)
     rooms = rooms.select("event_id", "room").where("room > 0")
 
-    is_best = F.row_number().over(_by_preference()) == 1
-    waiting = spread_join(pairs, rooms, _SHIFT, hot=hot).withColumn("is_best", is_best)
+    # Nobody's best pair is known yet, which only means that the first pass rejects nothing.
+    waiting = spread_join(pairs, rooms, _SHIFT, hot=hot).withColumn("is_best", F.lit(False))
     accepted = []
     while True:
         outcome = materialize(_decide(waiting, hot), "decisions")

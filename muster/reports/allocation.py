@@ -159,19 +159,19 @@ def rate_sweep(candidates: DataFrame, rates: Sequence[Decimal], depth: int) -> D
     The queues do not depend on the rate, so all rates share one ranking and one shuffle.
     """
     choices = queue_up(candidates, depth).groupBy("external_id")
-    choice = F.struct("proximity_rank", "event_id", "distance")
+    chosen = ("proximity_rank", "event_id", "distance")
     per_rate = [
         F.struct(
             F.lit(rate).cast("decimal(9,6)").alias("rate"),
-            F.min(F.when(fits(rate), choice)).alias("choice"),
+            *(_of_first_fit(column, rate).alias(column) for column in chosen),
         )
         for rate in rates
     ]
     per_shift = (
         choices.agg(F.array(*per_rate).alias("per_rate"))
         .select(F.inline("per_rate"))
-        .groupBy("rate", "choice.proximity_rank", "choice.event_id")
-        .agg(F.count("*").alias("people"), F.sum("choice.distance").alias("miles"))
+        .groupBy("rate", "proximity_rank", "event_id")
+        .agg(F.count("*").alias("people"), F.sum("distance").alias("miles"))
     )
     totals = per_shift.groupBy("rate", "proximity_rank").agg(
         F.sum("people").alias("people"),
@@ -186,6 +186,11 @@ def rate_sweep(candidates: DataFrame, rates: Sequence[Decimal], depth: int) -> D
     return grid.join(totals, grid.columns, "left").fillna(0, ["people", "shifts"])
 
 
+def _of_first_fit(column: str, rate: Decimal) -> Column:
+    """Aggregate a person's queued candidates to the ``column`` of the nearest one that fits."""
+    return F.min_by(column, F.when(fits(rate), F.col("proximity_rank")))
+
+
 def turnout_rollup(placed: DataFrame, rate: Decimal) -> DataFrame:
     """Totals by state, category and day, with subtotals. ``depth`` counts the grouped columns."""
     levels = ("event_state", "category_name", "event_date")
@@ -216,11 +221,16 @@ def competing_events(candidates: DataFrame, rules: Rules) -> DataFrame:
 
     People with the same few events and the same winner are counted before any pair is formed.
     """
-    winner = F.min_by("mobilize_id", F.when(fits(rules.rate), F.col("proximity_rank")))
+    # One aggregate per rank has a fixed size, which is faster than collecting a list.
+    per_rank = (
+        F.max(F.when(F.col("proximity_rank") == rank, F.col("mobilize_id")))
+        for rank in range(1, rules.depth + 1)
+    )
+    events = F.sort_array(F.array(*per_rank))
     parties = (
         queue_up(candidates, rules.depth)
         .groupBy("external_id")
-        .agg(F.sort_array(F.collect_list("mobilize_id")).alias("events"), winner.alias("winner"))
+        .agg(events.alias("events"), _of_first_fit("mobilize_id", rules.rate).alias("winner"))
         .groupBy("events", "winner")
         .agg(F.count("*").alias("people"))
     )
