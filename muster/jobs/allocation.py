@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.jobs.campaign import NOW, RULES, Campaign, output_folder
 from muster.operators import audiences, exclusions
 from muster.operators.allocation import allowed_pairs, first_fit, nearest_people
-from muster.operators.matching import match_by_radius, match_by_radius_or_school
+from muster.operators.matching import match_by_radius_or_school
 from muster.operators.max_fill import fill_most
 from muster.operators.shifts import school_mapping, upcoming, without_requests
 from muster.operators.skew import hot_groups, spread_join
@@ -36,9 +36,8 @@ _PLACEMENT = (
 
 def radius_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supporter's requested events in range, one drawn shift each, ranked by distance."""
-    campaign = Campaign(spark, data_dir)
-    zip_pairs = campaign.sources.zip_pairs
-    return match_by_radius(campaign.audience, campaign.shifts, zip_pairs, RULES).candidates.select(
+    candidates = Campaign(spark, data_dir).matching().candidates
+    return candidates.select(
         "external_id",
         "mobilize_id",
         "event_id",
@@ -122,7 +121,7 @@ def repull_changes(spark: SparkSession, data_dir: str, output: str | None = None
     table = StoredTable(spark, f"{output_folder(spark, output)}/assignment")
 
     def assign(shifts: DataFrame) -> DataFrame:
-        return campaign.assignment(audience, shifts).select(*ASSIGNMENT_COLUMNS)
+        return campaign.assignment(audience=audience, shifts=shifts).select(*ASSIGNMENT_COLUMNS)
 
     old, new = concurrently(
         spark,
@@ -197,9 +196,7 @@ def independent_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _allowed_pairs(campaign: Campaign) -> DataFrame:
     """Each supporter with the shifts of their nearest events."""
-    shifts, zip_pairs = campaign.stored_shifts, campaign.sources.zip_pairs
-    matching = match_by_radius(campaign.audience, shifts, zip_pairs, RULES, nearest_only=True)
-    return allowed_pairs(matching.candidates, RULES.depth)
+    return allowed_pairs(campaign.matching(nearest_only=True).candidates, RULES.depth)
 
 
 def _placed(campaign: Campaign) -> DataFrame:

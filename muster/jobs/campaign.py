@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from muster.operators import exclusions
 from muster.operators.allocation import first_fit
 from muster.operators.audiences import supporters
-from muster.operators.matching import match_by_radius
+from muster.operators.matching import Matching, match_by_radius
 from muster.operators.shifts import (
     BULK,
     SIGNUP,
@@ -21,6 +21,7 @@ from muster.operators.shifts import (
     shift_quotas,
     under_requests,
 )
+from muster.session import concurrently
 from muster.settings import Rules, ShiftFilters
 from muster.sources.tables import Sources
 from muster.storage.scratch import materialize, scratch_path
@@ -102,28 +103,26 @@ class Campaign:
         active = exclusions.rows_of_lists(past_lists.where(~is_marked), self.active_lists)
         return active.unionByName(past_lists.where(is_marked))
 
-    def candidates(
+    def matching(
         self,
         nearest_only: bool = False,
         audience: DataFrame | None = None,
         shifts: DataFrame | None = None,
         rules: Rules = RULES,
-    ) -> DataFrame:
-        """The stored candidates of the main pull, or of one with other people, shifts or rules."""
-        matching = match_by_radius(
-            self.audience if audience is None else audience,
-            self.stored_shifts if shifts is None else shifts,
-            self.sources.zip_pairs,
-            rules,
-            nearest_only,
+    ) -> Matching:
+        """The matching of the main pull, or of one with other people, shifts or rules."""
+        people, selected, zip_pairs = concurrently(
+            self.sources.spark,
+            lambda: self.audience if audience is None else audience,
+            lambda: self.stored_shifts if shifts is None else shifts,
+            lambda: self.sources.zip_pairs,
         )
-        return materialize(matching.candidates, "candidates")
+        return match_by_radius(people, selected, zip_pairs, rules, nearest_only)
 
-    def assignment(
-        self,
-        audience: DataFrame | None = None,
-        shifts: DataFrame | None = None,
-        rules: Rules = RULES,
-    ) -> DataFrame:
-        """The first-fit assignment of the same ``candidates``."""
-        return first_fit(self.candidates(True, audience, shifts, rules), rules)
+    def candidates(self, **departures) -> DataFrame:
+        """The stored candidates of such a ``matching``."""
+        return self.matching(**departures).stored().candidates
+
+    def assignment(self, rules: Rules = RULES, **departures) -> DataFrame:
+        """The first-fit assignment of such a ``matching``."""
+        return first_fit(self.candidates(nearest_only=True, rules=rules, **departures), rules)

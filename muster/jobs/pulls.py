@@ -179,7 +179,7 @@ def pull_cascade(spark: SparkSession, data_dir: str, output: str | None = None)
     """Pull the requests of priority 1, then 2, then all others, each from those who are left."""
     sources, tiers = Sources.from_folder(spark, data_dir), _tiers()
     store = ListStore(spark, output_folder(spark, output))
-    published = run_cascade(sources, store, tiers)
+    published = run_cascade(sources, store, tiers, resume=False)
     lists = (
         store.table(spec.name).read().withColumn("tier", F.lit(tier))
         for tier, spec in enumerate(tiers, start=1)
@@ -195,7 +195,7 @@ def pull_cascade_restart(
     """A recovery drill: stop the cascade before tier 2 is recorded, rerun it, show the ledger."""
     sources, tiers = Sources.from_folder(spark, data_dir), _tiers()
     root = output_folder(spark, output)
-    for step in cascade_steps(sources, ListStore(spark, root), tiers):
+    for step in cascade_steps(sources, ListStore(spark, root), tiers, resume=False):
         if step == (tiers[1].name, Progress.STORED):
             break
 

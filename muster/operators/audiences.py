@@ -15,7 +15,7 @@ from muster.functions import ids
 from muster.functions.phones import ten_digits
 from muster.functions.support import SUPPORTIVE_SCORES, is_opposed, is_supportive
 from muster.functions.text import title_case
-from muster.operators.skew import first_per_group, hot_groups, spread_join
+from muster.operators.skew import first_per_group, spread_join
 from muster.sources.schemas import AUDIENCE, MEMBERS, STUDENT_AUDIENCE, conform
 from muster.sources.tables import Sources
 
@@ -46,16 +46,14 @@ def welcoming_accounts(accounts: DataFrame, standing: DataFrame) -> DataFrame:
 
 
 def best_cells(phones: DataFrame, owner: str) -> DataFrame:
-    """The distinct rank-1 phones of each ``owner``: ``actionkit_id`` or ``person_id``."""
-    return phones.where("cell_rank_for_person = 1").select(owner, "phone").dropna().distinct()
+    """The rank-1 phones, with repeats, of each ``owner``: ``actionkit_id`` or ``person_id``."""
+    return phones.where(f"cell_rank_for_person = 1 AND {owner} IS NOT NULL").select(owner, "phone")
 
 
 def phone_holders(accounts: DataFrame, phones: DataFrame) -> DataFrame:
     """One audience row per best cell: the newest of the ``accounts`` that have it."""
-    key = ["actionkit_id"]
-    hot = hot_groups(phones.dropna(subset=key), key)
-    accounts = accounts.withColumnRenamed("id", *key)
-    owners = spread_join(best_cells(phones, *key), accounts, key, hot=hot)
+    cells = best_cells(phones, "actionkit_id")
+    owners = spread_join(cells, accounts.withColumnRenamed("id", "actionkit_id"), ["actionkit_id"])
     newest_first = [F.desc_nulls_last("created_at"), F.desc("actionkit_id")]
     return (
         first_per_group(owners, ["phone"], newest_first)
@@ -76,7 +74,7 @@ def voters(
     return (
         voter_details(answered)
         .distinct()
-        .join(best_cells(phones, "person_id"), "person_id")
+        .join(best_cells(phones, "person_id").distinct(), "person_id")
         .withColumn("external_id", ids.external_id(ids.VOTER, "person_id"))
         .select(*AUDIENCE)
     )

@@ -51,7 +51,7 @@ def cascade_steps(
     published: list[str] = []
     audiences: dict[tuple, DataFrame] = {}
     for position, spec in enumerate(specs):
-        if resume and store.is_stored(spec.name, spec.as_of):
+        if resume and store.is_stored(spec.name, spec.as_of, after=published):
             pull = Pull(sources, store, spec)
         else:
             # An audience takes a pass over the largest tables, so each is built only once.

@@ -149,12 +149,11 @@ class Pull:
         taken = [rows.select(dialed_phone(F.col("cell")).alias("phone")) for rows in stored]
         if self.excluded_cells is not None:
             taken.append(exclusions.with_phone(self.excluded_cells).select("phone"))
-
-        people = self._supplied
-        if people is None:
-            people = selected_audience(self.sources, self.spec)
-            people = materialize(people, "audience") if taken else people
-        return exclusions.without_phones(people, union_all(taken)) if taken else people
+        if not taken:
+            return self._everyone
+        is_stored = self._supplied is not None
+        people = self._everyone if is_stored else materialize(self._everyone, "audience")
+        return exclusions.without_phones(people, union_all(taken))
 
     @cached_property
     def matching(self) -> Matching:
@@ -220,7 +219,10 @@ class Pull:
         name = self.spec.name
         if self.spec.audience is Audience.STUDENTS and self.schools.isEmpty():
             raise EmptyPull(f"pull {name}: no event is mapped to a school")
-        if self.shifts.isEmpty():
+        has_no_shift, _ = concurrently(
+            self.sources.spark, lambda: self.shifts.isEmpty(), lambda: self._everyone
+        )
+        if has_no_shift:
             raise EmptyPull(f"pull {name}: no shift was selected")
         if self.matching.candidates.isEmpty():
             raise EmptyPull(f"pull {name}: nobody is in range of a selected shift")
@@ -237,7 +239,7 @@ class Pull:
         ]
         rows, *_ = concurrently(self.sources.spark, lambda: self.rows, *writes)
         log.info("pull %s: wrote the reports %s", name, ", ".join(reports))
-        return self.store.put(name, rows, self.spec.as_of)
+        return self.store.put(name, rows, self.spec.as_of, after=self._earlier)
 
     def record(self) -> None:
         """Enter the list in the ledger, so that later pulls leave its people out."""
@@ -252,6 +254,12 @@ class Pull:
         self.record()
         return stored
 
+    @cached_property
+    def _everyone(self) -> DataFrame:
+        if self._supplied is not None:
+            return self._supplied
+        return selected_audience(self.sources, self.spec)
+
     def _named_lists(self) -> DataFrame:
         """The explicit exclusions. A mistyped one is refused, or its people would get texted."""
         names = set(self.spec.exclusions)

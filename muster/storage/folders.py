@@ -35,14 +35,18 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self._child(name).toString()}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not in use yet."""
+        if self.has(new) or not self._files.rename(self._child(old), self._child(new)):
+            raise OSError(f"could not create {self._child(new).toString()}")
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +76,14 @@ class ListStore:
         own = self._own_ledger()
         return own.unionByName(self.history.ledger.join(own, "table_name", "left_anti"))
 
-    def put(self, name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
-        """Replace the list ``name`` by the ``rows`` pulled at ``as_of``; return them as stored."""
-        stored = self.table(name).write(rows, {"pulled_at": as_of.isoformat()})
+    def put(
+        self, name: str, rows: DataFrame, as_of: datetime, after: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace the list ``name`` and return it as stored.
+
+        Its ``rows`` were pulled at ``as_of`` from the people whom the lists ``after`` left.
+        """
+        stored = self.table(name).write(rows, {"pull": uuid4().hex, **self._origin(as_of, after)})
         log.info("stored list %s", name)
         return stored
 
@@ -91,16 +98,20 @@ class ListStore:
         self.ledger_table.write(ledger.hint("rebalance"))
         log.info("recorded list %s", name)
 
-    def is_stored(self, name: str, as_of: datetime) -> bool:
-        """Whether the list ``name`` is complete and comes from the pull made at ``as_of``."""
+    def is_stored(self, name: str, as_of: datetime, after: Sequence[str] = ()) -> bool:
+        """Whether the list is complete, from ``as_of`` and from ``after`` as those stand now."""
         table = self.table(name)
-        return table.exists() and table.notes().get("pulled_at") == as_of.isoformat()
+        return table.exists() and self._origin(as_of, after).items() <= table.notes().items()
 
     def is_recorded(self, name: str, as_of: datetime) -> bool:
         """Whether the ledger has the rows of the list ``name`` as pulled at ``as_of``."""
         own = (F.col("table_name") == name) & (F.col("created_at") == wall_clock(as_of))
         return not self._own_ledger().where(own).isEmpty()
 
+    def _origin(self, as_of: datetime, after: Sequence[str]) -> dict[str, str]:
+        earlier_pulls = (self.table(name).notes().get("pull", name) for name in after)
+        return {"pulled_at": as_of.isoformat(), "after": " ".join(earlier_pulls)}
+
     def _own_ledger(self) -> DataFrame:
         if self.ledger_table.exists():
             return self.ledger_table.read()

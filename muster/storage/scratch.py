@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -22,13 +24,7 @@ _own_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path not used before, in this application's own part of the shared folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    key = (context.applicationId, shared)
-    with _lock:
-        if key not in _own_folders:
-            _own_folders[key] = TemporaryFolder(spark, shared or _local_folder(context.master))
-        return f"{_own_folders[key].path}/{label}-{uuid4().hex[:12]}"
+    return _new_path(_own_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -37,10 +33,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Compared with a cache, a Parquet table cuts the lineage, lets each reader take only its own
     columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``materialize`` whose tables are removed after the block, for jobs that never end."""
+    folder = TemporaryFolder(spark, _own_folder(spark).path)
+    try:
+        yield lambda rows, label: _write_and_read(rows, _new_path(folder, label))
+    finally:
+        folder.remove()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -50,6 +53,25 @@ def release_scratch(spark: SparkSession) -> None:
             _own_folders.pop(key).remove()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_path(folder: TemporaryFolder, label: str) -> str:
+    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    key = (context.applicationId, shared)
+    with _lock:
+        if key not in _own_folders:
+            _own_folders[key] = TemporaryFolder(spark, shared or _local_folder(context.master))
+        return _own_folders[key]
+
+
 def _local_folder(master: str) -> str:
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise InvalidSetting(

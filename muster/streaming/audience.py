@@ -20,7 +20,7 @@ from muster.settings import DEFAULT_RADIUS
 from muster.sources.schemas import AUDIENCE
 from muster.sources.tables import Sources
 from muster.storage.changelog import DELETED, ChangeLog
-from muster.storage.scratch import materialize
+from muster.storage.scratch import materialize, passing_tables
 from muster.streaming.job import StreamJob, each_update
 
 # A new account is offered shifts that start within this many hours.
@@ -57,15 +57,15 @@ def maintain_audience(
     def update(batch: DataFrame, batch_id: int) -> None:
         news = standing.apply(_standing_changes(batch, standing.read(before=batch_id)), batch_id)
         turned = phones.join(news.where("turned"), "actionkit_id")
-        affected = materialize(turned.select("phone").distinct(), "phones")
-        rivals = materialize(spread_join(phones, affected, ["phone"]), "owners")
         welcome = audiences.welcoming_accounts(accounts, standing.read())
-        holders = audiences.phone_holders(welcome, rivals)
         voters = audiences.voters(batch, phones, voter_scores).withColumns(
             {"voter": F.struct(*AUDIENCE), DELETED: F.lit(False)}
         )
-        reassigned = account_slots(affected.join(holders, "phone", "left"))
-        slots.apply(voters.unionByName(reassigned), batch_id)
+        with passing_tables(spark) as keep:
+            affected = keep(turned.select("phone").distinct(), "phones")
+            rivals = keep(spread_join(phones, affected, ["phone"]), "owners")
+            holders = affected.join(audiences.phone_holders(welcome, rivals), "phone", "left")
+            slots.apply(voters.unionByName(account_slots(holders)), batch_id)
 
     if not slots.has(_BEFORE_ANY_CONTACT):
         slots.apply(account_slots(audiences.phone_holders(accounts, phones)), _BEFORE_ANY_CONTACT)

@@ -194,3 +194,14 @@ def test_a_new_cascade_is_not_held_back_by_its_own_old_lists(spark, tables, stor
     run_cascade(sources, store, tiers(NOW + timedelta(days=1), priorities=[1, 2]))
     assert people(store.table("tier1").read()) == ["ak_1", "ak_2"]
     assert people(store.table("tier2").read()) == ["ak_3"]
+
+
+def test_resuming_redoes_the_lists_that_followed_a_replaced_one(spark, tables, store):
+    specs = tiers(priorities=[1, 2])
+    run_cascade(sources_of(spark, **tables), store, specs)
+    tables["job_requests"][0]["capacity"] = 1
+    changed = sources_of(spark, **tables)
+    assert next(cascade_steps(changed, store, specs, resume=False)) == ("tier1", Progress.STORED)
+
+    run_cascade(changed, store, specs)
+    assert people(store.table("tier2").read()) == ["ak_2", "ak_3"]
