@@ -92,6 +92,7 @@ def within_ask_cap(audience: DataFrame, recent: DataFrame, cap: int = WEEKLY_ASK
     """The rows of a stored audience that can be texted without exceeding ``cap`` asks.
 
     A phone shared by several people is left to the lowest id, so that it is asked only once.
+    Rows without a phone cannot be asked and are left out.
     """
     free = (
         audience.groupBy("phone")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,14 @@ from muster.errors import EmptyPull, InvalidSetting
 from muster.functions.phones import dialed_phone
 from muster.operators import audiences, exclusions, messages
 from muster.operators import shifts as shift_operators
-from muster.operators.allocation import apply_pin, first_fit
+from muster.operators.allocation import apply_pin
 from muster.operators.matching import Matching, match_by_radius, match_by_radius_or_school
 from muster.operators.shifts import DOWNSTREAM_IDS, SELECTION_KEY
 from muster.operators.skew import hot_groups, spread_join
+from muster.plans.allocators import ALLOCATORS, Allocator
 from muster.plans.spec import Audience, PullSpec
 from muster.reports.allocation import coverage
 from muster.session import concurrently, literal_table, union_all
-from muster.settings import Rules
 from muster.sources.lookups import blocked_name_patterns
 from muster.sources.schemas import AUDIENCE, STUDENT_AUDIENCE, Schema, conform
 from muster.sources.tables import Sources
@@ -29,9 +29,6 @@ from muster.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Chooses at most one candidate per person, given the candidates, the shifts and the rules.
-Allocator = Callable[[DataFrame, DataFrame, Rules], DataFrame]
-
 # The columns that the texting tool expects, for lists made from requests and for all others.
 _OPENING = ("firstname", "lastname", "cell", "zip", "external_id", "state1", "day1", "time1")
 _EVENT = ("event_title1", "combo_meal1", "event_category1", "link1")
@@ -69,7 +66,7 @@ class Pull:
         spec: What to pull.
         audience: People to invite instead of those that ``spec`` selects, such as the result
             of ``audiences.members`` or an audience kept current by a stream. It is read twice.
-        allocator: Replaces first-fit allocation.
+        allocator: Replaces the allocation that ``spec`` names.
         earlier: Stored lists of higher priority. All their phones are taken, malformed ones too.
         later: Lists of lower priority, which are about to be replaced and so are not active.
     """
@@ -89,7 +86,7 @@ class Pull:
             expected = STUDENT_AUDIENCE if spec.audience is Audience.STUDENTS else AUDIENCE
             audience = conform(audience, expected, "supplied audience")
         self.sources, self.store, self.spec = sources, store, spec
-        self._supplied, self._allocator = audience, allocator
+        self._supplied, self._allocator = audience, allocator or ALLOCATORS[spec.allocation]
         self._earlier, self._later = tuple(earlier), tuple(later)
 
     @property
@@ -149,11 +146,14 @@ class Pull:
         taken = [rows.select(dialed_phone(F.col("cell")).alias("phone")) for rows in stored]
         if self.excluded_cells is not None:
             taken.append(exclusions.with_phone(self.excluded_cells).select("phone"))
-        if not taken:
-            return self._everyone
-        is_stored = self._supplied is not None
-        people = self._everyone if is_stored else materialize(self._everyone, "audience")
-        return exclusions.without_phones(people, union_all(taken))
+
+        people, cap = self._everyone, self.spec.weekly_ask_cap
+        if (taken or cap) and self._supplied is None:
+            people = materialize(people, "audience")
+        if cap:
+            recent = exclusions.recent_asks(self.sources.past_lists, self.spec.as_of)
+            people = materialize(exclusions.within_ask_cap(people, recent, cap), "audience")
+        return exclusions.without_phones(people, union_all(taken)) if taken else people
 
     @cached_property
     def matching(self) -> Matching:
@@ -170,10 +170,7 @@ class Pull:
     def assignment(self) -> DataFrame:
         """The chosen candidate of every person who gets an invitation."""
         candidates = self.matching.candidates
-        if self._allocator:
-            assigned = self._allocator(candidates, self.shifts, self.spec.rules)
-        else:
-            assigned = first_fit(candidates, self.spec.rules)
+        assigned = self._allocator(candidates, self.shifts, self.spec.rules)
         if self.spec.pin:
             assigned = apply_pin(assigned, candidates, self.spec.pin)
         return materialize(assigned, "assignment")

@@ -11,6 +11,7 @@ from muster import settings
 from muster.errors import InvalidSetting
 from muster.functions.support import SCORES, SUPPORTIVE_SCORES
 from muster.operators.shifts import BULK, SIGNUP
+from muster.plans.allocators import ALLOCATORS
 from muster.settings import Pin, Rules, Settings, ShiftFilters, Wording
 
 
@@ -59,10 +60,12 @@ class PullSpec(Settings):
         variant: One of ``VARIANTS``.
         filters: Conditions on the shifts.
         rules: Radius, acceptance rate and the other rules of matching.
+        allocation: ``first_fit``, or ``strict`` or ``max_fill`` for hard quotas.
         voter_scores: The support scores that admit a voter who has no account.
         exclusions: Lists whose phones must not be texted. Each has to exist.
         exclude_containing: Also leave out every list with this text in its name.
         exclude_active: Also leave out lists with events still ahead in the same states.
+        weekly_ask_cap: Text each phone once, and none that had this many asks in the last week.
         listed_only: Take only active, approved and public shifts.
         wording: Constant message fields and other departures from the usual text.
         pin: A shift that takes its nearest people whatever the quotas say.
@@ -77,10 +80,12 @@ class PullSpec(Settings):
     variant: str = "requested"
     filters: ShiftFilters = ShiftFilters()
     rules: Rules = Rules()
+    allocation: str = "first_fit"
     voter_scores: tuple[int, ...] = SUPPORTIVE_SCORES
     exclusions: tuple[str, ...] = ()
     exclude_containing: str | None = None
     exclude_active: bool = True
+    weekly_ask_cap: int | None = None
     listed_only: bool = True
     wording: Wording = Wording()
     pin: Pin | None = None
@@ -96,10 +101,12 @@ class PullSpec(Settings):
             variant=settings.one_of(VARIANTS),
             filters=ShiftFilters.of,
             rules=Rules.of,
+            allocation=settings.one_of(ALLOCATORS),
             voter_scores=_scores,
             exclusions=settings.several(settings.text),
             exclude_containing=settings.text,
             exclude_active=_flag,
+            weekly_ask_cap=settings.whole(1),
             listed_only=_flag,
             wording=Wording.of,
             pin=Pin.of,

@@ -41,6 +41,17 @@ def test_someone_placed_nearer_still_holds_a_place_farther_away(pull):
     assert placements(pull(town({1: {A: 1, B: 3}, 2: {A: 2, B: 4}}, {A: 1, B: 1}))) == {1: A}
 
 
+def test_a_strict_pull_passes_that_place_on(pull):
+    tables = town({1: {A: 1, B: 3}, 2: {A: 2, B: 4}}, {A: 1, B: 1})
+    assert placements(pull(tables, allocation="strict")) == {1: A, 2: B}
+
+
+def test_a_pull_for_the_most_people_sends_someone_farther(pull):
+    tables = town({1: {A: 1, B: 3}, 2: {A: 2}}, {A: 1, B: 1})
+    invited = pull(tables, allocation="max_fill").rows
+    assert rows(invited, "external_id", "ak_event_id") == [("ak_1", "2"), ("ak_2", "1")]
+
+
 @pytest.mark.parametrize("depth, expected", [(5, {}), (6, {1: 6})])
 def test_full_shifts_use_up_ranks(pull, depth, expected):
     tables = town({1: {n: n for n in range(1, 7)}}, {1: 0, 2: 0, 3: None, 4: 0, 5: 0, 6: 1})

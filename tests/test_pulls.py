@@ -86,6 +86,18 @@ def test_archived_and_imported_lists_can_be_excluded(pull, tables, store, tmp_pa
     assert rows(store.report("list", "keyless_cells").read()) == [("old", "n/a", "too_short", 1)]
 
 
+def test_an_ask_cap_rests_busy_phones_and_texts_a_shared_one_once(pull, tables):
+    tables["phones"].append((1005550002, None, 7, 1))
+    tables["contacts"] = [{"person_id": 7, "support_int": 1, "unique_id_flag": True}]
+    tables["past_lists"] = [
+        {"table_name": name, "cell": cell, "texted_at": NOW - timedelta(days)}
+        for cell, ages in {"+11005550001": (0, 6), "+11005550002": (0, 7)}.items()
+        for name, days in zip("ab", ages)
+    ]
+    assert people(pull().audience) == ["ak_1", "ak_2", "ak_3", "dnc_7"]
+    assert people(pull(weekly_ask_cap=2).audience) == ["ak_2", "ak_3"]
+
+
 def test_a_mistyped_exclusion_stops_the_pull(pull, store):
     with pytest.raises(InvalidSetting, match="opt_outs"):
         pull(exclusions=["opt_outs"]).publish()

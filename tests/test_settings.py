@@ -32,6 +32,7 @@ def test_loose_forms_become_exact_ones():
         ({"name": "../other"}, "name"),
         ({"as_of": "2020-02-24T12:00+01:00"}, "time zone"),
         ({"variant": "mystery"}, "variant"),
+        ({"allocation": "lottery"}, "allocation"),
         ({"filters": {"state": "BR"}}, "unknown"),
         ({"filters": {"date_abs": [20200230, 20200301]}}, "date_abs"),
         ({"filters": {"date_range": [7, 1]}}, "date_range"),
