@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import hot_groups, hot_rows, spread_join
-from muster.storage.scratch import materialize
+from muster.storage.scratch import discard, materialize, materialize_measured
 
 
 def link_by_key(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -32,20 +32,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     threshold = hot_rows(links.sparkSession)
     levels = []
-    links = materialize(_tidy(links), "links")
-    while count := links.count():
+    links, size = materialize_measured(_tidy(links), "links")
+    while size["rows"]:
         arcs = links.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
-        is_large = count > threshold
+        is_large = size["rows"] > threshold
         # Keeping the hash for two levels lets the hub found by one absorb its rim in the next.
         leaders = materialize(_leaders(arcs, seed=len(levels) // 2), "leaders")
         levels.append((leaders, is_large))
         hot = hot_groups(arcs, ["node"]) if is_large else {}
+        spent = links
         for end in ("a", "b"):
             links = spread_join(links, leaders.withColumnRenamed("node", end), [end], hot=hot)
             links = links.drop(end).withColumnRenamed("leader", end)
-        links = materialize(_tidy(links), "links")
+        links, size = materialize_measured(_tidy(links), "links")
+        discard(spent)
 
-    roots = links.toDF("node", "component")
+    if not levels:
+        return links.toDF("node", "component")
+    roots = levels.pop()[0].toDF("node", "component")
     for leaders, is_large in reversed(levels):
         roots = _follow(leaders, roots, is_large)
     return roots

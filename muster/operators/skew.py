@@ -33,6 +33,12 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGroups:
     """Estimate which groups would hold up a shuffle. Runs one job over a sample of the keys.
 
@@ -44,7 +50,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(sampled_threshold / threshold, 0)
     large = sampled.rollup("key").count().where(F.col("count") > sampled_threshold)
 
-    most = 2 * _partitions(rows.sparkSession)
+    most = 2 * shuffle_partitions(rows.sparkSession)
     sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
     limit = max(sampled_threshold, sizes.pop(None, 0) / most)
     return {
@@ -157,7 +163,7 @@ def _accumulate(
         return _window_totals(rows, keys, order, amounts)
 
     is_hot = _is_among(keys, hot)
-    slices = min(sum(hot.values()), _partitions(rows.sparkSession))
+    slices = min(sum(hot.values()), shuffle_partitions(rows.sparkSession))
     sliced = _store_in_slices(rows.where(is_hot), keys, order, slices)
     offset = sliced.join(_slice_offsets(sliced, amounts), ["_group", "_slice"])
     if is_count:
@@ -219,9 +225,3 @@ def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     # As SQL text, thousands of values reach the JVM in one call instead of one call each.
     columns = ", ".join(f"`{key}`" for key in keys)
     return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

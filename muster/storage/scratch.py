@@ -9,9 +9,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
 from muster.storage.folders import TemporaryFolder
@@ -20,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -33,7 +37,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Compared with a cache, a Parquet table cuts the lineage, lets each reader take only its own
     columns and tells the planner its true size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+    folder = TemporaryFolder(rows.sparkSession, _own_folder(rows.sparkSession).path)
+    table = _write_and_read(rows, f"{folder.path}/{label}")
+    _table_folders[table] = folder
+    return table
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the table's number of ``rows`` and other aggregates at no extra job."""
+    measures = {"rows": F.count("*"), **measures}
+    seen = Observation()
+    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(watched, label), seen.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
