@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.skew import hot_groups, hot_rows, spread_join
-from muster.storage.scratch import discard, materialize, materialize_measured
+from muster.storage.scratch import discard, materialize, measures
 
 
 def link_by_key(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -32,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     threshold = hot_rows(links.sparkSession)
     levels = []
-    links, size = materialize_measured(_tidy(links), "links")
-    while size["rows"]:
+    links = materialize(_tidy(links), "links")
+    while count := measures(links)["rows"]:
         arcs = links.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
-        is_large = size["rows"] > threshold
+        is_large = count > threshold
         # Keeping the hash for two levels lets the hub found by one absorb its rim in the next.
         leaders = materialize(_leaders(arcs, seed=len(levels) // 2), "leaders")
         levels.append((leaders, is_large))
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             links = spread_join(links, leaders.withColumnRenamed("node", end), [end], hot=hot)
             links = links.drop(end).withColumnRenamed("leader", end)
-        links, size = materialize_measured(_tidy(links), "links")
+        links = materialize(_tidy(links), "links")
         discard(spent)
 
     if not levels:

@@ -22,14 +22,16 @@ from muster.operators.skew import (
     nulls_last,
     salt,
     spread_join,
+    total_bytes,
 )
 from muster.session import concurrently
 from muster.settings import Rules
-from muster.storage.scratch import materialize
+from muster.storage.scratch import materialize, measures
 
 NAMES = ("first_name", "last_name")
 # The order in which one of a person's rows is preferred when several would do.
 _PERSON_ORDER = ("phone", "zip", *NAMES, "state")
+_PERSON_ROW = "person_row"
 _OFFER = ("mobilize_id", "event_id", "request_id", "distance", "capacity", "attendee_count")
 # The usual number of shifts in a person's range, and the people that one task can match with as
 # many. Adaptive execution would size the tasks by their small input.
@@ -82,22 +84,22 @@ def match_by_radius(
     place = ["zip", "state"] if rules.same_state else ["zip"]
     columns = ["external_id", "phone", *place]
 
-    def store_homes() -> tuple[DataFrame, int]:
+    def store_homes() -> DataFrame:
         located = audience.dropna(subset=place)
         preferred = first_per_group(located, ["external_id", *place], _PERSON_ORDER)
-        stored = materialize(preferred.select(*columns, *NAMES), "homes")
-        return stored, _tasks_for(stored)
+        return materialize(preferred.select(*columns, *NAMES), "homes")
 
-    def store_offers() -> tuple[DataFrame, bool]:
-        stored = materialize(_offers(shifts, zip_pairs, place), "offers")
+    def store_offers() -> DataFrame:
+        stored = _store_offers(_offers(shifts, zip_pairs, place))
         if nearest_only:
-            stored = materialize(_within_depth(stored, shifts, place, rules.depth), "offers")
-        return stored, fits_broadcast(stored)
+            stored = _store_offers(_within_depth(stored, shifts, place, rules.depth))
+        return stored
 
-    (homes, tasks), (offers, is_small) = concurrently(spark, store_homes, store_offers)
+    homes, offers = concurrently(spark, store_homes, store_offers)
+    tasks = _tasks_for(homes)
     # Either way a person's matches are drawn and ranked in the task that makes them, so that the
     # largest table of a pull is never shuffled.
-    if is_small:
+    if fits_broadcast(offers):
         people = homes.select(columns).repartition(tasks, "external_id")
         candidates = _draw_and_rank(people.join(F.broadcast(offers), place), rules.seed)
     else:
@@ -131,21 +133,27 @@ def match_by_radius_or_school(
         .unionByName(unmeasured.select(_route(None, "school_name"), *state, *_OFFER))
         .unionByName(measured.select(_route("zip", "school_name"), *state, *_OFFER))
     )
-    people, offered = concurrently(
+    school, keys = "institution_name", ["route", *state]
+    # A number stands in for each of a student's rows, so that the matches need not carry names.
+    preference = group_window(["external_id"]).orderBy(*nulls_last([*_PERSON_ORDER, school]))
+    numbered = students.withColumn(_PERSON_ROW, F.row_number().over(preference))
+    stored, offered = concurrently(
         students.sparkSession,
-        lambda: materialize(students, "students"),
-        lambda: materialize(offers, "offers"),
+        lambda: materialize(numbered, "students"),
+        lambda: _store_offers(offers),
     )
-    school, keys = "institution_name", ["route", *state]
+    people = stored.select("external_id", _PERSON_ROW, "phone", "zip", *state, school)
     routes = F.array(_route("zip", None), _route(None, school), _route("zip", school))
-    route = F.explode(F.array_distinct(routes))
+    route, tasks = F.explode(F.array_distinct(routes)), _tasks_for(stored)
     if fits_broadcast(offered):
-        people = people.repartition(_tasks_for(people), "external_id")
-        matches = people.withColumn("route", route).join(F.broadcast(offered), keys)
+        people = people.repartition(tasks, "external_id").withColumn("route", route)
+        matches = people.join(F.broadcast(offered), keys)
     else:
         people = people.withColumn("route", route)
         matches = spread_join(people, offered, keys, hot=hot_groups(people, keys, _FAN_OUT))
-    return Matching(_draw_and_rank(matches.drop("route", school), rules.seed))
+        matches = matches.repartition(tasks, "external_id")
+    candidates = _draw_and_rank(matches.drop("route", school), rules.seed)
+    return Matching(candidates, stored.select("external_id", _PERSON_ROW, *NAMES))
 
 
 def nearest_open_shift(offers: DataFrame, keys: list[str]) -> DataFrame:
@@ -179,10 +187,14 @@ def _route(home: str | None, school: str | None) -> Column:
     ).alias("route")
 
 
+def _store_offers(offers: DataFrame) -> DataFrame:
+    return materialize(offers, "offers", bytes=total_bytes(offers))
+
+
 def _tasks_for(people: DataFrame) -> int:
     """Enough tasks for the matches of stored ``people``, in whole waves of the cluster's cores."""
     cores = people.sparkSession.sparkContext.defaultParallelism
-    return cores * (1 + people.count() // (cores * _PEOPLE_PER_TASK))
+    return cores * (1 + measures(people)["rows"] // (cores * _PEOPLE_PER_TASK))
 
 
 def _match_zip_by_zip(
@@ -259,7 +271,8 @@ def _draw_and_rank(matches: DataFrame, seed: int, colocated_by: Sequence[str] =
     """
     person = ["external_id", *colocated_by]
     lot = F.md5(F.concat_ws("|", F.lit(str(seed)), "external_id", "event_id"))
-    ties = ["distance", "request_id", *(name for name in _PERSON_ORDER if name in matches.columns)]
+    details = (name for name in (*_PERSON_ORDER, _PERSON_ROW) if name in matches.columns)
+    ties = ["distance", "request_id", *details]
     drawn = first_per_group(matches, [*person, "mobilize_id"], [lot, *ties])
 
     nearest_first = nulls_last(["distance", "event_id", "mobilize_id"])

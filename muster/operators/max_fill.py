@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.skew import HotGroups, hot_groups, number_rows, running_totals, spread_join
 from muster.session import concurrently
-from muster.storage.scratch import materialize
+from muster.storage.scratch import discard, materialize
 
 # The height of a full shift whose people have nowhere else to go.
 _DEAD_END = 2**30
@@ -60,12 +60,13 @@ def _settle(parties: DataFrame, quotas: DataFrame) -> DataFrame:
     """Move parties until no excess can reach a shift with room."""
     parties = materialize(parties.withColumn("exit_height", F.lit(0)), "parties")
     hot = hot_groups(parties.select(F.explode("options").alias("event_id")), _SHIFT)
-    shifts = quotas.withColumn("height", F.lit(0))
-    while True:
-        shifts = materialize(_relabel(shifts, parties), "heights")
-        if _excess_is_cut_off(shifts):
-            return parties
+    shifts = materialize(_relabel(quotas.withColumn("height", F.lit(0)), parties), "heights")
+    while not _excess_is_cut_off(shifts):
+        spent = parties, shifts
         parties = materialize(_push(_with_exits(parties, shifts, hot), hot), "parties")
+        shifts = materialize(_relabel(shifts, parties), "heights")
+        discard(*spent)
+    return parties
 
 
 def _relabel(shifts: DataFrame, parties: DataFrame) -> DataFrame:

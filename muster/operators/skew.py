@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from muster.storage.scratch import materialize
+from muster.storage.scratch import materialize, measures
 
 HOT_ROWS_SETTING = "spark.muster.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -44,8 +44,11 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
 
     A hot group has more than ``hot_rows`` rows, each counted ``fan_out`` times, and more than
     half of a partition's fair share. So there are fewer than two hot groups per partition.
+    A scratch table that is too small to have one is not read.
     """
     threshold = max(hot_rows(rows.sparkSession) // fan_out, 1)
+    if measures(rows).get("rows", math.inf) <= threshold:
+        return {}
     sampled_threshold = min(threshold, _SAMPLED_THRESHOLD)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(sampled_threshold / threshold, 0)
     large = sampled.rollup("key").count().where(F.col("count") > sampled_threshold)
@@ -60,14 +63,17 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
     }
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a stored table of plain columns is within the session's broadcast limit."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size in memory of a table of plain columns."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(8 * len(rows.columns)))
-    return limit >= 0 and rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+    return F.zeroifnull(F.sum(sum(texts, F.lit(8 * len(rows.columns)))))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a scratch table, measured as ``bytes``, is within the session's broadcast limit."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return measures(table)["bytes"] <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def spread_join(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.skew import HotGroups, group_window, hot_groups, running_totals, spread_join
 from muster.session import union_all
-from muster.storage.scratch import materialize
+from muster.storage.scratch import discard, materialize, measures
 
 _PAIR = ("external_id", "event_id", "distance", "weight")
 _SHIFT = ["event_id"]
@@ -42,15 +42,18 @@ def fill_nearest_first(pairs: DataFrame, rooms: DataFrame) -> DataFrame:
 
     # Nobody's best pair is known yet, which only means that the first pass rejects nothing.
     waiting = spread_join(pairs, rooms, _SHIFT, hot=hot).withColumn("is_best", F.lit(False))
-    accepted = []
+    outcomes, still_open = [], F.count_if(~F.col("accepted"))
     while True:
-        outcome = materialize(_decide(waiting, hot), "decisions")
-        accepted.append(outcome.where("accepted").select(*_PAIR))
+        outcome = materialize(_decide(waiting, hot), "decisions", open=still_open)
+        outcomes.append(outcome)
+        if not measures(outcome)["open"]:
+            break
         undecided = outcome.where("NOT accepted")
-        if undecided.isEmpty():
-            return union_all(accepted)
         hot = hot and hot_groups(undecided, _SHIFT)
-        waiting = _with_room_left(undecided, accepted[-1], hot)
+        waiting = _with_room_left(undecided, outcome.where("accepted"), hot)
+    accepted = materialize(union_all(outcomes).where("accepted").select(*_PAIR), "accepted")
+    discard(pairs, *outcomes)
+    return accepted
 
 
 def _by_preference() -> WindowSpec:

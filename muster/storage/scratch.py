@@ -23,7 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
-_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, Observation]] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,32 +31,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_path(_own_folder(spark), label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **aggregates: Column) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a scratch table.
 
     Compared with a cache, a Parquet table cuts the lineage, lets each reader take only its own
-    columns and tells the planner its true size.
+    columns and tells the planner its true size. The rows are counted on their way there, and any
+    other ``aggregates`` are taken too; see ``measures``.
     """
-    folder = TemporaryFolder(rows.sparkSession, _own_folder(rows.sparkSession).path)
-    table = _write_and_read(rows, f"{folder.path}/{label}")
-    _table_folders[table] = folder
+    spark, seen = rows.sparkSession, Observation()
+    folder = TemporaryFolder(spark, _own_folder(spark).path)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    watched = rows.observe(seen, F.count("*").alias("rows"), *named)
+    table = _write_and_read(watched, f"{folder.path}/{label}")
+    _tables[table] = folder, seen
     return table
 
 
-def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with the table's number of ``rows`` and other aggregates at no extra job."""
-    measures = {"rows": F.count("*"), **measures}
-    seen = Observation()
-    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(watched, label), seen.get
+def measures(table: DataFrame) -> dict[str, Any]:
+    """The number of ``rows`` and the aggregates of a table from ``materialize``; else nothing."""
+    return _tables[table][1].get if table in _tables else {}
 
 
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:
-        _table_folders.pop(table).remove()
+        _tables.pop(table)[0].remove()
 
 
 @contextmanager
