@@ -23,11 +23,11 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``max_bytes`` of ``text``. No row is cut."""
+    """The same rows in slices of about ``max_bytes`` in ``column``. No row is cut."""
     for batch in batches:
-        for start, stop in slice_bounds(batch["text"], max_bytes):
+        for start, stop in slice_bounds(batch[column], max_bytes):
             yield batch[start:stop]
 
 

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from muster.llm import arrays
 from muster.llm.corpus import ids_and_texts, one_row_per_id, require
 from muster.llm.minhash import PROBE_BITS, MultiIndex, shingle_sets
+from muster.llm.sieve import sharing_a_key
 from muster.llm.tasks import map_batches, short_lived_shuffles
-from muster.operators.components import connected_components
-from muster.operators.skew import spread_join
-from muster.storage.scratch import discard, materialize, materialize_measured
+from muster.operators.components import connected_components, label_components
+from muster.operators.skew import HotGroups, hot_groups, hot_rows, spread_join
+from muster.storage.scratch import discard, materialize, measures
 
 _ANY_PROBE = -1
 _TILE_ROWS = "tile long, team long, probe int, component long, doc_id long"
@@ -88,7 +89,9 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         signed = _signed_documents(texts, similarity)
         originals = signed.where("doc_id = original AND n_shingles > 0")
         components = _components(originals, texts, similarity)
-        found = spread_join(signed.drop("signature"), components, ["original"], "left")
+        named = components.toDF("original", "component_id")
+        hot = hot_groups(signed, ["original"])
+        found = spread_join(signed.drop("signature"), named, ["original"], "left", hot)
         component_id = F.coalesce("component_id", "original").alias("component_id")
         groups = materialize(found.select("doc_id", "n_shingles", component_id), "near-duplicates")
     discard(signed, components)
@@ -117,47 +120,70 @@ def _signed_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component_id`` of each ``original`` that is linked to another."""
-    members = materialize(_bucket_members(originals, similarity.index), "buckets")
-    pairs = members.select("pivot", "doc_id", "weight").distinct()
+    """Each ``doc_id`` that is linked to another, with the smallest id of its ``component``."""
+    entries = materialize(_shared_buckets(originals, similarity.index), "buckets")
+    hot = hot_groups(entries, ["bucket"])
+    pivots = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"))
+    members = spread_join(entries, pivots, ["bucket"], hot=hot).where("doc_id <> pivot")
+    pairs = materialize(members.select("pivot", "doc_id", "weight").distinct(), "pivot-pairs")
     involved = pairs.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
     compared = originals.drop("original").join(involved, "doc_id").join(texts, "doc_id")
     compared = materialize(compared, "compared")
+    roots = _connect(_confirmed_links(_pivot_tiles(pairs, similarity), compared, similarity))
 
-    links = _confirmed_links(_pivot_tiles(pairs, similarity), compared, similarity)
-    roots = materialize(connected_components(links).toDF("doc_id", "component"), "roots")
-    labelled = members.join(roots, "doc_id", "left")
+    labelled = members.drop("pivot").join(roots, "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    labelled = materialize(labelled, "labelled")
-
-    links = _confirmed_links(_remaining_tiles(labelled, similarity), compared, similarity)
-    links, found = materialize_measured(links, "links")
-    merged = roots
-    if found["rows"]:
-        merged = connected_components(links.union(roots)).toDF("doc_id", "component")
-    smallest = merged.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = spread_join(merged, smallest, ["component"])
-    components = materialize(named.selectExpr("doc_id AS original", "component_id"), "components")
-    discard(members, compared, roots, labelled, links)
+    labelled = materialize(labelled, "members")
+    links = _confirmed_links(_remaining_tiles(labelled, hot, similarity), compared, similarity)
+    components = _connect(links.union(roots))
+    discard(entries, pairs, compared, roots, labelled)
     return components
 
 
-def _bucket_members(originals: DataFrame, index: MultiIndex) -> DataFrame:
-    """The documents that share a ``bucket`` with an earlier one. The earliest is its ``pivot``."""
+def _shared_buckets(originals: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each document's entry in every ``bucket`` in which it is not alone."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            for start, stop in arrays.slice_bounds(batch["signature"]):
-                some = batch[start:stop]
-                buckets = index.buckets(index.unpack(some["signature"]))
-                owners = (np.repeat(some[name], index.probes) for name in ("doc_id", "weight"))
-                yield [buckets.ravel(), *owners]
+        for some in arrays.text_slices(batches, column="signature"):
+            buckets = index.buckets(index.unpack(some["signature"]))
+            owners = (np.repeat(some[name], index.probes) for name in ("doc_id", "weight"))
+            yield [buckets.ravel(), *owners]
 
     weighed = originals.selectExpr("doc_id", "signature", f"n_shingles + {_ROW_WEIGHT} AS weight")
-    entries = map_batches(weighed, "bucket long, doc_id long, weight long", enter)
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    shared = ends.where("n > 1").drop("n")
-    return spread_join(entries, shared, ["bucket"]).where("doc_id <> pivot")
+    return sharing_a_key(weighed, {"bucket": "long", "doc_id": "long", "weight": "int"}, enter)
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of ``links`` with the smallest one that it leads to, as its ``component``.
+
+    Links that are too few to count as a hot group are merged in one task. More are contracted
+    across the cluster, with the same result.
+    """
+    links = materialize(links, "links")
+    if measures(links)["rows"] <= hot_rows(links.sparkSession):
+        roots = map_batches(links.repartition(1), "doc_id long, component long", _union_find)
+    else:
+        labelled = label_components(connected_components(links), F.min("node").alias("smallest"))
+        roots = labelled.selectExpr("node AS doc_id", "smallest AS component")
+    roots = materialize(roots, "components")
+    discard(links)
+    return roots
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for links in batches:
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            parents[high] = low
+    yield [list(parents), [root(node) for node in parents]]
 
 
 def _pivot_tiles(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +204,7 @@ def _pivot_tiles(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_tiles(members: DataFrame, hot: HotGroups, similarity: Similarity) -> DataFrame:
     """Tiles that cover all pairs of a bucket's members from different components.
 
     The bucket's largest component gets blocks of its own, which are never set against each other.
@@ -189,7 +215,7 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         _blocks(F.max("weight"), similarity).alias("own_blocks"),
         _blocks(F.sum("weight") - F.max("weight"), similarity).alias("mixed_blocks"),
     )
-    unsettled = spread_join(members, layouts.where("mixed_blocks > 0"), ["bucket"])
+    unsettled = spread_join(members, layouts.where("mixed_blocks > 0"), ["bucket"], hot=hot)
     own, mixed, ticket = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64("doc_id")
     is_largest = F.col("component") == F.col("largest")
     block = F.when(is_largest, mixed + F.pmod(ticket, own)).otherwise(F.pmod(ticket, mixed))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from muster.llm.arrays import slice_bounds
+from muster.llm.arrays import text_slices
 from muster.llm.corpus import require
 from muster.llm.tasks import map_batches, map_groups
 from muster.storage.scratch import materialize
@@ -138,16 +138,15 @@ def _grow(group: pa.Table, leaf_rows: int) -> list:
 
 def _search_shards(batches: Iterator[pa.RecordBatch], k: int, relaxation: float) -> Iterator[list]:
     tree_key = None
-    for batch in batches:
-        for start, stop in slice_bounds(batch["vectors"]):
-            for row in batch[start:stop].to_pylist():
-                points = _Points(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]))
-                if row["radii"] is not None:
-                    tree_key, indexed = (row["shard"], row["width"]), points
-                    vantages = np.frombuffer(row["vantages"]).reshape(-1, row["width"])
-                    radii = np.frombuffer(row["radii"]).reshape(-1, 2)
-                elif tree_key == (row["shard"], row["width"]):
-                    yield _Search(indexed, vantages, radii, points, k).run(relaxation)
+    for some in text_slices(batches, column="vectors"):
+        for row in some.to_pylist():
+            points = _Points(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]))
+            if row["radii"] is not None:
+                tree_key, indexed = (row["shard"], row["width"]), points
+                vantages = np.frombuffer(row["vantages"]).reshape(-1, row["width"])
+                radii = np.frombuffer(row["radii"]).reshape(-1, 2)
+            elif tree_key == (row["shard"], row["width"]):
+                yield _Search(indexed, vantages, radii, points, k).run(relaxation)
 
 
 class _Search:

@@ -23,7 +23,7 @@ from muster.llm.corpus import ids_and_texts, one_row_per_id, require
 from muster.llm.tasks import map_batches, map_texts
 from muster.llm.tokens import ENCODING_BYTES, load_encoder, share_tokenizer
 from muster.operators.skew import shuffle_partitions
-from muster.storage.scratch import materialize_measured
+from muster.storage.scratch import materialize, measures
 
 _WIDENING = 8
 _CHUNKS = "doc_id long, n_bytes long, start long, text string"
@@ -53,13 +53,10 @@ def count_tokens(
 
     pending = long_texts = texts.where(~is_one_chunk)
     while True:
-        spliced, seen = materialize_measured(
-            _splice(_encode_chunks(pending, shared, chunk_chars, overlap_chars)),
-            "token-counts",
-            aligned=F.count("n_tokens"),
-        )
+        chunks = _encode_chunks(pending, shared, chunk_chars, overlap_chars)
+        spliced = materialize(_splice(chunks), "counts", failed=F.count_if(F.isnull("n_tokens")))
         counts = counts.unionByName(spliced.where("n_tokens IS NOT NULL"))
-        if seen["aligned"] == seen["rows"]:
+        if not measures(spliced)["failed"]:
             return counts
         pending = long_texts.join(spliced.where("n_tokens IS NULL"), "doc_id", "left_semi")
         overlap_chars *= _WIDENING

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from muster.llm import arrays
 from muster.llm.corpus import ids_and_texts, one_row_per_id, require, whole_text
 from muster.llm.tasks import map_groups, map_texts
-from muster.storage.scratch import discard, materialize_measured
+from muster.storage.scratch import discard, materialize, measures
 
 # Each family of features has its own range of hashes, so a long text's countless word pairs
 # cannot collide with a telling word. One more number after them stands for the intercept.
@@ -88,11 +88,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) ->
     marked = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples, size = materialize_measured(
+    examples = materialize(
         texts.join(F.broadcast(chosen.limit(settings.max_examples)), "doc_id"),
         "toxicity-examples",
         bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
     )
+    size = measures(examples)
     shards = max(math.ceil(size["bytes"] / settings.shard_bytes), 1)
     sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
     spread = sharded.repartitionById(shards, "shard")
