@@ -17,7 +17,7 @@ from muster.llm.near_duplicates import Similarity, near_duplicate_groups
 from muster.llm.neighbours import build_index, nearest_neighbours
 from muster.llm.packing import cut_pieces, place_pieces
 from muster.llm.repeats import remove_repeats
-from muster.llm.sentence_pieces import decode_pieces, encode_pieces
+from muster.llm.sentence_pieces import encode_and_decode
 from muster.llm.token_counts import count_tokens
 from muster.llm.tokens import tokenizer_path
 from muster.llm.toxicity import fit_toxicity, score_toxicity
@@ -53,7 +53,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their decoding, and whether that is the text again."""
     model = tokenizer_path(PIECE_MODEL, tokenizers)
-    docs = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    docs = encode_and_decode(read_table(spark, folder, "documents"), model)
     return docs.select(
         "doc_id",
         "piece_ids",

@@ -18,7 +18,7 @@ from muster.llm.arrays import ranges
 
 # Edges as their end position and their piece.
 Edges = Iterable[tuple[int, str]]
-_CACHED_PAIRS = 1 << 19
+_CACHED_PAIRS = 1 << 18
 # How far below its worst piece a unigram model scores a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from muster.llm.arrays import flat_bytes, offsets_of, slice_bounds
-from muster.llm.corpus import require, whole_text
+from muster.llm.corpus import require, whole_text, with_fields
 from muster.llm.piece_lattice import MergePath, PieceMatcher, UnigramPath
 from muster.llm.tasks import map_texts
 from muster.llm.tokens import ENCODING_BYTES, Tokens, WordCache, ragged_ids, share_tokenizer
 
 SPACE = "▁"
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 17
 # Numbers in the model file format: two fields, and two values of the second.
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _PATHS = {1: UnigramPath, 2: MergePath}
@@ -64,6 +64,19 @@ def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, without sending the ids back and forth."""
+    shared, names = share_tokenizer(docs.sparkSession, model), ["piece_ids", "decoded"]
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _load(shared.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _load(shared.value).decode(ids)], names)
+
+    kind = "struct<piece_ids: array<int>, decoded: string>"
+    both = map_texts(there_and_back, kind, whole_text(), max_bytes=ENCODING_BYTES)
+    return with_fields(docs, both, *names)
+
+
 @lru_cache(maxsize=2)
 def _load(content: bytes) -> PieceModel:
     return PieceModel(content)
