@@ -1,7 +1,8 @@
 """CSV exports of lists: whole, by city, by event day or in files of limited size.
 
 Each function takes list rows with a ``table_name``, lets the executors write the files, and
-returns the rows as read back, with the columns that name their folders.
+returns the rows as read back, with the columns that name their folders. Every file is in a random
+order that ``seed`` decides, so that a partly sent one serves all its events evenly.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
 from muster.operators.skew import hot_groups, running_totals, spread_join
+from muster.settings import DEFAULT_SEED
 from muster.storage.csv_files import CsvExport, folder_name, header_bytes, record_bytes
 from muster.storage.scratch import materialize
 
@@ -21,25 +23,34 @@ from muster.storage.scratch import materialize
 UPLOAD_LIMIT = 18 * 1024 * 1024
 
 
-def as_list_rows(stored: DataFrame, name: str, shifts: DataFrame) -> DataFrame:
-    """A published list with its ``table_name``, and the ``event_date`` of each row's shift."""
-    rows = stored.withColumn("table_name", F.lit(name))
-    if "ak_event_id" not in stored.columns:
-        return rows
+def as_list_rows(stored: DataFrame, name: str) -> DataFrame:
+    """A published list with its ``table_name``."""
+    return stored.withColumn("table_name", F.lit(name))
+
+
+def with_event_dates(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The rows of a published list with the ``event_date`` of their shift."""
     days = shifts.selectExpr("string(id) AS ak_event_id", "date(starts_at) AS event_date")
     return spread_join(rows, days, ["ak_event_id"], "left")
 
 
-def export_by_list(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Write the ``columns`` of each list to ``list=<name>``. Needs no shuffle."""
-    return _export(_with_list_folder(rows), path, columns, ["list"])
+def export_by_list(
+    rows: DataFrame, path: str, columns: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Write the ``columns`` of each list to ``list=<name>``.
+
+    This needs no shuffle, as each file of a published list is a random part of it already.
+    """
+    return _export(_with_list_folder(rows), path, columns, ["list"], seed)
 
 
-def export_by_city(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+def export_by_city(
+    rows: DataFrame, path: str, columns: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Write the ``columns`` of each event city's rows to ``city=<name>``."""
     # Rebalancing gathers a small city in one file and splits a large one over several tasks.
     gathered = rows.withColumn("city", folder_name(F.col("city1"))).hint("rebalance", "city")
-    return _export(gathered, path, columns, ["city"])
+    return _export(gathered, path, columns, ["city"], seed)
 
 
 def day_batches(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
@@ -57,14 +68,16 @@ def day_batches(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
 
 
 def export_by_day(
-    rows: DataFrame, path: str, columns: Sequence[str], batches: DataFrame
+    rows: DataFrame, path: str, columns: Sequence[str], batches: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write the ``columns`` of each of the ``day_batches`` to ``list=<name>/batch=<n>``.
 
     Rows without an ``event_date`` are in no batch; ``undated_rows`` counts them.
     """
     batched = spread_join(rows.dropna(subset=["event_date"]), batches, ["table_name", "event_date"])
-    return _export(_with_list_folder(batched), path, columns, ["list", "batch"])
+    # The join may have gathered each day in one task, and a file has to mix the days of its batch.
+    mixed = _with_list_folder(batched).repartitionByRange("list", "batch", _lot(columns, seed))
+    return _export(mixed, path, columns, ["list", "batch"], seed)
 
 
 def undated_rows(rows: DataFrame) -> DataFrame:
@@ -74,7 +87,11 @@ def undated_rows(rows: DataFrame) -> DataFrame:
 
 
 def export_by_size(
-    rows: DataFrame, path: str, columns: Sequence[str], limit: int = UPLOAD_LIMIT
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    limit: int = UPLOAD_LIMIT,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write each list as files of at most ``limit`` bytes, one in each ``list=<name>/part=<n>``.
 
@@ -106,7 +123,7 @@ def export_by_size(
         laid_out = running_totals(
             records.withColumn("_bytes", record_bytes(columns)),
             ["table_name"],
-            [F.xxhash64(*columns), *columns],
+            [_lot(columns, seed), *columns],
             {"_nth_bulky": is_bulky.cast("int"), "_end": F.when(is_bulky, 0).otherwise(size)},
             hot,
         )
@@ -114,7 +131,7 @@ def export_by_size(
         part = F.when(is_bulky, F.col("_nth_bulky")).otherwise(stride_number)
         parts = parts.unionByName(laid_out.withColumn("part", part).select(parts.columns))
     files = _with_list_folder(parts).repartition("list", "part")
-    return _export(files, path, columns, ["list", "part"])
+    return _export(files, path, columns, ["list", "part"], seed)
 
 
 def exported_files(read_back: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +144,12 @@ def _with_list_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("list", folder_name(F.col("table_name")))
 
 
+def _lot(columns: Sequence[str], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), *columns)
+
+
 def _export(
-    rows: DataFrame, path: str, columns: Sequence[str], folders: Sequence[str]
+    rows: DataFrame, path: str, columns: Sequence[str], folders: Sequence[str], seed: int
 ) -> DataFrame:
-    return CsvExport(rows.sparkSession, path).write(rows.select(*columns, *folders), folders)
+    shuffled = rows.select(*columns, *folders).sortWithinPartitions(*folders, _lot(columns, seed))
+    return CsvExport(rows.sparkSession, path).write(shuffled, folders)

@@ -21,6 +21,7 @@ from muster.functions.text import squeeze_spaces
 Parser = Callable[[Any], Any]
 
 DEFAULT_RADIUS = 20
+DEFAULT_SEED = 42
 ASSUMED_RATE = Decimal("0.01")
 PIN_LIMIT = 999
 _MAX_INT = 2**31 - 1
@@ -174,7 +175,7 @@ class ShiftFilters(Settings):
         ak_id_in: Shift ids, as values or as a one-column DataFrame.
         mob_id_in: Sign-up event ids, as values or as a one-column DataFrame.
         job_id_in: Jobs whose requests count.
-        req_id_in: Requests that count.
+        req_id_in: Requests that count, as values or as a one-column DataFrame.
         priority_in: Priorities whose requests count.
         priority_not_in: Priorities whose requests do not count; those without one still do.
     """
@@ -189,7 +190,7 @@ class ShiftFilters(Settings):
     ak_id_in: tuple[int, ...] | DataFrame | None = None
     mob_id_in: tuple[int, ...] | DataFrame | None = None
     job_id_in: tuple[int, ...] | None = None
-    req_id_in: tuple[int, ...] | None = None
+    req_id_in: tuple[int, ...] | DataFrame | None = None
     priority_in: tuple[int, ...] | None = None
     priority_not_in: tuple[int, ...] | None = None
 
@@ -205,7 +206,7 @@ class ShiftFilters(Settings):
             ak_id_in=_ids_or_table,
             mob_id_in=_ids_or_table,
             job_id_in=several(whole()),
-            req_id_in=several(whole()),
+            req_id_in=_ids_or_table,
             priority_in=several(whole()),
             priority_not_in=several(whole()),
         )
@@ -232,7 +233,7 @@ class Rules(Settings):
     radius: int = DEFAULT_RADIUS
     rate: Decimal = ASSUMED_RATE
     depth: int = 5
-    seed: int = 42
+    seed: int = DEFAULT_SEED
     same_state: bool = False
 
     def __post_init__(self):
@@ -253,6 +254,7 @@ class Pin(Settings):
         event_id: The shift. By default, the one with the most candidates.
         limit: How many of its nearest candidates it takes.
         nearest_only: Invite only those for whom it is the nearest event and rest the others.
+            The default shift is then chosen among those that are somebody's nearest.
     """
 
     event_id: int | None = None
@@ -272,7 +274,8 @@ class Wording(Settings):
         title: One event title for every message.
         sentence: One meeting sentence for every message.
         link_to_shift: Link to the single shift instead of its sign-up event.
-        curated_job_id: Use only this job's hand-written copy instead of any job's.
+        curated_job_id: Without requests, use only this job's hand-written copy, not any job's.
+        own_job_copy: Let the hand-written copy of a request's own job replace the request's text.
         clean_venue: Tidies a host's venue text for generated messages.
     """
 
@@ -281,6 +284,7 @@ class Wording(Settings):
     sentence: str | None = None
     link_to_shift: bool = False
     curated_job_id: int | None = None
+    own_job_copy: bool = False
     clean_venue: Callable[[Column], Column] = squeeze_spaces
 
     def __post_init__(self):
@@ -290,5 +294,6 @@ class Wording(Settings):
             sentence=instance(str),
             link_to_shift=instance(bool),
             curated_job_id=whole(),
+            own_job_copy=instance(bool),
             clean_venue=instance(Callable),
         )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.sources.schemas import Schema, ddl
+from muster.storage.folders import Folder
 from muster.storage.snapshots import Snapshots
 
 # UTF-8, commas, doubled quotes and no trimming. Null and empty text are both an empty field.
@@ -19,6 +22,7 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 _WRITING = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
+ARCHIVE = "_superseded"
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -59,9 +63,17 @@ def folder_name(value: Column) -> Column:
 
 
 class CsvExport(Snapshots):
-    """Snapshots that each hold one export. A new one has no file of an earlier one in it."""
+    """A folder that holds one export, so that uploading all of it texts nobody twice.
+
+    Once a new export is complete, the earlier ones are archived, unchanged, in the folder
+    ``_superseded`` beside this one. Files that others have put here stay where they are.
+    """
 
     def write(self, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Replace the export by ``rows`` and return them as read back from the files."""
         path = self.publish(lambda target: write_csv(rows, target, folders))
+        parent, name = posixpath.split(self.path)
+        archive = posixpath.join(parent, ARCHIVE, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        for version in self.superseded():
+            self._folder.move(posixpath.basename(version), Folder(self.spark, archive))
         return read_csv(self.spark, path, dict(rows.dtypes), lineSep="\n")

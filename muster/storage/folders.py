@@ -48,6 +48,12 @@ class Folder:
         if self.has(new) or not self._files.rename(self._child(old), self._child(new)):
             raise OSError(f"could not create {self._child(new).toString()}")
 
+    def move(self, name: str, target: Folder) -> None:
+        """Put an entry into another folder of the same file system, which is created if need be."""
+        self._files.mkdirs(target._path)
+        if target.has(name) or not self._files.rename(self._child(name), target._child(name)):
+            raise OSError(f"could not create {target._child(name).toString()}")
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 

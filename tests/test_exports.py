@@ -5,15 +5,17 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from muster import InvalidSetting
+from muster import InvalidSetting, ListStore, Pull, PullSpec
 from muster.jobs import lists
 from muster.plans import exports
 from muster.plans.sending_order import in_sending_order
-from muster.storage.csv_files import CsvExport, header_bytes, record_bytes
-from tests.support import frame, rows, sql_rows
+from muster.storage.csv_files import header_bytes, record_bytes
+from tests.support import NOW, frame, rows, sources_of, sql_rows, town
 
 SCHEMA = "table_name string, city1 string, note string"
 COLUMNS = ["table_name", "city1", "note"]
@@ -55,13 +57,48 @@ def test_every_city_gets_a_folder_of_its_own(spark, tmp_path):
     assert held == [["", ""], *sorted([city] for city in cities if city)]
 
 
-def test_a_new_export_holds_nothing_of_the_one_before(spark, tmp_path):
-    for city in ("Old", "New"):
-        table = frame(spark, SCHEMA, [("a", city)])
-        written = exports.export_by_city(table, str(tmp_path), COLUMNS)
-    assert rows(written, "city1") == [("New",)]
-    current = tmp_path / CsvExport(spark, str(tmp_path)).location()
-    assert [file.parent.name for file in files(current)] == ["city=New"]
+def test_only_a_complete_new_export_takes_the_place_of_the_old_one(spark, tmp_path):
+    folder = tmp_path / "export"
+
+    def export(city, note=F.col("note")):
+        table = frame(spark, SCHEMA, [("a", city)]).repartition(1).withColumn("note", note)
+        return exports.export_by_city(table, str(folder), COLUMNS)
+
+    export("Old")
+    (folder / "theirs.txt").write_text("keep")
+    with pytest.raises(Exception, match="broken"):
+        export("Failed", F.raise_error("broken").cast("string"))
+    assert [records(file) for file in files(folder)] == [[("a", "Old", "")]]
+
+    assert rows(export("New"), "city1") == [("New",)]
+    assert [records(file) for file in files(folder)] == [[("a", "New", "")]]
+    assert [records(file) for file in files(tmp_path / "_superseded")] == [[("a", "Old", "")]]
+    assert (folder / "theirs.txt").read_text() == "keep"
+
+
+def test_a_list_and_all_its_exports_interleave_its_shifts_without_broadcasts(strained, tmp_path):
+    tables = town({person: {person % 4: 1} for person in range(400)}, dict.fromkeys(range(4), 9))
+    for shift in tables["shifts"]:
+        shift["starts_at"] = shift["starts_at"].replace(day=1 + shift["id"])
+    sources, store = sources_of(strained, **tables), ListStore(strained, str(tmp_path))
+    stored = Pull(sources, store, PullSpec("week", NOW, exclude_active=False)).store_list()
+
+    def is_interleaved(shifts):
+        return len(set(shifts)) == 4 and sum(a != b for a, b in pairwise(shifts)) > len(shifts) / 2
+
+    assert is_interleaved([row.ak_event_id for row in stored.collect()])
+    listed, path = exports.as_list_rows(stored, "week"), store.export_path("week")
+    dated = exports.with_event_dates(listed, sources.shifts)
+    for export, table, *options in [
+        (exports.export_by_list, listed),
+        (exports.export_by_city, listed),
+        (exports.export_by_day, dated, exports.day_batches(dated, cuts=[])),
+        (exports.export_by_size, listed, 35_000),
+    ]:
+        export(table, path, stored.columns, *options)
+        for file in files(tmp_path / "exports/week"):
+            sent = csv.DictReader(file.read_text().splitlines())
+            assert is_interleaved([row["ak_event_id"] for row in sent]), export.__name__
 
 
 def test_days_are_batched_in_calendar_order(spark, tmp_path):
