@@ -68,18 +68,15 @@ def matches_any(text: Column, patterns: Sequence[str]) -> Column:
     """
     if not patterns:
         return F.lit(False)
-    return text.rlike(_whole_text_regex(patterns))
+    return text.rlike(rf"(?isu)\A(?:{'|'.join(map(_wildcard_regex, patterns))})\z")
 
 
-def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
-    """The array of those ``patterns`` that ``text`` matches, as in ``matches_any``."""
-    regexes = F.lit([_whole_text_regex([pattern]) for pattern in patterns]).cast("array<string>")
-    listed = F.lit(list(patterns)).cast("array<string>")
-    return F.filter(listed, lambda _, index: F.regexp_like(text, regexes[index]))
-
-
-def _whole_text_regex(patterns: Sequence[str]) -> str:
-    return rf"(?isu)\A(?:{'|'.join(map(_wildcard_regex, patterns))})\z"
+def pattern_regex(pattern: Column) -> Column:
+    """The regular expression for a column of patterns, which are read as in ``matches_any``."""
+    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    single = F.translate(escaped, "_", ".")
+    inner = F.regexp_replace(single, "%([^%]*)(?=%)", "(?>.*?$1)")
+    return F.concat(F.lit(r"(?isu)\A"), F.replace(inner, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
 
 
 def _wildcard_regex(pattern: str) -> str:

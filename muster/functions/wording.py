@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.text import matches_any, title_case
+from muster.functions.text import title_case
 
 NEUTRAL_GREETING = "friend"
 
@@ -18,9 +16,9 @@ PRIVATE_VENUE = "Private venue"
 UNDECIDED_VENUE = "TBD"
 
 
-def greeting(first_name: Column, blocked_patterns: Sequence[str], width: int) -> Column:
+def greeting(first_name: Column, is_blocked: Column, width: int) -> Column:
     """The name to greet someone by, cut to ``width``; neutral if it is missing or blocked."""
-    unusable = first_name.isNull() | matches_any(first_name, blocked_patterns)
+    unusable = first_name.isNull() | is_blocked
     name = title_case(F.substring(first_name, 1, width))
     return F.when(unusable, NEUTRAL_GREETING).otherwise(name)
 

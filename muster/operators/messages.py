@@ -5,8 +5,6 @@ Everything about a shift is worded once per shift, before it meets its many reci
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +23,11 @@ INVITATION_NAME_WIDTH = 99
 STATEWIDE_NAME_WIDTH = 25
 
 
-def with_recipient_fields(
-    people: DataFrame, blocked_patterns: Sequence[str], name_width: int = INVITATION_NAME_WIDTH
-) -> DataFrame:
-    """Add ``firstname``, ``lastname`` and ``cell`` to audience rows."""
+def with_recipient_fields(people: DataFrame, name_width: int = INVITATION_NAME_WIDTH) -> DataFrame:
+    """Add ``firstname``, ``lastname`` and ``cell`` to audience rows from ``mark_blocked``."""
     return people.withColumns(
         {
-            "firstname": phrases.greeting(F.col("first_name"), blocked_patterns, name_width),
+            "firstname": phrases.greeting(F.col("first_name"), F.col("is_blocked"), name_width),
             "lastname": title_case(F.col("last_name")),
             "cell": cell_number(F.col("phone")),
         }
@@ -51,8 +47,15 @@ def with_labels(shifts: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def with_requested_copy(shifts: DataFrame, wording: Wording = Wording()) -> DataFrame:
+def with_requested_copy(
+    shifts: DataFrame, sources: Sources, wording: Wording = Wording()
+) -> DataFrame:
     """Add ``venue1``, ``event_title1``, ``combo_meal1`` and ``link1`` as the request gives them."""
+    if wording.own_job_copy:
+        shifts = _with_curated_copy(shifts, sources.job_requests, ["job_id", "mobilize_id"])
+        shifts = shifts.withColumns(
+            {name: F.coalesce(f"curated_{name}", name) for name in ("title", "combo")}
+        )
     entered_as = {
         "venue1": "venue",
         "event_title1": "title",
@@ -77,27 +80,26 @@ def with_generated_copy(
 
     link_key = ["event_id", "mobilize_id"]
     links = sources.shift_links.withColumnRenamed("ak_event_id", "event_id")
-    worded = (
-        shifts.join(first_per_group(links, link_key, DOWNSTREAM_IDS), link_key, "left")
-        .join(_curated_copy(sources.job_requests, wording.curated_job_id), "mobilize_id", "left")
-        .withColumns(
-            {
-                "venue1": venue,
-                "event_title1": F.coalesce("ak_title", F.translate("title", "!", "")),
-                "combo_meal1": F.coalesce("combo", sentence),
-                "link1": phrases.event_link(F.col("mobilize_id")),
-            }
-        )
+    linked = shifts.join(first_per_group(links, link_key, DOWNSTREAM_IDS), link_key, "left")
+    requests = sources.job_requests
+    if wording.curated_job_id is not None:
+        requests = requests.where(F.col("job_id") == wording.curated_job_id)
+    worded = _with_curated_copy(linked, requests, ["mobilize_id"]).withColumns(
+        {
+            "venue1": venue,
+            "event_title1": F.coalesce("curated_title", F.translate("title", "!", "")),
+            "combo_meal1": F.coalesce("curated_combo", sentence),
+            "link1": phrases.event_link(F.col("mobilize_id")),
+        }
     )
     return _with_overrides(worded, wording)
 
 
-def _curated_copy(job_requests: DataFrame, job_id: int | None) -> DataFrame:
-    entered = job_requests.where(F.col("kind") == COPY)
-    if job_id is not None:
-        entered = entered.where(F.col("job_id") == job_id)
-    earliest = first_per_group(entered, ["mobilize_id"], ["request_id"])
-    return earliest.select("mobilize_id", "ak_title", "combo")
+def _with_curated_copy(shifts: DataFrame, job_requests: DataFrame, key: list[str]) -> DataFrame:
+    """Add the ``curated_title`` and ``curated_combo`` that were entered first for each ``key``."""
+    earliest = first_per_group(job_requests.where(F.col("kind") == COPY), key, ["request_id"])
+    curated = earliest.selectExpr(*key, "ak_title AS curated_title", "combo AS curated_combo")
+    return shifts.join(curated, key, "left")
 
 
 def _with_overrides(shifts: DataFrame, wording: Wording) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
 from muster.operators import audiences
+from muster.operators.blocked_names import mark_blocked
 from muster.operators.messages import STATEWIDE_NAME_WIDTH, with_recipient_fields
 from muster.plans.spec import StatewideSpec
 from muster.sources.lookups import blocked_name_patterns
@@ -46,8 +47,8 @@ def publish_statewide(
 
 def _messages(people: DataFrame, sources: Sources, spec: StatewideSpec) -> DataFrame:
     residents = people.where(F.col("state").isin(*spec.states))
-    patterns = blocked_name_patterns(sources.lookups)
-    return with_recipient_fields(residents, patterns, STATEWIDE_NAME_WIDTH).select(
+    screened = mark_blocked(residents, blocked_name_patterns(sources.lookups))
+    return with_recipient_fields(screened, STATEWIDE_NAME_WIDTH).select(
         "external_id",
         "firstname",
         F.col("last_name").alias("lastname"),

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions import ids
 from muster.functions.support import is_opposed, is_scored, is_supportive
-from muster.functions.text import matches_any, matching_patterns, squeeze_spaces, standard_zip
+from muster.functions.text import squeeze_spaces, standard_zip
+from muster.operators.blocked_names import matching_names
 from muster.operators.exclusions import mark_taken
-from muster.session import concurrently, literal_table, union_all
+from muster.operators.skew import spread_join
+from muster.session import concurrently, union_all
 
 
 def shared_phones(audience: DataFrame) -> DataFrame:
@@ -69,23 +71,22 @@ def remaining_audience(audience: DataFrame, excluded_phones: DataFrame) -> DataF
     )
 
 
-def blocked_name_hits(audience: DataFrame, patterns: Sequence[str]) -> DataFrame:
+def blocked_name_hits(audience: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per pattern, the rows, people and spellings it catches, and the rows that only it catches."""
-    name = F.col("first_name")
+    matched = matching_names(audience, patterns).withColumn(
+        "is_sole", F.count("*").over(Window.partitionBy("first_name")) == 1
+    )
     hits = (
-        audience.where(matches_any(name, patterns))
-        .withColumn("patterns", matching_patterns(name, patterns))
-        .withColumn("name_pattern", F.explode(F.array_distinct("patterns")))
+        spread_join(audience, matched.distinct(), ["first_name"])
         .groupBy("name_pattern")
         .agg(
             F.count("*").alias("matched_rows"),
             F.count_distinct("external_id").alias("people"),
             F.count_distinct("first_name").alias("spellings"),
-            F.count_if(F.size("patterns") == 1).alias("sole_rows"),
+            F.count_if("is_sole").alias("sole_rows"),
         )
     )
-    listed = literal_table(audience.sparkSession, {"name_pattern": "string"}, zip(patterns))
-    return listed.join(hits, "name_pattern", "left").fillna(0)
+    return patterns.join(hits, "name_pattern", "left").fillna(0)
 
 
 def repairable_zips(audience: DataFrame, zip_pairs: DataFrame) -> DataFrame:

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muster.errors import InvalidSetting
-
-MAX_BLOCKED_PATTERNS = 50_000
-
 
 def categories(lookups: DataFrame) -> DataFrame:
     """``campaign_id`` with its ``category_name`` and ``category_title``."""
@@ -23,14 +19,7 @@ def states(lookups: DataFrame) -> DataFrame:
     return codes.agg(F.min("label").alias("state_name"))
 
 
-def blocked_name_patterns(lookups: DataFrame) -> list[str]:
-    """The patterns of first names that must not appear in a message.
-
-    They become part of an expression, so that names are screened without a join. A list too
-    long for that is refused rather than cut short.
-    """
-    codes = lookups.where(F.col("kind") == "blocked_name").select("code").dropna()
-    patterns = [row.code for row in codes.take(MAX_BLOCKED_PATTERNS + 1)]
-    if len(patterns) > MAX_BLOCKED_PATTERNS:
-        raise InvalidSetting(f"lookups holds more than {MAX_BLOCKED_PATTERNS} blocked names")
-    return sorted(patterns)
+def blocked_name_patterns(lookups: DataFrame) -> DataFrame:
+    """Each ``name_pattern`` of first names that must not appear in a message."""
+    blocked = lookups.where(F.col("kind") == "blocked_name")
+    return blocked.selectExpr("code AS name_pattern").dropna()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.functions import capacity, clock, ids, phones, sketches, text, wording
+from muster.operators.blocked_names import mark_blocked, matching_names
 from tests.support import frame
 
 
@@ -45,6 +46,18 @@ def test_patterns_match_whole_names_and_know_only_two_wildcards(spark):
     }
     assert_maps(spark, lambda name: text.matches_any(name, patterns), cases)
 
+    names = frame(spark, "first_name string", zip(cases))
+    matched = matching_names(names, frame(spark, "name_pattern string", zip(patterns)))
+    assert {name for name, _ in matched.collect()} == {name for name in cases if cases[name]}
+
+
+def test_any_number_of_patterns_can_be_blocked(spark):
+    listed = [f"%junk_{number}" for number in range(50_000)] + ["kiss"]
+    cases = {"my JUNK-49999": True, "junk 50000": False, "\u212aI\u017fs": True, "Ann": False}
+    names = frame(spark, "first_name string", zip([*cases, None]))
+    marked = mark_blocked(names, frame(spark, "name_pattern string", zip(listed)))
+    assert dict(marked.collect()) == {**cases, None: False}
+
 
 def test_many_wildcards_do_not_stall_on_a_long_name(spark):
     pattern = "%a" * 9 + "%b"
@@ -53,7 +66,8 @@ def test_many_wildcards_do_not_stall_on_a_long_name(spark):
 
 def test_greeting_tests_the_whole_name_before_cutting_it(spark):
     cases = {"o'NEILL": "O'Nei", None: "friend", "": "", "annabel spam": "friend", "Spam": "friend"}
-    assert_maps(spark, lambda name: wording.greeting(name, ["%spam", "sp%"], 5), cases)
+    is_blocked = text.matches_any(F.col("value"), ["%spam", "sp%"])
+    assert_maps(spark, lambda name: wording.greeting(name, is_blocked, 5), cases)
 
 
 def test_phone_key_is_the_last_ten_ascii_digits(spark):
