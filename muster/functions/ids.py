@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefixes that keep the ids of the four sources of people apart.
+# Prefixes that keep the ids of the sources of people apart.
 ACCOUNT = "ak_"
 VOTER = "dnc_"
 ROSTER_STUDENT = "student_"
 APP_USER = "app_"
+PLEDGE_CARD = "card_"
 
 # An event id in a link. Longer runs of digits would not fit a bigint and are no ids.
 EVENT_LINK = r"/(?:event|mobilize)/([0-9]{1,18})(?![0-9])"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from muster.jobs.campaign import Campaign, output_folder
 from muster.operators import audiences, identity
+from muster.operators.blocked_names import mark_blocked
 from muster.operators.exclusions import with_phone
 from muster.operators.messages import with_recipient_fields
 from muster.operators.shifts import school_mapping
@@ -40,15 +41,15 @@ def recipient_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supporter's greeting, surname and dialable number."""
     campaign = Campaign(spark, data_dir)
     patterns = blocked_name_patterns(campaign.sources.lookups)
-    recipients = with_recipient_fields(campaign.audience, patterns)
+    recipients = with_recipient_fields(mark_blocked(campaign.audience, patterns))
     return recipients.select("external_id", "firstname", "lastname", "cell", "zip")
 
 
 def blocked_name_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many supporters each blocked-name pattern catches."""
     campaign = Campaign(spark, data_dir)
-    patterns = blocked_name_patterns(campaign.sources.lookups)
-    return reports.blocked_name_hits(campaign.audience, patterns)
+    audience = materialize(campaign.audience.select("external_id", "first_name"), "audience")
+    return reports.blocked_name_hits(audience, blocked_name_patterns(campaign.sources.lookups))
 
 
 def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,11 @@ def fuzzy_person_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.same_humans(Sources.from_folder(spark, data_dir))
 
 
+def pledge_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paper pledge cards come from people who are known already, and which from new ones."""
+    return identity.pledge_card_matches(Sources.from_folder(spark, data_dir))
+
+
 def approx_placeholder_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default ZIPs, placeholder phones and shared accounts that are frequent enough to matter."""
     sources = Sources.from_folder(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +17,26 @@ from muster.operators.components import connected_components, label_components,
 from muster.operators.skew import first_per_group, hot_groups, spread_join
 from muster.session import concurrently
 from muster.sources.tables import Sources
-from muster.storage.scratch import materialize
+from muster.storage.scratch import materialize, measures
 
 # What people type instead of a name, as a pattern over its fingerprint.
 NOT_A_NAME = r"\A(.?|na|none|null|noname|unknown|anonymous|test(er|ing)?|asdf.*|x+|.*[0-9].*)\z"
-# Equal names in one ZIP are one human only if fewer namesakes than this are expected there.
-NAMESAKE_RISK = 0.01
-# Names of these lengths may differ by one typo; all others have to be equal.
-TYPO_LENGTHS = (4, 40)
+# What is left of a phone without its area code.
+_LOCAL_NUMBERS = 10**7
+
+
+@dataclass(frozen=True)
+class Strictness:
+    """How much evidence it takes to call two ids one human.
+
+    Attributes:
+        namesake_risk: A name and ZIP suffice only if fewer namesakes than this are expected there.
+        typo_letters: Names of at least this many letters may differ by a typo. Shorter ones that
+            differ, like Jan and Ian, are mostly different names. Lower it to link more.
+    """
+
+    namesake_risk: float = 0.01
+    typo_letters: int = 4
 
 
 def phone_owners(phones: DataFrame) -> DataFrame:
@@ -39,42 +53,84 @@ def phone_clusters(phones: DataFrame) -> DataFrame:
     return _clusters(owners, linked.withColumnRenamed("node", "external_id"))
 
 
-def same_humans(sources: Sources, namesake_risk: float = NAMESAKE_RISK) -> DataFrame:
+def same_humans(
+    sources: Sources, strictness: Strictness = Strictness(), others: DataFrame | None = None
+) -> DataFrame:
     """Every id of an account, voter, constituent or student, grouped by the human behind it.
 
+    ``others`` adds further records with an ``external_id``, both names, ``zip`` and ``phone``.
     Case, accents, spacing and the formats of phones and ZIPs are evened out first. Two ids are
-    then linked if they have
+    then linked if, under any spelling that they go by, they have
 
     * the same phone and first name, or the same phone and surname and nearly the same first name
       (a household shares phone and surname, so those alone are not enough), or
-    * the same ZIP, one name equal and the other nearly so, where that full name is too rare in a
-      ZIP of that size to be a coincidence.
+    * the same ZIP, one name equal and the other nearly so, and either a phone with the same last
+      seven digits or a name too rare in a ZIP of that size to be a coincidence.
 
     No two records are ever compared: each rule gives keys, and ids with a common key are linked.
-    Returns ``external_id``, ``cluster_id`` (the lowest id of the human) and ``cluster_size``.
+    Returns ``external_id``, ``cluster_id`` (the lowest id of the human), ``cluster_size`` and two
+    flags for review. ``has_namesake``: another human of that name lives in the ZIP, and nothing
+    tells whether they are the same. ``is_shared``: the id was also used under an altogether
+    different name, which links nobody.
     """
-    mentions = materialize(_mentions(sources), "mentions")
-    is_complete = F.col("first").isNotNull() & F.col("last").isNotNull()
-    spellings = mentions.dropna(subset=["first"]).groupBy("external_id", "first", "last")
-    usual = [is_complete.desc(), F.desc("seen"), "first", "last"]
-    names = first_per_group(spellings.agg(F.sum("seen").alias("seen")), ["external_id"], usual)
-    # Each id goes by its usual name, and by a number that is cheaper to link than text.
-    names = materialize(names.withColumn("node", F.monotonically_increasing_id()), "names")
-
-    def named(detail: str) -> DataFrame:
-        details = mentions.select("external_id", detail).dropna().distinct()
-        return materialize(details.join(names, "external_id").drop("external_id", "seen"), detail)
-
-    by_phone, by_home = concurrently(
-        sources.spark,
-        partial(named, "phone"),
-        lambda: _with_rare_names(named("zip").dropna(), namesake_risk),
+    mentions = materialize(_mentions(sources, others), "mentions")
+    names = _spellings(mentions)
+
+    def named(*details: str) -> DataFrame:
+        rows = names.where("NOT is_foreign")
+        for detail in details:
+            known = mentions.select("external_id", detail).dropna().distinct()
+            rows = rows.join(known, "external_id")
+        return rows.select("node", "first", "last", *details)
+
+    def alike(*place: str) -> list[tuple]:
+        return [((*place, "first"), "last"), ((*place, "last"), "first")]
+
+    def phone_keys() -> DataFrame:
+        by_phone = _entries(named("phone"), (("phone", "first"), None), alike("phone")[1])
+        by_number = _entries(named("zip", "local").dropna(), *alike("zip", "local"))
+        return _spelling_keys(by_phone.unionByName(by_number), strictness)
+
+    def home_keys() -> DataFrame:
+        homes = _with_namesake_risk(materialize(named("zip").dropna(), "homes"))
+        homes = homes.withColumn("is_rare", F.col("namesakes") < strictness.namesake_risk)
+        return _spelling_keys(_entries(homes, *alike("zip"), keep=["is_rare"]), strictness)
+
+    by_phone, by_home = concurrently(sources.spark, phone_keys, home_keys)
+    telling = by_phone.unionByName(by_home.where("is_rare").drop("is_rare"))
+    linked = materialize(connected_components(link_by_key(telling, ["key"], "node")), "linked")
+    flags = (
+        names.groupBy("node", "external_id")
+        .agg(F.bool_or("is_foreign").alias("is_shared"))
+        .join(_left_apart(by_home, linked).withColumn("has_namesake", F.lit(True)), "node", "left")
+    )
+    members = linked.join(names.select("node", "external_id").distinct(), "node").drop("node")
+    humans = _clusters(mentions, members).join(flags, "external_id", "left").fillna(False)
+    return humans.select("external_id", "cluster_id", "cluster_size", "has_namesake", "is_shared")
+
+
+def pledge_card_matches(sources: Sources, strictness: Strictness = Strictness()) -> DataFrame:
+    """Whose each pledge card is, by the rules of ``same_humans``.
+
+    Gives ``card_id``, the human's ``first_card_id``, the lowest ``external_id`` that they have
+    already, and a ``verdict``: ``known``, ``new``, or ``undecided`` if they have a namesake.
+    """
+    card = ids.external_id(ids.PLEDGE_CARD, "card_id")
+    cards = sources.pledge_cards.withColumn("external_id", card)
+    humans = same_humans(sources, strictness, cards)
+    humans = humans.join(cards.select("external_id", "card_id"), "external_id", "left")
+    humans = materialize(humans, "humans")
+    summaries = humans.groupBy("cluster_id").agg(
+        F.min("card_id").alias("first_card_id"),
+        F.min(F.when(F.isnull("card_id"), F.col("external_id"))).alias("known_as"),
     )
-    entries = _entries(by_phone, ("phone", "first", None), ("phone", "last", "first")).unionByName(
-        _entries(by_home, ("zip", "first", "last"), ("zip", "last", "first"))
+    verdict = F.when(F.isnotnull("known_as"), "known").when(F.col("has_namesake"), "undecided")
+    return spread_join(humans.dropna(subset=["card_id"]), summaries, ["cluster_id"]).select(
+        "card_id",
+        "first_card_id",
+        F.col("known_as").alias("external_id"),
+        verdict.otherwise("new").alias("verdict"),
     )
-    linked = connected_components(_link_near_spellings(materialize(entries, "entries")))
-    return _clusters(mentions, linked.join(names, "node").select("external_id", "component"))
 
 
 def _clusters(people: DataFrame, linked: DataFrame) -> DataFrame:
@@ -90,7 +146,7 @@ def _clusters(people: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(sources: Sources) -> DataFrame:
+def _mentions(sources: Sources, others: DataFrame | None) -> DataFrame:
     """How often each id was ``seen`` with each evened-out name, ZIP and phone."""
     accounts = sources.accounts.withColumn("external_id", ids.external_id(ids.ACCOUNT, "id"))
     voters = voter_details(sources.contacts).withColumn(
@@ -106,7 +162,7 @@ def _mentions(sources: Sources) -> DataFrame:
     parts = [accounts, voters, member_rows(sources.constituents), students]
     records = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        [*parts, phone_owners(sources.phones)],
+        [*parts, phone_owners(sources.phones), *([] if others is None else [others])],
     )
     return (
         records.dropna(subset=["external_id"])
@@ -118,11 +174,32 @@ def _mentions(sources: Sources) -> DataFrame:
             _even_name("last_name").alias("last"),
             standard_zip(F.col("zip")).alias("zip"),
             _even_phone(F.col("phone")).alias("phone"),
+            _local_number(F.col("phone")).alias("local"),
             "seen",
         )
     )
 
 
+def _spellings(mentions: DataFrame) -> DataFrame:
+    """Each id's distinct names, and a ``node`` number for it that is cheaper to link than text.
+
+    A name ``is_foreign`` if neither of its parts is within a typo of the id's usual name.
+    """
+    spellings = mentions.dropna(subset=["first"]).groupBy("external_id", "first", "last")
+    spellings = spellings.agg(F.sum("seen").alias("seen"))
+    order = [F.isnull("last").asc(), F.desc("seen"), "first", "last"]
+    usual = first_per_group(spellings, ["external_id"], order).select(
+        "external_id",
+        F.struct("first", "last").alias("usual"),
+        F.monotonically_increasing_id().alias("node"),
+    )
+    first, last = (F.levenshtein(part, f"usual.{part}", 2) < 0 for part in ("first", "last"))
+    named = spellings.join(materialize(usual, "usual"), "external_id").select(
+        "external_id", "node", "first", "last", (first & last).eqNullSafe(True).alias("is_foreign")
+    )
+    return materialize(named, "names")
+
+
 def _even_name(column: str) -> Column:
     return F.nullif(F.regexp_replace(fingerprint(F.col(column)), NOT_A_NAME, ""), F.lit(""))
 
@@ -133,43 +210,60 @@ def _even_phone(phone: Column) -> Column:
     return F.when(is_personal(national), national)
 
 
-def _with_rare_names(homes: DataFrame, namesake_risk: float) -> DataFrame:
-    """The ``homes`` whose ZIP is unlikely to hold another person with both names by chance."""
-    total = max(homes.count(), 1)
+def _local_number(phone: Column) -> Column:
+    """The last seven digits, which people often give alone; null for placeholders."""
+    is_bare = phone.between(_LOCAL_NUMBERS // 10, _LOCAL_NUMBERS - 2)
+    return F.when(is_bare | _even_phone(phone).isNotNull(), phone % _LOCAL_NUMBERS)
+
+
+def _with_namesake_risk(homes: DataFrame) -> DataFrame:
+    """Add the number of ``namesakes`` that a ZIP of that size would hold by chance."""
+    total = max(measures(homes)["rows"], 1)
     weighed = homes
     for column in ("zip", "first", "last"):
         counts = homes.groupBy(column).agg(F.count("*").alias(f"same_{column}"))
         weighed = spread_join(weighed, counts, [column], hot=hot_groups(homes, [column]))
     namesakes = F.col("same_zip") * (F.col("same_first") / total) * (F.col("same_last") / total)
-    return weighed.where(namesakes < namesake_risk)
+    return weighed.withColumn("namesakes", namesakes)
 
 
-def _entries(rows: DataFrame, *rules: tuple[str, str, str | None]) -> DataFrame:
-    """Per row and rule, a ``block`` for the two columns that must agree, and the ``spelling``."""
+def _entries(
+    rows: DataFrame, *rules: tuple[Sequence[str], str | None], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per row and rule, a ``block`` for the columns that must agree, and the loose ``spelling``."""
     entries = [
         F.struct(
-            F.xxhash64(F.lit(f"{place} {name}"), place, name).alias("block"),
+            F.xxhash64(F.lit(" ".join(exact)), *exact).alias("block"),
             (F.col(loose) if loose else F.lit("")).alias("spelling"),
         )
-        for place, name, loose in rules
+        for exact, loose in rules
     ]
-    return rows.select("node", F.inline(F.array(*entries))).dropna()
+    return rows.select("node", *keep, F.inline(F.array(*entries)))
 
 
-def _link_near_spellings(entries: DataFrame) -> DataFrame:
-    """Link the ids of a block whose spellings are equal or one typo apart.
+def _spelling_keys(entries: DataFrame, strictness: Strictness) -> DataFrame:
+    """A ``key`` that entries of one block share if their spellings are equal or one typo apart.
 
-    Two such spellings become equal when at most one letter is deleted from each, so those
-    deletions serve as keys. Only blocks with more than one spelling need them.
+    Two such spellings become equal when at most one letter is deleted from each, so the hashes of
+    those deletions serve as keys. Only blocks with more than one spelling need them.
     """
-    code = F.xxhash64("spelling")
+    entries, code = materialize(entries, "entries"), F.xxhash64("spelling")
     blocks = entries.groupBy("block").agg((F.min(code) < F.max(code)).alias("is_mixed"))
-    tolerant = entries.where(F.length("spelling").between(*TYPO_LENGTHS))
+    tolerant = entries.where(F.length("spelling") >= strictness.typo_letters)
+    hot = hot_groups(entries, ["block"])
     variants = (
-        spread_join(tolerant, blocks.where("is_mixed"), ["block"])
+        spread_join(tolerant, blocks.where("is_mixed"), ["block"], hot=hot)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("spelling") + 1)))
         .withColumn("spelling", F.overlay("spelling", F.lit(""), "position", 1))
     )
     spelled = entries.unionByName(variants.select(entries.columns))
-    keys = spelled.select("node", "block", code.alias("code"))
-    return link_by_key(materialize(keys, "keys"), ["block", "code"], "node")
+    keys = spelled.withColumn("key", F.xxhash64("block", "spelling")).drop("block", "spelling")
+    return materialize(keys, "keys")
+
+
+def _left_apart(keys: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each ``node`` that has one of its ``keys`` in common with a node of another component."""
+    human = F.coalesce("component", "node")
+    groups = keys.join(linked, "node", "left").groupBy("key")
+    contested = groups.agg((F.min(human) < F.max(human)).alias("is_split")).where("is_split")
+    return spread_join(keys, contested, ["key"]).select("node").distinct()

@@ -137,6 +137,13 @@ TABLES: Mapping[str, Schema] = {
         "state": "string",
         "institution_name": "string",
     },
+    "pledge_cards": {
+        "card_id": "bigint",
+        "first_name": "string",
+        "last_name": "string",
+        "phone": "bigint",
+        "zip": "string",
+    },
     "zip_pairs": {"zip_1": "string", "zip_2": "string", "distance": "double"},
     "past_lists": {**LIST_ROWS, "texted_at": "timestamp_ntz", "accepted": "boolean"},
     "ledger": {

@@ -17,7 +17,7 @@ def _table(name: str) -> property:
 
 
 class Sources:
-    """The twelve input tables. Each is opened, and checked against its schema, on first use."""
+    """The thirteen input tables. Each is opened, and checked against its schema, on first use."""
 
     shifts = _table("shifts")
     shift_links = _table("shift_links")
@@ -28,6 +28,7 @@ class Sources:
     phones = _table("phones")
     constituents = _table("constituents")
     students = _table("students")
+    pledge_cards = _table("pledge_cards")
     zip_pairs = _table("zip_pairs")
     past_lists = _table("past_lists")
     ledger = _table("ledger")

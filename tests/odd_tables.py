@@ -114,7 +114,7 @@ def write_odd_tables(folder, seed):
     links += [(*link[:2], *downstream_ids()) for link in links[::5]]
     requests = [
         (
-            *(number, lot.randrange(1, 8), lot.choice(KINDS)),
+            *(number, lot.choice([1, 2, 3, 4, 455, 463, 464]), lot.choice(KINDS)),
             *(pick([1, 2, 3, 0]), pick(range(99, 141)), pick(range(125))),
             *(pick([0, 5, 10, 20, 40, -1]), pick([0, 4, 5, 5, 5, 5, 6]), day(), day()),
             *(pick(["Canvass", "canvass", ""]), pick(["See you.", ""], 0.4), pick(["/a", "/b"])),
@@ -188,4 +188,5 @@ def write_odd_tables(folder, seed):
         students=repeating(students),
         past_lists=repeating(past_lists),
         ledger=repeating(ledger),
+        pledge_cards=[(number, *person(), pick(PHONES), pick(HOMES)) for number in range(100)],
     )

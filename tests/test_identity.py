@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from muster.jobs import people
 from muster.operators.components import connected_components, label_components
-from muster.operators.identity import same_humans
+from muster.operators.identity import pledge_card_matches, same_humans
 from muster.operators.venues import canonical_venues
 from tests.support import frame, rows, shift, sources_of, sql_rows
 
@@ -24,31 +25,76 @@ def test_chains_stars_and_cycles_are_each_one_component(either):
     assert rows(labelled, "node", "lowest") == expected
 
 
-def test_one_human_is_recognized_across_sources_but_a_household_is_not(spark):
+@pytest.fixture(scope="module")
+def neighbourhood(spark):
     lot = random.Random(4)
 
-    def any_name():
-        return "".join(lot.choices("bcdfghjklm", k=9))
+    def any_name(letters=9):
+        return "".join(lot.choices("bcdfghjklm", k=letters))
 
+    def voter(number, first, last, home=None):
+        names = {"contact_first_name": first, "contact_last_name": last}
+        return {"person_id": number, "voter_zip": home, **names}
+
+    long_name = any_name(41)
     accounts = [
         (1, "Renée", "O'Marrow", "01234"),
         (2, "Tobin", "O'Marrow", "01234"),
         (3, "Unknown", "Fell", "05555"),
         (4, "UNKNOWN", "Fell", "05555"),
+        (5, "Bob", "Lake", "06666"),
+        (6, long_name, "Moor"),
+        (7, long_name[:20] + "z" + long_name[21:], "Moor"),
         *((number, "Sam", "Common", "04185") for number in range(10, 30)),
         *((number, any_name(), any_name(), "04185") for number in range(100, 400)),
     ]
-    voter = {"person_id": 7, "contact_first_name": "RENEE ", "contact_last_name": "omarow"}
-    sources = sources_of(
+    phones = [(1005550100, 1), (1005550100, 2), (9999999999, 10), (9999999999, 11)]
+    phones += [(1005550105, 5), (1005550105, None, 8), (1005550106, 6), (1005550106, 7)]
+    phones += [(1005550112, 12), (5550112, 13), (1005550100, None, 9)]
+    contacts = [voter(7, "RENEE ", "omarow", "1234"), voter(8, "Bob", "Lake", "06666")]
+    contacts += [voter(8, "Robert", "Lake", "06666"), voter(9, "Ulla", "Quist")] * 2
+    return sources_of(
         spark,
         accounts=accounts,
-        phones=[(1005550100, 1), (1005550100, 2), (9999999999, 10), (9999999999, 11)],
-        contacts=[{**voter, "voter_zip": "1234"}],
+        phones=phones,
+        contacts=[*contacts, voter(9, "Tobin", "O'Marrow")],
         constituents=[("nurses", "m_1", "Rennee", "O’Marrow", 11005550100, "09999")],
         students=[(None, 9, "app", "renee", "Newname", None, None, "(100) 555-0100")],
+        pledge_cards=[
+            (1, "Tobni", "Omarrow", 5550100, "01234"),
+            (2, "Greta", "O'Marrow", 1005550100, "01234"),
+            (3, "Gretta", "O'Marrow", None, "01234"),
+            (4, "Sam", "Comon", None, "04185"),
+            (5,),
+        ],
+    )
+
+
+def test_one_human_is_recognized_under_every_spelling_but_a_household_is_not(neighbourhood):
+    found = same_humans(neighbourhood).collect()
+    assert sorted(row[:3] for row in found if row.cluster_size > 1) == sorted(
+        (name, human[0], len(human))
+        for human in [
+            ("ak_1", "app_9", "dnc_7", "m_1"),
+            ("ak_5", "dnc_8"),
+            ("ak_6", "ak_7"),
+            ("ak_12", "ak_13"),
+        ]
+        for name in human
     )
-    linked = same_humans(sources).where("cluster_size > 1")
-    assert rows(linked) == [(name, "ak_1", 4) for name in ("ak_1", "app_9", "dnc_7", "m_1")]
+    namesakes = {row.external_id for row in found if row.has_namesake}
+    assert namesakes == {f"ak_{number}" for number in range(10, 30)}
+    assert [row.external_id for row in found if row.is_shared] == ["dnc_9"]
+
+
+def test_a_pledge_card_is_known_new_or_undecided(neighbourhood):
+    assert rows(pledge_card_matches(neighbourhood)) == [
+        (1, 1, "ak_2", "known"),
+        (2, 2, None, "new"),
+        (3, 2, None, "new"),
+        (4, 4, None, "undecided"),
+        (5, 5, None, "new"),
+    ]
 
 
 def test_matching_finds_the_links_that_canvassers_confirmed(spark, sample_dir):
