@@ -28,21 +28,22 @@ def supporters(sources: Sources, voter_scores: Sequence[int] = SUPPORTIVE_SCORES
     Both halves are distinct and their ids cannot meet, so the union needs no further shuffle.
     """
     accounts, contacts, phones = sources.tables("accounts", "contacts", "phones")
-    holders = phone_holders(welcoming_accounts(accounts, account_standing(contacts)), phones)
-    return holders.unionByName(voters(contacts, phones, voter_scores))
+    accounts = accounts.withColumnRenamed("id", "actionkit_id")
+    owners = phone_owners(welcoming(accounts, account_standing(contacts)), phones)
+    cells = best_cells(phones, "person_id")
+    return phone_holders(owners).unionByName(voters(contacts, cells, voter_scores))
 
 
 def account_standing(contacts: DataFrame) -> DataFrame:
     """Per contacted account, whether any contact was supportive or unscored (``welcoming``)."""
-    welcoming = F.bool_or(is_supportive() | F.col("support_int").isNull())
+    was_welcoming = F.bool_or(is_supportive() | F.col("support_int").isNull())
     known = contacts.where(F.col("actionkit_id").isNotNull())
-    return known.groupBy("actionkit_id").agg(welcoming.alias("welcoming"))
+    return known.groupBy("actionkit_id").agg(was_welcoming.alias("welcoming"))
 
 
-def welcoming_accounts(accounts: DataFrame, standing: DataFrame) -> DataFrame:
-    """The accounts that were never contacted or were welcoming at least once."""
-    declined = standing.where(~F.col("welcoming")).selectExpr("actionkit_id AS id")
-    return accounts.join(declined, "id", "left_anti")
+def welcoming(accounts: DataFrame, standing: DataFrame) -> DataFrame:
+    """The rows whose ``actionkit_id`` was never contacted or was welcoming at least once."""
+    return accounts.join(standing.where(~F.col("welcoming")), "actionkit_id", "left_anti")
 
 
 def best_cells(phones: DataFrame, owner: str) -> DataFrame:
@@ -50,10 +51,14 @@ def best_cells(phones: DataFrame, owner: str) -> DataFrame:
     return phones.where(f"cell_rank_for_person = 1 AND {owner} IS NOT NULL").select(owner, "phone")
 
 
-def phone_holders(accounts: DataFrame, phones: DataFrame) -> DataFrame:
-    """One audience row per best cell: the newest of the ``accounts`` that have it."""
+def phone_owners(accounts: DataFrame, phones: DataFrame) -> DataFrame:
+    """Each of the ``accounts``, as ``actionkit_id``, with each of its best cells."""
     cells = best_cells(phones, "actionkit_id")
-    owners = spread_join(cells, accounts.withColumnRenamed("id", "actionkit_id"), ["actionkit_id"])
+    return spread_join(cells, accounts.withColumnRenamed("id", "actionkit_id"), ["actionkit_id"])
+
+
+def phone_holders(owners: DataFrame) -> DataFrame:
+    """One audience row per phone: the newest of its ``owners``."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc("actionkit_id")]
     return (
         first_per_group(owners, ["phone"], newest_first)
@@ -63,7 +68,7 @@ def phone_holders(accounts: DataFrame, phones: DataFrame) -> DataFrame:
 
 
 def voters(
-    contacts: DataFrame, phones: DataFrame, scores: Sequence[int] = SUPPORTIVE_SCORES
+    contacts: DataFrame, cells: DataFrame, scores: Sequence[int] = SUPPORTIVE_SCORES
 ) -> DataFrame:
     """Audience rows of surely identified voters without an account who gave one of ``scores``."""
     answered = contacts.where(
@@ -74,7 +79,7 @@ def voters(
     return (
         voter_details(answered)
         .distinct()
-        .join(best_cells(phones, "person_id").distinct(), "person_id")
+        .join(cells.distinct(), "person_id")
         .withColumn("external_id", ids.external_id(ids.VOTER, "person_id"))
         .select(*AUDIENCE)
     )

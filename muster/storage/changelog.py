@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from muster.operators.skew import first_per_group
 from muster.session import literal_table
 from muster.sources.schemas import Schema, ddl
 from muster.storage.folders import Folder
+from muster.storage.sliced import Slicing
 from muster.storage.snapshots import StoredTable
 
 # The column that marks a row of a batch as the removal of its key.
@@ -22,9 +23,11 @@ class ChangeLog:
     """Parquet files of changes, one folder per batch, in which the newest row of a key counts.
 
     A batch costs what it changes rather than the size of the table. Every ``compact_every``
-    batches the table is written out whole, which bounds the number of folders to read. A batch
+    batches are merged, every so many of those merges again, and so on. A row is thus rewritten,
+    and the folders to read grow, only with the logarithm of the number of batches. A batch
     counts only once it is complete, and writing it again replaces it, so a stream may replay its
-    last batch after a stop. Without ``keys`` the table is append-only.
+    last batch after a stop. Without ``keys`` the table is append-only. With a ``slicing`` by a key
+    column, some slots can be read without the others.
     """
 
     def __init__(
@@ -33,52 +36,76 @@ class ChangeLog:
         path: str,
         schema: Schema,
         keys: Sequence[str] = (),
-        compact_every: int = 50,
+        slicing: Slicing | None = None,
+        compact_every: int = 16,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._compact_every = compact_every
+        self._slicing, self._compact_every = slicing, compact_every
         self._stored_schema = {**schema, DELETED: "boolean", "_batch": "bigint"}
 
     def apply(self, changes: DataFrame, batch: int) -> DataFrame:
         """Store one batch, with at most one row per key, and return it as stored."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        stored = self._write(_CHANGES, batch, changes)
+        stored = self._write(_CHANGES, batch, changes.withColumn("_batch", F.lit(batch)))
         if batch > 0 and batch % self._compact_every == 0:
-            self._write(_BASE, batch, self.read(batch + 1).withColumn(DELETED, F.lit(False)))
-        return stored.select(*self.schema)
+            after = self._merged_after(batch)
+            merged = self._newest([stored, *self._tables(batch, after)])
+            # A removal has to be remembered for as long as older rows lie beneath it.
+            self._write(_BASE, batch, merged if after else merged.where(~F.col(DELETED)))
+        return self._newest([stored]).select(*self.schema)
 
     def has(self, batch: int) -> bool:
         """Whether ``batch`` was stored completely."""
         return self._table(_CHANGES, batch).exists()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch."""
-        paths = self._paths(before)
-        if not paths:
-            return literal_table(self.spark, self.schema)
-        rows = self.spark.read.schema(ddl(self._stored_schema)).parquet(*paths)
-        if self.keys and len(paths) > 1:
-            rows = first_per_group(rows, self.keys, [F.desc("_batch")])
+    def read(self, before: int | None = None, slots: Collection[int] | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch; all of it, or at least ``slots``."""
+        rows = self._newest(self._tables(before), slots)
         return rows.where(~F.col(DELETED)).select(*self.schema)
 
-    def _paths(self, before: int | None) -> list[str]:
-        """The newest complete base and the complete batches after it."""
-        paths = []
-        batches = map(int, Folder(self.spark, f"{self.path}/{_CHANGES}").names())
-        for batch in sorted(batches, reverse=True):
-            if before is not None and batch >= before:
-                continue
+    def _merged_after(self, batch: int) -> int:
+        """The last batch that the merge at ``batch`` leaves out; 0 if it takes in all."""
+        span = self._compact_every
+        while batch % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return batch - span
+
+    def _tables(self, before: int | None, after: int = 0) -> list[StoredTable]:
+        """The fewest complete tables that hold the batches in between, or from the beginning."""
+        batches = sorted(map(int, Folder(self.spark, f"{self.path}/{_CHANGES}").names()))
+        batches = [n for n in batches if before is None or n < before]
+        tables = []
+        while batches and (batches[-1] > after or not after):
+            batch = batches.pop()
             if (base := self._table(_BASE, batch)).exists():
-                return [*paths, base.location()]
-            if self.has(batch):
-                paths.append(self._table(_CHANGES, batch).location())
-        return paths
+                tables.append(base)
+                left_out = self._merged_after(batch)
+                batches = [n for n in batches if left_out and n <= left_out]
+            elif self.has(batch):
+                tables.append(self._table(_CHANGES, batch))
+        return tables
+
+    def _newest(self, tables: list[StoredTable], slots: Collection[int] | None = None) -> DataFrame:
+        if not tables:
+            return literal_table(self.spark, self._stored_schema)
+        if self._slicing:
+            rows = self._slicing.read(self.spark, tables, self._stored_schema, slots)
+        else:
+            paths = (table.location() for table in tables)
+            rows = self.spark.read.schema(ddl(self._stored_schema)).parquet(*paths)
+        if self.keys and len(tables) > 1:
+            rows = first_per_group(rows, self.keys, [F.desc("_batch")])
+        return rows
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> DataFrame:
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> StoredTable:
+        table = self._table(kind, batch)
         columns = (F.col(name).cast(type_name) for name, type_name in self._stored_schema.items())
-        stamped = rows.withColumn("_batch", F.lit(batch)).select(*columns)
-        return self._table(kind, batch).write(stamped)
+        if self._slicing:
+            self._slicing.write(table, rows.select(*columns))
+        else:
+            table.write(rows.select(*columns))
+        return table
 
     def _table(self, kind: str, batch: int) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{kind}/{batch}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -16,19 +16,22 @@ from muster.operators import audiences
 from muster.operators.matching import nearest_open_shift, reach
 from muster.operators.shifts import shift_catalog
 from muster.operators.skew import spread_join
+from muster.session import concurrently
 from muster.settings import DEFAULT_RADIUS
 from muster.sources.schemas import AUDIENCE
 from muster.sources.tables import Sources
 from muster.storage.changelog import DELETED, ChangeLog
-from muster.storage.scratch import materialize, passing_tables
+from muster.storage.scratch import materialize, passing_tables, scratch_path
+from muster.storage.sliced import Lookup, Slicing
 from muster.streaming.job import StreamJob, each_update
 
 # A new account is offered shifts that start within this many hours.
 INVITATION_HOURS = 14 * 24
 
 _BEFORE_ANY_CONTACT = -1
-# A phone has one slot for its account, where ``voter`` is null, and one for each voter row.
-_SLOT = {
+_STANDING = {"actionkit_id": "bigint", "welcoming": "boolean", "turned": "boolean"}
+# A phone has one seat for its account, where ``voter`` is null, and one for each voter row.
+_SEAT = {
     **AUDIENCE,
     "voter": f"struct<{', '.join(f'{name}: {kind}' for name, kind in AUDIENCE.items())}>",
 }
@@ -42,35 +45,48 @@ def maintain_audience(
 ) -> StreamJob:
     """Keep a table equal to ``audiences.supporters`` over the contacts that have arrived.
 
-    ``sources`` gives the accounts and phones, which are taken as fixed. The table starts with
-    every account welcome. A batch rewrites only the phones of accounts whose standing it
-    changes, and adds its voters.
+    ``sources`` gives the accounts and phones, which are taken as fixed and stored by key once. The
+    table starts with every account welcome. A batch rewrites only the phones of accounts whose
+    standing it changes, and adds its voters.
     """
     spark, accounts, phones = sources.spark, sources.accounts, sources.phones
-    standing_schema = {"actionkit_id": "bigint", "welcoming": "boolean", "turned": "boolean"}
-    standing = ChangeLog(spark, f"{path}/standing", standing_schema, ["actionkit_id"])
-    slots = ChangeLog(spark, f"{path}/audience", _SLOT, ["phone", "voter"])
+    by_account = Slicing("actionkit_id")
+    standing = ChangeLog(spark, f"{path}/standing", _STANDING, ["actionkit_id"], by_account)
+    seats = ChangeLog(spark, f"{path}/audience", _SEAT, ["phone", "voter"])
+    owners = audiences.phone_owners(accounts, phones)
+    owners_of_phone = Lookup(f"{path}/owners", owners, "phone")
+    cells_of_account, cells_of_voter = (
+        Lookup(f"{path}/cells_by_{owner}", audiences.best_cells(phones, owner), owner)
+        for owner in ("actionkit_id", "person_id")
+    )
 
-    def account_slots(holders: DataFrame) -> DataFrame:
+    def account_seats(holders: DataFrame) -> DataFrame:
         return holders.withColumns({"voter": F.lit(None), DELETED: F.col("external_id").isNull()})
 
+    def changed_holders(batch: DataFrame, batch_id: int, keep: Callable) -> DataFrame:
+        known = standing.read(batch_id, by_account.slots_of(batch))
+        turned = standing.apply(_standing_changes(batch, known), batch_id).where("turned")
+        cells = cells_of_account.near(turned).join(turned, "actionkit_id")
+        affected = keep(cells.select("phone").distinct(), "phones")
+        rivals = keep(spread_join(owners_of_phone.near(affected), affected, ["phone"]), "owners")
+        welcome = audiences.welcoming(rivals, standing.read(slots=by_account.slots_of(rivals)))
+        return account_seats(affected.join(audiences.phone_holders(welcome), "phone", "left"))
+
+    def new_voters(batch: DataFrame) -> DataFrame:
+        voters = audiences.voters(batch, cells_of_voter.near(batch), voter_scores)
+        return voters.withColumns({"voter": F.struct(*AUDIENCE), DELETED: F.lit(False)})
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        news = standing.apply(_standing_changes(batch, standing.read(before=batch_id)), batch_id)
-        turned = phones.join(news.where("turned"), "actionkit_id")
-        welcome = audiences.welcoming_accounts(accounts, standing.read())
-        voters = audiences.voters(batch, phones, voter_scores).withColumns(
-            {"voter": F.struct(*AUDIENCE), DELETED: F.lit(False)}
-        )
         with passing_tables(spark) as keep:
-            affected = keep(turned.select("phone").distinct(), "phones")
-            rivals = keep(spread_join(phones, affected, ["phone"]), "owners")
-            holders = affected.join(audiences.phone_holders(welcome, rivals), "phone", "left")
-            slots.apply(voters.unionByName(account_slots(holders)), batch_id)
+            holders, voters = concurrently(
+                spark, lambda: changed_holders(batch, batch_id, keep), lambda: new_voters(batch)
+            )
+            seats.apply(voters.unionByName(holders), batch_id)
 
-    if not slots.has(_BEFORE_ANY_CONTACT):
-        slots.apply(account_slots(audiences.phone_holders(accounts, phones)), _BEFORE_ANY_CONTACT)
+    if not seats.has(_BEFORE_ANY_CONTACT):
+        seats.apply(account_seats(audiences.phone_holders(owners)), _BEFORE_ANY_CONTACT)
     writers = {"audience": each_update(contacts, update)}
-    return StreamJob(path, writers, lambda: slots.read().select(*AUDIENCE))
+    return StreamJob(spark, path, writers, lambda: seats.read().select(*AUDIENCE))
 
 
 def _standing_changes(contacts: DataFrame, known: DataFrame) -> DataFrame:
@@ -98,8 +114,12 @@ def invite_new_accounts(
         "starts_at": "timestamp_ntz",
         "distance": "double",
     }
-    invitations = ChangeLog(sources.spark, f"{path}/invitations", schema, ["external_id"])
-    cells = audiences.best_cells(sources.phones, "actionkit_id").toDF("id", "phone")
+    spark = sources.spark
+    invitations = ChangeLog(spark, f"{path}/invitations", schema, ["external_id"])
+    owned = audiences.best_cells(sources.phones, "actionkit_id").toDF("id", "phone")
+    lowest = owned.groupBy("id").agg(F.min("phone").alias("phone"))
+    # Like the offers, the phones are prepared anew whenever the job is started.
+    cells = Lookup(scratch_path(spark, "cells"), lowest, "id")
 
     @cache
     def offers() -> DataFrame:
@@ -115,9 +135,9 @@ def invite_new_accounts(
         )
         invited = (
             nearest_open_shift(options, ["id"])
-            .join(cells.groupBy("id").agg(F.min("phone").alias("phone")), "id")
+            .join(cells.near(batch), "id")
             .withColumn("external_id", ids.external_id(ids.ACCOUNT, "id"))
         )
         invitations.apply(invited, batch_id)
 
-    return StreamJob(path, {"invitations": each_update(accounts, invite)}, invitations.read)
+    return StreamJob(spark, path, {"invitations": each_update(accounts, invite)}, invitations.read)

@@ -46,7 +46,7 @@ def ingest_contacts(contacts: DataFrame, path: str) -> StreamJob:
         "landed": lambda: read().where("verdict = 'ok'"),
         "quarantined": lambda: read().where("verdict <> 'ok'"),
     }
-    return StreamJob(path, {"contacts": writer}, read, reports)
+    return StreamJob(contacts.sparkSession, path, {"contacts": writer}, read, reports)
 
 
 def track_latest_support(contacts: DataFrame, path: str) -> StreamJob:
@@ -92,5 +92,6 @@ def count_daily_contacts(contacts: DataFrame, path: str) -> StreamJob:
 
 
 def _upserting(totals: DataFrame, path: str, name: str, keys: list[str]) -> StreamJob:
-    table = ChangeLog(totals.sparkSession, f"{path}/{name}", dict(totals.dtypes), keys)
-    return StreamJob(path, {name: each_update(totals, table.apply)}, table.read)
+    spark = totals.sparkSession
+    table = ChangeLog(spark, f"{path}/{name}", dict(totals.dtypes), keys)
+    return StreamJob(spark, path, {name: each_update(totals, table.apply)}, table.read)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from muster.session import STATE_STORE_SETTINGS, defaults
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -16,12 +18,14 @@ class StreamJob:
     Checkpoints lie beside the table, so a job built again with the same path resumes.
 
     Attributes:
+        spark: The session of the queries.
         path: The job's own folder on shared storage.
         writers: The job's queries by name.
         read: Returns the table as it is stored now.
         reports: Further tables that the job keeps, by name.
     """
 
+    spark: SparkSession
     path: str
     writers: Mapping[str, DataStreamWriter]
     read: Callable[[], DataFrame]
@@ -29,10 +33,12 @@ class StreamJob:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries with a Spark trigger, such as ``processingTime='1 minute'``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-            for name, writer in self.writers.items()
-        ]
+        checkpoints = f"{self.path}/checkpoints"
+        with defaults(self.spark, STATE_STORE_SETTINGS):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers.items()
+            ]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions import ids
-from muster.functions.clock import hours, wall_clock
+from muster.functions.clock import hours
 from muster.functions.support import is_scored
 from muster.operators import exclusions
 from muster.operators.skew import group_window, spread_join
 from muster.storage.changelog import DELETED, ChangeLog
+from muster.storage.sliced import Slicing
 from muster.streaming.job import StreamJob, each_update
 
 # An answer follows a text if it comes within this many days of it.
@@ -45,6 +46,7 @@ def maintain_suppression(
     taken = ChangeLog(spark, f"{path}/phones", dict(claims.dtypes), ["phone", "state"])
     report = ChangeLog(spark, f"{path}/keyless", dict(keyless.dtypes), ["table_name", "cell"])
     return StreamJob(
+        spark,
         path,
         {"phones": each_update(claims, taken.apply), "keyless": each_update(keyless, report.apply)},
         lambda: taken.read().withColumn("active", F.col("taken_until") > as_of.date()),
@@ -62,9 +64,9 @@ def alert_on_ask_cap(
     """
     spark, key = list_rows.sparkSession, ["phone", "table_name"]
     changed_asks = exclusions.asks(list_rows)
-    schema = dict(changed_asks.dtypes)
-    asks = ChangeLog(spark, f"{path}/asks", schema, key)
-    alerts = ChangeLog(spark, f"{path}/alerts", {**schema, "asks_in_week": "bigint"}, key)
+    schema, by_phone = dict(changed_asks.dtypes), Slicing("phone")
+    asks = ChangeLog(spark, f"{path}/asks", schema, key, by_phone)
+    alerts = ChangeLog(spark, f"{path}/alerts", {**schema, "asks_in_week": "bigint"}, key, by_phone)
     # A phone has at most one ask per list. The frame stops a microsecond short of a week.
     asks_in_week = F.expr(
         "count(*) OVER (PARTITION BY phone ORDER BY asked_at RANGE BETWEEN "
@@ -73,9 +75,10 @@ def alert_on_ask_cap(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = asks.apply(batch, batch_id).select("phone")
-        raised = alerts.read(before=batch_id).join(touched, "phone", "left_semi")
+        slots = by_phone.slots_of(touched)
+        raised = alerts.read(batch_id, slots).join(touched, "phone", "left_semi")
         changes = (
-            asks.read()
+            asks.read(slots=slots)
             .join(touched, "phone", "left_semi")
             .withColumn("asks_in_week", asks_in_week)
             .withColumn(DELETED, F.col("asks_in_week") <= cap)
@@ -84,7 +87,7 @@ def alert_on_ask_cap(
         )
         alerts.apply(changes, batch_id)
 
-    return StreamJob(path, {"alerts": each_update(changed_asks, update)}, alerts.read)
+    return StreamJob(spark, path, {"alerts": each_update(changed_asks, update)}, alerts.read)
 
 
 def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> StreamJob:
@@ -102,26 +105,27 @@ def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> St
         "support_int",
     )
     arrivals = texts.unionByName(answers.dropna(), allowMissingColumns=True)
-    timeline = ChangeLog(spark, f"{path}/timeline", dict(arrivals.dtypes))
+    by_day = Slicing("at", by_day=True)
+    timeline = ChangeLog(spark, f"{path}/timeline", dict(arrivals.dtypes), slicing=by_day)
     matches = ChangeLog(
         spark,
         f"{path}/matches",
-        dict(first_answers(timeline.read()).dtypes),
+        dict(first_answers(timeline.read(slots=())).dtypes),
         ["table_name", "external_id", "texted_at"],
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = timeline.apply(batch.distinct(), batch_id)
-        first, last = arrived.agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            return
-        margin = hours(24 * FOLLOW_UP_DAYS)
-        is_near = F.col("at").between(wall_clock(first) - margin, wall_clock(last) + margin)
+        margin = range(-FOLLOW_UP_DAYS, FOLLOW_UP_DAYS + 1)
+        days = {day + step for day in by_day.slots_of(arrived) for step in margin}
         people = arrived.select("external_id").distinct()
-        nearby = spread_join(timeline.read().where(is_near), people, ["external_id"])
-        matches.apply(first_answers(nearby), batch_id)
+        nearby = spread_join(timeline.read(slots=days), people, ["external_id"])
+        # A text is judged only if all the days on which its answer may lie were read.
+        judged = [day for day in days if days.issuperset(range(day, day + FOLLOW_UP_DAYS + 1))]
+        is_judged = F.unix_date(F.col("texted_at").cast("date")).isin(judged)
+        matches.apply(first_answers(nearby).where(is_judged), batch_id)
 
-    return StreamJob(path, {"matches": each_update(arrivals, update)}, matches.read)
+    return StreamJob(spark, path, {"matches": each_update(arrivals, update)}, matches.read)
 
 
 def first_answers(timeline: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from muster import InvalidSetting, ListStore, NotPublished
 from muster.plans.corrections import Correction, correct
 from muster.plans.repull import assignment_changes, merge_changes
 from muster.storage.changelog import DELETED, ChangeLog
-from muster.storage.scratch import materialize, release_scratch, scratch_path
+from muster.storage.scratch import discard, materialize, measures, release_scratch, scratch_path
 from muster.storage.snapshots import StoredTable
 from tests.support import frame, rows
 
@@ -78,6 +78,14 @@ def test_a_change_log_keeps_the_newest_row_of_each_key(spark, tmp_path):
     folders = {"/".join(Path(file).parts[-4:-2]) for file in log.read().inputFiles()}
     assert folders == {"base/2", "changes/3"}
 
+    apply(4, ("c", 5, False))
+    apply(5, ("a", None, True))
+    apply(6, ("d", 6, False))
+    assert rows(log.read()) == [(None, 4), ("c", 5), ("d", 6)]
+    folders = {"/".join(Path(file).parts[-4:-2]) for file in log.read().inputFiles()}
+    assert folders == {"base/4", "base/6"}
+    assert rows(StoredTable(spark, str(tmp_path / "base/6")).read(), "key") == [("a",), ("d",)]
+
 
 def test_a_list_name_cannot_leave_the_store(spark, tmp_path):
     with pytest.raises(InvalidSetting):
@@ -93,6 +101,14 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert not stored.exists() and (shared / "theirs").exists()
 
 
+def test_a_scratch_table_is_measured_as_it_is_written_and_can_be_freed(spark):
+    numbers = materialize(spark.range(4), "numbers", total=F.sum("id"))
+    assert measures(numbers) == {"rows": 4, "total": 6} and measures(numbers.limit(1)) == {}
+    stored = Path(numbers.inputFiles()[0].removeprefix("file://"))
+    discard(numbers)
+    assert not stored.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidSetting, match="spark.checkpoint.dir"):

@@ -2,9 +2,13 @@
 
 from datetime import date, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameReader
 
+from muster.session import STATE_STORE_SETTINGS
 from muster.sources.schemas import TABLES
 from muster.sources.tables import read_stream
 from muster.streaming.catalog import STREAMS, stream_job
@@ -29,10 +33,13 @@ class Feed:
 
         return stream_job(self.name, arriving, self.sources, str(self.folder / "job"), NOW)
 
-    def deliver(self, **tables):
+    def drop_off(self, **tables):
         for table, records in tables.items():
             file = self.folder / table / f"{next(self.numbers)}.parquet"
             pq.write_table(arrow_table(TABLES[table], records), file)
+
+    def deliver(self, **tables):
+        self.drop_off(**tables)
         return self.job().catch_up()
 
     def replay_last_batch(self):
@@ -76,6 +83,14 @@ def test_contacts_land_once_and_unusable_ones_are_quarantined(spark, tmp_path):
     assert verdicts == [(2, "no_person"), (3, "bad_score"), (4, "no_time")]
 
 
+def test_state_lies_in_rocksdb_even_if_the_session_did_not_ask(spark, tmp_path):
+    plain = spark.newSession()
+    for setting in STATE_STORE_SETTINGS:
+        plain.conf.unset(setting)
+    Feed(plain, tmp_path, "latest_support").deliver(contacts=[contact(1)])
+    assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))
+
+
 def test_a_late_answer_counts_but_does_not_replace_a_newer_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "latest_support")
     feed.deliver(contacts=[contact(2, score=2), contact(1, score=3)])
@@ -144,3 +159,45 @@ def test_either_side_of_a_follow_up_may_come_first(spark, tmp_path):
     assert rows(matched, "table_name", "contact_id") == [("a", 2)]
     feed.deliver(contacts=[contact(4, hours=5), contact(3, hours=5), contact(5, 1, score=None)])
     assert rows(feed.replay_last_batch()) == [("a", "ak_1", NOW, 3, at(5), 1)]
+
+
+def test_a_batch_leaves_matches_alone_whose_answer_lies_on_a_day_it_does_not_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "text_followups")
+    feed.deliver(past_lists=[text("a", 48)], contacts=[contact(1, hours=72), contact(2, hours=96)])
+    matched = feed.deliver(contacts=[contact(3, hours=0), contact(4, hours=144)])
+    assert rows(matched, "contact_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "name, table, bulk, single",
+    [
+        (
+            "supporter_audience",
+            "contacts",
+            [contact(n, account=n) for n in range(1, 200)],
+            contact(0, score=5, account=0),
+        ),
+        (
+            "ask_cap_alerts",
+            "past_lists",
+            [text(name, cell=f"+1{PHONE + n}") for name in "abc" for n in range(200)],
+            text("d"),
+        ),
+        ("text_followups", "contacts", [contact(n, -24 * n) for n in range(30)], contact(30, -700)),
+    ],
+    ids=["audience", "alerts", "followups"],
+)
+def test_one_row_reads_few_stored_files(spark, tmp_path, monkeypatch, name, table, bulk, single):
+    feed = Feed(spark, tmp_path, name, **town(dict.fromkeys(range(200), {}), {}))
+    feed.deliver(**{table: bulk})
+    stored, opened, read = set(tmp_path.glob("job/**/*.parquet")), set(), DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        opened.update(file for path in paths for file in Path(path).rglob("*.parquet"))
+        return read(reader, *paths)
+
+    feed.drop_off(**{table: [single]})
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    for query in feed.job().start(availableNow=True):
+        query.awaitTermination()
+    assert 0 < len(opened & stored) <= len(stored) / 8
