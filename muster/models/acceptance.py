@@ -28,7 +28,7 @@ from muster.storage.snapshots import Snapshots
 DISTANCE_BANDS = {"near": 5, "middle": 20}
 INVITATION_KEY = ("table_name", "external_id", "ak_event_id")
 
-_FEATURES = ("category", "miles", "is_measured", "time_slot", "source", "support")
+_FEATURES = ("category", "miles", "is_measured", "time_slot", "support")
 _MILLIONTHS = 1_000_000
 
 
@@ -43,12 +43,8 @@ def invitations(sources: Sources) -> DataFrame:
     shifts = sources.shifts.join(categories(sources.lookups), "campaign_id", "left").selectExpr(
         "id AS ak_event_id", "zip AS event_zip", "category_name", "starts_at"
     )
-    routes = shifts.join(distances(sources.zip_pairs), "event_zip")
-    route = ["ak_event_id", "zip"]
-    described = spread_join(texts, shifts, ["ak_event_id"], "left")
-    measured = spread_join(
-        described, routes.select(*route, "distance"), route, "left", hot_groups(texts, route)
-    )
+    described = materialize(spread_join(texts, shifts, ["ak_event_id"], "left"), "texts")
+    measured = spread_join(described, distances(sources.zip_pairs), ["event_zip", "zip"], "left")
     return measured.groupBy(*INVITATION_KEY, "category_name", "starts_at").agg(
         F.bool_or("accepted").alias("accepted"),
         F.min("texted_at").alias("texted_at"),
@@ -83,7 +79,7 @@ def with_support(rows: DataFrame, contacts: DataFrame, before: datetime) -> Data
 class AcceptanceModel:
     """Predicts a sign-up from category, distance, time of the shift and the person's answers.
 
-    Rows need ``external_id``, ``category_name``, ``starts_at``, ``distance`` and ``mean_score``.
+    Rows need ``category_name``, ``starts_at``, ``distance`` and ``mean_score``.
     """
 
     regression: PipelineModel
@@ -122,7 +118,6 @@ def _featured(rows: DataFrame) -> DataFrame:
             "miles": F.zeroifnull(F.round("distance")),
             "is_measured": F.col("distance").isNotNull(),
             "time_slot": F.when(is_weekend, "weekend").when(is_evening, "evening").otherwise("day"),
-            "source": F.regexp_extract("external_id", r"\A[a-z]{1,8}_", 0),
             "support": F.coalesce(F.round(F.col("mean_score") * 2).cast("string"), unknown),
         }
     )
