@@ -3,7 +3,8 @@
 from muster.errors import EmptyPull, InvalidSetting, MusterError, NotPublished, SchemaMismatch
 from muster.plans.cascade import run_cascade
 from muster.plans.pull import Pull
-from muster.plans.spec import PullSpec, StatewideSpec
+from muster.plans.schedule import run_schedule
+from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
 from muster.session import build_session
 from muster.settings import Pin, Rules, ShiftFilters, Wording
@@ -21,6 +22,7 @@ __all__ = [
     "Pull",
     "PullSpec",
     "Rules",
+    "ScheduleSpec",
     "SchemaMismatch",
     "ShiftFilters",
     "Sources",
@@ -30,4 +32,5 @@ __all__ = [
     "publish_statewide",
     "release_scratch",
     "run_cascade",
+    "run_schedule",
 ]

@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from muster import jobs
 from muster.errors import InvalidSetting, MusterError
 from muster.operators.audiences import members
+from muster.operators.shifts import listed_requests
 from muster.plans import exports
 from muster.plans.cascade import run_cascade
 from muster.plans.corrections import Correction, correct
 from muster.plans.pull import Pull
-from muster.plans.spec import PullSpec, StatewideSpec
+from muster.plans.schedule import run_schedule
+from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
 from muster.reports.lists import copy_review
 from muster.session import build_session
-from muster.settings import moment
+from muster.settings import DEFAULT_SEED, moment
 from muster.sources.tables import Sources, read_stream
 from muster.storage.lists import ListStore
 from muster.storage.scratch import release_scratch
@@ -77,16 +79,22 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=jobs.catalog(), metavar="job")
     run.add_argument("--output", help="folder for the result and whatever else the job stores")
 
+    requests = command("requests", _requests, data)
+    requests.add_argument("job_ids", type=int, nargs="+", metavar="job_id")
+
     pull = command("pull", _pull, data, store, timed)
     pull.add_argument("spec", type=Path, help="JSON file with the fields of PullSpec")
     pull.add_argument("--members", help="Parquet table of a supplied audience")
-    pull.add_argument("--dry-run", action="store_true", help="show the reports, publish nothing")
+    pull.add_argument("--dry-run", action="store_true", help="store the reports, publish nothing")
 
     cascade = command("cascade", _cascade, data, store)
     cascade.add_argument("specs", type=Path, help="JSON list of pulls, the most important first")
     cascade.add_argument("--as-of", type=moment, required=True, help="repeat it to resume a run")
     cascade.add_argument("--afresh", action="store_true", help="pull finished lists again")
 
+    schedule = command("schedule", _schedule, data, store)
+    schedule.add_argument("spec", type=Path, help="JSON file with the fields of ScheduleSpec")
+
     statewide = command("statewide", _statewide, data, store, timed)
     statewide.add_argument("spec", type=Path, help="JSON file with the fields of StatewideSpec")
     statewide.add_argument("--members", help="Parquet table of a supplied audience")
@@ -97,6 +105,7 @@ def build_parser() -> ArgumentParser:
     fix.add_argument("name")
     fix.add_argument("--set", nargs=2, metavar=("COLUMN", "VALUE"))
     fix.add_argument("--containing", help="set it only where the column holds this, in any case")
+    fix.add_argument("--within", metavar="COLUMN", help="look for that in this column instead")
     fix.add_argument("--rebuild-sentence", action="store_true", help="reword where to meet")
 
     export = command("export", _export, data, store)
@@ -104,6 +113,7 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--by", choices=["list", "city", "day", "size"], default="list")
     export.add_argument("--cuts", type=int, nargs="*", default=[], help="days that begin a batch")
     export.add_argument("--limit", type=int, default=exports.UPLOAD_LIMIT, help="bytes per file")
+    export.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the rows' order")
 
     command("import-exclusions", _import_exclusions, store).add_argument("files")
 
@@ -125,6 +135,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     _show(args.job, result)
 
 
+def _requests(spark: SparkSession, args: Namespace) -> None:
+    """Show the sign-up requests of some jobs, for review before they are pulled."""
+    listed = listed_requests(Sources.from_folder(spark, args.data).job_requests, args.job_ids)
+    print(*listed.columns, sep="\t")
+    for request in listed.orderBy("job_id", "request_id").toLocalIterator():
+        print(*request, sep="\t")
+
+
 def _pull(spark: SparkSession, args: Namespace) -> None:
     """Invite people to shifts and publish the list."""
     spec = PullSpec.of(_timed(_read_json(args.spec), args))
@@ -134,7 +152,12 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
     if pull.excluded_lists is not None:
         _show("Excluded lists", pull.excluded_lists)
     _show("Coverage", pull.coverage.orderBy("sufficient_phones_all", "event_date", "event_id"))
-    if not args.dry_run:
+    if args.dry_run:
+        for topic, rows in pull.reports().items():
+            report = pull.store.report(spec.name, f"dry_run/{topic}")
+            report.write(rows)
+            print(f"The whole report on {topic} is in {report.location()}.")
+    else:
         print(f"Published {spec.name} with {pull.publish().count()} rows.")
 
 
@@ -145,6 +168,12 @@ def _cascade(spark: SparkSession, args: Namespace) -> None:
     print(f"Published {', '.join(published) or 'nothing'}.")
 
 
+def _schedule(spark: SparkSession, args: Namespace) -> None:
+    """Publish a pull for each of several days, under a weekly cap on asks."""
+    published = run_schedule(*_open(spark, args), ScheduleSpec.of(_read_json(args.spec)))
+    print(f"Published {', '.join(published) or 'nothing'}.")
+
+
 def _statewide(spark: SparkSession, args: Namespace) -> None:
     """Publish one message for everyone in some states."""
     spec = StatewideSpec.of(_timed(_read_json(args.spec), args))
@@ -160,16 +189,20 @@ def _review(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.name} has {stored.count()} rows.")
     stored.show(1, truncate=False, vertical=True)
     if "ak_event_id" in stored.columns:
-        _show("Wordings", copy_review(exports.as_list_rows(stored, args.name, sources.shifts)))
+        dated = exports.with_event_dates(exports.as_list_rows(stored, args.name), sources.shifts)
+        _show("Wordings", copy_review(dated))
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Change the message text of a published list."""
     corrections = []
-    if args.set:
+    if args.within and not args.containing:
+        raise InvalidSetting("--within needs --containing")
+    if args.set and args.containing:
         column, value = args.set
-        limited = args.containing and Correction.where_containing(column, args.containing, value)
-        corrections.append(limited or Correction(column, value))
+        corrections.append(Correction.where_containing(column, args.containing, value, args.within))
+    elif args.set:
+        corrections.append(Correction(*args.set))
     if args.rebuild_sentence:
         corrections.append(Correction.rebuild_sentence())
     if not corrections:
@@ -183,18 +216,19 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     stored, path = store.table(args.name).read(), store.export_path(args.name)
     if args.by in ("city", "day") and "ak_event_id" not in stored.columns:
         raise InvalidSetting(f"{args.name} has no events to split by {args.by}")
-    rows, columns = exports.as_list_rows(stored, args.name, sources.shifts), stored.columns
+    rows, columns = exports.as_list_rows(stored, args.name), stored.columns
     match args.by:
         case "city":
-            written = exports.export_by_city(rows, path, columns)
+            written = exports.export_by_city(rows, path, columns, args.seed)
         case "day":
+            rows = exports.with_event_dates(rows, sources.shifts)
             batches = exports.day_batches(rows, args.cuts)
-            written = exports.export_by_day(rows, path, columns, batches)
+            written = exports.export_by_day(rows, path, columns, batches, args.seed)
             _show("Left out for lack of a date", exports.undated_rows(rows))
         case "size":
-            written = exports.export_by_size(rows, path, columns, args.limit)
+            written = exports.export_by_size(rows, path, columns, args.limit, args.seed)
         case _:
-            written = exports.export_by_list(rows, path, columns)
+            written = exports.export_by_list(rows, path, columns, args.seed)
     _show("Files", exports.exported_files(written))
 
 

@@ -30,7 +30,6 @@ NOW = datetime(2020, 2, 24, 12)
 RULES = Rules()
 FOCUS_STATES = ("BR", "CL")
 MEMBER_CONSTITUENCY = "union_members"
-LINK_HOST = "go.example"
 
 # The weekly field list and the days that it covers.
 WEEKLY_LIST = f"t{NOW:%Y%m%d}_field_week"

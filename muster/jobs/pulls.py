@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from muster.jobs.campaign import (
 )
 from muster.models import acceptance
 from muster.plans.cascade import Progress, cascade_steps, run_cascade
+from muster.plans.corrections import Correction, correct
 from muster.plans.pull import REQUESTED_LAYOUT, Pull
-from muster.plans.spec import PullSpec, StatewideSpec
+from muster.plans.schedule import run_schedule
+from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
 from muster.session import literal_table, union_all
 from muster.settings import Pin, Rules, ShiftFilters, Wording
@@ -38,6 +40,10 @@ PRIORITY_TIERS = (
     ShiftFilters(priority_in=2),
     ShiftFilters(priority_not_in=(1, 2)),
 )
+CURRENT_JOBS = (455, 463, 464)
+DAILY_PULLS = ScheduleSpec(
+    "daily", [NOW + timedelta(day) for day in range(7)], pull={"exclude_containing": EXCLUSION_MARK}
+)
 EARLY_VOTING = {
     "states": FOCUS_STATES,
     "link": "/go/vote-early",
@@ -52,6 +58,26 @@ def pull_requested(spark: SparkSession, data_dir: str, output: str | None = None
     return _run(spark, data_dir, output, _spec("requested"))
 
 
+def pull_by_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The everyday run: pull the current jobs' open requests in their own words, and proofread."""
+    sources = Sources.from_folder(spark, data_dir)
+    store = ListStore(spark, output_folder(spark, output))
+    still_open = sources.job_requests.where(F.col("latest") > NOW.date()).select("request_id")
+    spec = _spec(
+        "by_job",
+        filters=ShiftFilters(job_id_in=CURRENT_JOBS, req_id_in=still_open),
+        voter_scores=(1,),
+        wording=Wording(sentence="We'll text you the address.", own_job_copy=True),
+    )
+    stored = _publish(Pull(sources, store, spec))
+    if stored.isEmpty():
+        return stored
+    parties = Correction.where_containing(
+        "event_title1", "debate", "Debate Watch Party", within="event_category1"
+    )
+    return correct(store.table(spec.name), [parties])
+
+
 def pull_bulk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Invite supporters under the requests that each name a single shift."""
     return _run(spark, data_dir, output, _spec("bulk", variant="bulk"))
@@ -115,6 +141,13 @@ def pull_pinned(spark: SparkSession, data_dir: str, output: str | None = None) -
     return _run(spark, data_dir, output, _spec("pinned", pin=Pin()))
 
 
+def pull_pinned_nearest_only(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A pinned pull that invites those for whom the shift is the nearest, and rests the others."""
+    return _run(spark, data_dir, output, _spec("pinned_nearest", pin=Pin(nearest_only=True)))
+
+
 def pull_with_overrides(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Invite to special events: unlisted shifts too, one venue and title, links per shift."""
     spec = _spec(
@@ -206,6 +239,15 @@ def pull_cascade_restart(
     return ledger.join(sizes, "table_name", "left").fillna(0, ["list_rows"])
 
 
+def pull_daily_schedule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pull daily for a week, two days ahead, so that no phone gets a third ask in seven days."""
+    sources = Sources.from_folder(spark, data_dir)
+    store = ListStore(spark, output_folder(spark, output), history=sources)
+    published = run_schedule(sources, store, DAILY_PULLS)
+    lists = (store.table(name).read().withColumn("table_name", F.lit(name)) for name in published)
+    return union_all([literal_table(spark, {"table_name": "string", **REQUESTED_LAYOUT}), *lists])
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take over the ledger and record the weekly list in it twice, as a rerun would."""
     campaign = Campaign(spark, data_dir)

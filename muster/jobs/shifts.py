@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.jobs.campaign import FOCUS_STATES, LINK_HOST, NOW, RULES, Campaign
+from muster.jobs.campaign import FOCUS_STATES, NOW, RULES, Campaign
 from muster.operators.messages import with_generated_copy, with_labels
 from muster.operators.shifts import (
     BULK,
     DOWNSTREAM_IDS,
     SIGNUP,
     apply_filters,
+    listed_requests,
     pasted_event_ids,
     pending_requests,
     under_requests,
@@ -130,21 +133,11 @@ def pending_job_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job's sign-up requests as they were entered, with full links."""
-    requests = Sources.from_folder(spark, data_dir).job_requests
-    return requests.where(F.col("kind") == SIGNUP).select(
-        "job_id",
-        "request_id",
-        "mobilize_id",
-        "distance",
-        "capacity",
-        "earliest",
-        "latest",
-        F.col("ak_title").alias("title"),
-        "combo",
-        F.concat(F.lit(LINK_HOST), "event1_link").alias("link"),
-    )
+def request_listing(
+    spark: SparkSession, data_dir: str, job_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The sign-up requests of every job, or of some, as they were entered and with full links."""
+    return listed_requests(Sources.from_folder(spark, data_dir).job_requests, job_ids)
 
 
 def extract_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

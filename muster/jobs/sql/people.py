@@ -3,7 +3,10 @@
 from muster.jobs.sql.common import STUDENT_HASH, greeting, query, ten_digits, title_case
 from muster.jobs.sql.lists import EXCLUDED_PHONES
 
-SUPPORTER_AUDIENCE = """
+
+def supporters(voter_scores: str) -> str:
+    """Welcoming account holders, and voters who gave one of the listed scores."""
+    return f"""
 SELECT 'ak_' || id AS external_id, first_name, last_name, phone, zip, state
 FROM accounts JOIN phones p ON p.actionkit_id = id AND cell_rank_for_person = 1
 WHERE NOT EXISTS (SELECT 1 FROM contacts c WHERE c.actionkit_id = id)
@@ -13,9 +16,12 @@ UNION
 SELECT 'dnc_' || person_id, contact_first_name, contact_last_name, phone, voter_zip, voter_state
 FROM contacts c JOIN phones USING (person_id)
 WHERE cell_rank_for_person = 1 AND c.actionkit_id IS NULL AND unique_id_flag
-    AND support_int IN (1, 2)
+    AND support_int IN ({voter_scores})
 """
 
+
+SUPPORTER_AUDIENCE = supporters("1, 2")
+
 CONSTITUENCY_AUDIENCE = """
 SELECT DISTINCT constituency, external_id, firstname AS first_name, lastname AS last_name,
     phone, zip, state

@@ -9,9 +9,9 @@ from muster.jobs.sql.allocation import (
     in_range,
     nearest_people,
 )
-from muster.jobs.sql.common import LISTED_PHONES, NOW, greeting, query, title_case
+from muster.jobs.sql.common import LISTED_PHONES, NOW, PHONE_KEY, greeting, query, title_case
 from muster.jobs.sql.lists import EXCLUDED_PHONES
-from muster.jobs.sql.people import CONSTITUENCY_AUDIENCE, SUPPORTER_AUDIENCE
+from muster.jobs.sql.people import CONSTITUENCY_AUDIENCE, SUPPORTER_AUDIENCE, supporters
 from muster.jobs.sql.shifts import (
     BULK_SHIFTS,
     ELIGIBLE_SHIFTS,
@@ -106,6 +106,38 @@ QUALIFY user_rank_for_event = min(user_rank_for_event) OVER (PARTITION BY extern
     placed="FROM pinned UNION ALL BY NAME FROM assignment ANTI JOIN pinned USING (external_id)",
 )
 
+PULL_PINNED_NEAREST_ONLY = query(
+    _requested_list("FROM placed"),
+    **MAIN_PULL,
+    held=f"""
+SELECT external_id, event_id FROM ({nearest_people("FROM candidates")})
+WHERE event_id = (SELECT event_id FROM candidates GROUP BY 1 HAVING min(proximity_rank) = 1
+    ORDER BY count(*) DESC, 1 LIMIT 1)
+""",
+    placed="""
+FROM candidates SEMI JOIN held USING (external_id, event_id) WHERE proximity_rank = 1
+UNION ALL BY NAME FROM assignment ANTI JOIN held USING (external_id)
+""",
+)
+
+PULL_BY_JOB = query(
+    """
+SELECT usual.* REPLACE ('We''ll text you the address.' AS combo_meal1,
+    CASE WHEN event_category1 ILIKE '%debate%' THEN 'Debate Watch Party'
+         ELSE coalesce(c.ak_title, event_title1) END AS event_title1)
+FROM usual LEFT JOIN job_requests c
+    ON c.kind = 'copy' AND c.job_id = usual.job_id::BIGINT AND c.mobilize_id = usual.mobilize_id
+QUALIFY 1 = row_number() OVER (PARTITION BY external_id ORDER BY c.request_id)
+""",
+    usual=_requested_list(
+        assigned(
+            supporters("1"),
+            f"""{SIGNUP_SHIFTS} AND job_id IN (455, 463, 464)
+            AND request_id IN (SELECT request_id FROM job_requests WHERE latest >= '2020-02-25')""",
+        )
+    ),
+)
+
 PULL_WITH_OVERRIDES = query(
     """
 SELECT usual.* REPLACE ('the Field Office' AS venue1, 'Barnstorm' AS event_title1,
@@ -168,6 +200,47 @@ FROM selected{tier} WHERE EXISTS (FROM matches{tier}) GROUP BY job_id, event_sta
     **_CASCADE,
 )
 
+
+def _day(n: int) -> dict[str, str]:
+    """The steps that make one day's list, and add it to the texts and ledger of the next day."""
+    time = f"({NOW} + INTERVAL {n} DAY)"
+    counts = f"table_name NOT IN (SELECT table_name FROM days WHERE day >= {n})"
+    return {
+        f"selected{n}": f"{SIGNUP_SHIFTS} AND starts_at::DATE = {time}::DATE + 2",
+        f"taken{n}": f"""
+SELECT phone FROM texts{n} WHERE contains(table_name, 'EXCLUSION') OR table_name IN (
+    SELECT table_name FROM ledger{n} WHERE {counts} AND event_date > {time}::DATE
+        AND (state = 'NATL' OR state IN (SELECT event_state FROM selected{n})))
+UNION
+SELECT phone FROM (
+    SELECT phone, min(texted_at) AS asked_at FROM texts{n} WHERE {counts} GROUP BY 1, table_name)
+WHERE asked_at > {time} - INTERVAL 168 HOUR AND asked_at <= {time}
+GROUP BY phone HAVING count(*) >= 2""",
+        f"matches{n}": in_range(
+            f"FROM audience ANTI JOIN taken{n} USING (phone)", f"FROM selected{n}"
+        ),
+        f"list{n}": f"""
+SELECT table_name, pulled.*
+FROM days, ({_requested_list(first_fit(drawn_and_ranked(f"FROM matches{n}")))}) pulled
+WHERE day = {n}""",
+        f"texts{n + 1}": f"""
+FROM texts{n} UNION ALL SELECT table_name, {PHONE_KEY}, {time} FROM list{n}""",
+        f"ledger{n + 1}": f"""
+FROM ledger{n} UNION ALL SELECT table_name, event_state, starts_at::DATE FROM days, selected{n}
+WHERE day = {n} AND EXISTS (FROM matches{n})""",
+    }
+
+
+PULL_DAILY_SCHEDULE = query(
+    " UNION ALL ".join(f"FROM list{day}" for day in range(7)),
+    audience=SUPPORTER_AUDIENCE,
+    days=f"""SELECT range AS day, strftime({NOW} + to_days(range), 't%Y%m%d_daily') AS table_name
+        FROM range(7)""",
+    texts0=f"SELECT table_name, {PHONE_KEY} AS phone, texted_at FROM past_lists",
+    ledger0="SELECT table_name, state, event_date FROM ledger",
+    **{name: step for day in range(7) for name, step in _day(day).items()},
+)
+
 LEDGER_UPSERT = f"""
 SELECT * FROM ledger WHERE table_name <> 't20200224_field_week'
 UNION ALL

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.capacity import open_places, text_quota
-from muster.operators.skew import first_per_group, number_rows
+from muster.operators.skew import first_per_group, group_window, nulls_last, number_rows
 from muster.settings import PIN_LIMIT, Pin, Rules
 
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def queue_up(candidates: DataFrame, depth: int) -> DataFrame:
     """Each person's ``depth`` nearest candidates, with their ``queue_position``.
@@ -42,15 +44,23 @@ def first_fit(candidates: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def nearest_people(candidates: DataFrame, limit: int = PIN_LIMIT) -> DataFrame:
-    """Each shift's ``limit`` nearest candidates, numbered by ``user_rank_for_event``."""
-    rank = "user_rank_for_event"
-    ranked = number_rows(candidates, ["event_id"], ["distance", "external_id", "mobilize_id"], rank)
+    """Each shift's ``limit`` nearest candidates, numbered by ``user_rank_for_event``.
+
+    Spark applies a modest limit inside every task, before the shuffle. For a larger one, crowded
+    shifts are numbered in slices.
+    """
+    rank, order = "user_rank_for_event", ["distance", "external_id", "mobilize_id"]
+    if limit <= int(candidates.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        nearest_first = group_window(["event_id"]).orderBy(*nulls_last(order))
+        ranked = candidates.withColumn(rank, F.row_number().over(nearest_first))
+    else:
+        ranked = number_rows(candidates, ["event_id"], order, rank)
     return ranked.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("int"))
 
 
 def apply_pin(assignment: DataFrame, candidates: DataFrame, pin: Pin) -> DataFrame:
     """Move the pinned shift's nearest people to it. The places that they free stay empty."""
-    event_id = busiest_shift(candidates) if pin.event_id is None else pin.event_id
+    event_id = busiest_shift(candidates, pin.nearest_only) if pin.event_id is None else pin.event_id
     taken = nearest_people(candidates.where(F.col("event_id") == event_id), pin.limit)
     options = assignment.unionByName(taken, allowMissingColumns=True)
     placed = first_per_group(options, ["external_id"], ["user_rank_for_event"])
@@ -59,9 +69,17 @@ def apply_pin(assignment: DataFrame, candidates: DataFrame, pin: Pin) -> DataFra
     return placed.drop("user_rank_for_event")
 
 
-def busiest_shift(candidates: DataFrame) -> int | None:
-    """The shift with the most candidates; of equals, the lowest id."""
-    busiest = candidates.groupBy("event_id").count().orderBy(F.desc("count"), "event_id").first()
+def busiest_shift(candidates: DataFrame, must_be_nearest: bool = False) -> int | None:
+    """The shift with the most candidates; of equals, the lowest id.
+
+    With ``must_be_nearest``, only shifts that are somebody's nearest are considered.
+    """
+    shifts = candidates.groupBy("event_id").agg(
+        F.count("*").alias("people"), F.min("proximity_rank").alias("best_rank")
+    )
+    if must_be_nearest:
+        shifts = shifts.where("best_rank = 1")
+    busiest = shifts.orderBy(F.desc("people"), "event_id").first()
     return busiest.event_id if busiest else None
 
 

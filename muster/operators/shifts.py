@@ -28,6 +28,8 @@ FIRST_HOUR, LAST_HOUR = 6, 21
 # event, and a school whose students an event is for.
 SIGNUP, BULK, COPY, SCHOOL = "signup", "bulk", "copy", "school"
 
+# The site that the paths in requests and messages belong to.
+LINK_HOST = "go.example"
 DOWNSTREAM_IDS = ("mobilize_timeslot_id", "van_event_van_id", "van_timeslot_id")
 # What identifies one shift as selected for a pull.
 SELECTION_KEY = ("event_id", "mobilize_id", "request_id")
@@ -107,7 +109,7 @@ def apply_filters(shifts: DataFrame, filters: ShiftFilters, as_of: datetime) ->
     """The shifts that pass all of ``filters`` in a pull made at ``as_of``."""
     for condition in _conditions(filters, as_of):
         shifts = shifts.where(condition)
-    for column, ids in (("event_id", filters.ak_id_in), ("mobilize_id", filters.mob_id_in)):
+    for column, ids in _allowed_values(filters).items():
         if isinstance(ids, DataFrame):
             shifts = shifts.join(ids.toDF(column).distinct(), column, "left_semi")
     return shifts
@@ -127,7 +129,13 @@ def _conditions(filters: ShiftFilters, as_of: datetime) -> Iterator[Column]:
         yield F.col("event_state").isNotNull() & ~F.col("event_state").isin(*filters.state_not_in)
     if filters.priority_not_in is not None:
         yield F.col("priority").isNull() | ~F.col("priority").isin(*filters.priority_not_in)
-    allowed_values = {
+    for column, values in _allowed_values(filters).items():
+        if isinstance(values, tuple):
+            yield F.col(column).isin(*values)
+
+
+def _allowed_values(filters: ShiftFilters) -> dict[str, tuple | DataFrame | None]:
+    return {
         "campaign_id": filters.campaign_id_in,
         "event_state": filters.state_in,
         "event_id": filters.ak_id_in,
@@ -136,9 +144,6 @@ def _conditions(filters: ShiftFilters, as_of: datetime) -> Iterator[Column]:
         "request_id": filters.req_id_in,
         "priority": filters.priority_in,
     }
-    for column, values in allowed_values.items():
-        if isinstance(values, tuple):
-            yield F.col(column).isin(*values)
 
 
 def shift_quotas(shifts: DataFrame, rate: Decimal) -> DataFrame:
@@ -163,6 +168,24 @@ def pending_requests(job_requests: DataFrame, ledger: DataFrame) -> DataFrame:
     return job_requests.join(newest, "request_id", "left_semi")
 
 
+def listed_requests(job_requests: DataFrame, job_ids: Sequence[int] | None = None) -> DataFrame:
+    """The sign-up requests of some jobs, or of all, as they were entered and with full links."""
+    if job_ids is not None:
+        job_requests = job_requests.where(F.col("job_id").isin(*job_ids))
+    return job_requests.where(F.col("kind") == SIGNUP).select(
+        "job_id",
+        "request_id",
+        "mobilize_id",
+        "distance",
+        "capacity",
+        "earliest",
+        "latest",
+        F.col("ak_title").alias("title"),
+        "combo",
+        F.concat(F.lit(LINK_HOST), "event1_link").alias("link"),
+    )
+
+
 def school_mapping(job_requests: DataFrame) -> DataFrame:
     """The distinct pairs of ``mobilize_id`` and ``school_name`` that organizers entered."""
     mapped = job_requests.where((F.col("kind") == SCHOOL) & F.col("mobilize_id").isNotNull())

@@ -72,7 +72,7 @@ def cascade_steps(
             resume = False
             yield spec.name, Progress.STORED
 
-        if not (resume and store.is_recorded(spec.name, spec.as_of)):
+        if not (resume and store.is_recorded(spec.name)):
             pull.record()
         published.append(spec.name)
         yield spec.name, Progress.PUBLISHED

@@ -16,16 +16,23 @@ from muster.storage.snapshots import StoredTable
 
 @dataclass(frozen=True)
 class Correction:
-    """Set ``column`` to ``value`` on the rows where ``condition`` is true, or on all rows."""
+    """Set ``column`` to ``value`` on the rows where ``condition`` is true, or on all rows.
+
+    ``reads`` names the columns of the condition, so that a mistyped one is explained.
+    """
 
     column: str
     value: str | Column | None
     condition: Column | None = None
+    reads: tuple[str, ...] = ()
 
     @classmethod
-    def where_containing(cls, column: str, part: str, value: str | None) -> Correction:
-        """Replace the whole of ``column`` wherever it holds ``part`` in any case."""
-        return cls(column, value, contains_ignoring_case(F.col(column), part))
+    def where_containing(
+        cls, column: str, part: str, value: str | None, within: str | None = None
+    ) -> Correction:
+        """Replace ``column`` wherever it, or the column ``within``, holds ``part`` in any case."""
+        searched = within or column
+        return cls(column, value, contains_ignoring_case(F.col(searched), part), (searched,))
 
     @classmethod
     def rebuild_sentence(cls) -> Correction:
@@ -34,8 +41,8 @@ class Correction:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with this correction made. The column keeps its type."""
-        if self.column not in rows.columns:
-            raise InvalidSetting(f"cannot correct {self.column!r}; the list has {rows.columns}")
+        if unknown := sorted({self.column, *self.reads} - set(rows.columns)):
+            raise InvalidSetting(f"unknown columns {unknown}; the list has {rows.columns}")
         value = F.lit(self.value).cast(rows.schema[self.column].dataType)
         if self.condition is not None:
             value = F.when(self.condition, value).otherwise(F.col(self.column))

@@ -14,6 +14,7 @@ from muster.functions.phones import dialed_phone
 from muster.operators import audiences, exclusions, messages
 from muster.operators import shifts as shift_operators
 from muster.operators.allocation import apply_pin
+from muster.operators.blocked_names import mark_blocked
 from muster.operators.matching import Matching, match_by_radius, match_by_radius_or_school
 from muster.operators.shifts import DOWNSTREAM_IDS, SELECTION_KEY
 from muster.operators.skew import hot_groups, spread_join
@@ -25,7 +26,7 @@ from muster.sources.lookups import blocked_name_patterns
 from muster.sources.schemas import AUDIENCE, STUDENT_AUDIENCE, Schema, conform
 from muster.sources.tables import Sources
 from muster.storage.lists import ListStore
-from muster.storage.scratch import materialize
+from muster.storage.scratch import materialize, measures
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ class Pull:
             of ``audiences.members`` or an audience kept current by a stream. It is read twice.
         allocator: Replaces the allocation that ``spec`` names.
         earlier: Stored lists of higher priority. All their phones are taken, malformed ones too.
-        later: Lists of lower priority, which are about to be replaced and so are not active.
+        later: Lists that follow this one. They are about to be replaced, and so count for nothing.
     """
 
     def __init__(
@@ -124,7 +125,7 @@ class Pull:
         if spec.exclusions:
             found["named"] = self._named_lists()
         if spec.exclude_containing:
-            is_marked = name.contains(spec.exclude_containing) & (name != spec.name)
+            is_marked = name.contains(spec.exclude_containing) & ~name.isin(spec.name, *self._later)
             found["marked"] = self.store.known_lists(is_marked)
         if spec.exclude_active:
             ledger = self.store.ledger().where(~name.isin(*self._later))
@@ -150,9 +151,11 @@ class Pull:
         people, cap = self._everyone, self.spec.weekly_ask_cap
         if (taken or cap) and self._supplied is None:
             people = materialize(people, "audience")
-        if cap:
-            recent = exclusions.recent_asks(self.sources.past_lists, self.spec.as_of)
-            people = materialize(exclusions.within_ask_cap(people, recent, cap), "audience")
+        if cap and self.spec.share_phones:
+            taken.append(self._recent_asks().where(F.col("recent_asks") >= cap).select("phone"))
+        elif cap:
+            people = exclusions.within_ask_cap(people, self._recent_asks(), cap)
+            people = materialize(people, "audience")
         return exclusions.without_phones(people, union_all(taken)) if taken else people
 
     @cached_property
@@ -184,25 +187,19 @@ class Pull:
     @cached_property
     def rows(self) -> DataFrame:
         """The invitations in random order. Those to a state without a name cannot be worded."""
-        sources, wording = self.sources, self.spec.wording
-        if self.spec.request_kinds:
-            worded = messages.with_requested_copy(self.shifts, wording)
-        else:
-            worded = messages.with_generated_copy(self.shifts, sources, wording)
-        worded = messages.with_labels(worded, sources.lookups).dropna(subset=["state1"])
-
         people = self.matching.with_names(self.assignment).select(
             "external_id", "first_name", "last_name", "phone", "zip", *SELECTION_KEY
         )
+        screened = mark_blocked(people, blocked_name_patterns(self.sources.lookups))
         hot = hot_groups(self.assignment, SELECTION_KEY)
         lot = F.xxhash64(F.lit(self.spec.rules.seed), "external_id")
         shuffled = (
-            spread_join(people, worded, SELECTION_KEY, hot=hot)
+            spread_join(screened, self._worded_shifts(), SELECTION_KEY, hot=hot)
             .withColumnRenamed("event_id", "ak_event_id")
             .repartition(lot)
             .sortWithinPartitions(lot)
         )
-        invited = messages.with_recipient_fields(shuffled, blocked_name_patterns(sources.lookups))
+        invited = messages.with_recipient_fields(shuffled)
         return invited.select(*(F.col(name).cast(kind) for name, kind in self.layout.items()))
 
     @cached_property
@@ -216,21 +213,26 @@ class Pull:
         name = self.spec.name
         if self.spec.audience is Audience.STUDENTS and self.schools.isEmpty():
             raise EmptyPull(f"pull {name}: no event is mapped to a school")
-        has_no_shift, _ = concurrently(
-            self.sources.spark, lambda: self.shifts.isEmpty(), lambda: self._everyone
-        )
-        if has_no_shift:
+        concurrently(self.sources.spark, lambda: self.shifts, lambda: self._everyone)
+        if not measures(self.shifts)["rows"]:
             raise EmptyPull(f"pull {name}: no shift was selected")
-        if self.matching.candidates.isEmpty():
+        if not measures(self.matching.candidates)["rows"]:
             raise EmptyPull(f"pull {name}: nobody is in range of a selected shift")
 
-    def store_list(self) -> DataFrame:
-        """After ``check``, write the reports and then the list. Return the list as stored."""
-        self.check()
-        name, reports = self.spec.name, {"coverage": self.coverage}
+    def reports(self) -> dict[str, DataFrame]:
+        """What an operator reviews before the list goes out, by topic."""
+        reports = {"coverage": self.coverage}
+        if (jobs := self.spec.filters.job_id_in) is not None:
+            reports["requests"] = shift_operators.listed_requests(self.sources.job_requests, jobs)
         if self.excluded_lists is not None:
             reports["excluded_lists"] = self.excluded_lists
             reports["keyless_cells"] = exclusions.keyless_cells(self.excluded_cells)
+        return reports
+
+    def store_list(self) -> DataFrame:
+        """After ``check``, write the reports and then the list. Return the list as stored."""
+        self.check()
+        name, reports = self.spec.name, self.reports()
         writes = [
             partial(self.store.report(name, topic).write, rows) for topic, rows in reports.items()
         ]
@@ -257,6 +259,21 @@ class Pull:
             return self._supplied
         return selected_audience(self.sources, self.spec)
 
+    def _worded_shifts(self) -> DataFrame:
+        if self.spec.request_kinds:
+            worded = messages.with_requested_copy(self.shifts, self.sources, self.spec.wording)
+        else:
+            worded = messages.with_generated_copy(self.shifts, self.sources, self.spec.wording)
+        return messages.with_labels(worded, self.sources.lookups).dropna(subset=["state1"])
+
+    def _recent_asks(self) -> DataFrame:
+        """The asks of the last week. A list that is both archived and stored asks a phone once."""
+        replaced = (self.spec.name, *self._later)
+        stored = self.store.texts_of_week(self.spec.as_of, ignoring=replaced)
+        archived = self.sources.past_lists.where(~F.col("table_name").isin(*replaced))
+        texts = stored.unionByName(archived.select(stored.columns))
+        return exclusions.recent_asks(texts, self.spec.as_of)
+
     def _named_lists(self) -> DataFrame:
         """The explicit exclusions. A mistyped one is refused, or its people would get texted."""
         names = set(self.spec.exclusions)

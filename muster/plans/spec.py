@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 from enum import Enum, auto
-from typing import NamedTuple
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 from muster import settings
 from muster.errors import InvalidSetting
 from muster.functions.support import SCORES, SUPPORTIVE_SCORES
+from muster.operators.exclusions import WEEKLY_ASKS
 from muster.operators.shifts import BULK, SIGNUP
 from muster.plans.allocators import ALLOCATORS
 from muster.settings import Pin, Rules, Settings, ShiftFilters, Wording
@@ -65,7 +68,9 @@ class PullSpec(Settings):
         exclusions: Lists whose phones must not be texted. Each has to exist.
         exclude_containing: Also leave out every list with this text in its name.
         exclude_active: Also leave out lists with events still ahead in the same states.
-        weekly_ask_cap: Text each phone once, and none that had this many asks in the last week.
+        weekly_ask_cap: Text each phone once, and none that had this many asks in the last week,
+            whether from archived lists or from those in the store.
+        share_phones: Under an ask cap, keep all who share a phone; together they are one ask.
         listed_only: Take only active, approved and public shifts.
         wording: Constant message fields and other departures from the usual text.
         pin: A shift that takes its nearest people whatever the quotas say.
@@ -86,6 +91,7 @@ class PullSpec(Settings):
     exclude_containing: str | None = None
     exclude_active: bool = True
     weekly_ask_cap: int | None = None
+    share_phones: bool = False
     listed_only: bool = True
     wording: Wording = Wording()
     pin: Pin | None = None
@@ -107,6 +113,7 @@ class PullSpec(Settings):
             exclude_containing=settings.text,
             exclude_active=_flag,
             weekly_ask_cap=settings.whole(1),
+            share_phones=_flag,
             listed_only=_flag,
             wording=Wording.of,
             pin=Pin.of,
@@ -144,6 +151,51 @@ class PullSpec(Settings):
         return None
 
 
+@dataclass(frozen=True)
+class ScheduleSpec(Settings):
+    """The same pull on several days, each time for the shifts of one day ahead.
+
+    Attributes:
+        label: Each day's list is named ``t<yyyymmdd>_<label>``.
+        pull_times: The wall-clock times of the pulls, in order and on different days.
+        days_ahead: The days from a pull to the shifts that it fills.
+        ask_cap: A phone that had this many asks in the last week is rested.
+        pull: Further fields of ``PullSpec``, which all days share.
+    """
+
+    label: str
+    pull_times: tuple[datetime, ...]
+    days_ahead: int = 2
+    ask_cap: int = WEEKLY_ASKS
+    pull: Mapping[str, Any] | None = None
+
+    def __post_init__(self):
+        self._parse(
+            label=settings.list_name,
+            pull_times=settings.several(settings.moment),
+            days_ahead=settings.whole(0, 365),
+            ask_cap=settings.whole(1),
+            pull=settings.instance(Mapping),
+        )
+        days = [time.date() for time in self.pull_times]
+        if not days or any(earlier >= later for earlier, later in pairwise(days)):
+            raise InvalidSetting(f"schedule {self.label}: give pull times on rising days")
+        self.pulls()
+
+    def pulls(self) -> list[PullSpec]:
+        """The pull of each day, in order."""
+        return [self._pull_at(time) for time in self.pull_times]
+
+    def _pull_at(self, time: datetime) -> PullSpec:
+        shared, name = self.pull or {}, f"t{time:%Y%m%d}_{self.label}"
+        own = {"name": name, "as_of": time, "weekly_ask_cap": self.ask_cap}
+        spec = PullSpec.of({"share_phones": True, **shared, **own})
+        if own.keys() & shared.keys() or spec.filters.date_abs:
+            raise InvalidSetting(f"a schedule sets {', '.join(own)} and date_abs itself")
+        day = time.date() + timedelta(self.days_ahead)
+        return replace(spec, filters=replace(spec.filters, date_abs=(day, day)))
+
+
 @dataclass(frozen=True)
 class StatewideSpec(Settings):
     """One constant message for everyone in some states.

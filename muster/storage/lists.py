@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from uuid import uuid4
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
 from muster.functions.clock import wall_clock
-from muster.operators.exclusions import rows_of_lists
-from muster.session import literal_table, union_all
+from muster.operators.exclusions import WEEK, rows_of_lists
+from muster.session import literal_table
 from muster.settings import list_name
 from muster.sources.exclusion_files import ExclusionTable
 from muster.sources.schemas import TABLES, conform
@@ -65,11 +65,22 @@ class ListStore:
         """``table_name`` and ``cell`` of all rows of the ``lists``. No other list is read."""
         own = self.names()
         is_own = F.col("table_name").isin(own)
-        parts = [rows_of_lists(self._outside_cells(), lists.where(~is_own))]
         wanted = lists.where(is_own).select("table_name").distinct().collect() if own else []
-        for (name,) in wanted:
-            parts.append(self.table(name).read().select(F.lit(name).alias("table_name"), "cell"))
-        return union_all(parts)
+        outside = rows_of_lists(self._outside_cells(), lists.where(~is_own))
+        return outside.unionByName(self._own_cells([name for (name,) in wanted]))
+
+    def texts_of_week(self, as_of: datetime, ignoring: Collection[str] = ()) -> DataFrame:
+        """``table_name``, ``cell`` and ``texted_at`` of the lists recorded here in the last week.
+
+        The store cannot know when a row was sent, so it counts as texted when it was pulled.
+        """
+        created_at = F.col("created_at")
+        in_week = (created_at > wall_clock(as_of - WEEK)) & (created_at <= wall_clock(as_of))
+        recorded = self._own_ledger().where(in_week & ~F.col("table_name").isin(*ignoring))
+        times = dict(recorded.groupBy("table_name").agg(F.min(created_at)).collect())
+        pulled_at = F.map_from_arrays(F.lit(list(times)), F.array(*map(wall_clock, times.values())))
+        texted_at = pulled_at.cast("map<string, timestamp_ntz>")[F.col("table_name")]
+        return self._own_cells(times).withColumn("texted_at", texted_at)
 
     def ledger(self) -> DataFrame:
         """Which list was pulled for which job and state, and until when it has events there."""
@@ -95,7 +106,7 @@ class ListStore:
         stamped = entries.withColumns({"table_name": F.lit(name), "created_at": wall_clock(as_of)})
         others = self._own_ledger().where(~F.col("table_name").eqNullSafe(name))
         ledger = others.unionByName(conform(stamped, TABLES["ledger"], "ledger entries"))
-        self.ledger_table.write(ledger.hint("rebalance"))
+        self.ledger_table.write(ledger.hint("rebalance"), self._receipts() | self._receipt(name))
         log.info("recorded list %s", name)
 
     def is_stored(self, name: str, as_of: datetime, after: Sequence[str] = ()) -> bool:
@@ -103,10 +114,16 @@ class ListStore:
         table = self.table(name)
         return table.exists() and self._origin(as_of, after).items() <= table.notes().items()
 
-    def is_recorded(self, name: str, as_of: datetime) -> bool:
-        """Whether the ledger has the rows of the list ``name`` as pulled at ``as_of``."""
-        own = (F.col("table_name") == name) & (F.col("created_at") == wall_clock(as_of))
-        return not self._own_ledger().where(own).isEmpty()
+    def is_recorded(self, name: str) -> bool:
+        """Whether the ledger has the list ``name`` as it is stored now, not an earlier pull."""
+        return self._receipt(name).items() <= self._receipts().items()
+
+    def _receipt(self, name: str) -> dict[str, str]:
+        table = self.table(name)
+        return {f"pull of {name}": table.notes().get("pull", "") if table.exists() else ""}
+
+    def _receipts(self) -> dict[str, str]:
+        return self.ledger_table.notes() if self.ledger_table.exists() else {}
 
     def _origin(self, as_of: datetime, after: Sequence[str]) -> dict[str, str]:
         earlier_pulls = (self.table(name).notes().get("pull", name) for name in after)
@@ -117,6 +134,14 @@ class ListStore:
             return self.ledger_table.read()
         return literal_table(self.spark, TABLES["ledger"])
 
+    def _own_cells(self, names: Collection[str]) -> DataFrame:
+        """One scan over all these lists. Each file lies two folders below its list's name."""
+        if not names:
+            return literal_table(self.spark, {"table_name": "string", "cell": "string"})
+        folders = [self.table(name).location() for name in names]
+        name = F.element_at(F.split("_metadata.file_path", "/"), -3).alias("table_name")
+        return self.spark.read.schema("cell string").parquet(*folders).select(name, "cell")
+
     def _outside_cells(self) -> DataFrame:
         archived = self.history.past_lists.select("table_name", "cell")
         if self.imported.phones.exists():

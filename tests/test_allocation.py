@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from muster import ListStore, Pin, Pull, PullSpec, Rules
+from muster.jobs import allocation
 from muster.jobs.campaign import Campaign
 from muster.operators.matching import match_by_radius
 from tests.odd_tables import write_odd_tables
@@ -84,6 +85,12 @@ def test_a_pinned_shift_takes_its_nearest_people(pull, pin, expected):
     assert +assigned == Counter(expected.values())
 
 
+def test_a_nearest_only_pin_passes_over_a_shift_that_is_nobodys_nearest(pull):
+    miles = {1: {A: 1, 3: 5}, 2: {A: 2, B: 1, 3: 5}, 3: {3: 5, 4: 1}}
+    tables = town(miles, {A: 0, B: 1, 3: 9, 4: 1})
+    assert placements(pull(tables, pin=Pin(nearest_only=True))) == {1: A, 3: 4}
+
+
 def test_the_draw_spreads_people_over_an_events_shifts_by_seed(pull):
     tables = town({person: {A: 1} for person in range(200)}, {A: 500})
     tables["shifts"].append(shift(B, zip="site1"))
@@ -108,3 +115,15 @@ def test_matches_of_people_with_one_home_are_not_shuffled(strained, odd_dir, cap
     above_first_join = re.split("SortMergeJoin|ShuffledHashJoin", plan)[0]
     assert above_first_join.count("row_number") >= 2 and "Exchange" not in above_first_join
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
+
+
+def test_matches_of_students_are_shuffled_once_and_without_names(strained, odd_dir, capsys):
+    allocation.student_candidates(strained, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert re.split("SortMergeJoin|ShuffledHashJoin", plan)[0].count("Exchange") == 1
+    assert "first_name" not in plan
+
+
+def test_nearest_people_are_limited_before_the_shuffle(spark, odd_dir, capsys):
+    allocation.nearest_people_per_shift(spark, odd_dir).explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out.split("Exchange")[1]

@@ -37,13 +37,20 @@ def test_import_pull_review_correct_and_export(muster, data, store, tmp_path):
     muster("import-exclusions", str(tmp_path / "staff.csv"), *store)
     spec = write_json(tmp_path / "pull.json", {"name": "week", "exclusions": ["staff"]})
 
+    assert "Request 2" in muster("requests", "7", *data)
+    assert "Request 2" not in muster("requests", "8", *data)
     assert "Coverage" in muster("pull", spec, *data, *store, *AS_OF, "--dry-run")
+    assert len(pq.read_table(tmp_path / "store/reports/week/dry_run/coverage")) == 2
     assert "nothing has been published" in muster("review", "week", *data, *store, status=1)
     assert "with 2 rows" in muster("pull", spec, *data, *store, *AS_OF)
 
     rename = ("--set", "venue1", "the Annex", "--containing", "LIB", "--rebuild-sentence")
     muster("correct", "week", *store, *rename)
-    assert "We'll meet at the Annex at 1 Elm St." in muster("review", "week", *data, *store)
+    retitle = ("--set", "event_title1", "Calling Night", "--containing", "phone", "--within")
+    assert "unknown columns" in muster("correct", "week", *store, *retitle, "kind", status=1)
+    muster("correct", "week", *store, *retitle, "event_category1")
+    review = muster("review", "week", *data, *store)
+    assert "We'll meet at the Annex at 1 Elm St." in review and "Calling Night" in review
 
     folders = {"list": "list=week", "city": "city=Elm Falls", "day": "batch=1", "size": "part=1"}
     for split, folder in folders.items():
@@ -69,6 +76,8 @@ def test_cascade_and_statewide(muster, data, store, tmp_path):
 def test_a_mistake_is_explained(muster, data, store, tmp_path):
     spec = write_json(tmp_path / "pull.json", {"name": "week", "filters": {"state": "BR"}})
     assert "unknown ['state']" in muster("pull", spec, *data, *store, status=1)
+    idle = write_json(tmp_path / "days.json", {"label": "idle", "pull_times": ["2020-02-24"]})
+    assert "Published nothing." in muster("schedule", idle, *data, *store)
     assert "cannot read" in muster("pull", "absent.json", *data, *store, status=1)
 
 

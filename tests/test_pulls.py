@@ -11,11 +11,13 @@ from muster import (
     Pull,
     PullSpec,
     Rules,
+    ScheduleSpec,
     SchemaMismatch,
     StatewideSpec,
     Wording,
     publish_statewide,
     run_cascade,
+    run_schedule,
 )
 from muster.operators.audiences import members
 from muster.operators.venues import tidy_venue
@@ -212,8 +214,44 @@ def test_resuming_redoes_the_lists_that_followed_a_replaced_one(spark, tables, s
     specs = tiers(priorities=[1, 2])
     run_cascade(sources_of(spark, **tables), store, specs)
     tables["job_requests"][0]["capacity"] = 1
+    tables["shifts"][0] = shift(1, state="CL", starts_at=datetime(2020, 3, 20, 9))
     changed = sources_of(spark, **tables)
     assert next(cascade_steps(changed, store, specs, resume=False)) == ("tier1", Progress.STORED)
 
     run_cascade(changed, store, specs)
     assert people(store.table("tier2").read()) == ["ak_2", "ak_3"]
+    assert rows(store.ledger()) == [
+        (7, "tier1", "CL", NOW, date(2020, 3, 20)),
+        (7, "tier2", "BR", NOW, EVENT_DAY),
+    ]
+
+
+def test_a_schedule_rests_a_phone_after_two_asks_and_can_be_rerun(spark, store):
+    tables = town({1: {1: 1, 2: 1, 4: 1}, 2: {4: 1}}, {1: 9, 2: 9, 4: 9})
+    tables["shifts"] = [shift(n, starts_at=NOW + timedelta(days=n)) for n in (1, 2, 4)]
+    sources, times = sources_of(spark, **tables), [NOW + timedelta(days=n) for n in range(4)]
+
+    def run(pull_times):
+        schedule = ScheduleSpec("daily", pull_times, days_ahead=1, pull={"exclude_active": False})
+        names = run_schedule(sources, store, schedule)
+        return {name[7:9]: people(store.table(name).read()) for name in names}
+
+    assert run(times) == {"24": ["ak_1"], "25": ["ak_1"], "27": ["ak_2"]}
+    ledger = rows(store.ledger())
+    assert run(times[1]) == {"25": ["ak_1"]}
+    assert rows(store.ledger()) == ledger and len(ledger) == 3
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"pull_times": []},
+        {"pull_times": [NOW, NOW + timedelta(hours=1)]},
+        {"ask_cap": 0},
+        {"pull": {"name": "mine"}},
+        {"pull": {"radius": 5}},
+    ],
+)
+def test_an_impossible_schedule_is_refused(changes):
+    with pytest.raises(InvalidSetting):
+        ScheduleSpec.of({"label": "daily", "pull_times": [NOW], **changes})
