@@ -8,6 +8,9 @@ from muster import build_session
 from muster.operators.skew import HOT_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
@@ -46,6 +49,8 @@ def either(request):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
