@@ -11,20 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.capacity import open_places, text_quota
-from muster.operators.skew import first_per_group, group_window, nulls_last, number_rows
+from muster.operators.skew import (
+    HotGroups,
+    first_per_group,
+    group_window,
+    hot_groups,
+    is_among,
+    nulls_last,
+    number_rows,
+)
 from muster.settings import PIN_LIMIT, Pin, Rules
 
+_QUEUE = ["event_id", "proximity_rank"]
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def queue_up(candidates: DataFrame, depth: int) -> DataFrame:
+def queue_up(candidates: DataFrame, depth: int, rate: Decimal | None = None) -> DataFrame:
     """Each person's ``depth`` nearest candidates, with their ``queue_position``.
 
-    A shift has one queue per proximity rank, and those who live nearest stand first.
+    A shift has one queue per proximity rank, and those who live nearest stand first. Given a
+    ``rate``, candidates who cannot fit at that rate may be left out.
     """
     considered = candidates.where(F.col("proximity_rank") <= depth)
-    queue, order = ["event_id", "proximity_rank"], ["distance", "external_id"]
-    return number_rows(considered, queue, order, "queue_position")
+    hot = hot_groups(considered, _QUEUE)
+    if hot and rate:
+        considered = _without_hopeless_rings(considered, hot, rate)
+    return number_rows(considered, _QUEUE, ["distance", "external_id"], "queue_position", hot)
+
+
+def _without_hopeless_rings(candidates: DataFrame, hot: HotGroups, rate: Decimal) -> DataFrame:
+    """Spare the hot queues from sorting the distances that begin beyond their largest quota."""
+    rings = candidates.where(is_among(_QUEUE, hot)).groupBy(*_QUEUE, "distance")
+    rings = rings.agg(F.count("*").alias("people"), F.max(open_places()).alias("places"))
+    queue = group_window(_QUEUE)
+    nearer = F.sum("people").over(queue.orderBy(*nulls_last(["distance"]))) - F.col("people")
+    is_beyond = nearer >= text_quota(F.max("places").over(queue), rate)
+    beyond = rings.withColumn("is_beyond", is_beyond).where("is_beyond")
+    # One row per hot queue, of which there are fewer than two per partition.
+    limits = F.broadcast(beyond.groupBy(*_QUEUE).agg(F.min("distance").alias("too_far")))
+    hopeful = candidates.join(limits, _QUEUE, "left").where("too_far IS NULL OR distance < too_far")
+    return hopeful.select(candidates.columns)
 
 
 def fits(rate: Decimal) -> Column:
@@ -39,7 +65,7 @@ def first_fit(candidates: DataFrame, rules: Rules = Rules()) -> DataFrame:
     afresh, and people placed nearer keep their positions in farther queues. For hard quotas see
     ``strict_quota`` and ``max_fill``.
     """
-    fitting = queue_up(candidates, rules.depth).where(fits(rules.rate))
+    fitting = queue_up(candidates, rules.depth, rules.rate).where(fits(rules.rate))
     return first_per_group(fitting, ["external_id"], ["proximity_rank"])
 
 

@@ -63,6 +63,13 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
     }
 
 
+def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether a row belongs to one of the groups with these ``hashes``, such as the hot ones."""
+    # As SQL text, thousands of values reach the JVM in one call instead of one call each.
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the size in memory of a table of plain columns."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
@@ -168,7 +175,7 @@ def _accumulate(
     if not hot:
         return _window_totals(rows, keys, order, amounts)
 
-    is_hot = _is_among(keys, hot)
+    is_hot = is_among(keys, hot)
     slices = min(sum(hot.values()), shuffle_partitions(rows.sparkSession))
     sliced = _store_in_slices(rows.where(is_hot), keys, order, slices)
     offset = sliced.join(_slice_offsets(sliced, amounts), ["_group", "_slice"])
@@ -223,11 +230,5 @@ def _pieces(keys: Sequence[str], hot: HotGroups) -> Column:
     pieces = F.lit(1)
     for count in sorted(set(hot.values())):
         members = [key for key, value in hot.items() if value == count]
-        pieces = F.when(_is_among(keys, members), count).otherwise(pieces)
+        pieces = F.when(is_among(keys, members), count).otherwise(pieces)
     return pieces
-
-
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    # As SQL text, thousands of values reach the JVM in one call instead of one call each.
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
