@@ -19,6 +19,7 @@ from muster.operators.skew import shuffle_partitions
 from muster.sources.schemas import ddl
 
 _NUMPY_TYPES = {"long": "<i8", "int": "<i4"}
+_IS_SHARED = "_is_shared"
 _RECORDS_AT_ONCE = 1 << 19
 _MIN_RANGES = 1024
 
@@ -33,8 +34,8 @@ def sharing_a_key(
     records have a key, only one of each half million is sent to the task that decides on it: the
     others are known to be shared already, and are scattered.
     """
-    layout = np.dtype([*((name, _NUMPY_TYPES[kind]) for name, kind in columns.items()), ("", "?")])
-    key, is_shared = layout.names[0], layout.names[-1]
+    fields = [(name, _NUMPY_TYPES[kind]) for name, kind in columns.items()]
+    layout, key = np.dtype([*fields, (_IS_SHARED, bool)]), next(iter(columns))
     ranges = max(_MIN_RANGES, 4 * shuffle_partitions(rows.sparkSession))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -51,7 +52,7 @@ def sharing_a_key(
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for packs in arrays.whole_groups(arrays.text_slices(batches, column="records"), "range"):
             records, _ = _compare(arrays.flat_bytes(packs["records"])[0].view(layout))
-            yield [records[name][records[is_shared]] for name in columns]
+            yield [records[name][records[_IS_SHARED]] for name in columns]
 
     packs = map_batches(rows, "range int, records binary", pack)
     return map_batches(packs.repartition("range").sortWithinPartitions("range"), ddl(columns), sift)
@@ -75,8 +76,7 @@ def _blocks(parts: Iterable[list], layout: np.dtype) -> Iterator[np.ndarray]:
 
 def _compare(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct records by key, with those that share it marked, and each key's first one."""
-    key, is_shared = records.dtype.names[0], records.dtype.names[-1]
-    identities = _identities(records)
+    key, identities = records.dtype.names[0], _identities(records)
     order = np.argsort(identities)
     is_new = np.ones(len(order), bool)
     is_new[1:] = (np.diff(identities[order]) != 0) | (np.diff(records[key][order]) != 0)
@@ -84,7 +84,7 @@ def _compare(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     records = records.take(distinct[np.argsort(records[key][distinct])])
     firsts = arrays.run_starts(records[key])
     sizes = np.diff(firsts, append=len(records))
-    records[is_shared] |= np.repeat(sizes > 1, sizes)
+    records[_IS_SHARED] |= np.repeat(sizes > 1, sizes)
     return records, firsts
 
 
