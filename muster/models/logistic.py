@@ -45,7 +45,11 @@ def fit_logistic(
         tol=1e-5,
     )
     training = hasher.transform(materialize(weighted.hint("rebalance"), "examples"))
-    return PipelineModel([hasher, regression.fit(training)])
+    fitted = regression.fit(training)
+    # The training summary would take the session along to every task, and Spark cannot serialize
+    # a session that has observed a query.
+    fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([hasher, fitted])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
