@@ -18,17 +18,19 @@ from pyspark.sql.types import DataType
 from muster.llm.arrays import SLICE_BYTES, slice_bounds
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, schema: str, work: Callable, *arguments) -> DataFrame:
     """Run ``work(batches, *arguments)`` on each partition. It yields lists of columns."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches, *arguments):
             yield from pa.table(list(columns), schema=layout).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -37,7 +39,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], schema: str, work: Callable, *arguments
 ) -> DataFrame:
     """Run ``work(table, *arguments)`` on each group, whose size the caller must have bounded."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -54,7 +56,7 @@ def map_texts(
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column ``work(texts, *others)``, computed on about ``max_bytes`` of text at a time."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def run(*columns: pa.Array) -> pa.Array:
         bounds = slice_bounds(columns[0], max_bytes)
@@ -74,6 +76,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready. Spark's default batch of 64 MB is more than a worker needs at once."""
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "6000000")
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Have Spark hand this library to the executors, so that they need not have it installed."""
     context = spark.sparkContext

@@ -20,9 +20,11 @@ from muster.llm.corpus import require
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Every lookup in the word cache has a fixed cost, so texts are encoded in large slices.
-ENCODING_BYTES = 6 << 20
-_CACHED_WORDS = 600_000
+ENCODING_BYTES = 3 << 20
+_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 2000
+# Words of this many tokens are the first to leave a full cache.
+_LONG_WORD = 16
 
 # Token ids as a ragged array.
 Tokens = tuple[np.ndarray, np.ndarray]
@@ -59,6 +61,7 @@ class WordCache:
         self._encode_words, self._size = encode_words, size
         self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = ragged_ids([])
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> Tokens:
         """The ids of each text. No token may cross, or depend on bytes across, any of ``cuts``."""
@@ -71,19 +74,27 @@ class WordCache:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new_ids, new_offsets = self._encode_words(coded.dictionary[known:].to_pylist())
-        ids = np.concatenate((self._ids, new_ids))
-        offsets = np.concatenate((self._offsets, new_offsets[1:] + len(self._ids)))
-
-        # Frequent words tend to turn up first, so a full cache keeps its older half.
-        kept = len(coded.dictionary) if len(coded.dictionary) <= self._size else self._size // 2
-        kept = min(kept, np.searchsorted(offsets, 16 * self._size, "right") - 1)
-        self._words, self._offsets = coded.dictionary[:kept], offsets[: kept + 1]
-        self._ids = ids[: offsets[kept]]
-
         entries = coded.indices[known:].to_numpy()
-        sizes = np.diff(offsets)[entries]
-        first_words = np.searchsorted(bounds, text_offsets)
-        return ids[ranges(offsets[entries], sizes)], offsets_of(sizes)[first_words]
+        uses = np.bincount(entries, minlength=len(coded.dictionary))
+        uses[:known] += self._uses
+        self._words, self._uses = coded.dictionary, uses
+        self._offsets = np.concatenate((self._offsets, new_offsets[1:] + len(self._ids)))
+        self._ids = np.concatenate((self._ids, new_ids))
+
+        ids, word_offsets = self._look_up(entries)
+        if len(self._words) > self._size or len(self._ids) > self._size * _LONG_WORD:
+            self._keep_most_used()
+        return ids, word_offsets[np.searchsorted(bounds, text_offsets)]
+
+    def _look_up(self, entries: np.ndarray) -> Tokens:
+        sizes = np.diff(self._offsets)[entries]
+        return self._ids[ranges(self._offsets[entries], sizes)], offsets_of(sizes)
+
+    def _keep_most_used(self) -> None:
+        short = np.flatnonzero(np.diff(self._offsets) < _LONG_WORD)
+        kept = short[np.argsort(-self._uses[short])[: self._size * 3 // 4]]
+        self._ids, self._offsets = self._look_up(kept)
+        self._words, self._uses = self._words.take(kept), self._uses[kept]
 
 
 class JsonEncoder:

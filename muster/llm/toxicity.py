@@ -141,25 +141,36 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, features, np.where(features == _INTERCEPT, _INTERCEPT_VALUE, values)
 
 
+def _training_rows(examples: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The features that several examples have, and each example's places among them and values.
+
+    Most word pairs occur in one example only. They could only be learned by heart.
+    """
+    is_seen, is_shared = np.zeros((2, _INTERCEPT + 1), bool)
+    found = []
+    for some in arrays.text_slices(examples.to_batches()):
+        rows, features, values = _features(some["text"])
+        for start, stop in pairwise(arrays.offsets_of(np.bincount(rows))):
+            own = features[start:stop]
+            is_shared[own] = is_seen[own]
+            is_seen[own] = True
+            found.append((own.astype(np.int32), values[start:stop].astype(np.float32)))
+    shared = np.flatnonzero(is_shared).astype(np.int32)
+    for example, (features, values) in enumerate(found):
+        kept = is_shared[features]
+        found[example] = np.searchsorted(shared, features[kept]), values[kept]
+    return shared, found
+
+
 def _learn_shard(examples: pa.Table, settings: Ftrl) -> list:
     """The features that one shard gives a weight, and those weights times its size."""
-    examples = examples.sort_by("doc_id")
-    sizes, features, values = [], [], []
-    for some in arrays.text_slices(examples.to_batches()):
-        rows, some_features, some_values = _features(some["text"])
-        sizes.append(np.bincount(rows))
-        features.append(some_features.astype(np.int32))
-        values.append(some_values.astype(np.float32))
-    coded = pa.array(np.concatenate(features)).dictionary_encode()
-    columns, values = coded.indices.to_numpy(), np.concatenate(values)
-    spans = [slice(*ends) for ends in pairwise(arrays.offsets_of(np.concatenate(sizes)))]
-    labels = examples["toxic"].to_numpy()
-
-    z, gradient_norm = np.zeros((2, len(coded.dictionary)))
+    features, rows = _training_rows(examples)
+    labels, by_id = examples["toxic"].to_numpy(), np.argsort(examples["doc_id"])
+    z, gradient_norm = np.zeros((2, len(features)))
     shuffler = np.random.default_rng(0)
     for _ in range(settings.epochs):
-        for example in shuffler.permutation(len(labels)):
-            active, x = columns[spans[example]].astype(np.intp), values[spans[example]]
+        for example in shuffler.permutation(by_id):
+            active, x = rows[example]
             old_z, old_norm = z[active], gradient_norm[active]
             weights = settings.weights(old_z, old_norm)
             gradient = (_sigmoid((weights * x).sum()) - labels[example]) * x
@@ -168,7 +179,7 @@ def _learn_shard(examples: pa.Table, settings: Ftrl) -> list:
 
     weights = settings.weights(z, gradient_norm)
     used = np.flatnonzero(weights)
-    return [coded.dictionary.to_numpy()[used], weights[used] * len(labels)]
+    return [features[used], weights[used] * len(labels)]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
