@@ -44,16 +44,16 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
 
     A hot group has more than ``hot_rows`` rows, each counted ``fan_out`` times, and more than
     half of a partition's fair share. So there are fewer than two hot groups per partition.
-    A scratch table that is too small to have one is not read.
+    The size of a scratch table is known, so a small one is not read and a large one thinly sampled.
     """
-    threshold = max(hot_rows(rows.sparkSession) // fan_out, 1)
-    if measures(rows).get("rows", math.inf) <= threshold:
+    most, known_rows = 2 * shuffle_partitions(rows.sparkSession), measures(rows).get("rows")
+    threshold = max(hot_rows(rows.sparkSession) // fan_out, (known_rows or 0) // most, 1)
+    if known_rows is not None and known_rows <= threshold:
         return {}
     sampled_threshold = min(threshold, _SAMPLED_THRESHOLD)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(sampled_threshold / threshold, 0)
     large = sampled.rollup("key").count().where(F.col("count") > sampled_threshold)
 
-    most = 2 * shuffle_partitions(rows.sparkSession)
     sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
     limit = max(sampled_threshold, sizes.pop(None, 0) / most)
     return {
