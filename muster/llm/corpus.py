@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.errors import InvalidSetting
+from muster.operators.skew import HotGroups, hot_groups
+
+# A row that stands for a text or a passage causes the work of about this many plain rows.
+_ROW_COST = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +40,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def hot_keys(rows: DataFrame, key: str) -> HotGroups:
+    """The values of ``key`` that have to be salted when the scratch table ``rows`` is joined."""
+    return hot_groups(rows, [key], _ROW_COST)
+
+
 def with_fields(rows: DataFrame, result: Column, *names: str) -> DataFrame:
     """``rows`` with fields of the struct ``result`` as columns."""
     return rows.withColumns({name: result[name] for name in names})
