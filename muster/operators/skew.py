@@ -47,17 +47,19 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGro
     The size of a scratch table is known, so a small one is not read and a large one thinly sampled.
     """
     most, known_rows = 2 * shuffle_partitions(rows.sparkSession), measures(rows).get("rows")
-    threshold = max(hot_rows(rows.sparkSession) // fan_out, (known_rows or 0) // most, 1)
+    piece = max(hot_rows(rows.sparkSession) // fan_out, 1)
+    threshold = max(piece, (known_rows or 0) // most)
     if known_rows is not None and known_rows <= threshold:
         return {}
     sampled_threshold = min(threshold, _SAMPLED_THRESHOLD)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(sampled_threshold / threshold, 0)
+    density = sampled_threshold / threshold
+    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(density, 0)
     large = sampled.rollup("key").count().where(F.col("count") > sampled_threshold)
 
     sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
     limit = max(sampled_threshold, sizes.pop(None, 0) / most)
     return {
-        key: min(2 ** math.ceil(math.log2(size / sampled_threshold)), 2 * most)
+        key: min(2 ** math.ceil(math.log2(size / density / piece)), 2 * most)
         for key, size in sizes.items()
         if size > limit
     }
