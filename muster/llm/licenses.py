@@ -1,17 +1,17 @@
 """Licence scans with a positional index of rare words, in Spark SQL functions alone.
 
-Each template is indexed under its few words with the highest inverse document frequency in the
-corpus. Where a file has such a word, the index says at which word the template would have to
-begin. A place on which several postings agree is then checked for the template's key phrases and
-for the share of its words that stand where they should. Texts are never shuffled.
+One pass over the texts notes where the words of any template stand. Each template is posted under
+its key words with the highest inverse document frequency in the corpus. Where a file has such a
+word, the posting says at which word the template would have to begin. A place on which all its
+postings agree is then checked for the template's key phrases, and scored by the share of its
+words that stand where they should. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,15 @@ from muster.llm.corpus import ids_and_texts, one_row_per_id, require
 from muster.llm.license_templates import MARKERS, NOTICES, Template
 from muster.storage.scratch import materialize
 
-# After A-Z are lower-cased, every ASCII character but letters and digits parts words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_ANCHORS = 4
-_AGREEING_ANCHORS = 2
-_SEGMENT_WORDS = 4096
+# Every ASCII character but letters and digits parts words.
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The Kelvin sign is the one character that lower-casing would turn into a plain ASCII letter.
+_KELVIN, _NOT_A_LETTER = "K", "�"
+_ANCHORS = 2
+_SEGMENT_WORDS = 32
 _ENTRY = (
     "template: int, label: string, is_marker: boolean, "
-    "wording: array<string>, phrases: array<string>, anchors: array<int>"
+    "wording: array<string>, key_places: array<int>, anchors: array<int>"
 )
 
 
@@ -62,8 +62,8 @@ def find_notices(
     """Every match as ``doc_id``, ``label``, ``is_marker``, ``start`` (a word, from 0), ``score``.
 
     The score is the share of the template's words that are in place, at least ``min_score``.
-    Matches may overlap, and markers are found at all their places in the whole text. Documents
-    are addressed by id (see the package), and other columns are ignored.
+    Case is ignored, matches may overlap, and markers are found at all their places in the whole
+    text. Documents are addressed by id (see the package), and other columns are ignored.
     """
     return _scan(docs, templates, min_score)[1]
 
@@ -71,93 +71,111 @@ def find_notices(
 def _scan(
     docs: DataFrame, templates: Sequence[Template], min_score: float
 ) -> tuple[DataFrame, DataFrame]:
-    wordings = [_split(template.wording) for template in templates]
-    require(bool(wordings) and all(wordings), "there must be templates, each with a word")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    require(bool(templates), "give at least one template")
+    entries = [_entry(number, template) for number, template in enumerate(templates)]
+    vocabulary = {word for entry in entries for word in entry["wording"]}
+    index = materialize(_positional_index(docs, vocabulary), "licence-words")
+
+    usage = index.select(F.explode(F.array_distinct("known.word")).alias("word"))
+    files_with = dict(usage.groupBy("word").count().collect())
+    entries = [_with_anchors(entry, files_with) for entry in entries]
+    return index, _verify(_align(index, entries), min_score)
+
+
+def _entry(number: int, template: Template) -> dict:
+    """A template as words, with the places of those that are part of a key phrase."""
+    words, phrases = _split(template.wording), template.key_phrases or [template.wording]
+    key_places = set()
+    for phrase in map(_split, phrases):
+        starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+        require(bool(phrase and starts), f"{template.label}: key phrases must be in the wording")
+        key_places.update(range(starts[0], starts[0] + len(phrase)))
+    return {
+        "template": number,
+        "label": template.label,
+        "is_marker": not template.key_phrases,
+        "wording": words,
+        "key_places": sorted(key_places),
+    }
+
+
+def _with_anchors(entry: dict, files_with: Mapping[str, int]) -> dict:
+    """Add the places of the template's rarest key words, the very rarest first."""
+    rarest = sorted(entry["key_places"], key=lambda at: files_with.get(entry["wording"][at], 0))
+    return {**entry, "anchors": rarest[:_ANCHORS]}
+
+
+def _positional_index(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+    """Per file, ``n_words`` and its ``known`` words: each ``word`` and the place it is ``at``."""
+    lowered = F.lower(F.replace("text", F.lit(_KELVIN), F.lit(_NOT_A_LETTER)))
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
     files = ids_and_texts(one_row_per_id(docs)).select("doc_id", words)
-
-    vocabulary = F.lit(sorted(set().union(*wordings)))
-    profiles = files.select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.array_intersect("words", vocabulary).alias("known"),
+    places = F.filter(
+        F.sequence(F.lit(0), F.size("words")), lambda at: F.get("words", at).isin(*vocabulary)
     )
-    profiles = materialize(profiles, "licence-words")
-    usage = profiles.select(F.explode("known").alias("word")).groupBy("word").count()
-    postings = _postings(docs.sparkSession, templates, dict(usage.collect()))
-    return profiles, _verify(_align(files, postings, max(map(len, wordings))), min_score)
-
-
-def _postings(
-    spark: SparkSession, templates: Sequence[Template], files_with: Mapping[str, int]
-) -> DataFrame:
-    """The index: each template's rarest words with their ``offset`` in it."""
-    entries = []
-    for number, template in enumerate(templates):
-        words = _split(template.wording)
-        phrases = template.key_phrases or [template.wording]
-        rarest_first = sorted(range(len(words)), key=lambda at: files_with.get(words[at], 0))
-        entries.append(
-            {
-                "template": number,
-                "label": template.label,
-                "is_marker": not template.key_phrases,
-                "wording": words,
-                "phrases": [" ".join(_split(phrase)) for phrase in phrases],
-                "anchors": rarest_first[:_ANCHORS],
-            }
-        )
-    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_ENTRY}>>")
-    index = spark.range(1, numPartitions=1).select(F.inline(listed))
-    postings = index.withColumn("offset", F.explode("anchors")).drop("anchors")
-    return F.broadcast(postings.withColumn("word", F.expr("wording[offset]")))
+    known = F.transform(places, lambda at: _placed(at, F.get("words", at)))
+    n_words = F.size("words").cast("long")
+    return files.select("doc_id", n_words.alias("n_words"), known.alias("known"))
 
 
-def _align(files: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
-    """The places on which enough postings of a template agree, with the words ``found`` there.
+def _align(index: DataFrame, entries: list[dict]) -> DataFrame:
+    """The places on which all postings of a template agree, with the known words ``found`` there.
 
-    Long files are looked up in segments that overlap by ``reach`` words on both sides, so that
-    the cost of a hit does not depend on the length of its file.
+    Files are looked up in overlapping segments, so that the cost of a hit does not depend on the
+    length of its file. Only segments with some template's very rarest word are opened.
     """
-    margin = F.array_repeat(F.lit(""), reach)
-    padded = files.select("doc_id", F.concat(margin, "words", margin).alias("words"))
-    firsts = F.sequence(F.lit(0), F.size("words") - 2 * reach, F.lit(_SEGMENT_WORDS))
+    reach = max(len(entry["wording"]) for entry in entries)
+    anchors = [[entry["wording"][at] for at in entry["anchors"]] for entry in entries]
+    rarest, posted = {words[0] for words in anchors}, set().union(*anchors)
 
     def segment(first: Column) -> Column:
-        words = F.slice("words", first + 1, _SEGMENT_WORDS + 2 * reach)
-        return F.struct((first - reach).alias("origin"), words.alias("segment"))
-
-    segments = padded.select("doc_id", F.inline(F.transform(firsts, segment)))
-    words = segments.select("*", F.posexplode("segment").alias("at", "word"))
-    own_words = words.where(F.col("at").between(reach, reach + _SEGMENT_WORDS - 1))
-    votes = own_words.join(postings, "word").withColumns(
-        {
-            "start": F.expr("bigint(origin + at - offset)"),
-            "found": F.expr("slice(segment, at - offset + 1, size(wording))"),
-        }
+        nearby = F.slice("known", F.greatest(first - reach, F.lit(1)), _SEGMENT_WORDS + 2 * reach)
+        own = F.slice("known", first, _SEGMENT_WORDS)
+        hits = F.filter(own, lambda placed: placed.word.isin(*posted))
+        return F.struct(hits.alias("hits"), nearby.alias("nearby"))
+
+    def has_rarest(column: str) -> Column:
+        return F.exists(column, lambda placed: placed.word.isin(*rarest))
+
+    firsts = F.sequence(F.lit(1), F.size("known") + 1, F.lit(_SEGMENT_WORDS))
+    hits = (
+        index.where(has_rarest("known"))
+        .select("doc_id", F.inline(F.transform(firsts, segment)))
+        .where(has_rarest("nearby"))
+        .select("doc_id", "nearby", F.inline("hits"))
+    )
+    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_ENTRY}>>")
+    templates = index.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    postings = templates.withColumn("offset", F.explode("anchors"))
+    postings = F.broadcast(postings.withColumn("word", F.expr("wording[offset]")))
+    within = F.expr("filter(nearby, placed -> placed.at >= start AND placed.at < stop)")
+    return (
+        hits.join(postings, "word")
+        .withColumn("start", F.col("at") - F.col("offset"))
+        .withColumn("stop", F.col("start") + F.size("wording"))
+        .groupBy("doc_id", "start", *templates.columns)
+        .agg(F.count("*").alias("votes"), F.any_value(within).alias("found"))
+        .where(F.col("votes") == F.size("anchors"))
     )
-    place = ["doc_id", "template", "start", "label", "is_marker", "wording", "phrases", "found"]
-    needed = F.least(F.size("wording"), F.lit(_AGREEING_ANCHORS))
-    return votes.groupBy(*place).count().where(F.col("count") >= needed)
 
 
 def _verify(places: DataFrame, min_score: float) -> DataFrame:
-    def spaced(text: Column) -> Column:
-        return F.concat(F.lit(" "), text, F.lit(" "))
-
-    passage = spaced(F.array_join("found", " "))
-    has_phrases = F.forall("phrases", lambda phrase: passage.contains(spaced(phrase)))
-    in_place = F.filter(F.zip_with("found", "wording", lambda a, b: a == b), lambda same: same)
-    scored = places.where(has_phrases).select(
-        "doc_id",
-        "label",
-        "is_marker",
-        F.greatest("start", F.lit(0)).alias("start"),
-        (F.size(in_place) / F.size("wording")).alias("score"),
+    in_place = F.transform(
+        "wording", lambda word, at: F.array_contains("found", _placed(F.col("start") + at, word))
+    )
+    has_key_phrases = F.forall("key_places", lambda at: F.get("in_place", at))
+    score = F.size(F.array_remove("in_place", False)) / F.size("wording")
+    return (
+        places.withColumn("in_place", in_place)
+        .where(has_key_phrases & (score >= min_score))
+        .withColumn("start", F.greatest("start", F.lit(0)).cast("long"))
+        .select("doc_id", "label", "is_marker", "start", score.alias("score"))
     )
-    return scored.where(F.col("score") >= min_score)
+
+
+def _placed(at: Column, word: Column) -> Column:
+    return F.struct(at.alias("at"), word.alias("word"))
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_LOWER_CASE))
+    return re.findall(_WORD, text.replace(_KELVIN, _NOT_A_LETTER).lower())
