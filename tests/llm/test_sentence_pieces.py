@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from muster import InvalidSetting
 from muster.llm.jobs import PIECE_MODEL
 from muster.llm.piece_lattice import PieceMatcher, suffix_array
-from muster.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from muster.llm.sentence_pieces import PieceModel, decode_pieces, encode_and_decode, encode_pieces
 from muster.llm.tokens import tokenizer_path
 from tests.llm.support import (
     ODD_TEXTS,
@@ -102,4 +102,5 @@ def test_every_row_makes_the_round_trip(spark):
     path, encode = tokenizer_path(PIECE_MODEL), library_encoder(PIECE_MODEL)
     found = rows(decode_pieces(encode_pieces(docs, path), path), "decoded", "piece_ids")
     assert found == sorted((text or "", encode(text)) for text in texts)
-    assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
+    assert rows(encode_and_decode(docs, path), "decoded", "piece_ids") == found
+    assert encode_and_decode(documents(spark, []), path).collect() == []
