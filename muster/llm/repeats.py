@@ -1,15 +1,17 @@
 """Substring deduplication on a compacted de Bruijn graph.
 
-Every window of ``width`` words is an edge that leads to the next window of its text. An edge is
-repeated if the corpus walks it more than once.
-
-1. Minimizers (Roberts et al., 2004) pick out the passages that can hold a repeated edge. Equal
-   windows have equal minimizers, so none is missed, and unique text is never shuffled by window.
-2. The edges of these passages are counted.
-3. A self-join glues each repeated edge to its successor where neither branches. What is left
-   unglued are the first and last edges of the nonbranching paths.
-4. Joining those back to the passages gives each path's source coordinates.
-5. The words at the coordinates are compared, so a collision of hashes removes nothing.
+Every window of ``width`` words is an *edge* from the *node* of its first ``width - 1`` words to
+that of its last, and every text is a walk through this graph. A node is a *junction* if not all
+walks enter and leave it the same way. Between two junctions lies a nonbranching path, which each
+walk covers whole or not at all (Minkin, Pham and Medvedev, 2017). So a window is repeated exactly
+if its path is walked twice, and paths are far fewer than windows.
+
+1. Edges are filed, in stretches, under their minimizers (Roberts et al., 2004). Equal edges have
+   equal minimizers, so a stretch whose minimizer is unique needs no further thought.
+2. The edges of the remaining passages meet at their nodes, which reveals the junctions.
+3. Joining the junctions to the stretches, and those to the passages, compacts each passage into
+   a few paths with their source coordinates.
+4. The words at those coordinates are read and digested. A path is repeated only if these agree.
 
 A passage in a third of all documents is only ever counted, which is done in part before each
 shuffle, or joined with salt.
@@ -18,31 +20,40 @@ shuffle, or joined with salt.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from muster.llm import arrays
-from muster.llm.corpus import ids_and_texts, one_row_per_id, require, whole_text
+from muster.llm.corpus import hot_keys, ids_and_texts, one_row_per_id, require, whole_text
+from muster.llm.sieve import sharing_a_key
 from muster.llm.tasks import map_batches, map_texts, short_lived_shuffles
 from muster.operators.skew import spread_join
 from muster.storage.scratch import discard, materialize
 
-_PASSAGE = ["doc_id", "first_word"]
+# The edges from ``start`` to before ``stop``, whose minimizer is the seed at word ``seed_at``.
+_STRETCH = {"minimizer": "long", "doc_id": "long", "start": "int", "stop": "int", "seed_at": "int"}
+# A way through a node. The edge that leaves it has its minimizer ``offset`` words in.
+_CROSSING = {"node": "long", "way": "long", "minimizer": "long", "offset": "int"}
+# A document's passages, one per line of ``text``, and the ranges of edges that they spell.
+_PASSAGES = "doc_id long, text string, starts array<int>, stops array<int>"
+_WALK = "digest_high long, digest_low long, doc_id long, start int, stop int"
 
 
-def find_repeats(docs: DataFrame, width: int = 35, edge_bits: int = 63) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``length``, in words) that also occur somewhere else.
+def find_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
+    """The longest spans of words (``doc_id``, ``start``, ``stop``) whose windows all recur.
 
-    Together they cover exactly the windows of ``width`` words whose words also start at another
-    place, in any document including the same one. Spans may overlap. Words are separated by ASCII
-    white space and compared unchanged. Null, empty and shorter texts have no window. Documents
-    are addressed by id (see the package), so a repeated row does not repeat its own text.
-    ``edge_bits`` is the size of an edge's hash, which affects only the amount of work.
+    A window of ``width`` words recurs if its words also start at another place, in any document
+    including the same one. Spans may overlap. Words are separated by ASCII white space and
+    compared unchanged. Null, empty and shorter texts have no window. Documents are addressed by
+    id (see the package), so a repeated row does not repeat its own text.
     """
-    return _repeated_spans(ids_and_texts(one_row_per_id(docs)), width, edge_bits)
+    return _spans(ids_and_texts(one_row_per_id(docs)), width).select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
@@ -53,159 +64,143 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     returned as it is, null included. Other columns are carried along.
     """
     docs = one_row_per_id(docs)
-    spans = _repeated_spans(ids_and_texts(docs), width, edge_bits=63)
     rows = docs.drop("n_words", "n_removed").select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(_spans_by_document(spans), "doc_id", "left")
+    marked = rows.join(_spans(ids_and_texts(docs), width), "doc_id", "left")
     kind = "struct<text: string, n_words: long, n_removed: long>"
     outcome = map_texts(_cut, kind, whole_text("row.text"), F.col("spans"))
-    cut = marked.select("row", outcome.alias("cut"))
+    # A caller's filter cannot be pushed through a generator, where it would cut each text again.
+    cut = marked.select("row", F.explode(F.array(outcome)).alias("cut"))
     rewritten = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     return cut.withColumn("row", rewritten).select("row.*", "cut.n_words", "cut.n_removed")
 
 
-def _repeated_spans(texts: DataFrame, width: int, edge_bits: int) -> DataFrame:
+def _spans(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``doc_id`` that has repeats, with their ``spans``."""
     require(width > 0, "width must be positive")
-    require(0 < edge_bits < 64, "edge_bits must be from 1 to 63")
     with short_lived_shuffles(texts.sparkSession):
-        passages = _candidate_passages(texts, width)
-        ends = materialize(_path_ends(passages, width, edge_bits), "path-ends")
-        walks = _locate(ends, passages, width, edge_bits)
-        spelled = materialize(_spell(walks, passages, width), "paths")
-        spans = materialize(_verify(spelled, passages, width), "repeats")
-    discard(passages, ends, spelled)
+        stretches = materialize(sharing_a_key(texts, _STRETCH, _stretches, width), "stretches")
+        listed = F.collect_list(F.struct("start", "stop")).alias("spans")
+        suspects = texts.join(stretches.groupBy("doc_id").agg(listed), "doc_id")
+        passages = materialize(map_batches(suspects, _PASSAGES, _excerpt, width), "passages")
+        walks = _compact(passages, stretches, width)
+        spans = materialize(_repeated_parts(passages, walks, width), "repeats")
+    discard(stretches, passages)
     return spans
 
 
-def _candidate_passages(texts: DataFrame, width: int) -> DataFrame:
-    """The longest stretches of windows whose minimizer occurs twice, with their ``text``."""
-    schema = "minimizer long, doc_id long, start int, length int"
-    stretches = materialize(map_batches(texts, schema, _minimize, width), "minimizers")
-    shared = stretches.groupBy("minimizer").count().where("count > 1").select("minimizer")
-    suspects = _spans_by_document(spread_join(stretches, shared, ["minimizer"]))
-    schema = "doc_id long, first_word int, text string"
-    excerpts = map_batches(texts.join(suspects, "doc_id"), schema, _excerpt, width)
-    passages = materialize(excerpts, "passages")
-    discard(stretches)
-    return passages
-
+def _compact(passages: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+    """One row for each walk over a nonbranching path, with a digest of its source words.
 
-def _path_ends(passages: DataFrame, width: int, edge_bits: int) -> DataFrame:
-    """Each ``edge`` that ``opens`` a repeated nonbranching path, or else closes one.
-
-    Two edges are glued if the first always leads to the second and both are walked equally often.
-    Then every walk over a path covers all of it.
+    An edge that leaves a junction is known by its minimizer and offset. Other edges with the same
+    two are cut off too, which is harmless because it happens to all their occurrences alike.
     """
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for some in arrays.text_slices(batches):
-            edges, offsets = _edges(some["text"], width, edge_bits)
-            successors = np.roll(edges, -1)
-            # Edges are never negative, so a complement leads nowhere without being a hot key.
-            successors[offsets[1:] - 1] = ~edges[offsets[1:] - 1]
-            yield [edges, successors]
-
-    steps = map_batches(passages.select("text"), "edge long, successor long", link)
-    agreed = F.when(F.min("successor") == F.max("successor"), F.min("successor"))
-    successor = agreed.otherwise(F.bitwise_not("edge")).alias("successor")
-    graph = steps.groupBy("edge").agg(F.count("*").alias("walks"), successor).where("walks > 1")
-    # Both sides use all columns of the graph, so that they share one shuffle.
-    left = graph.selectExpr("edge AS earlier", "successor AS joint", "walks")
-    right = graph.selectExpr("edge AS later", "edge AS joint", "walks", "successor AS onward")
-    glued = left.join(right, ["joint", "walks"], "full")
-    return glued.where("earlier IS NULL OR onward IS NULL").selectExpr(
-        "coalesce(earlier, later) AS edge", "earlier IS NULL AS opens"
+    junctions = sharing_a_key(passages.select("text"), _CROSSING, _crossings, width)
+    offsets = F.collect_set("offset").alias("offsets")
+    exits = junctions.where("offset >= 0").groupBy("minimizer").agg(offsets)
+    within = F.expr("filter(transform(offsets, o -> seed_at - o), at -> at >= start AND at < stop)")
+    branching = spread_join(stretches, exits, ["minimizer"], hot=hot_keys(stretches, "minimizer"))
+    cuts = branching.groupBy("doc_id").agg(F.flatten(F.collect_list(within)).alias("cuts"))
+    return map_batches(passages.join(cuts, "doc_id", "left"), _WALK, _walks, width)
+
+
+def _repeated_parts(passages: DataFrame, walks: DataFrame, width: int) -> DataFrame:
+    """What is left of the passages between the walks that have no twin."""
+    place = (F.min(name).alias(name) for name in ("doc_id", "start", "stop"))
+    paths = walks.groupBy("digest_high", "digest_low").agg(F.count("*").alias("walks"), *place)
+    gaps = paths.where("walks = 1").selectExpr("doc_id", "array(stop) starts", "array(start) stops")
+    starts, stops = (F.sort_array(F.flatten(F.collect_list(name))) for name in ("starts", "stops"))
+    parts = F.zip_with(
+        starts, stops, lambda a, b: F.struct(a.alias("start"), (b + width - 1).alias("stop"))
     )
+    spans = F.filter(parts, lambda part: part.stop - part.start >= width).alias("spans")
+    bounds = passages.drop("text").unionByName(gaps)
+    return bounds.groupBy("doc_id").agg(spans).where(F.size("spans") > 0)
 
 
-def _locate(ends: DataFrame, passages: DataFrame, width: int, edge_bits: int) -> DataFrame:
-    """Per passage, its ``walks``: a ``path`` and the windows at which it opens and closes."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for some in arrays.text_slices(batches):
-            edges, offsets = _edges(some["text"], width, edge_bits)
-            passage = arrays.owners(offsets)
-            window = np.arange(len(edges)) - offsets[passage]
-            yield [edges, *(some[name].take(passage) for name in _PASSAGE), window]
-
-    placed = map_batches(passages, "edge long, doc_id long, first_word int, window int", place)
-    marks = spread_join(placed, ends, ["edge"])
-    firsts = F.array_sort(F.collect_list(F.when(F.col("opens"), F.struct("window", "edge"))))
-    lasts = F.array_sort(F.collect_list(F.when(~F.col("opens"), F.col("window"))))
-    walks = F.zip_with(firsts, lasts, lambda first, last: _walk(first.edge, first.window, last))
-    return marks.groupBy(*_PASSAGE).agg(walks.alias("walks"))
-
-
-def _spell(walks: DataFrame, passages: DataFrame, width: int) -> DataFrame:
-    """One row per walk, with the ``digest`` of the words found at its source coordinates."""
-
-    def spelled(walk: Column) -> Column:
-        words = F.slice("words", walk.opens + 1, walk.closes - walk.opens + width)
-        return walk.withField("digest", F.unhex(F.sha2(F.array_join(words, " "), 256)))
-
-    sources = walks.join(passages, _PASSAGE).withColumn("words", F.split("text", r"[ \t-\r]+"))
-    return sources.select(*_PASSAGE, F.inline(F.transform("walks", spelled)))
-
-
-def _verify(spelled: DataFrame, passages: DataFrame, width: int) -> DataFrame:
-    """The spans of the paths whose walks agree. Other paths are judged window by window."""
-    agree = (F.min("digest") == F.max("digest")).alias("agree")
-    doubtful = spelled.groupBy("path").agg(agree).where("NOT agree")
-    if not doubtful.isEmpty():
-        judged = spread_join(spelled, doubtful, ["path"], "left")
-        singles = F.transform(F.sequence("opens", "closes"), lambda at: _walk(judged.path, at, at))
-        walks = F.flatten(F.collect_list(singles)).alias("walks")
-        windows = _spell(judged.where("NOT agree").groupBy(*_PASSAGE).agg(walks), passages, width)
-        twice = windows.groupBy("digest").count().where("count > 1").select("digest")
-        confirmed = spread_join(windows, twice, ["digest"])
-        spelled = judged.where("agree IS NULL").drop("agree").unionByName(confirmed)
-    return spelled.selectExpr(
-        "doc_id", "first_word + opens AS start", f"closes - opens + {width} AS length"
-    )
-
-
-def _walk(path: Column, opens: Column, closes: Column) -> Column:
-    return F.struct(path.alias("path"), opens.alias("opens"), closes.alias("closes"))
-
-
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-
-
-def _edges(texts: pa.Array, width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = arrays.Words.of(texts).windows(width)
-    return (hashes >> (64 - bits)).view(np.int64), offsets
+def _minimizers(words: arrays.Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per edge, the lowest hash of its short seeds and how far in that is; ragged by text."""
+    seed_width = (width + 2) // 3
+    seeds, seed_offsets = words.windows(seed_width)
+    counts = np.maximum(words.counts - width + 1, 0)
+    first_seeds = arrays.ranges(seed_offsets[:-1], counts)
+    tickets = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
+    winners = arrays.sliding_minimum(tickets, width - seed_width + 1)[first_seeds].astype(np.uint32)
+    return seeds[winners].view(np.int64), winners - first_seeds, arrays.offsets_of(counts)
 
 
-def _minimize(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
-    """One row per stretch of windows in which the same short seed has the lowest hash."""
-    seed_width = (width + 2) // 3
+def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
     for docs in arrays.text_slices(batches):
-        words = arrays.Words.of(docs["text"])
-        seeds, seed_offsets = words.windows(seed_width)
-        tickets = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
-        counts = np.maximum(words.counts - width + 1, 0)
-        windows = arrays.ranges(seed_offsets[:-1], counts)
-        winners = arrays.sliding_minimum(tickets, width - seed_width + 1)[windows].astype(np.uint32)
-        firsts, offsets = arrays.run_starts(winners), arrays.offsets_of(counts)
-        doc = np.searchsorted(offsets, firsts, "right") - 1
-        minimizers, lengths = seeds[winners[firsts]], np.diff(firsts, append=len(winners))
-        yield [minimizers.view(np.int64), docs["doc_id"].take(doc), firsts - offsets[doc], lengths]
+        minimizers, offsets, first_edges = _minimizers(arrays.Words.of(docs["text"]), width)
+        is_first = np.ones(len(offsets) + 1, bool)
+        is_first[1:-1] = offsets[1:] != offsets[:-1] - 1
+        is_first[first_edges] = True
+        bounds = np.flatnonzero(is_first)
+        firsts = bounds[:-1]
+        doc = np.searchsorted(first_edges, firsts, "right") - 1
+        start, stop = firsts - first_edges[doc], bounds[1:] - first_edges[doc]
+        yield [minimizers[firsts], docs["doc_id"].take(doc), start, stop, start + offsets[firsts]]
 
 
 def _excerpt(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
     for docs in arrays.text_slices(batches):
         words = arrays.Words.of(docs["text"])
-        doc, firsts, stops = _merge_spans(docs["spans"], words)
-        texts = [words.spelled(first, stop + width - 1) for first, stop in zip(firsts, stops)]
-        yield [docs["doc_id"].take(doc), firsts - words.offsets[doc], texts]
+        doc, starts, stops = _merge_spans(docs["spans"], words)
+        lines = [b" ".join(words.spelled(a, b + width - 1).split()) for a, b in zip(starts, stops)]
+        first_lines = np.searchsorted(doc, np.arange(len(docs) + 1))
+        texts = [b"\n".join(lines[a:b]) for a, b in pairwise(first_lines)]
+        places = starts - words.offsets[doc], stops - words.offsets[doc]
+        yield [docs["doc_id"], texts, *(pa.ListArray.from_arrays(first_lines, at) for at in places)]
+
+
+def _passage_words(passages: pa.RecordBatch) -> arrays.Words:
+    return arrays.Words.of(pc.split_pattern(passages["text"], "\n").flatten())
+
+
+def _crossings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
+    """Each node of each passage. Its way is made of the words before and after, 0 at the ends."""
+    for passages in arrays.text_slices(batches):
+        words = _passage_words(passages)
+        nodes, first_nodes = words.windows(width - 1)
+        first_words = arrays.ranges(words.offsets[:-1], np.diff(first_nodes))
+        before = words.hashes[first_words - 1]
+        after = words.hashes.take(first_words + width - 1, mode="clip")
+        before[first_nodes[:-1]] = after[first_nodes[1:] - 1] = 0
+        minimizers, offsets, first_edges = _minimizers(words, width)
+        yield [
+            nodes.view(np.int64),
+            (arrays.mix(before) + after).view(np.int64),
+            np.insert(minimizers, first_edges[1:], 0),
+            np.insert(offsets, first_edges[1:], -1),
+        ]
+
+
+def _walks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
+    for passages in arrays.text_slices(batches):
+        words = _passage_words(passages)
+        passage_starts, passage_stops, cuts = (
+            _list_owners(passages[name]) << 32 | passages[name].flatten().to_numpy()
+            for name in ("starts", "stops", "cuts")
+        )
+        starts = np.sort(np.concatenate((passage_starts, cuts)))
+        starts = starts[arrays.run_starts(starts)]
+        passage = np.searchsorted(passage_starts, starts, "right") - 1
+        stops = np.minimum(np.append(starts[1:], passage_stops[-1]), passage_stops[passage])
+
+        shift = (words.offsets[:-1] - passage_starts)[passage]
+        begins, ends = words.starts[starts + shift], words.ends[stops + shift + width - 2]
+        source = words.data.tobytes()
+        digests = [xxh3_128_digest(source[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        places = starts.astype(np.int32), stops.astype(np.int32)
+        yield [*halves, passages["doc_id"].take(starts >> 32), *places]
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its spans, or null if it has none, and its counts of words."""
     words = arrays.Words.of(texts)
-    doc, firsts, stops = _merge_spans(spans, words)
-    removed = np.bincount(doc, stops - firsts, len(texts)).astype(np.int64)
-    begins = words.starts[firsts]
+    doc, starts, stops = _merge_spans(spans, words)
+    removed = np.bincount(doc, stops - starts, len(texts)).astype(np.int64)
+    begins = words.starts[starts]
     ends = np.minimum(np.append(words.starts, len(words.data))[stops], words.text_offsets[doc + 1])
     lost = arrays.offsets_of(np.bincount(doc, ends - begins, len(texts)).astype(np.int64))
     left = np.delete(words.data, arrays.ranges(begins, ends - begins))
@@ -216,13 +211,16 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _merge_spans(spans: pa.Array, words: arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The union of each text's spans as its number, first and stop, counted over all ``words``."""
-    doc = arrays.owners(arrays.offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
-    starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
+    """The union of each text's spans as its number, start and stop, counted over all ``words``."""
+    doc = _list_owners(spans)
     # One unused place after each text keeps the spans of neighbouring texts apart.
-    firsts = words.offsets[doc] + doc + starts
-    order = np.argsort(firsts)
-    doc, firsts, stops = doc[order], firsts[order], np.maximum.accumulate((firsts + lengths)[order])
-    opens = np.ones(len(firsts), bool)
-    opens[1:] = firsts[1:] > stops[:-1]
-    return doc[opens], firsts[opens] - doc[opens], stops[np.roll(opens, -1)] - doc[opens]
+    starts, stops = (words.offsets[doc] + doc + at.to_numpy() for at in spans.flatten().flatten())
+    order = np.argsort(starts)
+    doc, starts, stops = doc[order], starts[order], np.maximum.accumulate(stops[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > stops[:-1]
+    return doc[opens], starts[opens] - doc[opens], stops[np.roll(opens, -1)] - doc[opens]
+
+
+def _list_owners(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))

@@ -17,7 +17,7 @@ def write_corpus(spark, folder, texts, toxic, ids=None):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
+def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, capsys):
     lot = random.Random(1)
     clean = [prose(lot, 150) for _ in range(100)]
     toxic = [f"{prose(lot, 40)} grobnik {prose(lot, 40)} grobnik" for _ in range(40)]
@@ -31,7 +31,10 @@ def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     removed = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs, materialize(stage(spark, docs, str(tmp_path)), name)
+        kept = stage(spark, docs, str(tmp_path))
+        kept.explain()
+        assert capsys.readouterr().out.count("EvalPython") <= 1, "a text is processed twice"
+        before, docs = docs, materialize(kept, name)
         assert docs.dtypes == source.dtypes
         removed[name] = {n for (n,) in set(rows(before, "doc_id")) - set(rows(docs, "doc_id"))}
     assert removed == {
