@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import arrays
-from muster.llm.corpus import ids_and_texts, one_row_per_id, require
+from muster.llm.corpus import hot_keys, ids_and_texts, one_row_per_id, require
 from muster.llm.minhash import PROBE_BITS, MultiIndex, shingle_sets
 from muster.llm.sieve import sharing_a_key
 from muster.llm.tasks import map_batches, short_lived_shuffles
 from muster.operators.components import connected_components, label_components
-from muster.operators.skew import HotGroups, hot_groups, hot_rows, spread_join
+from muster.operators.skew import HotGroups, hot_rows, spread_join
 from muster.storage.scratch import discard, materialize, measures
 
 _ANY_PROBE = -1
@@ -90,7 +90,7 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         originals = signed.where("doc_id = original AND n_shingles > 0")
         components = _components(originals, texts, similarity)
         named = components.toDF("original", "component_id")
-        hot = hot_groups(signed, ["original"])
+        hot = hot_keys(signed, "original")
         found = spread_join(signed.drop("signature"), named, ["original"], "left", hot)
         component_id = F.coalesce("component_id", "original").alias("component_id")
         groups = materialize(found.select("doc_id", "n_shingles", component_id), "near-duplicates")
@@ -112,7 +112,7 @@ def _signed_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(map_batches(texts, schema, sign), "signatures")
     copies = sketches.where("n_shingles > 0").groupBy("digest")
     firsts = copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    matched = spread_join(sketches, firsts, ["digest"], "left")
+    matched = spread_join(sketches, firsts, ["digest"], "left", hot_keys(sketches, "digest"))
     original = F.coalesce("first", "doc_id").alias("original")
     signed = materialize(matched.select("doc_id", "n_shingles", "signature", original), "originals")
     discard(sketches)
@@ -122,7 +122,7 @@ def _signed_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``doc_id`` that is linked to another, with the smallest id of its ``component``."""
     entries = materialize(_shared_buckets(originals, similarity.index), "buckets")
-    hot = hot_groups(entries, ["bucket"])
+    hot = hot_keys(entries, "bucket")
     pivots = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"))
     members = spread_join(entries, pivots, ["bucket"], hot=hot).where("doc_id <> pivot")
     pairs = materialize(members.select("pivot", "doc_id", "weight").distinct(), "pivot-pairs")
@@ -189,7 +189,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 def _pivot_tiles(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles that set each pivot against a block of the documents that share a bucket with it."""
     sizes = pairs.groupBy("pivot").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
-    guests = spread_join(pairs, sizes, ["pivot"]).selectExpr(
+    guests = spread_join(pairs, sizes, ["pivot"], hot=hot_keys(pairs, "pivot")).selectExpr(
         "pivot", "pmod(xxhash64(doc_id), blocks) AS block", "1L AS team", "doc_id"
     )
     hosts = sizes.selectExpr(
