@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import arrays
@@ -31,6 +31,7 @@ _MAX_BITS, _MIN_BITS = 17, 10
 _BANDS = 33
 _SLICE_BYTES = 1 << 17
 _KMEANS_STEPS = 8
+_OVERSAMPLING = 1.1
 _SCRAMBLE = np.uint32(0x9E3779B1)
 
 # Sparse vectors as rows, features and weights, sorted by row.
@@ -76,8 +77,8 @@ def fit_languages(docs: DataFrame, centroids: int = 4, sample_rows: int = 1000)
     idf = _inverse_frequencies(examples, bits)
     schema = "lang string, centroid binary, members long"
     sample = _sample_vectors(examples, sample_rows, spark.sparkContext.broadcast(idf))
-    fitted = map_groups(sample, ["lang"], schema, _cluster, centroids, len(idf)).toArrow()
-    model = _assemble(fitted.sort_by("lang"), idf)
+    fitted = map_groups(sample, ["lang"], schema, _cluster, sample_rows, centroids, len(idf))
+    model = _assemble(fitted.toArrow().sort_by("lang"), idf)
     return replace(model, typical=_typical_cosines(examples, model))
 
 
@@ -122,12 +123,12 @@ def _inverse_frequencies(examples: DataFrame, bits: int) -> np.ndarray:
 
 
 def _sample_vectors(examples: DataFrame, size: int, idf: Broadcast) -> DataFrame:
-    """The vectors of each language's ``size`` distinct texts with the lowest hashes."""
-    drawn = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("ticket", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    tickets = drawn.select("lang", "ticket").distinct().withColumn("place", place)
-    last = tickets.where(F.col("place") <= size).groupBy("lang").agg(F.max("ticket").alias("last"))
-    chosen = drawn.join(F.broadcast(last), "lang").where("ticket <= last")
+    """The vectors of a little more than ``size`` distinct texts per language, drawn by hash."""
+    ticket = F.xxhash64("text") / 2.0**64 + 0.5
+    drawn = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("ticket", ticket)
+    share = _OVERSAMPLING * size / F.approx_count_distinct("ticket")
+    limits = drawn.groupBy("lang").agg(F.greatest(share, F.min("ticket")).alias("limit"))
+    chosen = drawn.join(F.broadcast(limits), "lang").where(F.col("ticket") <= F.col("limit"))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for some in arrays.text_slices(batches, _SLICE_BYTES):
@@ -136,13 +137,13 @@ def _sample_vectors(examples: DataFrame, size: int, idf: Broadcast) -> DataFrame
             packed = (arrays.binary_array(part, offsets) for part in (features, weights))
             yield [some["lang"], some["ticket"], *packed]
 
-    schema = "lang string, ticket long, features binary, weights binary"
+    schema = "lang string, ticket double, features binary, weights binary"
     return map_batches(chosen.dropDuplicates(["lang", "ticket"]), schema, vectorize)
 
 
-def _cluster(sample: pa.Table, clusters: int, dimensions: int) -> list:
-    """Spherical k-means on the sample of one language."""
-    sample = sample.sort_by("ticket")
+def _cluster(sample: pa.Table, size: int, clusters: int, dimensions: int) -> list:
+    """Spherical k-means on ``size`` texts of one language."""
+    sample = sample.sort_by("ticket")[:size]
     packed, offsets = arrays.flat_bytes(sample["features"])
     rows, features = arrays.owners(offsets // 8), packed.view(np.int64)
     weights = arrays.flat_bytes(sample["weights"])[0].view(np.float32)
