@@ -41,23 +41,29 @@ class Slots(NamedTuple):
     first_offset: int
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_bytes: int = 4
+) -> DataFrame:
     """The rows of ``cut_pieces``, each with the place that ``place_pieces`` gives it."""
-    return place_pieces(cut_pieces(docs, tokenizer, capacity, end_id), capacity)
+    return place_pieces(cut_pieces(docs, tokenizer, capacity, end_id, id_bytes), capacity)
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_bytes: int = 4
+) -> DataFrame:
     """Encode each document with the file ``tokenizer``, append ``end_id`` and cut if need be.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids`` (little-endian
-    unsigned 32-bit numbers). Only a document longer than ``capacity`` is cut, and only its first
-    piece may be shorter. A null or empty text is one piece that holds ``end_id``. Documents are
-    addressed by id (see the package), and other columns are ignored.
+    unsigned numbers of ``id_bytes``: 4, or 2 for up to 65,536 ids). Only a document longer than
+    ``capacity`` is cut, and only its first piece may be shorter. A null or empty text is one piece
+    that holds ``end_id``. Documents are addressed by id (see the package), and other columns are
+    ignored.
     """
-    require(capacity > 0, "capacity must be positive")
+    require(capacity > 0 and id_bytes in (2, 4), "capacity must be positive, and id_bytes 2 or 4")
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
+    texts = ids_and_texts(one_row_per_id(docs))
     shared = share_tokenizer(docs.sparkSession, tokenizer)
-    return map_batches(ids_and_texts(one_row_per_id(docs)), schema, _cut, shared, capacity, end_id)
+    return map_batches(texts, schema, _cut, shared, capacity, end_id, id_bytes)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -145,15 +151,16 @@ def _rank_within_length(rows: DataFrame) -> DataFrame:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int, id_bytes: int
 ) -> Iterator[list]:
-    encoder = load_encoder(tokenizer.value)
+    encoder = load_encoder(shared.value)
     for docs in text_slices(batches, ENCODING_BYTES):
         ids, offsets = encoder.encode(docs["text"])
-        ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        require(int(ids.max()) < 256**id_bytes, f"the ids do not fit {id_bytes} bytes")
         counts = (sizes + capacity - 1) // capacity
         doc, piece = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
         stop = sizes[doc] - (counts[doc] - 1 - piece) * capacity
         length = np.minimum(stop, capacity)
-        token_ids = binary_array(ids, offsets_of(length))
+        token_ids = binary_array(ids.astype(f"<u{id_bytes}"), offsets_of(length))
         yield [docs["doc_id"].take(doc), piece, stop - length, length, token_ids]

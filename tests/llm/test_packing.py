@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from muster import InvalidSetting
 from muster.llm.arrays import flat_bytes
 from muster.llm.jobs import BYTE_BPE
-from muster.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_best_fit
+from muster.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    place_pieces,
+    plan_best_fit,
+)
 from muster.llm.tokens import WordCache, load_encoder, ragged_ids, tokenizer_path
 from tests.llm.support import (
     ODD_TEXTS,
@@ -93,6 +99,13 @@ def test_sequences_hold_every_document_whole(either):
     assert loads == best_fit_loads([piece.length for piece in pieces], capacity)
 
 
+def test_ids_take_two_bytes_if_they_fit(spark):
+    docs, path = documents(spark, ["<|endoftext|>"]), tokenizer_path(BYTE_BPE)
+    assert rows(cut_pieces(docs, path, 8, 2, id_bytes=2)) == [(0, 0, 0, 2, b"\x50\xc4\x02\x00")]
+    with pytest.raises(Exception, match="do not fit"):
+        cut_pieces(docs, path, 8, 70_000, id_bytes=2).collect()
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(BYTE_BPE), 8, 2).collect() == []
 
