@@ -4,8 +4,8 @@
 
 ``TABLES`` holds ``documents`` (doc_id, text, lang, source, n_chars) and ``labels`` (doc_id, toxic)
 as Parquet. Each stage takes what the one before it kept, and all but the last return documents
-with the columns that they were given. Null and empty texts go at the language stage, rows that
-share an id become one at the near-duplicate stage, and an empty table stays empty throughout.
+with the columns that they were given, whatever their names. Texts are read whole, however long,
+and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -28,24 +28,36 @@ from muster.storage.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` calls toxic."""
+    """Drop the documents that a model learned from ``labels`` calls toxic.
+
+    Each row is judged alone, and a null text as an empty one. Without labels, all rows stay.
+    """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return _unboxed(score_toxicity(_boxed(docs), model).where("predicted = 0"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are far from every language of the corpus."""
+    """Drop the documents that have no letter or are far from every language of the corpus.
+
+    So null and empty texts go. Each row is judged alone, and one without ``lang`` like any other.
+    """
     identified = identify_languages(_boxed(docs), fit_languages(docs))
     return _unboxed(identified.where("NOT rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Texts without words all stay. Rows that share an id become one, and rows without an id go.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop the documents that lose all their words."""
+    """Cut out every passage that occurs twice, and drop the documents that lose all their words.
+
+    Other texts stay as they are, null and empty ones too. Ids are treated as in ``drop_copies``.
+    """
     cut = remove_repeats(_boxed(docs), REPEAT_WORDS).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -54,8 +66,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids, a place in a training sequence."""
-    return pack_documents(docs, tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, END_ID)
+    """Tokenize the documents and give each piece, with its ids, a place in a training sequence.
+
+    The ids are 16-bit numbers. A null or empty text is one piece that holds only the end id.
+    Document ids are treated as in ``drop_copies``.
+    """
+    return pack_documents(docs, tokenizer_path(BYTE_BPE), SEQUENCE_TOKENS, END_ID, id_bytes=2)
 
 
 STAGES = [
