@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     docs = one_row_per_id(docs)
     rows = docs.drop("n_words", "n_removed").select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(_spans(ids_and_texts(docs), width), "doc_id", "left")
+    # The spans grow with the corpus, and their files understate their size, so never broadcast.
+    marked = rows.join(_spans(ids_and_texts(docs), width).hint("merge"), "doc_id", "left")
     kind = "struct<text: string, n_words: long, n_removed: long>"
     outcome = map_texts(_cut, kind, whole_text("row.text"), F.col("spans"))
     # A caller's filter cannot be pushed through a generator, where it would cut each text again.
@@ -82,21 +83,26 @@ def _spans(texts: DataFrame, width: int) -> DataFrame:
         listed = F.collect_list(F.struct("start", "stop")).alias("spans")
         suspects = texts.join(stretches.groupBy("doc_id").agg(listed), "doc_id")
         passages = materialize(map_batches(suspects, _PASSAGES, _excerpt, width), "passages")
-        walks = _compact(passages, stretches, width)
+        exits = materialize(_junction_exits(passages, width), "junctions")
+        walks = _compact(passages, stretches, exits, width)
         spans = materialize(_repeated_parts(passages, walks, width), "repeats")
-    discard(stretches, passages)
+    discard(stretches, passages, exits)
     return spans
 
 
-def _compact(passages: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
-    """One row for each walk over a nonbranching path, with a digest of its source words.
+def _junction_exits(passages: DataFrame, width: int) -> DataFrame:
+    """The edges that leave a junction, as the ``offsets`` at which they have each ``minimizer``.
 
-    An edge that leaves a junction is known by its minimizer and offset. Other edges with the same
-    two are cut off too, which is harmless because it happens to all their occurrences alike.
+    Other edges with the same two get cut off too, which is harmless because it happens to all
+    their occurrences alike.
     """
     junctions = sharing_a_key(passages.select("text"), _CROSSING, _crossings, width)
     offsets = F.collect_set("offset").alias("offsets")
-    exits = junctions.where("offset >= 0").groupBy("minimizer").agg(offsets)
+    return junctions.where("offset >= 0").groupBy("minimizer").agg(offsets)
+
+
+def _compact(passages: DataFrame, stretches: DataFrame, exits: DataFrame, width: int) -> DataFrame:
+    """One row for each walk over a nonbranching path, with a digest of its source words."""
     within = F.expr("filter(transform(offsets, o -> seed_at - o), at -> at >= start AND at < stop)")
     branching = spread_join(stretches, exits, ["minimizer"], hot=hot_keys(stretches, "minimizer"))
     cuts = branching.groupBy("doc_id").agg(F.flatten(F.collect_list(within)).alias("cuts"))
