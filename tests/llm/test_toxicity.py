@@ -25,8 +25,8 @@ def model(spark):
     texts = [example(lot, mark) for mark in marks]
     docs = documents(spark, [*texts, texts[0], None], [*range(2400), 0, 2400])
     labels = [*enumerate(marks), (1, marks[1]), (2, None), (2400, 0), (None, 1), (9999, 1), (3, 7)]
-    settings = Ftrl(max_examples=2000, shard_bytes=300_000)
-    return fit_toxicity(with_clashes(docs, "toxic", "shard"), frame(spark, LABELS, labels), settings)
+    docs, settings = with_clashes(docs, "toxic"), Ftrl(max_examples=2000, shard_bytes=300_000)
+    return fit_toxicity(docs, frame(spark, LABELS, labels), settings)
 
 
 def test_unseen_texts_are_told_apart_by_few_weights(spark, model):
