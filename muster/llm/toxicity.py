@@ -2,6 +2,8 @@
 
 The features are hashed words, their stems, and pairs of words that are adjacent or skip one. Each
 feature has its own learning rate, and the L1 penalty leaves nearly all weights at exactly zero.
+While learning, features are scaled by their naive Bayes evidence (Wang and Manning, 2012), so that
+with few examples the weight goes to telling words rather than to merely frequent ones.
 Shards of the training sample are learned in parallel, and their weights are averaged.
 """
 
@@ -33,6 +35,8 @@ _INTERCEPT_VALUE = 3.0
 _STEM_BYTES = (4, 5, 6)
 # Texts of up to about this many words are not scaled down for their length.
 _SHORT_TEXT = 100
+# A feature's evidence is taken as if this many more texts, toxic at the usual rate, had it.
+_NEUTRAL_TEXTS = 4
 _WORD_BYTES = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 
 
@@ -46,7 +50,7 @@ class Ftrl:
 
     alpha: float = 10.0
     beta: float = 5.0
-    l1: float = 4.0
+    l1: float = 3.0
     l2: float = 0.01
     epochs: int = 12
     max_examples: int = 20_000
@@ -162,10 +166,24 @@ def _training_rows(examples: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarra
     return shared, found
 
 
+def _evidence(features: np.ndarray, rows: list[tuple], labels: np.ndarray) -> np.ndarray:
+    """How far each feature alone moves the log odds, in either direction; 1 for the intercept."""
+    texts = np.zeros((2, len(features)))
+    for (active, _), label in zip(rows, labels):
+        texts[label, active] += 1
+    usual = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
+    clean, toxic = np.log(texts / usual[:, None] + _NEUTRAL_TEXTS)
+    return np.where(features == _INTERCEPT, 1, np.abs(toxic - clean))
+
+
 def _learn_shard(examples: pa.Table, settings: Ftrl) -> list:
     """The features that one shard gives a weight, and those weights times its size."""
     features, rows = _training_rows(examples)
     labels, by_id = examples["toxic"].to_numpy(), np.argsort(examples["doc_id"])
+    evidence = _evidence(features, rows, labels)
+    for active, x in rows:
+        x *= evidence[active]
+
     z, gradient_norm = np.zeros((2, len(features)))
     shuffler = np.random.default_rng(0)
     for _ in range(settings.epochs):
@@ -177,7 +195,7 @@ def _learn_shard(examples: pa.Table, settings: Ftrl) -> list:
             gradient_norm[active] = norm = np.sqrt(old_norm * old_norm + gradient * gradient)
             z[active] = old_z + gradient - (norm - old_norm) / settings.alpha * weights
 
-    weights = settings.weights(z, gradient_norm)
+    weights = settings.weights(z, gradient_norm) * evidence
     used = np.flatnonzero(weights)
     return [features[used], weights[used] * len(labels)]
 

@@ -47,6 +47,14 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
     assert [predicted for *_, predicted in scored[::2]] == [0] * (len(texts) - 1) + [1]
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_kind_give_every_text_that_label(spark, label):
+    lot = random.Random(4)
+    docs = documents(spark, [prose(lot, 30) for _ in range(60)])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(number, label) for number in range(50)]))
+    assert set(rows(score_toxicity(docs, model), "predicted")) == {(label,)}
+
+
 def test_without_examples_every_score_is_one_half(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).collect() == []
