@@ -131,38 +131,38 @@ def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> St
 def first_answers(timeline: DataFrame) -> DataFrame:
     """An as-of join: each text of ``timeline`` with its person's next answer, if that is soon.
 
-    Texts and answers are sorted together per person and day, never paired. Each day's first
-    answer also stands in on the days just before, for texts that have none on their own day.
+    Texts and answers are never paired. The next answer is found among a person's days, then among
+    a day's seconds, then among a second's instants, and each step hands its result down. A window
+    has one row per period, so the clock bounds its size even for an account that thousands share.
     """
     answer = F.struct(F.col("at").alias("contacted_at"), "contact_id", "support_int")
     entries = timeline.select(
         "external_id",
         F.col("at").cast("date").alias("day"),
+        (F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")).alias("second"),
         "at",
         "table_name",
         F.when(F.col("table_name").isNull(), answer).alias("answer"),
     )
-    days_before = F.sequence(F.date_sub("day", FOLLOW_UP_DAYS), F.date_sub("day", 1))
-    stand_ins = (
-        entries.dropna(subset=["answer"])
-        .groupBy("external_id", "day")
-        .agg(F.min("at").alias("at"), F.min("answer").alias("answer"))
-        .withColumn("day", F.explode(days_before))
-    )
-    # Latest first. At one instant texts come before answers, as those do not follow them.
-    later = group_window(["external_id", "day"]).orderBy(F.desc("at"), F.desc("table_name"))
-    return (
-        entries.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumn("next", F.min("answer").over(later.rowsBetween(Window.unboundedPreceding, 0)))
-        .dropna(subset=["table_name"])
-        .where(F.col("next.contacted_at") <= F.col("at") + hours(24 * FOLLOW_UP_DAYS))
-        .select(
-            "table_name",
-            "external_id",
-            F.col("at").alias("texted_at"),
-            "next.contact_id",
-            "next.contacted_at",
-            "next.support_int",
+    keys, texted = ["external_id"], None
+    for period in ("day", "second", "at"):
+        periods = entries.groupBy(*keys, period).agg(
+            F.min("answer").alias("answer"), F.collect_set("table_name").alias("lists")
         )
-        .distinct()
+        if texted is not None:
+            periods = periods.unionByName(texted.drop("lists"), allowMissingColumns=True)
+        # The answer that was handed down has no period, and counts as later than all of them.
+        latest_first = group_window(keys).orderBy(F.desc_nulls_first(period))
+        following = F.min("answer").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+        texted = periods.withColumn("answer", following).where(F.size("lists") > 0)
+        keys = [*keys, period]
+
+    is_soon = F.col("answer.contacted_at") <= F.col("at") + hours(24 * FOLLOW_UP_DAYS)
+    return texted.where(is_soon).select(
+        F.explode("lists").alias("table_name"),
+        "external_id",
+        F.col("at").alias("texted_at"),
+        "answer.contact_id",
+        "answer.contacted_at",
+        "answer.support_int",
     )

@@ -1,6 +1,7 @@
 """Streams with late, repeated and replayed batches. All people and phones are made up."""
 
-from datetime import date, timedelta
+import random
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from muster.session import STATE_STORE_SETTINGS
 from muster.sources.schemas import TABLES
 from muster.sources.tables import read_stream
 from muster.streaming.catalog import STREAMS, stream_job
-from tests.support import NOW, arrow_table, rows, shift, sources_of, town
+from muster.streaming.texts import first_answers
+from tests.support import NOW, arrow_table, frame, rows, shift, sources_of, town
 
 CELL, PHONE = "+11005550100", 1005550100
 
@@ -161,6 +163,32 @@ def test_either_side_of_a_follow_up_may_come_first(spark, tmp_path):
     assert rows(feed.replay_last_batch()) == [("a", "ak_1", NOW, 3, at(5), 1)]
 
 
+def test_first_answers_equal_a_search_through_all_answers(spark):
+    lot, eve_of_clock_change = random.Random(1), datetime(2020, 3, 7)
+
+    def moment():
+        day, second = lot.choice([0, 1, 3, 6]), lot.choice([0, 1, 9000, 12_000, 12_600, 86_399])
+        return eve_of_clock_change + timedelta(day, second, lot.choice([0, 1, 999_999]))
+
+    def person():
+        return lot.choice(["shared", f"ak_{lot.randrange(30)}"])
+
+    texts = [(person(), moment(), lot.choice("ab"), None, None) for _ in range(500)]
+    answers = [(person(), moment(), None, number, lot.randint(1, 5)) for number in range(300)]
+    expected = set()
+    for who, sent, name, *_ in texts:
+        theirs = [(when, *answer) for owner, when, _, *answer in answers if owner == who]
+        if soon := [answer for answer in theirs if sent < answer[0] <= sent + timedelta(2)]:
+            when, number, score = min(soon)
+            expected.add((name, who, sent, number, when, score))
+
+    schema = (
+        "external_id string, at timestamp_ntz, table_name string, "
+        "contact_id bigint, support_int int"
+    )
+    assert rows(first_answers(frame(spark, schema, texts + answers * 2))) == sorted(expected)
+
+
 def test_a_batch_leaves_matches_alone_whose_answer_lies_on_a_day_it_does_not_read(spark, tmp_path):
     feed = Feed(spark, tmp_path, "text_followups")
     feed.deliver(past_lists=[text("a", 48)], contacts=[contact(1, hours=72), contact(2, hours=96)])
