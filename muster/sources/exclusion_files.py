@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.phones import missing_key_reason
 from muster.operators.exclusions import listed_phones
-from muster.storage.csv_files import read_csv
+from muster.storage.csv_files import read_large_csv
 from muster.storage.scratch import materialize
 from muster.storage.snapshots import StoredTable
 
@@ -28,7 +28,7 @@ class ExclusionTable:
 
         The quarantine has one row per file, list and cell, with the ``reason`` and ``row_count``.
         """
-        delivered = read_csv(self.spark, path, DELIVERY).select(
+        delivered = read_large_csv(self.spark, path, DELIVERY).select(
             F.col("_metadata.file_path").alias("file"),
             F.coalesce("table_name", F.lit("")).alias("table_name"),
             "cell",

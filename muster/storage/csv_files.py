@@ -22,6 +22,9 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 _WRITING = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
+_READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true"}
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD})++)?\z"
 ARCHIVE = "_superseded"
 
 
@@ -35,8 +38,17 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """Read files with a header by ``schema``. A malformed record or a wrong header is an error."""
-    settings = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", **options}
-    return spark.read.options(**settings).csv(path, ddl(schema), header=True, multiLine=True)
+    return spark.read.options(**{**_READING, **options}).csv(path, ddl(schema), header=True)
+
+
+def read_large_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The rows of ``read_csv``, with each file split over tasks if every line is a whole record.
+
+    A first pass over the lines finds that out. Otherwise a task could begin inside a quoted
+    field, so each file is read from its start.
+    """
+    has_fragments = not spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    return read_csv(spark, path, schema, multiLine=str(has_fragments))
 
 
 def header_bytes(columns: Sequence[str]) -> int:

@@ -1,12 +1,16 @@
 """Reading, validating and importing. The faulty rows and phones are made up."""
 
+import csv
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from muster import SchemaMismatch, Sources
-from muster.sources.exclusion_files import ExclusionTable
+from muster.sources.exclusion_files import DELIVERY, ExclusionTable
 from muster.sources.schemas import TABLES
 from muster.sources.validation import validate
+from muster.storage.csv_files import read_large_csv
 from muster.storage.snapshots import StoredTable
 from tests.support import LOOKUPS, arrow_table, frame, rows, sources_of, write_tables
 
@@ -56,6 +60,18 @@ def test_deliveries_are_merged_and_may_be_repeated(spark, tmp_path):
     assert quarantine == [(None, "empty", 1), ("1005550100 ", "not_digits", 1)]
 
 
+@pytest.mark.parametrize("cell, is_split", [('say "no", twice', True), ("one\na,two", False)])
+def test_a_large_delivery_is_split_unless_a_field_has_a_line_break(spark, tmp_path, cell, is_split):
+    records = [(f"list {number}", cell if number % 3 else " +1005550100") for number in range(900)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([list(DELIVERY), *records])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    delivered = read_large_csv(session, str(tmp_path), DELIVERY)
+    assert rows(delivered) == sorted(records)
+    assert (len(set(rows(delivered, F.spark_partition_id()))) > 1) == is_split
+
+
 def test_a_delivery_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("cell,table_name\n1005550100,a\n")
     table = ExclusionTable(spark, str(tmp_path / "table"))
