@@ -112,7 +112,8 @@ def salt(
         return rows, lookup, list(keys)
     pieces = _pieces(keys, hot)
     # The partition number parts exact copies, and a retried task computes the same salts.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int")
+    hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces).cast("int")
     repeated = F.explode(F.sequence(F.lit(0), pieces - 1))
     return rows.withColumn(SALT, dealt), lookup.withColumn(SALT, repeated), [*keys, SALT]
 
