@@ -1,11 +1,21 @@
 """Muster decides which supporter to text about which nearby event, on Spark."""
 
-from muster.errors import EmptyPull, InvalidSetting, MusterError, NotPublished, SchemaMismatch
+from muster.errors import (
+    EmptyPull,
+    InvalidSetting,
+    ListReplaced,
+    MusterError,
+    NotPublished,
+    SchemaMismatch,
+    WriteConflict,
+)
 from muster.plans.cascade import run_cascade
+from muster.plans.drafts import Draft, approve, prepare
 from muster.plans.pull import Pull
 from muster.plans.schedule import run_schedule
 from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
+from muster.plans.withdrawals import withdraw_from_store
 from muster.session import build_session
 from muster.settings import Pin, Rules, ShiftFilters, Wording
 from muster.sources.tables import Sources
@@ -13,8 +23,10 @@ from muster.storage.lists import ListStore
 from muster.storage.scratch import release_scratch
 
 __all__ = [
+    "Draft",
     "EmptyPull",
     "InvalidSetting",
+    "ListReplaced",
     "ListStore",
     "MusterError",
     "NotPublished",
@@ -28,9 +40,13 @@ __all__ = [
     "Sources",
     "StatewideSpec",
     "Wording",
+    "WriteConflict",
+    "approve",
     "build_session",
+    "prepare",
     "publish_statewide",
     "release_scratch",
     "run_cascade",
     "run_schedule",
+    "withdraw_from_store",
 ]

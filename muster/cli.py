@@ -1,4 +1,4 @@
-"""Pull, review, correct and export texting lists; run reports and streams."""
+"""Pull, review, approve, correct and export texting lists; run reports and streams."""
 
 from __future__ import annotations
 
@@ -13,22 +13,26 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from muster import jobs
-from muster.errors import InvalidSetting, MusterError
+from muster.errors import EmptyPull, InvalidSetting, MusterError
 from muster.operators.audiences import members
-from muster.operators.shifts import listed_requests
+from muster.operators.shifts import SELECTION_KEY, listed_requests
 from muster.plans import exports
 from muster.plans.cascade import run_cascade
 from muster.plans.corrections import Correction, correct
+from muster.plans.drafts import REVIEW_SHEET, Draft, prepare
 from muster.plans.pull import Pull
 from muster.plans.schedule import run_schedule
 from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
+from muster.plans.withdrawals import withdraw_from_store
 from muster.reports.lists import copy_review
 from muster.session import build_session
 from muster.settings import DEFAULT_SEED, moment
 from muster.sources.tables import Sources, read_stream
+from muster.storage.csv_files import CsvExport, archive_for
 from muster.storage.lists import ListStore
 from muster.storage.scratch import release_scratch
 from muster.storage.snapshots import StoredTable
@@ -60,10 +64,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``handler``, which takes a session and the options."""
-    data, store, timed = (ArgumentParser(add_help=False) for _ in range(3))
+    data, store, timed, archived = (ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     store.add_argument("--store", required=True, help="folder of the lists and the ledger")
     timed.add_argument("--as-of", type=moment, help="wall-clock time of the run (default: now)")
+    archived.add_argument("--archive", help="folder to which replaced CSV exports move")
 
     parser = ArgumentParser(prog="muster", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -75,7 +80,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    run = command("run", _run, data)
+    run = command("run", _run, data, archived)
     run.add_argument("job", choices=jobs.catalog(), metavar="job")
     run.add_argument("--output", help="folder for the result and whatever else the job stores")
 
@@ -85,7 +90,15 @@ def build_parser() -> ArgumentParser:
     pull = command("pull", _pull, data, store, timed)
     pull.add_argument("spec", type=Path, help="JSON file with the fields of PullSpec")
     pull.add_argument("--members", help="Parquet table of a supplied audience")
-    pull.add_argument("--dry-run", action="store_true", help="store the reports, publish nothing")
+    wary = pull.add_mutually_exclusive_group()
+    wary.add_argument("--dry-run", action="store_true", help="store the reports, publish nothing")
+    wary.add_argument("--hold", action="store_true", help="store a draft, to be approved later")
+
+    approve = command("approve", _approve, store)
+    approve.add_argument("name")
+    approve.add_argument("--draft", help="the id of the reviewed draft; a newer one is refused")
+
+    command("ledger", _ledger, store)
 
     cascade = command("cascade", _cascade, data, store)
     cascade.add_argument("specs", type=Path, help="JSON list of pulls, the most important first")
@@ -108,7 +121,12 @@ def build_parser() -> ArgumentParser:
     fix.add_argument("--within", metavar="COLUMN", help="look for that in this column instead")
     fix.add_argument("--rebuild-sentence", action="store_true", help="reword where to meet")
 
-    export = command("export", _export, data, store)
+    withdraw = command("withdraw", _withdraw, data, store)
+    withdraw.add_argument("names", nargs="*", metavar="name", help="default: all stored lists")
+    withdraw.add_argument("--exclusions", nargs="+", default=[], help="lists of barred phones")
+    withdraw.add_argument("--containing", help="also every list with this text in its name")
+
+    export = command("export", _export, data, store, archived)
     export.add_argument("name")
     export.add_argument("--by", choices=["list", "city", "day", "size"], default="list")
     export.add_argument("--cuts", type=int, nargs="*", default=[], help="days that begin a batch")
@@ -128,8 +146,8 @@ def build_parser() -> ArgumentParser:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job."""
     job = jobs.catalog()[args.job]
-    options = {"output": args.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **options)
+    options = inspect.signature(job).parameters.keys() & {"output", "archive"}
+    result = job(spark, args.data, **{name: getattr(args, name) for name in options})
     if args.output:
         result = StoredTable(spark, f"{args.output}/results/{args.job}").write(result)
     _show(args.job, result)
@@ -144,23 +162,56 @@ def _requests(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pull(spark: SparkSession, args: Namespace) -> None:
-    """Invite people to shifts and publish the list."""
+    """Show the selected shifts, invite people to them, and publish the list or hold it back."""
     spec = PullSpec.of(_timed(_read_json(args.spec), args))
     audience = members(spark.read.parquet(args.members)) if args.members else None
     pull = Pull(*_open(spark, args), spec, audience=audience)
+    _show("Selected shifts", pull.store_selection().orderBy("starts_at", *SELECTION_KEY))
+    if args.hold:
+        draft = prepare(pull)
+        _show_reports({topic: draft.report(topic) for topic in draft.topics})
+        if draft.obstacle:
+            raise EmptyPull(draft.obstacle)
+        print(f"To publish it: muster approve {spec.name} --store {args.store} --draft {draft.id}")
+        return
+
     pull.check()
-    if pull.excluded_lists is not None:
-        _show("Excluded lists", pull.excluded_lists)
-    _show("Coverage", pull.coverage.orderBy("sufficient_phones_all", "event_date", "event_id"))
     if args.dry_run:
-        for topic, rows in pull.reports().items():
+        reports = {}
+        for topic, rows in {REVIEW_SHEET: pull.review_sheet, **pull.reports()}.items():
             report = pull.store.report(spec.name, f"dry_run/{topic}")
-            report.write(rows)
+            reports[topic] = report.write(rows)
             print(f"The whole report on {topic} is in {report.location()}.")
+        _show_reports(reports)
     else:
+        sheet = pull.store.report(spec.name, REVIEW_SHEET).write(pull.review_sheet)
+        _show_reports({REVIEW_SHEET: sheet, **pull.reports()})
         print(f"Published {spec.name} with {pull.publish().count()} rows.")
 
 
+def _show_reports(reports: dict[str, DataFrame]) -> None:
+    if "excluded_lists" in reports:
+        _show("Excluded lists", reports["excluded_lists"])
+    neediest_first = ("sufficient_phones_all", "event_date", "event_id")
+    _show("Coverage", reports["coverage"].orderBy(*neediest_first))
+    unserved = reports[REVIEW_SHEET].where("listed = 0")
+    _show("Shifts that get nobody", unserved.orderBy("candidates", "starts_at", *SELECTION_KEY))
+
+
+def _approve(spark: SparkSession, args: Namespace) -> None:
+    """Publish a list that was pulled with --hold, exactly as it was reviewed."""
+    draft = Draft(ListStore(spark, args.store), args.name, args.draft)
+    if not (overlaps := draft.overlaps()).isEmpty():
+        _show("Warning: these active lists have some of its phones too", overlaps)
+    print(f"Published {args.name} with {draft.approve().count()} rows.")
+
+
+def _ledger(spark: SparkSession, args: Namespace) -> None:
+    """Show the lists that were recorded in a store, the latest first."""
+    ledger = ListStore(spark, args.store).ledger()
+    _show("Ledger", ledger.orderBy(F.desc("created_at"), "table_name", "job_id", "state"))
+
+
 def _cascade(spark: SparkSession, args: Namespace) -> None:
     """Publish several pulls in priority order, each without the people of those before."""
     specs = [PullSpec.of(_timed(values, args)) for values in _read_json(args.specs)]
@@ -210,25 +261,39 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     correct(ListStore(spark, args.store).table(args.name), corrections)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the phones of exclusion lists off stored lists, unless their text has gone out."""
+    if not (args.exclusions or args.containing):
+        raise InvalidSetting("give --exclusions, --containing or both")
+    _, store = _open(spark, args)
+    barring = store.named_lists(args.exclusions)
+    if args.containing:
+        barring = barring.union(store.known_lists(F.col("table_name").contains(args.containing)))
+    _show("Cells that bar nobody", store.keyless_cells(barring))
+    _show("Lists", withdraw_from_store(store, barring, args.names or None).orderBy("table_name"))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export a published list as CSV: whole, by city, by event day or in files of limited size."""
     sources, store = _open(spark, args)
-    stored, path = store.table(args.name).read(), store.export_path(args.name)
+    stored = store.table(args.name).read()
+    archive = archive_for(spark, f"{store.root}/exports", args.archive)
+    target = CsvExport(spark, store.export_path(args.name), archive)
     if args.by in ("city", "day") and "ak_event_id" not in stored.columns:
         raise InvalidSetting(f"{args.name} has no events to split by {args.by}")
     rows, columns = exports.as_list_rows(stored, args.name), stored.columns
     match args.by:
         case "city":
-            written = exports.export_by_city(rows, path, columns, args.seed)
+            written = exports.export_by_city(rows, target, columns, args.seed)
         case "day":
             rows = exports.with_event_dates(rows, sources.shifts)
             batches = exports.day_batches(rows, args.cuts)
-            written = exports.export_by_day(rows, path, columns, batches, args.seed)
+            written = exports.export_by_day(rows, target, columns, batches, args.seed)
             _show("Left out for lack of a date", exports.undated_rows(rows))
         case "size":
-            written = exports.export_by_size(rows, path, columns, args.limit, args.seed)
+            written = exports.export_by_size(rows, target, columns, args.limit, args.seed)
         case _:
-            written = exports.export_by_list(rows, path, columns, args.seed)
+            written = exports.export_by_list(rows, target, columns, args.seed)
     _show("Files", exports.exported_files(written))
 
 

@@ -19,3 +19,11 @@ class EmptyPull(MusterError):
 
 class NotPublished(MusterError, LookupError):
     """A stored table, list or model has no complete version."""
+
+
+class WriteConflict(MusterError):
+    """Another writer changed a table first. This write had no effect, and can be repeated."""
+
+
+class ListReplaced(MusterError):
+    """A later pull has taken the place of the list or draft that was about to be published."""

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.clock import day_label
-from muster.jobs.campaign import RULES, Campaign, output_folder
+from muster.jobs.campaign import EXCLUSION_MARK, RULES, Campaign, output_folder
 from muster.operators import exclusions
 from muster.plans import exports
 from muster.plans.corrections import Correction, correct
 from muster.plans.sending_order import in_sending_order
+from muster.plans.withdrawals import withdraw
 from muster.reports import lists as reports
 from muster.sources.schemas import LIST_ROWS
 from muster.sources.tables import Sources
+from muster.storage.csv_files import CsvExport, archive_for
 from muster.storage.scratch import materialize
 from muster.storage.snapshots import StoredTable
 
@@ -55,12 +57,12 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many phones each two lists share."""
-    return reports.list_overlap(_archive(spark, data_dir))
+    return reports.list_overlap(_past_lists(spark, data_dir))
 
 
 def weekly_ask_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often phones were asked per week, against the goal of one or two asks."""
-    return reports.weekly_ask_saturation(_archive(spark, data_dir))
+    return reports.weekly_ask_saturation(_past_lists(spark, data_dir))
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,18 +74,18 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str, output: str | None =
 
 def copy_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message wording of every list, with the number of people it goes to."""
-    return reports.copy_review(_archive(spark, data_dir))
+    return reports.copy_review(_past_lists(spark, data_dir))
 
 
 def list_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every list and one of its rows."""
-    return reports.list_preview(_archive(spark, data_dir))
+    return reports.list_preview(_past_lists(spark, data_dir))
 
 
 def patch_list_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lists, then rename headquarters and debate parties and reword the sentences."""
     table = _table(spark, output, "corrected_lists")
-    table.write(_archive(spark, data_dir).select(*_EXPORTED))
+    table.write(_past_lists(spark, data_dir).select(*_EXPORTED))
     corrections = [
         Correction.where_containing("venue1", "HQ", "the Field Office"),
         Correction.where_containing("event_title1", "debate", "Debate Watch Party"),
@@ -96,22 +98,36 @@ def shuffle_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = RULES.seed
 ) -> DataFrame:
     """Store every list in a repeatable random sending order."""
-    ordered = in_sending_order(_archive(spark, data_dir).select(*_EXPORTED), seed)
+    ordered = in_sending_order(_past_lists(spark, data_dir).select(*_EXPORTED), seed)
     stored = _table(spark, output, "sending_order").write(ordered)
     return stored.select("table_name", "position", "external_id", "cell", "ak_event_id")
 
 
-def export_list_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def withdraw_opt_outs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the lists, then take the do-not-text phones off them wherever no text has gone yet."""
+    output = output_folder(spark, output)
+    table = _table(spark, output, "screened_lists")
+    stored = table.write(_past_lists(spark, data_dir))
+    opted_out = stored.where(F.col("table_name").contains(EXCLUSION_MARK))
+    _table(spark, output, "keyless_cells").write(exclusions.keyless_cells(opted_out))
+    return withdraw(table, opted_out)
+
+
+def export_list_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
+) -> DataFrame:
     """Export every list as CSV and return the rows read back."""
-    rows, path = _archive(spark, data_dir), f"{output_folder(spark, output)}/by_list"
-    return exports.export_by_list(rows, path, _EXPORTED).select(*_EXPORTED)
+    rows, target = _past_lists(spark, data_dir), _export(spark, output, archive, "by_list")
+    return exports.export_by_list(rows, target, _EXPORTED).select(*_EXPORTED)
 
 
-def export_by_city(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_by_city(
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
+) -> DataFrame:
     """Export one CSV output per event city and count what each holds."""
-    rows, path = _archive(spark, data_dir), f"{output_folder(spark, output)}/by_city"
+    rows, target = _past_lists(spark, data_dir), _export(spark, output, archive, "by_city")
     return (
-        _with_list_names(exports.export_by_city(rows, path, _EXPORTED))
+        _with_list_names(exports.export_by_city(rows, target, _EXPORTED))
         .groupBy("city", "city1")
         .agg(
             F.count("*").alias("row_count"),
@@ -123,13 +139,18 @@ def export_by_city(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def export_by_day_range(
-    spark: SparkSession, data_dir: str, output: str | None = None, cuts: Sequence[int] = (4,)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cuts: Sequence[int] = (4,),
+    archive: str | None = None,
 ) -> DataFrame:
     """Export each list in batches of event days and count each day's rows in the files."""
-    rows, output = _archive(spark, data_dir), output_folder(spark, output)
+    rows, output = _past_lists(spark, data_dir), output_folder(spark, output)
+    target = _export(spark, output, archive, "by_day")
     batches = materialize(exports.day_batches(rows, cuts), "days")
     _table(spark, output, "undated_rows").write(exports.undated_rows(rows))
-    written = exports.export_by_day(rows, f"{output}/by_day", _EXPORTED, batches)
+    written = exports.export_by_day(rows, target, _EXPORTED, batches)
     key = ["table_name", "event_date", "batch"]
     counts = _with_list_names(written).groupBy(key).agg(F.count("*").alias("row_count"))
     return (
@@ -140,11 +161,15 @@ def export_by_day_range(
 
 
 def export_size_capped(
-    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = exports.UPLOAD_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limit: int = exports.UPLOAD_LIMIT,
+    archive: str | None = None,
 ) -> DataFrame:
     """Export each list in files small enough to upload, and measure the files."""
-    rows, path = _archive(spark, data_dir), f"{output_folder(spark, output)}/by_size"
-    written = exports.export_by_size(rows, path, _EXPORTED, limit)
+    rows, target = _past_lists(spark, data_dir), _export(spark, output, archive, "by_size")
+    written = exports.export_by_size(rows, target, _EXPORTED, limit)
     files = _with_list_names(exports.exported_files(written, ["table_name"]))
     return files.groupBy("table_name").agg(
         F.sum("records").alias("row_count"),
@@ -154,7 +179,7 @@ def export_size_capped(
     )
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def _past_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources.from_folder(spark, data_dir).past_lists
 
 
@@ -162,6 +187,12 @@ def _table(spark: SparkSession, output: str | None, name: str) -> StoredTable:
     return StoredTable(spark, f"{output_folder(spark, output)}/{name}")
 
 
+def _export(spark: SparkSession, output: str | None, archive: str | None, name: str) -> CsvExport:
+    """An export in ``output`` whose earlier runs leave that folder altogether."""
+    output = output_folder(spark, output)
+    return CsvExport(spark, f"{output}/{name}", archive_for(spark, output, archive))
+
+
 def _with_list_names(read_back: DataFrame) -> DataFrame:
     """Every list has a name, so one that comes back from CSV as null was empty."""
     return read_back.fillna("", ["table_name"])

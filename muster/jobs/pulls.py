@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,17 @@ from muster.jobs.campaign import (
 from muster.models import acceptance
 from muster.plans.cascade import Progress, cascade_steps, run_cascade
 from muster.plans.corrections import Correction, correct
+from muster.plans.drafts import REVIEW_SHEET, approve, prepare
 from muster.plans.pull import REQUESTED_LAYOUT, Pull
 from muster.plans.schedule import run_schedule
 from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
-from muster.session import literal_table, union_all
+from muster.session import concurrently, literal_table, union_all
 from muster.settings import Pin, Rules, ShiftFilters, Wording
 from muster.sources.tables import Sources
-from muster.storage.csv_files import CsvExport
+from muster.storage.csv_files import CsvExport, archive_for
 from muster.storage.lists import ListStore
+from muster.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,7 @@ PRIORITY_TIERS = (
     ShiftFilters(priority_not_in=(1, 2)),
 )
 CURRENT_JOBS = (455, 463, 464)
+WEEKLY_PULL = PullSpec(WEEKLY_LIST, NOW, filters=COMING_WEEK, exclude_containing=EXCLUSION_MARK)
 DAILY_PULLS = ScheduleSpec(
     "daily", [NOW + timedelta(day) for day in range(7)], pull={"exclude_containing": EXCLUSION_MARK}
 )
@@ -164,18 +168,31 @@ def pull_with_overrides(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def pull_with_auto_exclusions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
     """The weekly run: leave out active lists, allocate, report, publish, record and export."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources, name = Sources.from_folder(spark, data_dir), WEEKLY_PULL.name
     store = ListStore(spark, output_folder(spark, output), history=sources)
-    spec = PullSpec(WEEKLY_LIST, NOW, filters=COMING_WEEK, exclude_containing=EXCLUSION_MARK)
-    stored = _publish(Pull(sources, store, spec))
-    if store.is_stored(spec.name, NOW):
-        CsvExport(spark, store.export_path(spec.name)).write(store.table(spec.name).read())
+    export = CsvExport(spark, store.export_path(name), archive_for(spark, store.root, archive))
+    stored = _publish(Pull(sources, store, WEEKLY_PULL))
+    if store.is_stored(name, NOW):
+        export.write(store.table(name).read())
     return stored
 
 
+def review_before_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Prepare the weekly list, approve it from the store alone, and return its review sheet."""
+    sources, root = Sources.from_folder(spark, data_dir), output_folder(spark, output)
+    draft = prepare(Pull(sources, ListStore(spark, root, history=sources), WEEKLY_PULL))
+    try:
+        approve(ListStore(spark, root), WEEKLY_PULL.name, draft.id)
+    except EmptyPull as reason:
+        log.warning("%s; nothing was published", reason)
+    return draft.report(REVIEW_SHEET)
+
+
 def pull_with_learned_rates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -252,14 +269,31 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     """Take over the ledger and record the weekly list in it twice, as a rerun would."""
     campaign = Campaign(spark, data_dir)
     store = ListStore(spark, output_folder(spark, output))
-    if not store.ledger_table.exists():
-        store.ledger_table.write(campaign.sources.ledger)
+    store.own_ledger.adopt(campaign.sources.ledger)
     pull = Pull(campaign.sources, store, PullSpec(WEEKLY_LIST, NOW, filters=COMING_WEEK))
     pull.record()
     pull.record()
     return store.ledger()
 
 
+def ledger_concurrent_writers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take over the ledger and record a list per job in it, all at once and the first one twice."""
+    sources, root = Sources.from_folder(spark, data_dir), output_folder(spark, output)
+    store = ListStore(spark, root)
+    store.own_ledger.adopt(sources.ledger)
+    entries = materialize(Pull(sources, store, _spec("all_jobs")).ledger_entries, "entries")
+    jobs = sorted(job for (job,) in entries.select("job_id").distinct().collect())
+
+    def record(job: int) -> None:
+        own = entries.where(F.col("job_id") == job)
+        ListStore(spark, root).record(_name(f"job_{job}"), own, NOW)
+
+    concurrently(spark, *(partial(record, job) for job in jobs[:1] + jobs))
+    return store.ledger()
+
+
 def _name(label: str) -> str:
     return f"t{NOW:%Y%m%d}_{label}"
 

@@ -122,3 +122,18 @@ SELECT table_name, event_date, strftime(event_date, '%A, %b %-d') AS day1,
     if(day_index < 4, 1, 2) AS batch, count(*) AS row_count
 FROM past_lists WHERE event_date IS NOT NULL GROUP BY table_name, event_date
 """
+
+WITHDRAW_OPT_OUTS = query(
+    """
+SELECT table_name, count(*) AS rows_before,
+    count(*) FILTER (is_barred AND texted_at IS NULL) AS withdrawn,
+    rows_before - withdrawn AS rows_after,
+    count(*) FILTER (is_barred AND texted_at IS NOT NULL) AS already_texted
+FROM judged GROUP BY table_name
+""",
+    barred=f"{LISTED_PHONES} AND contains(table_name, 'EXCLUSION')",
+    judged=f"""
+SELECT table_name, texted_at, ({PHONE_KEY}) IN (SELECT phone FROM barred) AS is_barred
+FROM past_lists WHERE NOT contains(table_name, 'EXCLUSION')
+""",
+)

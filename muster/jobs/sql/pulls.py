@@ -77,10 +77,26 @@ PULL_ADHOC = _generated_list(
     assigned(SUPPORTER_AUDIENCE, _unrequested(ELIGIBLE_SHIFTS, _NEXT_TEN_DAYS))
 )
 
-PULL_WITH_AUTO_EXCLUSIONS = _requested_list(
-    assigned(
-        f"FROM ({SUPPORTER_AUDIENCE}) ANTI JOIN ({EXCLUDED_PHONES}) USING (phone)", WEEKLY_SHIFTS
-    )
+_NOT_EXCLUDED = f"FROM ({SUPPORTER_AUDIENCE}) ANTI JOIN ({EXCLUDED_PHONES}) USING (phone)"
+PULL_WITH_AUTO_EXCLUSIONS = _requested_list(assigned(_NOT_EXCLUDED, WEEKLY_SHIFTS))
+
+REVIEW_BEFORE_PUBLISH = query(
+    f"""
+SELECT event_id, s.mobilize_id, request_id, s.job_id, starts_at, event_state, radius, s.capacity,
+    attendee_count, r.ak_title AS event_title, r.combo, coalesce(near, 0) AS candidates,
+    coalesce(chosen, 0) AS assigned, if(state1 IS NULL, 0, coalesce(chosen, 0)) AS listed
+FROM ({WEEKLY_SHIFTS}) s
+LEFT JOIN in_reach USING (event_id, mobilize_id, request_id)
+LEFT JOIN placed USING (event_id, mobilize_id, request_id)
+JOIN (SELECT event_id, state1 FROM ({SHIFT_LABELS})) USING (event_id)
+JOIN job_requests r USING (request_id)
+""",
+    matched=drawn_and_ranked(in_range(_NOT_EXCLUDED, WEEKLY_SHIFTS)),
+    in_reach="SELECT event_id, mobilize_id, request_id, count(*) AS near FROM matched GROUP BY ALL",
+    placed=f"""
+SELECT event_id, mobilize_id, request_id, count(*) AS chosen
+FROM ({first_fit("FROM matched")}) GROUP BY ALL
+""",
 )
 
 PULL_FROM_PASTED_LINKS = _generated_list(
@@ -247,3 +263,11 @@ UNION ALL
 SELECT job_id, 't20200224_field_week', event_state, {NOW}, max(starts_at)::DATE
 FROM ({WEEKLY_SHIFTS}) GROUP BY job_id, event_state
 """
+
+LEDGER_CONCURRENT_WRITERS = query(
+    "FROM ledger ANTI JOIN recorded USING (table_name) UNION ALL FROM recorded",
+    recorded=f"""
+SELECT job_id, 't20200224_job_' || job_id AS table_name, event_state, {NOW}, max(starts_at)::DATE
+FROM ({SIGNUP_SHIFTS}) GROUP BY job_id, event_state
+""",
+)

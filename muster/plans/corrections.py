@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,5 @@ class Correction:
 
 def correct(table: StoredTable, corrections: Iterable[Correction]) -> DataFrame:
     """Make ``corrections`` in order, all or none of them, and return the rows as stored."""
-    rows = table.read()
-    for correction in corrections:
-        rows = correction.apply(rows)
-    return table.write(rows, table.notes())
+    steps = list(corrections)
+    return table.update(lambda rows: reduce(lambda done, step: step.apply(done), steps, rows))

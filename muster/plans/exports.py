@@ -3,6 +3,9 @@
 Each function takes list rows with a ``table_name``, lets the executors write the files, and
 returns the rows as read back, with the columns that name their folders. Every file is in a random
 order that ``seed`` decides, so that a partly sent one serves all its events evenly.
+
+A rerun leaves only its own files at the target. That is a path, or a ``CsvExport`` that also names
+the archive to which the earlier export moves.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from muster.storage.scratch import materialize
 # The largest file that the texting tool accepts.
 UPLOAD_LIMIT = 18 * 1024 * 1024
 
+Target = CsvExport | str
+
 
 def as_list_rows(stored: DataFrame, name: str) -> DataFrame:
     """A published list with its ``table_name``."""
@@ -35,22 +40,22 @@ def with_event_dates(rows: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def export_by_list(
-    rows: DataFrame, path: str, columns: Sequence[str], seed: int = DEFAULT_SEED
+    rows: DataFrame, target: Target, columns: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write the ``columns`` of each list to ``list=<name>``.
 
     This needs no shuffle, as each file of a published list is a random part of it already.
     """
-    return _export(_with_list_folder(rows), path, columns, ["list"], seed)
+    return _export(_with_list_folder(rows), target, columns, ["list"], seed)
 
 
 def export_by_city(
-    rows: DataFrame, path: str, columns: Sequence[str], seed: int = DEFAULT_SEED
+    rows: DataFrame, target: Target, columns: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write the ``columns`` of each event city's rows to ``city=<name>``."""
     # Rebalancing gathers a small city in one file and splits a large one over several tasks.
     gathered = rows.withColumn("city", folder_name(F.col("city1"))).hint("rebalance", "city")
-    return _export(gathered, path, columns, ["city"], seed)
+    return _export(gathered, target, columns, ["city"], seed)
 
 
 def day_batches(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
@@ -68,7 +73,11 @@ def day_batches(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
 
 
 def export_by_day(
-    rows: DataFrame, path: str, columns: Sequence[str], batches: DataFrame, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    target: Target,
+    columns: Sequence[str],
+    batches: DataFrame,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write the ``columns`` of each of the ``day_batches`` to ``list=<name>/batch=<n>``.
 
@@ -77,7 +86,7 @@ def export_by_day(
     batched = spread_join(rows.dropna(subset=["event_date"]), batches, ["table_name", "event_date"])
     # The join may have gathered each day in one task, and a file has to mix the days of its batch.
     mixed = _with_list_folder(batched).repartitionByRange("list", "batch", _lot(columns, seed))
-    return _export(mixed, path, columns, ["list", "batch"], seed)
+    return _export(mixed, target, columns, ["list", "batch"], seed)
 
 
 def undated_rows(rows: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def undated_rows(rows: DataFrame) -> DataFrame:
 
 def export_by_size(
     rows: DataFrame,
-    path: str,
+    target: Target,
     columns: Sequence[str],
     limit: int = UPLOAD_LIMIT,
     seed: int = DEFAULT_SEED,
@@ -131,7 +140,7 @@ def export_by_size(
         part = F.when(is_bulky, F.col("_nth_bulky")).otherwise(stride_number)
         parts = parts.unionByName(laid_out.withColumn("part", part).select(parts.columns))
     files = _with_list_folder(parts).repartition("list", "part")
-    return _export(files, path, columns, ["list", "part"], seed)
+    return _export(files, target, columns, ["list", "part"], seed)
 
 
 def exported_files(read_back: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -149,7 +158,8 @@ def _lot(columns: Sequence[str], seed: int) -> Column:
 
 
 def _export(
-    rows: DataFrame, path: str, columns: Sequence[str], folders: Sequence[str], seed: int
+    rows: DataFrame, target: Target, columns: Sequence[str], folders: Sequence[str], seed: int
 ) -> DataFrame:
     shuffled = rows.select(*columns, *folders).sortWithinPartitions(*folders, _lot(columns, seed))
-    return CsvExport(rows.sparkSession, path).write(shuffled, folders)
+    export = CsvExport(rows.sparkSession, target) if isinstance(target, str) else target
+    return export.write(shuffled, folders)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from muster.operators.shifts import DOWNSTREAM_IDS, SELECTION_KEY
 from muster.operators.skew import hot_groups, spread_join
 from muster.plans.allocators import ALLOCATORS, Allocator
 from muster.plans.spec import Audience, PullSpec
-from muster.reports.allocation import coverage
+from muster.reports.allocation import coverage, review_sheet, shift_sheet
 from muster.session import concurrently, literal_table, union_all
 from muster.sources.lookups import blocked_name_patterns
 from muster.sources.schemas import AUDIENCE, STUDENT_AUDIENCE, Schema, conform
@@ -59,7 +60,8 @@ class Pull:
     """The stages of one pull. Each is computed once, when first used.
 
     An operator can look at ``shifts``, ``excluded_lists``, ``coverage`` and ``rows`` before
-    deciding to ``publish``. Nothing reaches the store until then.
+    deciding to ``publish``. Nothing reaches the store until then. To leave that decision to
+    another person or program, see ``muster.plans.drafts``.
 
     Args:
         sources: The input tables.
@@ -89,6 +91,8 @@ class Pull:
         self.sources, self.store, self.spec = sources, store, spec
         self._supplied, self._allocator = audience, allocator or ALLOCATORS[spec.allocation]
         self._earlier, self._later = tuple(earlier), tuple(later)
+        self._selection: DataFrame | None = None
+        self._stored_as: str | None = None
 
     @property
     def layout(self) -> Schema:
@@ -123,7 +127,7 @@ class Pull:
         """Each ``table_name`` that is left out, once per ``reason``; None if none can be."""
         spec, name, found = self.spec, F.col("table_name"), {}
         if spec.exclusions:
-            found["named"] = self._named_lists()
+            found["named"] = self.store.named_lists(spec.exclusions)
         if spec.exclude_containing:
             is_marked = name.contains(spec.exclude_containing) & ~name.isin(spec.name, *self._later)
             found["marked"] = self.store.known_lists(is_marked)
@@ -184,6 +188,12 @@ class Pull:
         rate = self.spec.rules.rate
         return coverage(self.matching.candidates, self.assignment, self.shifts, rate)
 
+    @cached_property
+    def review_sheet(self) -> DataFrame:
+        """Every selected shift with its head counts, even if it is full or reaches nobody."""
+        candidates = self.matching.candidates
+        return review_sheet(self.shifts, candidates, self.assignment, self._worded_shifts())
+
     @cached_property
     def rows(self) -> DataFrame:
         """The invitations in random order. Those to a state without a name cannot be worded."""
@@ -208,6 +218,13 @@ class Pull:
         groups = self.shifts.groupBy("job_id", F.col("event_state").alias("state"))
         return groups.agg(F.max("event_date").alias("event_date"))
 
+    def store_selection(self) -> DataFrame:
+        """Store the report ``selected_shifts``, once, and return it. Nobody is matched for it."""
+        if self._selection is None:
+            report = self.store.report(self.spec.name, "selected_shifts")
+            self._selection = report.write(shift_sheet(self.shifts))
+        return self._selection
+
     def check(self) -> None:
         """Raise ``EmptyPull`` if a stage is empty, so that there is nothing to publish."""
         name = self.spec.name
@@ -238,11 +255,12 @@ class Pull:
         ]
         rows, *_ = concurrently(self.sources.spark, lambda: self.rows, *writes)
         log.info("pull %s: wrote the reports %s", name, ", ".join(reports))
-        return self.store.put(name, rows, self.spec.as_of, after=self._earlier)
+        self._stored_as = uuid4().hex
+        return self.store.put(name, rows, self.spec.as_of, self._earlier, self._stored_as)
 
     def record(self) -> None:
         """Enter the list in the ledger, so that later pulls leave its people out."""
-        self.store.record(self.spec.name, self.ledger_entries, self.spec.as_of)
+        self.store.record(self.spec.name, self.ledger_entries, self.spec.as_of, self._stored_as)
 
     def publish(self) -> DataFrame:
         """Store the list, record it, and return it as stored.
@@ -273,13 +291,3 @@ class Pull:
         archived = self.sources.past_lists.where(~F.col("table_name").isin(*replaced))
         texts = stored.unionByName(archived.select(stored.columns))
         return exclusions.recent_asks(texts, self.spec.as_of)
-
-    def _named_lists(self) -> DataFrame:
-        """The explicit exclusions. A mistyped one is refused, or its people would get texted."""
-        names = set(self.spec.exclusions)
-        is_named = F.col("table_name").isin(*names)
-        recorded = self.store.ledger().where(is_named).select("table_name").distinct()
-        known = self.store.known_lists(is_named).unionByName(recorded)
-        if unknown := names - {row.table_name for row in known.collect()}:
-            raise InvalidSetting(f"pull {self.spec.name}: unknown exclusions {sorted(unknown)}")
-        return literal_table(self.sources.spark, {"table_name": "string"}, zip(sorted(names)))

@@ -28,8 +28,12 @@ def assignment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` to a stored assignment and return it. Applying them twice is harmless."""
-    untouched = table.read().join(changes, "external_id", "left_anti").select(*ASSIGNMENT_COLUMNS)
     placed = changes.where(F.col("change") != "removed").selectExpr(
         "external_id", "new_event_id AS event_id", "new_phone AS phone"
     )
-    return table.write(untouched.unionByName(placed))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        untouched = stored.join(changes, "external_id", "left_anti")
+        return untouched.select(*ASSIGNMENT_COLUMNS).unionByName(placed)
+
+    return table.update(merged)

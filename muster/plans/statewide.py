@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,14 @@ def publish_statewide(
         state = "state1"
         rows = _messages(audiences.member_rows(members), sources, spec)
 
-    stored = store.put(spec.name, rows.withColumnRenamed("state", state), spec.as_of)
+    pull = uuid4().hex
+    stored = store.put(spec.name, rows.withColumnRenamed("state", state), spec.as_of, pull=pull)
     entries = stored.select(
         F.lit(spec.job_id).alias("job_id"),
         F.col(state).alias("state"),
         F.lit(spec.event_date).alias("event_date"),
     )
-    store.record(spec.name, entries.distinct(), spec.as_of)
+    store.record(spec.name, entries.distinct(), spec.as_of, pull)
     return stored
 
 

@@ -49,6 +49,37 @@ def coverage(
     )
 
 
+def shift_sheet(shifts: DataFrame) -> DataFrame:
+    """What an operator needs to know of each selected shift before anyone is matched."""
+    combo = F.col("combo") if "combo" in shifts.columns else F.lit(None).cast("string")
+    return shifts.select(
+        *SELECTION_KEY,
+        *("job_id", "starts_at", "event_state", "radius", "capacity", "attendee_count"),
+        F.col("title").alias("event_title"),
+        combo.alias("combo"),
+    )
+
+
+def review_sheet(
+    shifts: DataFrame, candidates: DataFrame, assignment: DataFrame, worded: DataFrame
+) -> DataFrame:
+    """The ``shift_sheet`` with each row's ``candidates`` and the people ``assigned`` to it.
+
+    They are ``listed`` only if the shift is among those that could be ``worded``.
+    """
+    key = list(SELECTION_KEY)
+    counts = _head_counts(candidates, assignment, key).select(
+        *key, F.col("all_users").alias("candidates"), F.col("assigned_users").alias("assigned")
+    )
+    return (
+        shift_sheet(shifts)
+        .join(counts, key, "left")
+        .join(worded.select(*key, F.lit(True).alias("listed")), key, "left")
+        .withColumn("listed", F.when(F.col("listed"), F.col("assigned")))
+        .fillna(0, ["candidates", "assigned", "listed"])
+    )
+
+
 def shift_fill(candidates: DataFrame, assignment: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per shift of ``quotas``, how its texts compare with its quota, and a verdict ``fill``."""
     surplus = F.zeroifnull("assigned_users") - F.col("quota")

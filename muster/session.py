@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ACTIONS_AT_ONCE = 16
+
 # Streams keep a state for every key. RocksDB holds it on disk and uploads only what changed.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,8 +61,8 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    """Run independent Spark actions, several at a time, and return their results in order."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

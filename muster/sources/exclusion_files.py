@@ -29,7 +29,7 @@ class ExclusionTable:
         The quarantine has one row per file, list and cell, with the ``reason`` and ``row_count``.
         """
         delivered = read_large_csv(self.spark, path, DELIVERY).select(
-            F.col("_metadata.file_path").alias("file"),
+            "file",
             F.coalesce("table_name", F.lit("")).alias("table_name"),
             "cell",
             missing_key_reason(F.col("cell")).alias("reason"),
@@ -55,4 +55,4 @@ class ExclusionTable:
 
 
 def _merge(table: StoredTable, rows: DataFrame) -> DataFrame:
-    return table.write(rows.unionByName(table.read()).distinct() if table.exists() else rows)
+    return table.update(lambda stored: rows.unionByName(stored).distinct(), empty=rows.limit(0))

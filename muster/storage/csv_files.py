@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.errors import InvalidSetting
 from muster.sources.schemas import Schema, ddl
 from muster.storage.folders import Folder
 from muster.storage.snapshots import Snapshots
@@ -25,7 +26,7 @@ _WRITING = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
 _READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true"}
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_RECORD = rf"\A(?:{_FIELD}(?:,{_FIELD})++)?\z"
-ARCHIVE = "_superseded"
+ARCHIVE_SUFFIX = "_superseded"
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -42,13 +43,22 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) ->
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The rows of ``read_csv``, with each file split over tasks if every line is a whole record.
+    """The rows of ``read_csv`` and the ``file`` of each, with large files split over tasks.
 
-    A first pass over the lines finds that out. Otherwise a task could begin inside a quoted
-    field, so each file is read from its start.
+    A first pass over the lines finds the files in which a field has a line break. A task could
+    begin inside such a field, so those files, and only those, are read from their start.
     """
-    has_fragments = not spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
-    return read_csv(spark, path, schema, multiLine=str(has_fragments))
+    file = F.col("_metadata.file_path")
+    fragments = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD))
+    unsplittable = [name for (name,) in fragments.select(file).distinct().collect()]
+
+    def read(chosen: Column, from_start: bool) -> DataFrame:
+        # Spark applies a condition on the path to its listing, so the other files are not opened.
+        rows = read_csv(spark, path, schema, multiLine=str(from_start)).where(chosen)
+        return rows.withColumn("file", file)
+
+    is_unsplittable = file.isin(unsplittable)
+    return read(~is_unsplittable, False).unionByName(read(is_unsplittable, True))
 
 
 def header_bytes(columns: Sequence[str]) -> int:
@@ -74,18 +84,49 @@ def folder_name(value: Column) -> Column:
     )
 
 
+def archive_for(spark: SparkSession, folder: str, archive: str | None = None) -> str:
+    """The place for exports that leave ``folder``: ``archive``, or else ``<folder>_superseded``.
+
+    One that is inside the folder, or on another file system, is refused.
+    """
+    archive = (archive or f"{folder.rstrip('/')}{ARCHIVE_SUFFIX}").rstrip("/")
+    inner, outer = Folder(spark, folder), Folder(spark, archive)
+    if inner.holds(outer) or not inner.shares_storage_with(outer):
+        raise InvalidSetting(f"the archive {archive} must lie outside {folder}, on its file system")
+    return archive
+
+
 class CsvExport(Snapshots):
     """A folder that holds one export, so that uploading all of it texts nobody twice.
 
-    Once a new export is complete, the earlier ones are archived, unchanged, in the folder
-    ``_superseded`` beside this one. Files that others have put here stay where they are.
+    Once a new export is complete, the earlier ones move, unchanged, to the ``archive``, under this
+    folder's name and the time. They show what may have been sent already. The remains of an export
+    that fails, or loses to one that overlaps it, go there too. Nothing is deleted, and files that
+    others have put here stay where they are.
     """
 
+    def __init__(self, spark: SparkSession, path: str, archive: str | None = None):
+        super().__init__(spark, path)
+        self.archive = f"{archive_for(spark, path, archive)}/{posixpath.basename(self.path)}"
+        archive_for(spark, path, self.archive)
+
     def write(self, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
         """Replace the export by ``rows`` and return them as read back from the files."""
-        path = self.publish(lambda target: write_csv(rows, target, folders))
-        parent, name = posixpath.split(self.path)
-        archive = posixpath.join(parent, ARCHIVE, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-        for version in self.superseded():
-            self._folder.move(posixpath.basename(version), Folder(self.spark, archive))
+        begun = []
+
+        def fill(target: str) -> None:
+            begun.append(target)
+            write_csv(rows, target, folders)
+
+        try:
+            path = self.publish(fill, based_on=self.number())
+        except Exception:
+            self._move_to_archive(begun, "unfinished")
+            raise
+        self._move_to_archive(self.superseded(), "replaced")
         return read_csv(self.spark, path, dict(rows.dtypes), lineSep="\n")
+
+    def _move_to_archive(self, versions: Sequence[str], reason: str) -> None:
+        shelf = Folder(self.spark, f"{self.archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{reason}")
+        for name in filter(self._folder.has, map(posixpath.basename, versions)):
+            self._folder.move(name, shelf)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,15 +35,42 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+    def create(self, name: str, text: str = "") -> bool:
+        """Create a small file that appears whole or not at all, unless its name is taken.
+
+        Of several programs that try at once, exactly one is told True. That rests on hard links
+        for local and mounted folders, and elsewhere on a rename that refuses to overwrite.
+        """
         draft = f"_draft-{uuid4().hex}"
+        if self._files.getUri().getScheme() == "file":
+            folder = Path(self._files.makeQualified(self._path).toUri().getPath())
+            return _create_by_link(folder / draft, folder / name, text)
         stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        self._files.mkdirs(self._child(name).getParent())
+        try:
+            self.rename(draft, name)
+        except OSError:
+            self._files.delete(self._child(draft), False)
+            if not self.has(name):
+                raise
+            return False
+        return True
+
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
+    def shares_storage_with(self, other: Folder) -> bool:
+        """Whether both folders are on one file system, so that entries can move between them."""
+        return self._files.getUri().equals(other._files.getUri())
+
+    def holds(self, other: Folder) -> bool:
+        """Whether ``other`` is this folder or lies in it, however their paths are written."""
+        return other._full_name().startswith(self._full_name())
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not in use yet."""
@@ -50,10 +79,13 @@ class Folder:
 
     def move(self, name: str, target: Folder) -> None:
         """Put an entry into another folder of the same file system, which is created if need be."""
-        self._files.mkdirs(target._path)
+        target.make()
         if target.has(name) or not self._files.rename(self._child(name), target._child(name)):
             raise OSError(f"could not create {target._child(name).toString()}")
 
+    def _full_name(self) -> str:
+        return self._files.makeQualified(self._path).toString().rstrip("/") + "/"
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
@@ -64,8 +96,21 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/muster-{uuid4().hex}"
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        self.make()
 
     def remove(self) -> None:
         """Remove the folder that this object created."""
         self._files.delete(self._path, True)
+
+
+def _create_by_link(draft: Path, target: Path, text: str) -> bool:
+    """A local rename would silently replace ``target``, whereas a link fails if it exists."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(text.encode())
+    try:
+        os.link(draft, target)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True

@@ -10,32 +10,33 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.errors import InvalidSetting
+from muster.errors import InvalidSetting, ListReplaced
 from muster.functions.clock import wall_clock
-from muster.operators.exclusions import WEEK, rows_of_lists
+from muster.operators.exclusions import WEEK, keyless_cells, rows_of_lists
 from muster.session import literal_table
 from muster.settings import list_name
 from muster.sources.exclusion_files import ExclusionTable
-from muster.sources.schemas import TABLES, conform
+from muster.sources.schemas import conform
 from muster.sources.tables import Sources
-from muster.storage.folders import Folder
-from muster.storage.snapshots import StoredTable
+from muster.storage.ledger import LEDGER, Ledger
+from muster.storage.snapshots import Snapshots, StoredTable, published_under, repeat_on_conflict
 
 log = logging.getLogger(__name__)
 
 
 class ListStore:
-    """Lists, their reports, imported exclusions and the ledger, under one root folder.
+    """Lists, their drafts and reports, imported exclusions and the ledger, under one root folder.
 
     ``history`` gives read-only ``past_lists`` and ``ledger`` tables of lists that were made
     elsewhere. They count like the store's own, unless the store has a list of the same name.
+    Any number of programs may use one store at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Sources | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history or Sources.from_frames(spark)
-        self.ledger_table = StoredTable(spark, f"{self.root}/ledger")
+        self.own_ledger = Ledger(spark, f"{self.root}/ledger")
         self.imported = ExclusionTable(spark, f"{self.root}/imported")
 
     def table(self, name: str) -> StoredTable:
@@ -46,14 +47,17 @@ class ListStore:
         """The table of one report on the list ``name``."""
         return StoredTable(self.spark, f"{self._path('reports', name)}/{topic}")
 
+    def drafts(self, name: str) -> Snapshots:
+        """The pulls that were prepared for the list ``name``."""
+        return Snapshots(self.spark, self._path("drafts", name))
+
     def export_path(self, name: str) -> str:
         """Where the CSV export of the list ``name`` goes."""
         return self._path("exports", name)
 
     def names(self) -> list[str]:
         """The lists that have a complete version in this store."""
-        folders = Folder(self.spark, f"{self.root}/lists").names()
-        return [name for name in folders if name[0].isalnum() and self.table(name).exists()]
+        return list(published_under(self.spark, f"{self.root}/lists"))
 
     def known_lists(self, condition: Column) -> DataFrame:
         """Each ``table_name`` that meets ``condition``, whether stored, imported or archived."""
@@ -61,6 +65,15 @@ class ListStore:
         others = self._outside_cells().select("table_name")
         return own.unionByName(others).where(condition).distinct()
 
+    def named_lists(self, names: Collection[str]) -> DataFrame:
+        """The ``names`` as a table. A mistyped one is refused, or its people would get texted."""
+        is_named = F.col("table_name").isin(*names)
+        recorded = self.ledger().where(is_named).select("table_name").distinct()
+        known = self.known_lists(is_named).unionByName(recorded)
+        if unknown := set(names) - {row.table_name for row in known.collect()}:
+            raise InvalidSetting(f"unknown exclusions {sorted(unknown)}")
+        return literal_table(self.spark, {"table_name": "string"}, zip(sorted(set(names))))
+
     def cells(self, lists: DataFrame) -> DataFrame:
         """``table_name`` and ``cell`` of all rows of the ``lists``. No other list is read."""
         own = self.names()
@@ -69,6 +82,15 @@ class ListStore:
         outside = rows_of_lists(self._outside_cells(), lists.where(~is_own))
         return outside.unionByName(self._own_cells([name for (name,) in wanted]))
 
+    def keyless_cells(self, lists: DataFrame) -> DataFrame:
+        """The cells of the ``lists`` that have no phone key, with those quarantined on import."""
+        found = keyless_cells(self.cells(lists))
+        if not self.imported.quarantine.exists():
+            return found
+        quarantined = rows_of_lists(self.imported.quarantine.read(), lists).select(found.columns)
+        cells = found.unionByName(quarantined).groupBy("table_name", "cell", "reason")
+        return cells.agg(F.sum("row_count").alias("row_count"))
+
     def texts_of_week(self, as_of: datetime, ignoring: Collection[str] = ()) -> DataFrame:
         """``table_name``, ``cell`` and ``texted_at`` of the lists recorded here in the last week.
 
@@ -76,7 +98,7 @@ class ListStore:
         """
         created_at = F.col("created_at")
         in_week = (created_at > wall_clock(as_of - WEEK)) & (created_at <= wall_clock(as_of))
-        recorded = self._own_ledger().where(in_week & ~F.col("table_name").isin(*ignoring))
+        recorded = self.own_ledger.read().where(in_week & ~F.col("table_name").isin(*ignoring))
         times = dict(recorded.groupBy("table_name").agg(F.min(created_at)).collect())
         pulled_at = F.map_from_arrays(F.lit(list(times)), F.array(*map(wall_clock, times.values())))
         texted_at = pulled_at.cast("map<string, timestamp_ntz>")[F.col("table_name")]
@@ -84,31 +106,52 @@ class ListStore:
 
     def ledger(self) -> DataFrame:
         """Which list was pulled for which job and state, and until when it has events there."""
-        own = self._own_ledger()
-        return own.unionByName(self.history.ledger.join(own, "table_name", "left_anti"))
+        return self.own_ledger.read(beneath=self.history.ledger)
 
     def put(
-        self, name: str, rows: DataFrame, as_of: datetime, after: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        as_of: datetime,
+        after: Sequence[str] = (),
+        pull: str | None = None,
     ) -> DataFrame:
         """Replace the list ``name`` and return it as stored.
 
         Its ``rows`` were pulled at ``as_of`` from the people whom the lists ``after`` left.
+        ``pull`` is an id that no other run has.
         """
-        stored = self.table(name).write(rows, {"pull": uuid4().hex, **self._origin(as_of, after)})
+        notes = {"pull": pull or uuid4().hex, **self._origin(as_of, after)}
+        stored = self.table(name).write(rows, notes)
         log.info("stored list %s", name)
         return stored
 
-    def record(self, name: str, entries: DataFrame, as_of: datetime) -> None:
-        """Replace the ledger rows of the list ``name``.
+    def record(
+        self, name: str, entries: DataFrame, as_of: datetime, pull: str | None = None
+    ) -> None:
+        """Replace the ledger rows of the list ``name``, and no others, whoever else is writing.
 
-        ``entries`` gives the ``job_id``, ``state`` and last ``event_date`` of each row.
+        ``entries`` gives the ``job_id``, ``state`` and last ``event_date`` of each row. If they
+        belong to a ``pull`` whose list another has replaced meanwhile, ``ListReplaced`` is raised,
+        so that the ledger never ends up describing other people than the list holds.
         """
         stamped = entries.withColumns({"table_name": F.lit(name), "created_at": wall_clock(as_of)})
-        others = self._own_ledger().where(~F.col("table_name").eqNullSafe(name))
-        ledger = others.unionByName(conform(stamped, TABLES["ledger"], "ledger entries"))
-        self.ledger_table.write(ledger.hint("rebalance"), self._receipts() | self._receipt(name))
+        rows = conform(stamped, LEDGER, "ledger entries").hint("rebalance")
+        table = self.own_ledger.table(self._valid(name))
+
+        def attempt() -> None:
+            seen, stored = table.number(), self.pull_of(name)
+            if pull not in (None, stored):
+                raise ListReplaced(f"another pull replaced the list {name} before it was recorded")
+            table.write(rows, {"pull": stored}, based_on=seen)
+
+        repeat_on_conflict(attempt)
         log.info("recorded list %s", name)
 
+    def pull_of(self, name: str) -> str:
+        """The id of the pull that made the list ``name``; empty if there is no such list."""
+        return version.notes.get("pull", "") if (version := self.table(name).newest()) else ""
+
     def is_stored(self, name: str, as_of: datetime, after: Sequence[str] = ()) -> bool:
         """Whether the list is complete, from ``as_of`` and from ``after`` as those stand now."""
         table = self.table(name)
@@ -116,24 +159,13 @@ class ListStore:
 
     def is_recorded(self, name: str) -> bool:
         """Whether the ledger has the list ``name`` as it is stored now, not an earlier pull."""
-        return self._receipt(name).items() <= self._receipts().items()
-
-    def _receipt(self, name: str) -> dict[str, str]:
-        table = self.table(name)
-        return {f"pull of {name}": table.notes().get("pull", "") if table.exists() else ""}
-
-    def _receipts(self) -> dict[str, str]:
-        return self.ledger_table.notes() if self.ledger_table.exists() else {}
+        recorded = self.own_ledger.table(self._valid(name)).newest()
+        return recorded is not None and recorded.notes["pull"] == self.pull_of(name)
 
     def _origin(self, as_of: datetime, after: Sequence[str]) -> dict[str, str]:
         earlier_pulls = (self.table(name).notes().get("pull", name) for name in after)
         return {"pulled_at": as_of.isoformat(), "after": " ".join(earlier_pulls)}
 
-    def _own_ledger(self) -> DataFrame:
-        if self.ledger_table.exists():
-            return self.ledger_table.read()
-        return literal_table(self.spark, TABLES["ledger"])
-
     def _own_cells(self, names: Collection[str]) -> DataFrame:
         """One scan over all these lists. Each file lies two folders below its list's name."""
         if not names:
@@ -149,7 +181,11 @@ class ListStore:
         return archived
 
     def _path(self, area: str, name: str) -> str:
+        return f"{self.root}/{area}/{self._valid(name)}"
+
+    @staticmethod
+    def _valid(name: str) -> str:
         try:
-            return f"{self.root}/{area}/{list_name(name)}"
+            return list_name(name)
         except (TypeError, ValueError) as error:
             raise InvalidSetting(f"invalid list name {name!r}: {error}") from None

@@ -1,27 +1,43 @@
-"""Replacing a published result without ever exposing a half-written one."""
+"""Replacing a published result without exposing a half-written one or losing a rival's change."""
 
 from __future__ import annotations
 
 import json
+import logging
+import random
 import re
+import time
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from muster.errors import NotPublished
+from muster.errors import NotPublished, WriteConflict
 from muster.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED.json"
+_ATTEMPTS = 12
+
+
+class Version(NamedTuple):
+    """A complete version, with what its writer noted about it."""
+
+    number: int
+    path: str
+    notes: dict[str, str]
 
 
 class Snapshots:
     """A folder of numbered versions, of which the newest complete one counts.
 
-    A version is complete once its marker file exists, and the marker is written last. A failed
-    write therefore leaves the earlier version in force, and a table can be rewritten from
-    itself. Replaced versions stay on disk for the owner's retention rule; see ``superseded``.
-    One writer at a time is assumed.
+    A writer claims a number, fills that version and then creates its marker file. A failed write
+    therefore leaves the earlier version in force and holds up nobody, and a table can be rewritten
+    from itself. Writers may overlap, and need to share nothing but the folder. Replaced versions
+    stay on disk for the owner's retention rule; see ``superseded``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,46 +45,78 @@ class Snapshots:
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
 
+    def newest(self) -> Version | None:
+        """The version in force, if there is one."""
+        for number in reversed(self._numbers()):
+            marker = _marker(number)
+            if self._folder.has(marker) and (notes := self._folder.read_text(marker)):
+                return Version(number, f"{self.path}/{_name(number)}", json.loads(notes))
+        return None
+
+    def current(self) -> Version:
+        """The version in force, or else ``NotPublished``."""
+        if version := self.newest():
+            return version
+        raise NotPublished(f"nothing has been published at {self.path}")
+
+    def number(self) -> int:
+        """The number of the version in force, or 0."""
+        return version.number if (version := self.newest()) else 0
+
     def exists(self) -> bool:
         """Whether a complete version has been published."""
-        return self._newest_complete() is not None
+        return self.newest() is not None
 
     def location(self) -> str:
         """The path of the version in force."""
-        return f"{self.path}/{self._current()}"
+        return self.current().path
 
     def notes(self) -> dict[str, str]:
         """What the writer noted about the version in force."""
-        return self._notes(self._current())
+        return self.current().notes
 
     def superseded(self) -> list[str]:
         """The paths of earlier versions and failed attempts, which no new reader will open."""
-        current = self._current()
-        return [f"{self.path}/{version}" for version in self._versions() if version < current]
+        current = _name(self.current().number)
+        versions = (name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name))
+        return [f"{self.path}/{version}" for version in versions if version < current]
 
-    def publish(self, write: Callable[[str], None], notes: Mapping[str, str] | None = None) -> str:
-        """Let ``write`` fill a new version's path, put that version in force and return it."""
-        versions = self._versions()
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
-        write(f"{self.path}/{version}")
-        self._folder.write_text(f"{version}/{_MARKER}", json.dumps(dict(notes or {})))
-        return f"{self.path}/{version}"
-
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
-
-    def _newest_complete(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((name for name in newest_first if self._folder.has(f"{name}/{_MARKER}")), None)
-
-    def _current(self) -> str:
-        version = self._newest_complete()
-        if version is None:
-            raise NotPublished(f"nothing has been published at {self.path}")
-        return version
-
-    def _notes(self, version: str) -> dict[str, str]:
-        return json.loads(self._folder.read_text(f"{version}/{_MARKER}"))
+    def publish(
+        self,
+        write: Callable[[str], None],
+        notes: Mapping[str, str] | None = None,
+        based_on: int | None = None,
+    ) -> str:
+        """Let ``write`` fill a new version's path, put that version in force and return it.
+
+        Of overlapping writes, the one that began last prevails. A write that is derived from the
+        version number ``based_on`` raises ``WriteConflict`` rather than hide a later version, and
+        makes unfinished writes that it would hide raise it.
+        """
+        number = max(self._numbers(), default=0) + 1
+        while not self._folder.create(f"_{_name(number)}.claim"):
+            number += 1
+        path = f"{self.path}/{_name(number)}"
+        try:
+            write(path)
+        except AnalysisException:
+            # Spark refuses a folder in which a rival has already left its cancellation.
+            if not self._folder.has(_marker(number)):
+                raise
+        is_clear = based_on is None or self._cancel_rivals(based_on, number)
+        if not (is_clear and self._folder.create(_marker(number), json.dumps(dict(notes or {})))):
+            raise WriteConflict(f"another writer changed {self.path} meanwhile; write again")
+        return path
+
+    def _cancel_rivals(self, based_on: int, own: int) -> bool:
+        """Give the versions in between an empty marker, and tell whether none was faster."""
+        for number in range(based_on + 1, own):
+            self._folder.create(_marker(number))
+        return self.number() == based_on
+
+    def _numbers(self) -> list[int]:
+        found = (re.fullmatch(r"_?v(\d{8})(\.claim)?", name) for name in self._folder.names())
+        return sorted({int(match[1]) for match in found if match})
 
 
 class StoredTable(Snapshots):
@@ -79,14 +127,59 @@ class StoredTable(Snapshots):
         rows: DataFrame,
         notes: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        based_on: int | None = None,
     ) -> DataFrame:
         """Replace the table by ``rows`` and return them as stored."""
         writer = rows.write.partitionBy(*partition_by).option("compression", "zstd")
-        path = self.publish(writer.parquet, {**(notes or {}), "schema": rows.schema.json()})
+        notes = {**(notes or {}), "schema": rows.schema.json()}
+        path = self.publish(writer.parquet, notes, based_on)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read(self) -> DataFrame:
-        """The version in force, with the schema it was written with."""
-        version = self._current()
-        schema = StructType.fromJson(json.loads(self._notes(version)["schema"]))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{version}")
+    def read(self, version: Version | None = None) -> DataFrame:
+        """A version, by default the one in force, with the schema it was written with."""
+        version = version or self.current()
+        schema = StructType.fromJson(json.loads(version.notes["schema"]))
+        return self.spark.read.schema(schema).parquet(version.path)
+
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], empty: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the table by a ``change`` of its rows, keep its notes, and return it as stored.
+
+        If another writer gets in between, the change is made again on top of theirs. A table that
+        was never published counts as ``empty``, if that is given.
+        """
+
+        def attempt() -> DataFrame:
+            version = self.current() if empty is None else self.newest()
+            if version is None:
+                return self.write(change(empty), based_on=0)
+            return self.write(change(self.read(version)), version.notes, based_on=version.number)
+
+        return repeat_on_conflict(attempt)
+
+
+def published_under(spark: SparkSession, path: str) -> dict[str, Version]:
+    """The version in force of each subfolder of ``path`` that has one, by name."""
+    names = (name for name in Folder(spark, path).names() if name[0].isalnum())
+    versions = {name: Snapshots(spark, f"{path}/{name}").newest() for name in names}
+    return {name: version for name, version in versions.items() if version}
+
+
+def repeat_on_conflict[Result](attempt: Callable[[], Result]) -> Result:
+    """Call ``attempt`` until it gets past other writers, with random and growing pauses."""
+    for failures in range(1, _ATTEMPTS):
+        try:
+            return attempt()
+        except WriteConflict as conflict:
+            log.warning("%s", conflict)
+            time.sleep(random.uniform(0, 0.2 * failures))
+    return attempt()
+
+
+def _name(number: int) -> str:
+    return f"v{number:08d}"
+
+
+def _marker(number: int) -> str:
+    return f"{_name(number)}/{_MARKER}"

@@ -2,11 +2,15 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from muster import Sources
 from muster.sources.schemas import TABLES, ddl
@@ -152,3 +156,34 @@ def _bag(records):
 def write_json(path, value):
     path.write_text(json.dumps(value))
     return str(path)
+
+
+@contextmanager
+def meanwhile(action, early=False, at=""):
+    """Run ``action`` in the middle of the block's first Parquet write to a path that holds ``at``.
+
+    That is just after the files are written or, if ``early``, just before.
+    """
+    write, waiting = DataFrameWriter.parquet, [action]
+
+    def overlapped(writer, path, **options):
+        steps = [lambda: write(writer, path, **options)]
+        if at in path and waiting:
+            steps.insert(0 if early else 1, waiting.pop())
+        for step in steps:
+            step()
+
+    with patch.object(DataFrameWriter, "parquet", overlapped):
+        yield
+    assert not waiting, f"nothing was written to {at}"
+
+
+@contextmanager
+def interrupted(at=""):
+    """Stop the block as a crash would, once it has written files to a path that holds ``at``."""
+
+    def stop():
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError), meanwhile(stop, at=at):
+        yield

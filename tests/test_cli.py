@@ -1,6 +1,7 @@
 """An operator's day on the command line. All people and phones are made up."""
 
 import csv
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,34 @@ def test_import_pull_review_correct_and_export(muster, data, store, tmp_path):
         assert len(sent[0]) == 21
 
 
+def test_hold_approve_and_withdraw(muster, data, store, tmp_path):
+    spec = write_json(tmp_path / "pull.json", {"name": "week"})
+    shown = muster("pull", spec, *data, *store, *AS_OF, "--hold")
+    assert shown.index("Selected shifts") < shown.index("Coverage") < shown.index("get nobody")
+    assert "week" not in muster("ledger", *store)
+    assert "newest draft" in muster("approve", "week", *store, "--draft", "other", status=1)
+    assert "with 3 rows" in muster(*re.search("muster (approve .*)", shown)[1].split())
+    assert "week" in muster("ledger", *store)
+
+    export = ("export", "week", *data, *store, "--archive", str(tmp_path / "sent"))
+    muster(*export)
+    (tmp_path / "stop.csv").write_text("table_name,cell\nSTOP_1,1005550002\nSTOP_1,n/a\n")
+    muster("import-exclusions", str(tmp_path / "stop.csv"), *store)
+    assert "unknown" in muster("withdraw", *data, *store, "--exclusions", "STOP", status=1)
+    assert "too_short" in muster("withdraw", *data, *store, "--containing", "STOP")
+    muster(*export)
+    for folder, is_listed in (("sent", True), ("store", False)):
+        texts = [file.read_text() for file in (tmp_path / folder).rglob("*.csv")]
+        assert texts and ("+11005550002" in "".join(texts)) == is_listed
+
+
+def test_shifts_that_reach_nobody_are_shown_before_the_pull_stops(muster, data, store, tmp_path):
+    settings = {"name": "far", "filters": {"ak_id_in": 2}, "rules": {"radius": 1}}
+    shown = muster("pull", write_json(tmp_path / "far.json", settings), *data, *store, status=1)
+    assert "Request 2" in shown and "nobody is in range" in shown
+    assert len(pq.read_table(tmp_path / "store/reports/far/selected_shifts")) == 1
+
+
 def test_cascade_and_statewide(muster, data, store, tmp_path):
     pulls = [{"name": f"request{n}", "filters": {"req_id_in": n}} for n in (2, 1)]
     specs = write_json(tmp_path / "cascade.json", pulls)

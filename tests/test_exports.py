@@ -6,16 +6,17 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from muster import InvalidSetting, ListStore, Pull, PullSpec
+from muster import InvalidSetting, ListStore, Pull, PullSpec, WriteConflict
 from muster.jobs import lists
 from muster.plans import exports
 from muster.plans.sending_order import in_sending_order
-from muster.storage.csv_files import header_bytes, record_bytes
-from tests.support import NOW, frame, rows, sources_of, sql_rows, town
+from muster.storage.csv_files import header_bytes, record_bytes, write_csv
+from tests.support import NOW, frame, rows, sources_of, sql_rows, town, write_tables
 
 SCHEMA = "table_name string, city1 string, note string"
 COLUMNS = ["table_name", "city1", "note"]
@@ -72,10 +73,46 @@ def test_only_a_complete_new_export_takes_the_place_of_the_old_one(spark, tmp_pa
 
     assert rows(export("New"), "city1") == [("New",)]
     assert [records(file) for file in files(folder)] == [[("a", "New", "")]]
-    assert [records(file) for file in files(tmp_path / "_superseded")] == [[("a", "Old", "")]]
+    archived = files(tmp_path / "export_superseded")
+    assert [records(file) for file in archived] == [[("a", "Old", "")]]
     assert (folder / "theirs.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("archive", ["elsewhere", None])
+def test_a_rerun_leaves_nothing_old_anywhere_in_the_output_folder(spark, tmp_path, archive):
+    output, named = tmp_path / "out", archive and str(tmp_path / archive)
+    for city in ("Old", "New"):
+        data = write_tables(tmp_path / city, past_lists=[{"table_name": "a", "city1": city}])
+        lists.export_by_city(spark, data, str(output), named)
+    assert [file.parent.name for file in files(output)] == ["city=New"]
+    assert [file.parent.name for file in files(tmp_path / (archive or "out_superseded"))] == [
+        "city=Old"
+    ]
+
+
+@pytest.mark.parametrize("archive", ["{0}/out", "file://{0}/out/old/", "{0}/in/../out/old"])
+def test_an_archive_inside_the_output_folder_is_refused(spark, tmp_path, archive):
+    data = write_tables(tmp_path / "in")
+    with pytest.raises(InvalidSetting, match="outside"):
+        lists.export_by_city(spark, data, f"{tmp_path}/out", archive.format(tmp_path))
+    assert not (tmp_path / "out").exists()
+
+
+def test_of_two_overlapping_exports_one_fails_and_leaves_no_file(spark, tmp_path):
+    def export(city):
+        table = frame(spark, SCHEMA, [("a", city)])
+        exports.export_by_city(table, str(tmp_path / "export"), COLUMNS)
+
+    def overtaken(*arguments):
+        write_csv(*arguments)
+        with patch("muster.storage.csv_files.write_csv", write_csv):
+            export("Fast")
+
+    with patch("muster.storage.csv_files.write_csv", overtaken), pytest.raises(WriteConflict):
+        export("Slow")
+    assert [file.parent.name for file in files(tmp_path / "export")] == ["city=Fast"]
+
+
 def test_a_list_and_all_its_exports_interleave_its_shifts_without_broadcasts(strained, tmp_path):
     tables = town({person: {person % 4: 1} for person in range(400)}, dict.fromkeys(range(4), 9))
     for shift in tables["shifts"]:

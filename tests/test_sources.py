@@ -1,6 +1,7 @@
 """Reading, validating and importing. The faulty rows and phones are made up."""
 
 import csv
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,10 +69,23 @@ def test_a_large_delivery_is_split_unless_a_field_has_a_line_break(spark, tmp_pa
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     delivered = read_large_csv(session, str(tmp_path), DELIVERY)
-    assert rows(delivered) == sorted(records)
+    assert rows(delivered, *DELIVERY) == sorted(records)
     assert (len(set(rows(delivered, F.spark_partition_id()))) > 1) == is_split
 
 
+def test_a_line_break_keeps_only_its_own_file_from_being_split(spark, tmp_path):
+    cells = {"plain one.csv": "1005550100", "broken, 100%.csv": "one\na,two", "quoted.csv": "a,b"}
+    for name, cell in cells.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([list(DELIVERY), *[(name, cell)] * 900])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    delivered = read_large_csv(session, str(tmp_path), DELIVERY)
+    assert rows(delivered, *DELIVERY) == sorted([*cells.items()] * 900)
+    tasks = Counter(name for name, _ in set(rows(delivered, "table_name", F.spark_partition_id())))
+    assert [tasks[name] > 1 for name in cells] == [True, False, True]
+
+
 def test_a_delivery_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("cell,table_name\n1005550100,a\n")
     table = ExclusionTable(spark, str(tmp_path / "table"))
