@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions import ids
@@ -57,11 +57,15 @@ def phone_owners(accounts: DataFrame, phones: DataFrame) -> DataFrame:
     return spread_join(cells, accounts.withColumnRenamed("id", "actionkit_id"), ["actionkit_id"])
 
 
+def newest_first() -> list[Column]:
+    """The order in which the owners of a phone have a claim to it."""
+    return [F.desc_nulls_last("created_at"), F.desc("actionkit_id")]
+
+
 def phone_holders(owners: DataFrame) -> DataFrame:
     """One audience row per phone: the newest of its ``owners``."""
-    newest_first = [F.desc_nulls_last("created_at"), F.desc("actionkit_id")]
     return (
-        first_per_group(owners, ["phone"], newest_first)
+        first_per_group(owners, ["phone"], newest_first())
         .withColumn("external_id", ids.external_id(ids.ACCOUNT, "actionkit_id"))
         .select(*AUDIENCE)
     )

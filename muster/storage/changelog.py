@@ -26,8 +26,8 @@ class ChangeLog:
     batches are merged, every so many of those merges again, and so on. A row is thus rewritten,
     and the folders to read grow, only with the logarithm of the number of batches. A batch
     counts only once it is complete, and writing it again replaces it, so a stream may replay its
-    last batch after a stop. Without ``keys`` the table is append-only. With a ``slicing`` by a key
-    column, some slots can be read without the others.
+    last batch after a stop. Without ``keys`` the table is append-only. With a ``slicing``, some
+    days can be read without the others.
     """
 
     def __init__(

@@ -2,48 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.operators.skew import shuffle_partitions
 from muster.session import literal_table
 from muster.sources.schemas import Schema, ddl
 from muster.storage.folders import Folder
 from muster.storage.snapshots import StoredTable
 
-FOLDERS_SETTING = "spark.muster.keyFolders"
-_DEFAULT_FOLDERS = 16
-_KEY_SLOTS = 1 << 14
 # Days this far apart share a folder, so that mistyped dates cannot make countless folders.
 _DAY_FOLDERS = 64
+_MIN_FOLDER_ROWS = 100
 _SLOT, _FOLDER = "_slot", "slice"
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Gives each row a *slot*: the day of ``column``, or else one of 16,384 hashes of it.
-
-    Slots are dealt out over folders and sorted within them. A reader opens only the folders of
-    the slots that it wants, and keeps only their rows. The number of folders for keys is the
-    setting ``spark.muster.keyFolders``, which may change between writes.
-    """
+    """Gives each row a *slot*, the day of ``column``. A reader opens only its days' folders."""
 
     column: str
-    by_day: bool = False
 
     def slots_of(self, rows: DataFrame) -> set[int]:
         """The slots in which ``rows`` would lie."""
         return {slot for (slot,) in rows.select(self._slot()).dropna().distinct().collect()}
 
-    def write(self, table: StoredTable, rows: DataFrame, **notes: str) -> None:
+    def write(self, table: StoredTable, rows: DataFrame) -> None:
         """Replace ``table`` by ``rows`` in this layout."""
-        chosen = int(table.spark.conf.get(FOLDERS_SETTING, str(_DEFAULT_FOLDERS)))
-        folders = _DAY_FOLDERS if self.by_day else chosen
-        placed = rows.withColumn(_SLOT, self._slot()).withColumn(_FOLDER, F.pmod(_SLOT, folders))
+        slot = self._slot()
+        placed = rows.withColumns({_SLOT: slot, _FOLDER: F.pmod(slot, _DAY_FOLDERS)})
         ordered = placed.hint("rebalance", _FOLDER).sortWithinPartitions(_FOLDER, _SLOT)
-        table.write(ordered, {**notes, "folders": str(folders)}, partition_by=[_FOLDER])
+        table.write(ordered, partition_by=[_FOLDER])
 
     def read(
         self,
@@ -53,38 +46,65 @@ class Slicing:
         slots: Collection[int] | None = None,
     ) -> DataFrame:
         """The columns ``schema`` of the rows of ``tables`` that lie in ``slots``, or of all."""
-        paths = [path for table in tables for path in _folders(table, slots)]
+        folders = range(_DAY_FOLDERS) if slots is None else {slot % _DAY_FOLDERS for slot in slots}
+        paths = [path for table in tables for path in _paths(spark, table.location(), folders)]
         if not paths:
             return literal_table(spark, schema)
         rows = spark.read.schema(ddl({**schema, _SLOT: "int"})).parquet(*paths)
-        if slots is not None and len(slots) < _KEY_SLOTS // 4:
+        if slots is not None:
             rows = rows.where(f"{_SLOT} IN ({', '.join(map(str, sorted(slots)))})")
         return rows.select(*schema)
 
     def _slot(self) -> Column:
-        if self.by_day:
-            return F.unix_date(F.col(self.column).cast("date"))
-        return F.pmod(F.xxhash64(self.column), _KEY_SLOTS).cast("int")
+        return F.unix_date(F.col(self.column).cast("date"))
 
 
 class Lookup:
-    """A table that stands still, stored once by ``key`` for the batches of a stream to consult."""
-
-    def __init__(self, path: str, rows: DataFrame, key: str):
-        self._table, self._slicing = StoredTable(rows.sparkSession, path), Slicing(key)
-        self._rows = rows
-
-    def near(self, keys: DataFrame) -> DataFrame:
-        """All rows whose key is in ``keys``, and the few others that share their slots."""
-        if not self._table.exists():
-            self._slicing.write(self._table, self._rows)
-        schema, slots = dict(self._rows.dtypes), self._slicing.slots_of(keys)
-        return self._slicing.read(self._table.spark, [self._table], schema, slots)
-
-
-def _folders(table: StoredTable, slots: Collection[int] | None) -> list[str]:
-    location, folders = table.location(), int(table.notes()["folders"])
-    slots = range(folders) if slots is None else slots
-    wanted = {f"{_FOLDER}={slot % folders}" for slot in slots}
-    present = Folder(table.spark, location).names()
-    return [f"{location}/{name}" for name in present if name in wanted]
+    """A table that stands still, stored by ``keys`` for the batches of a stream to consult.
+
+    ``build`` is called only if ``path`` does not hold this ``edition`` yet. The rows are dealt out
+    over twice as many folders as the square root of their number. A key opens one folder, so 100
+    keys read a twentieth of a million rows, and a six-hundredth of a billion.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        build: Callable[[], DataFrame],
+        edition: str = "",
+    ):
+        self._keys = list(keys)
+        whole, by_key = (StoredTable(spark, f"{path}/{part}") for part in ("whole", "by_key"))
+        stored = by_key.newest()
+        if not stored or stored.notes["edition"] != f"{edition} {whole.number()}":
+            rows = whole.write(build())
+            count = rows.count()
+            folders = max(min(2 * math.isqrt(count), count // _MIN_FOLDER_ROWS), 1)
+            dealt = rows.withColumn(_FOLDER, self._folder(folders))
+            notes = {"edition": f"{edition} {whole.number()}", "folders": str(folders)}
+            by_key.write(dealt.repartition(shuffle_partitions(spark), _FOLDER), notes, [_FOLDER])
+        self.rows, self._by_key = whole.read(), by_key.current()
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """All rows whose keys are in ``batch``, and some others.
+
+        A batch that would open most of the folders gets the table in its few large files instead.
+        """
+        spark, folders = batch.sparkSession, int(self._by_key.notes["folders"])
+        touched = batch.dropna(subset=self._keys).select(self._folder(folders)).distinct()
+        wanted = [folder for (folder,) in touched.collect()]
+        if 2 * len(wanted) > folders:
+            return self.rows
+        if paths := _paths(spark, self._by_key.path, wanted):
+            return spark.read.schema(self.rows.schema).parquet(*paths)
+        return self.rows.limit(0)
+
+    def _folder(self, folders: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), folders)
+
+
+def _paths(spark: SparkSession, location: str, folders: Collection[int]) -> list[str]:
+    names = filter(Folder(spark, location).has, (f"{_FOLDER}={folder}" for folder in folders))
+    return [f"{location}/{name}" for name in names]

@@ -2,6 +2,6 @@
 
 Contacts arrive up to weeks late and files are delivered again, and neither may change a result.
 The jobs therefore set no watermark and keep a small state for every key they have seen. That state
-lies in RocksDB, off the executors' heap. The tables that a batch consults are stored by key or by
-day, so that it reads only the parts that it touches.
+lies in RocksDB, off the executors' heap. The other tables that a batch consults are stored by key
+or by day, so that it reads only the parts that it touches.
 """

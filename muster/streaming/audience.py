@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +15,30 @@ from muster.functions.support import SUPPORTIVE_SCORES
 from muster.operators import audiences
 from muster.operators.matching import nearest_open_shift, reach
 from muster.operators.shifts import shift_catalog
-from muster.operators.skew import spread_join
+from muster.operators.skew import first_per_group, number_rows, spread_join
 from muster.session import concurrently
 from muster.settings import DEFAULT_RADIUS
 from muster.sources.schemas import AUDIENCE
 from muster.sources.tables import Sources
 from muster.storage.changelog import DELETED, ChangeLog
-from muster.storage.scratch import materialize, passing_tables, scratch_path
-from muster.storage.sliced import Lookup, Slicing
-from muster.streaming.job import StreamJob, each_update
+from muster.storage.scratch import materialize, passing_tables
+from muster.storage.sliced import Lookup
+from muster.streaming.job import Relay, StreamJob, each_update
 
 # A new account is offered shifts that start within this many hours.
 INVITATION_HOURS = 14 * 24
 
 _BEFORE_ANY_CONTACT = -1
-_STANDING = {"actionkit_id": "bigint", "welcoming": "boolean", "turned": "boolean"}
-# A phone has one seat for its account, where ``voter`` is null, and one for each voter row.
-_SEAT = {
-    **AUDIENCE,
-    "voter": f"struct<{', '.join(f'{name}: {kind}' for name, kind in AUDIENCE.items())}>",
+# A phone's accounts sit, newest first, on benches with one seat for each bit of a bigint.
+_SEATS = 64
+_BENCH = ["phone", "bench"]
+_VERDICT = {"phone": "bigint", "bench": "bigint", "seat": "int", "welcoming": "boolean"}
+_INVITATION = {
+    "external_id": "string",
+    "phone": "bigint",
+    "event_id": "bigint",
+    "starts_at": "timestamp_ntz",
+    "distance": "double",
 }
 
 
@@ -46,95 +51,116 @@ def maintain_audience(
     """Keep a table equal to ``audiences.supporters`` over the contacts that have arrived.
 
     ``sources`` gives the accounts and phones, which are taken as fixed and stored by key once. The
-    table starts with every account welcome. A batch rewrites only the phones of accounts whose
-    standing it changes, and adds its voters.
+    table starts with every account welcome. The first query adds a batch's voters and finds the
+    seats of its accounts. The second keeps, in Spark's state, two bits per seat: whether the
+    account was ever contacted, and ever welcoming. So no batch reads what earlier ones wrote, and
+    a placeholder phone on a third of all accounts is many small keys instead of a large one.
     """
-    spark, accounts, phones = sources.spark, sources.accounts, sources.phones
-    by_account = Slicing("actionkit_id")
-    standing = ChangeLog(spark, f"{path}/standing", _STANDING, ["actionkit_id"], by_account)
-    seats = ChangeLog(spark, f"{path}/audience", _SEAT, ["phone", "voter"])
-    owners = audiences.phone_owners(accounts, phones)
-    owners_of_phone = Lookup(f"{path}/owners", owners, "phone")
-    cells_of_account, cells_of_voter = (
-        Lookup(f"{path}/cells_by_{owner}", audiences.best_cells(phones, owner), owner)
-        for owner in ("actionkit_id", "person_id")
-    )
-
-    def account_seats(holders: DataFrame) -> DataFrame:
-        return holders.withColumns({"voter": F.lit(None), DELETED: F.col("external_id").isNull()})
+    spark = sources.spark
 
-    def changed_holders(batch: DataFrame, batch_id: int, keep: Callable) -> DataFrame:
-        known = standing.read(batch_id, by_account.slots_of(batch))
-        turned = standing.apply(_standing_changes(batch, known), batch_id).where("turned")
-        cells = cells_of_account.near(turned).join(turned, "actionkit_id")
-        affected = keep(cells.select("phone").distinct(), "phones")
-        rivals = keep(spread_join(owners_of_phone.near(affected), affected, ["phone"]), "owners")
-        welcome = audiences.welcoming(rivals, standing.read(slots=by_account.slots_of(rivals)))
-        return account_seats(affected.join(audiences.phone_holders(welcome), "phone", "left"))
+    def seating() -> tuple[Lookup, Lookup]:
+        owners = Lookup(spark, f"{path}/benches", _BENCH, partial(_seated_owners, sources))
+        seats = partial(owners.rows.select, "actionkit_id", *_BENCH, "seat")
+        return owners, Lookup(spark, f"{path}/seats", ["actionkit_id"], seats)
 
-    def new_voters(batch: DataFrame) -> DataFrame:
-        voters = audiences.voters(batch, cells_of_voter.near(batch), voter_scores)
-        return voters.withColumns({"voter": F.struct(*AUDIENCE), DELETED: F.lit(False)})
+    def voter_cells() -> DataFrame:
+        return audiences.best_cells(sources.phones, "person_id").distinct()
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with passing_tables(spark) as keep:
-            holders, voters = concurrently(
-                spark, lambda: changed_holders(batch, batch_id, keep), lambda: new_voters(batch)
-            )
-            seats.apply(voters.unionByName(holders), batch_id)
+    (owners_on_bench, seats_of_account), cells_of_voter = concurrently(
+        spark, seating, partial(Lookup, spark, f"{path}/cells", ["person_id"], voter_cells)
+    )
+    voters = ChangeLog(spark, f"{path}/voters", AUDIENCE, list(AUDIENCE))
+    leaders = ChangeLog(spark, f"{path}/accounts", {**AUDIENCE, "bench": "bigint"}, _BENCH)
+    verdicts = Relay(spark, f"{path}/verdicts", _VERDICT)
 
-    if not seats.has(_BEFORE_ANY_CONTACT):
-        seats.apply(account_seats(audiences.phone_holders(owners)), _BEFORE_ANY_CONTACT)
-    writers = {"audience": each_update(contacts, update)}
-    return StreamJob(spark, path, writers, lambda: seats.read().select(*AUDIENCE))
+    def hear(batch: DataFrame, batch_id: int) -> None:
+        def add_voters() -> None:
+            cells = cells_of_voter.near(batch.where("actionkit_id IS NULL"))
+            voters.apply(audiences.voters(batch, cells, voter_scores), batch_id)
 
+        def pass_on() -> None:
+            seats = seats_of_account.near(batch)
+            verdicts.send(seats.join(audiences.account_standing(batch), "actionkit_id"))
 
-def _standing_changes(contacts: DataFrame, known: DataFrame) -> DataFrame:
-    """The accounts heard from for the first time or welcoming for the first time.
+        concurrently(spark, add_voters, pass_on)
 
-    ``turned`` marks those that thereby leave or rejoin the audience.
-    """
-    earlier = known.selectExpr("actionkit_id", "welcoming AS earlier")
-    return (
-        audiences.account_standing(contacts)
-        .join(earlier, "actionkit_id", "left")
-        .where("earlier IS NULL OR (welcoming AND NOT earlier)")
-        .withColumn("turned", F.expr("welcoming <> coalesce(earlier, true)"))
+    def reseat(batch: DataFrame, batch_id: int) -> None:
+        with passing_tables(spark) as keep:
+            benches = keep(batch, "benches")
+            rivals = owners_on_bench.near(benches).join(benches, _BENCH)
+            judged = rivals.withColumn(DELETED, F.getbit("refusing", "seat") == 1)
+            leaders.apply(first_per_group(judged, _BENCH, [DELETED, "seat"]), batch_id)
+
+    def read() -> DataFrame:
+        holders = first_per_group(leaders.read(), ["phone"], ["bench"])
+        return holders.select(*AUDIENCE).unionByName(voters.read())
+
+    if not leaders.has(_BEFORE_ANY_CONTACT):
+        leaders.apply(owners_on_bench.rows.where("seat = 0"), _BEFORE_ANY_CONTACT)
+    writers = {
+        "contacts": each_update(contacts, hear),
+        "benches": each_update(_refusing_seats(verdicts.arrivals), reseat),
+    }
+    return StreamJob(spark, path, writers, read, chained=True)
+
+
+def _seated_owners(sources: Sources) -> DataFrame:
+    """Each account's audience row for each of its best cells, with its ``bench`` and ``seat``."""
+    owners = materialize(audiences.phone_owners(sources.accounts, sources.phones), "owners")
+    return number_rows(owners, ["phone"], audiences.newest_first(), "place").select(
+        ids.external_id(ids.ACCOUNT, "actionkit_id").alias("external_id"),
+        *list(AUDIENCE)[1:],
+        "actionkit_id",
+        F.expr(f"(place - 1) div {_SEATS} AS bench"),
+        F.expr(f"int((place - 1) % {_SEATS}) AS seat"),
     )
 
 
+def _refusing_seats(verdicts: DataFrame) -> DataFrame:
+    """Per bench on which someone ever said no, the bits of those who are still ``refusing``."""
+    bit, welcoming = F.expr("shiftleft(1L, seat)"), F.col("welcoming")
+    said_no, said_yes = (F.bit_or(F.when(was, bit).otherwise(0)) for was in (~welcoming, welcoming))
+    benches = verdicts.groupBy(_BENCH).agg(said_no.alias("said_no"), said_yes.alias("said_yes"))
+    return benches.where("said_no <> 0").selectExpr(*_BENCH, "said_no & ~said_yes AS refusing")
+
+
 def invite_new_accounts(
-    accounts: DataFrame, sources: Sources, path: str, radius: int = DEFAULT_RADIUS
+    accounts: DataFrame,
+    sources: Sources,
+    path: str,
+    radius: int = DEFAULT_RADIUS,
+    edition: str = "",
 ) -> StreamJob:
-    """Give each arriving account that has a best cell its nearest open shift of the next days."""
-    schema = {
-        "external_id": "string",
-        "phone": "bigint",
-        "event_id": "bigint",
-        "starts_at": "timestamp_ntz",
-        "distance": "double",
-    }
+    """Give each arriving account that has a best cell its nearest open shift of the next days.
+
+    Phones are stored by account and offers by ZIP, so that a batch reads only its own. A job that
+    is started with another ``edition`` or ``radius`` prepares both anew from ``sources``.
+    """
     spark = sources.spark
-    invitations = ChangeLog(spark, f"{path}/invitations", schema, ["external_id"])
-    owned = audiences.best_cells(sources.phones, "actionkit_id").toDF("id", "phone")
-    lowest = owned.groupBy("id").agg(F.min("phone").alias("phone"))
-    # Like the offers, the phones are prepared anew whenever the job is started.
-    cells = Lookup(scratch_path(spark, "cells"), lowest, "id")
-
-    @cache
-    def offers() -> DataFrame:
+    invitations = ChangeLog(spark, f"{path}/invitations", _INVITATION, ["external_id"])
+
+    def lowest_cells() -> DataFrame:
+        owned = audiences.best_cells(sources.phones, "actionkit_id").toDF("id", "phone")
+        return owned.groupBy("id").agg(F.min("phone").alias("phone"))
+
+    def best_offers() -> DataFrame:
         """Per ZIP, the best open shift of each start time: no other can be anyone's nearest."""
         nearby = reach(shift_catalog(sources).where(is_open()), sources.zip_pairs, radius)
         best = nearest_open_shift(nearby, ["zip", "starts_at"])
-        return materialize(best.select("zip", "event_id", "starts_at", "distance"), "offers")
+        return best.select("zip", "event_id", "starts_at", "distance")
+
+    cells, offers = concurrently(
+        spark,
+        partial(Lookup, spark, f"{path}/cells", ["id"], lowest_cells, edition),
+        partial(Lookup, spark, f"{path}/offers", ["zip"], best_offers, f"{edition} {radius}"),
+    )
 
     def invite(batch: DataFrame, batch_id: int) -> None:
         created_at, starts_at = F.col("created_at"), F.col("starts_at")
-        options = spread_join(batch.select("id", "zip", "created_at"), offers(), ["zip"]).where(
-            (starts_at > created_at) & (starts_at <= created_at + hours(INVITATION_HOURS))
-        )
+        options = spread_join(batch.select("id", "zip", "created_at"), offers.near(batch), ["zip"])
+        is_soon = (starts_at > created_at) & (starts_at <= created_at + hours(INVITATION_HOURS))
         invited = (
-            nearest_open_shift(options, ["id"])
+            nearest_open_shift(options.where(is_soon), ["id"])
             .join(cells.near(batch), "id")
             .withColumn("external_id", ids.external_id(ids.ACCOUNT, "id"))
         )

@@ -31,6 +31,7 @@ def stream_job(
     """Build the job ``name`` at ``path``.
 
     ``arriving`` opens a table as a stream, and ``sources`` has the tables that stand still.
+    Invitations are made from the shifts and phones as they were when ``as_of`` was first given.
     """
     match name:
         case "contact_ingest":
@@ -42,7 +43,8 @@ def stream_job(
         case "supporter_audience":
             return audience.maintain_audience(arriving("contacts"), sources, path)
         case "new_account_invites":
-            return audience.invite_new_accounts(arriving("accounts"), sources, path)
+            accounts = arriving("accounts")
+            return audience.invite_new_accounts(accounts, sources, path, edition=as_of.isoformat())
         case "suppression_table":
             return texts.maintain_suppression(arriving("past_lists"), sources.ledger, path, as_of)
         case "ask_cap_alerts":

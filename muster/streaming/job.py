@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from muster.session import STATE_STORE_SETTINGS, defaults
+from muster.sources.schemas import Schema, ddl
+from muster.storage.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,7 @@ class StreamJob:
         writers: The job's queries by name.
         read: Returns the table as it is stored now.
         reports: Further tables that the job keeps, by name.
+        chained: Whether each query feeds the next through a ``Relay``.
     """
 
     spark: SparkSession
@@ -30,27 +34,50 @@ class StreamJob:
     writers: Mapping[str, DataStreamWriter]
     read: Callable[[], DataFrame]
     reports: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    chained: bool = False
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the queries with a Spark trigger, such as ``processingTime='1 minute'``."""
-        checkpoints = f"{self.path}/checkpoints"
-        with defaults(self.spark, STATE_STORE_SETTINGS):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in self.writers.items()
-            ]
+        return self._start(self.writers, trigger)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        for together in zip(self.writers) if self.chained else [self.writers]:
+            queries = self._start(together, {"availableNow": True})
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.read()
 
+    def _start(self, names: Iterable[str], trigger: Mapping) -> list[StreamingQuery]:
+        checkpoints = {name: f"{self.path}/checkpoints/{name}" for name in names}
+        with defaults(self.spark, STATE_STORE_SETTINGS):
+            return [
+                self.writers[name].trigger(**trigger).start(checkpointLocation=checkpoint)
+                for name, checkpoint in checkpoints.items()
+            ]
+
+
+class Relay:
+    """A folder that hands rows from one query to the next, which keeps its state by other keys.
+
+    Spark allows an updating query only one aggregation. Each file is read once. A batch that is
+    replayed after a stop sends its rows again, so the receiver must not mind repeats.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        Folder(spark, path).make()
+        self._path, self._schema = path, schema
+        self.arrivals = spark.readStream.schema(ddl(schema)).parquet(path)
+
+    def send(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the stream of ``arrivals``."""
+        columns = (F.col(name).cast(kind) for name, kind in self._schema.items())
+        rows.select(*columns).write.mode("append").parquet(self._path)
+
 
 def each_update(changes: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that passes each batch's new and changed rows to ``handle``."""

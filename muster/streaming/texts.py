@@ -11,10 +11,10 @@ from muster.functions import ids
 from muster.functions.clock import hours
 from muster.functions.support import is_scored
 from muster.operators import exclusions
-from muster.operators.skew import group_window, spread_join
+from muster.operators.skew import SALT, group_window, shuffle_partitions, spread_join
 from muster.storage.changelog import DELETED, ChangeLog
 from muster.storage.sliced import Slicing
-from muster.streaming.job import StreamJob, each_update
+from muster.streaming.job import Relay, StreamJob, each_update
 
 # An answer follows a text if it comes within this many days of it.
 FOLLOW_UP_DAYS = 2
@@ -35,9 +35,13 @@ def maintain_suppression(
         .agg(F.max("event_date").alias("taken_until"))
     )
     latest_first = F.struct((-F.unix_date("taken_until")).alias("age"), "table_name", "taken_until")
+    # One list can be a third of a batch, so its rows meet copies of its ledger rows in many tasks.
+    pieces = shuffle_partitions(spark)
+    areas = areas.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
     claims = (
         exclusions.with_phone(list_rows)
-        .join(areas, "table_name")
+        .withColumn(SALT, F.pmod(F.hash("phone", "external_id"), pieces))
+        .join(areas, ["table_name", SALT])
         .groupBy("phone", "state")
         .agg(F.min(latest_first).alias("claim"))
         .select("phone", "state", "claim.taken_until", "claim.table_name")
@@ -59,14 +63,22 @@ def alert_on_ask_cap(
 ) -> StreamJob:
     """Keep one alert per ask that takes its phone above ``cap`` asks within seven days.
 
-    A late row can move an ask to an earlier time, so the alerts of every phone in a batch are
-    worked out afresh, and those that no longer hold are withdrawn.
+    The first query reduces the rows to the earliest time per phone and list, so that even a
+    placeholder phone passes on few. The second keeps those times per phone in Spark's state. A late
+    row can move an ask to an earlier time, so the alerts of every phone in a batch are worked out
+    afresh from its state, and those that no longer hold are withdrawn. No stored table is read.
     """
     spark, key = list_rows.sparkSession, ["phone", "table_name"]
     changed_asks = exclusions.asks(list_rows)
-    schema, by_phone = dict(changed_asks.dtypes), Slicing("phone")
-    asks = ChangeLog(spark, f"{path}/asks", schema, key, by_phone)
-    alerts = ChangeLog(spark, f"{path}/alerts", {**schema, "asks_in_week": "bigint"}, key, by_phone)
+    schema = dict(changed_asks.dtypes)
+    asks = Relay(spark, f"{path}/asks", schema)
+    alerts = ChangeLog(spark, f"{path}/alerts", {**schema, "asks_in_week": "bigint"}, key)
+    busy_phones = (
+        asks.arrivals.groupBy("phone")
+        .agg(F.collect_set(F.struct("table_name", "asked_at")).alias("times"))
+        .withColumn("lists", F.size(F.array_distinct("times.table_name")))
+        .where(F.col("lists") > cap)
+    )
     # A phone has at most one ask per list. The frame stops a microsecond short of a week.
     asks_in_week = F.expr(
         "count(*) OVER (PARTITION BY phone ORDER BY asked_at RANGE BETWEEN "
@@ -74,20 +86,23 @@ def alert_on_ask_cap(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = asks.apply(batch, batch_id).select("phone")
-        slots = by_phone.slots_of(touched)
-        raised = alerts.read(batch_id, slots).join(touched, "phone", "left_semi")
+        # Only an ask that has moved can have made an alert untrue.
+        has_moved = (F.size("times") > F.col("lists")).alias("has_moved")
         changes = (
-            asks.read(slots=slots)
-            .join(touched, "phone", "left_semi")
+            batch.select("phone", has_moved, F.inline("times"))
+            .groupBy(*key, "has_moved")
+            .agg(F.min("asked_at").alias("asked_at"))
             .withColumn("asks_in_week", asks_in_week)
             .withColumn(DELETED, F.col("asks_in_week") <= cap)
-            .join(raised.select(*key, F.lit(True).alias("was_raised")), key, "left")
-            .where(~F.col(DELETED) | F.col("was_raised"))
+            .where(~F.col(DELETED) | F.col("has_moved"))
         )
         alerts.apply(changes, batch_id)
 
-    return StreamJob(spark, path, {"alerts": each_update(changed_asks, update)}, alerts.read)
+    writers = {
+        "asks": each_update(changed_asks, lambda batch, _: asks.send(batch)),
+        "phones": each_update(busy_phones, update),
+    }
+    return StreamJob(spark, path, writers, alerts.read, chained=True)
 
 
 def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> StreamJob:
@@ -105,7 +120,7 @@ def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> St
         "support_int",
     )
     arrivals = texts.unionByName(answers.dropna(), allowMissingColumns=True)
-    by_day = Slicing("at", by_day=True)
+    by_day = Slicing("at")
     timeline = ChangeLog(spark, f"{path}/timeline", dict(arrivals.dtypes), slicing=by_day)
     matches = ChangeLog(
         spark,

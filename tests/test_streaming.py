@@ -1,13 +1,15 @@
 """Streams with late, repeated and replayed batches. All people and phones are made up."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameWriter
 
 from muster.session import STATE_STORE_SETTINGS
 from muster.sources.schemas import TABLES
@@ -25,7 +27,7 @@ class Feed:
     def __init__(self, spark, folder, name, **static_tables):
         self.spark, self.folder, self.name = spark, folder, name
         self.sources = sources_of(spark, **static_tables)
-        self.numbers = count()
+        self.numbers, self.as_of = count(), NOW
         for table in STREAMS[name]:
             (folder / table).mkdir()
 
@@ -33,7 +35,7 @@ class Feed:
         def arriving(table):
             return read_stream(self.spark, str(self.folder / table), table)
 
-        return stream_job(self.name, arriving, self.sources, str(self.folder / "job"), NOW)
+        return stream_job(self.name, arriving, self.sources, str(self.folder / "job"), self.as_of)
 
     def drop_off(self, **tables):
         for table, records in tables.items():
@@ -123,6 +125,29 @@ def test_a_phone_passes_between_accounts_as_their_standing_changes(spark, tmp_pa
     assert rows(feed.replay_last_batch(), "external_id") == list(zip(audience))
 
 
+def test_a_phone_on_hundreds_of_accounts_passes_down_them_and_back(either, tmp_path):
+    accounts = [{"id": number, "created_at": at(-number)} for number in range(200)]
+    phones = [(PHONE, number, None, 1) for number in range(200)]
+    feed = Feed(either, tmp_path, "supporter_audience", accounts=accounts, phones=phones)
+    refusals = [contact(number, score=5, account=number) for number in range(130)]
+    assert rows(feed.deliver(contacts=refusals), "external_id") == [("ak_130",)]
+    assert rows(feed.deliver(contacts=[contact(200, account=63)]), "external_id") == [("ak_63",)]
+
+
+def test_invitations_follow_the_shifts_only_under_a_new_edition(spark, tmp_path):
+    tables = town(dict.fromkeys((1, 2, 3), {1: 1, 2: 5}), {1: 1, 2: 1})
+    feed = Feed(spark, tmp_path, "new_account_invites", **tables)
+
+    def sign_up(number):
+        return feed.deliver(accounts=[{"id": number, "zip": f"home{number}", "created_at": NOW}])
+
+    sign_up(1)
+    feed.sources = sources_of(spark, **{**tables, "shifts": [shift(2)]})
+    sign_up(2)
+    feed.as_of = at(1)
+    assert rows(sign_up(3), "external_id", "event_id") == [("ak_1", 1), ("ak_2", 1), ("ak_3", 2)]
+
+
 def test_a_new_account_is_invited_once_within_two_weeks(spark, tmp_path):
     tables = town({1: {1: 1, 2: 5}, 2: {1: 1, 2: 5}, 3: {1: 1}}, {1: 1, 2: 1})
     tables["shifts"] = [shift(1, starts_at=at(336)), shift(2, starts_at=at(1))]
@@ -196,36 +221,47 @@ def test_a_batch_leaves_matches_alone_whose_answer_lies_on_a_day_it_does_not_rea
     assert rows(matched, "contact_id") == [(1,)]
 
 
-@pytest.mark.parametrize(
-    "name, table, bulk, single",
-    [
-        (
-            "supporter_audience",
-            "contacts",
-            [contact(n, account=n) for n in range(1, 200)],
-            contact(0, score=5, account=0),
-        ),
-        (
-            "ask_cap_alerts",
-            "past_lists",
-            [text(name, cell=f"+1{PHONE + n}") for name in "abc" for n in range(200)],
-            text("d"),
-        ),
-        ("text_followups", "contacts", [contact(n, -24 * n) for n in range(30)], contact(30, -700)),
-    ],
-    ids=["audience", "alerts", "followups"],
-)
-def test_one_row_reads_few_stored_files(spark, tmp_path, monkeypatch, name, table, bulk, single):
-    feed = Feed(spark, tmp_path, name, **town(dict.fromkeys(range(200), {}), {}))
-    feed.deliver(**{table: bulk})
-    stored, opened, read = set(tmp_path.glob("job/**/*.parquet")), set(), DataFrameReader.parquet
-
-    def watched(reader, *paths):
-        opened.update(file for path in paths for file in Path(path).rglob("*.parquet"))
-        return read(reader, *paths)
-
-    feed.drop_off(**{table: [single]})
-    monkeypatch.setattr(DataFrameReader, "parquet", watched)
-    for query in feed.job().start(availableNow=True):
-        query.awaitTermination()
-    assert 0 < len(opened & stored) <= len(stored) / 8
+def share_read_by(feed, **tables):
+    """The share of the job's stored bytes that lie in files which this delivery scans."""
+    stored = {file: file.stat().st_size for file in feed.folder.glob("job/**/*.parquet")}
+    scanned, write = set(), DataFrameWriter.parquet
+
+    def watched(writer, path):
+        scanned.update(Path(file.removeprefix("file://")) for file in writer._df.inputFiles())
+        write(writer, path)
+
+    feed.drop_off(**tables)
+    with patch.object(DataFrameWriter, "parquet", watched):
+        feed.job().catch_up()
+    return sum(stored.get(file, 0) for file in scanned) / sum(stored.values())
+
+
+def test_a_day_of_answers_reads_little_of_what_is_stored(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "text_followups")
+    feed.deliver(contacts=[contact(n, -24 * n) for n in range(30)])
+    assert 0 < share_read_by(feed, contacts=[contact(30, -700)]) <= 1 / 8
+
+
+def test_a_hundred_asks_read_nothing_that_is_stored(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "ask_cap_alerts")
+    feed.deliver(past_lists=[text(name, cell=str(PHONE + n)) for name in "ab" for n in range(900)])
+    assert share_read_by(feed, past_lists=[text("c", 1, str(PHONE + n)) for n in range(100)]) == 0
+    assert rows(feed.job().read()) == [(PHONE + n, "c", at(1), 3) for n in range(100)]
+
+
+def test_a_hundred_contacts_read_little_of_a_large_audience(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "supporter_audience", **town(dict.fromkeys(range(60_000), {}), {}))
+    feed.deliver(contacts=[contact(n, account=n) for n in range(30_000)])
+    refusals = [contact(n, score=5, account=n) for n in range(29_950, 30_050)]
+    assert 0 < share_read_by(feed, contacts=refusals) <= 1 / 7
+    assert feed.job().read().count() == 60_000 - 50
+
+
+def test_a_hundred_accounts_read_little_of_many_phones_and_offers(spark, tmp_path):
+    tables = town(dict.fromkeys(range(60_000), {1: 1}), {1: 1})
+    feed = Feed(spark, tmp_path, "new_account_invites", **tables)
+    feed.deliver()
+    accounts = [{"id": n, "zip": f"home{n}", "created_at": NOW} for n in range(100)]
+    folders = 2 * math.isqrt(60_000)
+    assert 0 < share_read_by(feed, accounts=accounts) <= len(accounts) / folders
+    assert feed.job().read().count() == 100
