@@ -1,8 +1,9 @@
 """Ready-made corpus jobs. Each applies one operator, with standing settings, to a whole table.
 
-``folder`` holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``embeddings``
-(vec_id, embedding) as Parquet. Vocabulary files come from the folder ``tokenizers``, or else from
-the one that ``TOKENIZER_DIR`` names.
+``folder`` holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``embeddings``
+(vec_id, embedding), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as Parquet.
+Vocabulary files come from the folder ``tokenizers``, or else from the one that ``TOKENIZER_DIR``
+names.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from muster.llm.near_duplicates import Similarity, near_duplicate_groups
 from muster.llm.neighbours import build_index, nearest_neighbours
 from muster.llm.packing import cut_pieces, place_pieces
 from muster.llm.repeats import remove_repeats
+from muster.llm.search import Bm25, build_term_index, search
 from muster.llm.sentence_pieces import encode_and_decode
 from muster.llm.token_counts import count_tokens
 from muster.llm.tokens import tokenizer_path
 from muster.llm.toxicity import fit_toxicity, score_toxicity
+from muster.llm.urls import ALLOW, BLOCK, Rule, filter_urls, host_and_path, longest_rule
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -29,6 +32,15 @@ END_ID = 2
 TOKEN_LIMIT = 512
 REPEAT_WORDS = 35
 SEARCH_RELAXATION = 3.0
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+# A page is thin if it has fewer characters than this outside its tags.
+THIN_PAGE = 300
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -100,5 +112,23 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to be checked for leaks."""
+    index = build_term_index(read_table(spark, folder, "documents"))
+    return search(index, read_table(spark, folder, "benchmark"), 20, Bm25(k1=12, b=25))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow each page's URL: by ``URL_RULES``, or else by its path template.
+
+    The templates learn from what the rules decide and, where none fits, from which pages are thin.
+    """
+    pages = read_table(spark, folder, "pages")
+    is_blocked = longest_rule(*host_and_path("url"), URL_RULES)["verdict"] == BLOCK
+    is_thin = F.length(F.regexp_replace("html", "<[^<>]*+>", "")) < THIN_PAGE
+    labels = pages.select("url", F.coalesce(is_blocked, is_thin).alias("bad"))
+    return filter_urls(pages.select("page_id", "url"), labels, URL_RULES).drop("url")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -1,4 +1,4 @@
-"""The results of three corpus jobs as brute-force DuckDB SQL, for small tables."""
+"""The results of some corpus jobs as brute-force DuckDB SQL, for small tables."""
 
 NEAR_DUPLICATES = r"""
 WITH RECURSIVE words AS (
@@ -79,3 +79,51 @@ SELECT doc_id, any_value(len(w)) AS n_words, count(place) AS n_base, min(place)
 FROM texts LEFT JOIN places USING (doc_id)
 GROUP BY doc_id
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY doc_id) AS size
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS total FROM postings
+), scores AS (
+    SELECT terms.item_id, postings.doc_id, sum(
+        floor(1000 * ln((2 * docs + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * size * docs) // total)))
+    )::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus
+    WHERE terms.item_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+# The columns of the URL verdicts that depend on the rules alone.
+FITTING_URL_RULES = """
+WITH rules(host, path) AS (
+    VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'),
+        ('net', '/fr/')
+), urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule
+FROM urls u LEFT JOIN rules r
+    ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY 1 = row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC)
+"""

@@ -71,6 +71,7 @@ def library_encoder(name):
 def sql_over_documents(folder, statement):
     """The column names and sorted rows of a DuckDB statement."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for name in ("documents", "benchmark", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], sorted(result.fetchall())

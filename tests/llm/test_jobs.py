@@ -28,8 +28,10 @@ def token_ids(sample_dir):
         (jobs.license_scan, sql.LICENSE_MARKERS),
         (jobs.near_duplicates, sql.NEAR_DUPLICATES),
         (jobs.repeated_passages, sql.REPEATED_PASSAGES),
+        (jobs.benchmark_matches, sql.BENCHMARK_MATCHES),
+        (jobs.url_verdicts, sql.FITTING_URL_RULES),
     ],
-    ids=["licenses", "near_duplicates", "repeats"],
+    ids=["licenses", "near_duplicates", "repeats", "search", "urls"],
 )
 def test_job_matches_its_sql(spark, sample_dir, job, statement):
     columns, expected = sql_over_documents(sample_dir, statement)
