@@ -140,14 +140,16 @@ def repair_conversations(
 
 
 def _repair_short(rows: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
+    # The windows can keep this partitioning, and then Spark leaves out the second shuffle.
+    diagnosed = _diagnosed(rows.repartition("conv_id"), part_turns, are_long=False)
     borders = {"enters": F.lit(edit_paths.START), "leaves": F.lit(_OPEN)}
-    return _repaired(_diagnosed(rows, part_turns, are_long=False).withColumns(borders), costs)
+    return _repaired(diagnosed.withColumns(borders), "conv_id", costs)
 
 
 def _repair_long(rows: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
     stored = materialize(rows, "long-turns")
     diagnosed = materialize(_diagnosed(stored, part_turns, are_long=True), "diagnosed-turns")
-    parts = _repaired(diagnosed.join(_borders(diagnosed, costs), "key").repartition("key"), costs)
+    parts = _repaired(diagnosed.join(_borders(diagnosed, costs), "key"), "key", costs)
     discard(stored, diagnosed)
     return parts
 
@@ -164,7 +166,7 @@ def _outline(rows: DataFrame, part_turns: int) -> DataFrame:
 def _diagnosed(rows: DataFrame, part_turns: int, are_long: bool) -> DataFrame:
     """Add each row's ``position``, ``part``, the ``key`` of that part, and its ``fault``.
 
-    Short conversations end up whole in one partition. Long ones may be numbered in slices.
+    Only if the conversations ``are_long`` can one of them, or of their lines, be a hot group.
     """
     alike = ["conv_id", "role", "text"]
     hot, hot_lines = (hot_groups(rows, keys) if are_long else {} for keys in (["conv_id"], alike))
@@ -195,8 +197,9 @@ def _borders(diagnosed: DataFrame, costs: Costs) -> DataFrame:
     return states.select(_key(F.col("part")).alias("key"), "enters", "leaves")
 
 
-def _repaired(rows: DataFrame, costs: Costs) -> DataFrame:
-    parts = map_batches(rows.sortWithinPartitions("key", "position"), _PARTS, _repair, costs)
+def _repaired(rows: DataFrame, gather_by: str, costs: Costs) -> DataFrame:
+    ordered = rows.repartition(gather_by).sortWithinPartitions("key", "position")
+    parts = map_batches(ordered, _PARTS, _repair, costs)
     return materialize(parts.withColumn("n_turns", F.size("turns")), "repaired-parts")
 
 

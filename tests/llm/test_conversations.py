@@ -17,6 +17,14 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 CHEAP_INSERTS = Costs(rerole=2, delete=2, insert=1, truncated=1)
 
 
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """A session in which small shuffles keep all their partitions, as large ones do."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def odd_conversations(count, longest=9, seed=1):
     lot = random.Random(seed)
     roles = ["user", "assistant"] * 4 + ["system", "system", "tool", "uncle", "User", "", None]
@@ -115,8 +123,8 @@ def test_audits_are_the_least_of_all_that_are_cheapest(spark, costs):
 
 @pytest.mark.parametrize("costs", [Costs(), CHEAP_INSERTS])
 @pytest.mark.parametrize("part_turns", [1, 4, 2048])
-def test_the_size_of_parts_changes_nothing(spark, costs, part_turns):
-    assert_as_by_hand(spark, odd_conversations(150, longest=14), costs, part_turns=part_turns)
+def test_the_size_of_parts_changes_nothing(scattered, costs, part_turns):
+    assert_as_by_hand(scattered, odd_conversations(150, longest=14), costs, part_turns=part_turns)
 
 
 def test_a_conversation_with_most_of_the_rows_is_repaired_in_parts(strained):
