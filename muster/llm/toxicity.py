@@ -4,24 +4,30 @@ The features are hashed words, their stems, and pairs of words that are adjacent
 feature has its own learning rate, and the L1 penalty leaves nearly all weights at exactly zero.
 While learning, features are scaled by their naive Bayes evidence (Wang and Manning, 2012), so that
 with few examples the weight goes to telling words rather than to merely frequent ones.
-Shards of the training sample are learned in parallel, and their weights are averaged.
+
+Support and evidence are counted over the whole sample. Then, in each round, all shards of it start
+from the same FTRL accumulators and learn their examples one by one. Their changes are merged, and
+the penalty applies to the merged state. Summing the changes overshoots where shards agree, and
+averaging them crawls where they do not, so the scale in between is chosen by the training loss.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import arrays
 from muster.llm.corpus import ids_and_texts, one_row_per_id, require, whole_text
-from muster.llm.tasks import map_groups, map_texts
+from muster.llm.tasks import map_batches, map_texts, short_lived_shuffles
 from muster.storage.scratch import discard, materialize, measures
 
 # Each family of features has its own range of hashes, so a long text's countless word pairs
@@ -37,6 +43,9 @@ _STEM_BYTES = (4, 5, 6)
 _SHORT_TEXT = 100
 # A feature's evidence is taken as if this many more texts, toxic at the usual rate, had it.
 _NEUTRAL_TEXTS = 4
+# Features are counted in ranges of this many bits, and merges are tried at this many scales.
+_RANGE_BITS = 18
+_MERGE_SCALES = 7
 _WORD_BYTES = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 
 
@@ -44,8 +53,10 @@ _WORD_BYTES = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr
 class Ftrl:
     """Training settings. A feature's rate is ``alpha / (beta + norm of its past gradients)``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, and a
-    task learns from about ``shard_bytes`` of their text.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids and read
+    whole. Of the features that several of them have, the ``max_features`` most telling may get a
+    weight. The examples are learned ``epochs`` times, in ``shards`` tasks side by side. None of
+    this depends on the size of the data, and the quality hardly depends on the number of shards.
     """
 
     alpha: float = 10.0
@@ -54,11 +65,12 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 12
     max_examples: int = 20_000
-    shard_bytes: int = 12 << 20
+    max_features: int = 1 << 16
+    shards: int = 4
 
     def __post_init__(self) -> None:
-        positive = (self.alpha, self.beta, self.epochs, self.max_examples, self.shard_bytes)
-        require(min(positive) > 0, "rates, epochs and sizes must be positive")
+        sizes = (self.epochs, self.max_examples, self.max_features, self.shards)
+        require(min(self.alpha, self.beta, *sizes) > 0, "rates, epochs and sizes must be positive")
         require(min(self.l1, self.l2) >= 0, "penalties must not be negative")
 
     def weights(self, z: np.ndarray, gradient_norm: np.ndarray) -> np.ndarray:
@@ -69,7 +81,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted ``features`` whose ``weights`` are not zero: 2**24 at most, usually hundreds."""
+    """The sorted ``features`` whose ``weights`` are not zero: usually about a hundred."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -92,20 +104,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) ->
     marked = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = materialize(
-        texts.join(F.broadcast(chosen.limit(settings.max_examples)), "doc_id"),
-        "toxicity-examples",
-        bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
-    )
-    size = measures(examples)
-    shards = max(math.ceil(size["bytes"] / settings.shard_bytes), 1)
-    sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    spread = sharded.repartitionById(shards, "shard")
-    learned = map_groups(spread, ["shard"], "feature long, vote double", _learn_shard, settings)
-    mixed = learned.groupBy("feature").agg(F.sum("vote").alias("vote")).toArrow().sort_by("feature")
-    discard(examples)
-    weights = mixed["vote"].to_numpy() / max(size["rows"], 1)
-    return ToxicityModel(mixed["feature"].to_numpy(), weights.astype(np.float32))
+    with short_lived_shuffles(docs.sparkSession):
+        sample = texts.join(F.broadcast(chosen.limit(settings.max_examples)), "doc_id")
+        examples = materialize(sample, "toxicity-examples", toxic=F.count_if(F.col("toxic") == 1))
+        features, evidence = _telling_features(examples, settings)
+        vectors = _example_vectors(examples, features, evidence)
+    weights = _learn(vectors, len(features), settings) * evidence if len(features) else evidence
+    discard(examples, vectors)
+    return ToxicityModel(features[weights != 0], weights[weights != 0].astype(np.float32))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -145,59 +151,123 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, features, np.where(features == _INTERCEPT, _INTERCEPT_VALUE, values)
 
 
-def _training_rows(examples: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The features that several examples have, and each example's places among them and values.
+def _telling_features(examples: DataFrame, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that may get a weight, and how far each alone moves the log odds.
 
-    Most word pairs occur in one example only. They could only be learned by heart.
+    Most word pairs occur in one example only, and could only be learned by heart. So tasks pack
+    their sightings by range of features, and only features that recur become rows.
     """
-    is_seen, is_shared = np.zeros((2, _INTERCEPT + 1), bool)
-    found = []
-    for some in arrays.text_slices(examples.to_batches()):
-        rows, features, values = _features(some["text"])
-        for start, stop in pairwise(arrays.offsets_of(np.bincount(rows))):
-            own = features[start:stop]
-            is_shared[own] = is_seen[own]
-            is_seen[own] = True
-            found.append((own.astype(np.int32), values[start:stop].astype(np.float32)))
-    shared = np.flatnonzero(is_shared).astype(np.int32)
-    for example, (features, values) in enumerate(found):
-        kept = is_shared[features]
-        found[example] = np.searchsorted(shared, features[kept]), values[kept]
-    return shared, found
-
-
-def _evidence(features: np.ndarray, rows: list[tuple], labels: np.ndarray) -> np.ndarray:
-    """How far each feature alone moves the log odds, in either direction; 1 for the intercept."""
-    texts = np.zeros((2, len(features)))
-    for (active, _), label in zip(rows, labels):
-        texts[label, active] += 1
-    usual = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    clean, toxic = np.log(texts / usual[:, None] + _NEUTRAL_TEXTS)
-    return np.where(features == _INTERCEPT, 1, np.abs(toxic - clean))
-
-
-def _learn_shard(examples: pa.Table, settings: Ftrl) -> list:
-    """The features that one shard gives a weight, and those weights times its size."""
-    features, rows = _training_rows(examples)
-    labels, by_id = examples["toxic"].to_numpy(), np.argsort(examples["doc_id"])
-    evidence = _evidence(features, rows, labels)
-    for active, x in rows:
-        x *= evidence[active]
-
-    z, gradient_norm = np.zeros((2, len(features)))
-    shuffler = np.random.default_rng(0)
-    for _ in range(settings.epochs):
-        for example in shuffler.permutation(by_id):
-            active, x = rows[example]
-            old_z, old_norm = z[active], gradient_norm[active]
-            weights = settings.weights(old_z, old_norm)
-            gradient = (_sigmoid((weights * x).sum()) - labels[example]) * x
-            gradient_norm[active] = norm = np.sqrt(old_norm * old_norm + gradient * gradient)
-            z[active] = old_z + gradient - (norm - old_norm) / settings.alpha * weights
+    size = measures(examples)
+    usual = np.array([[size["rows"] - size["toxic"] + 1], [size["toxic"] + 1]]) / (size["rows"] + 2)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for some in arrays.text_slices(batches):
+            rows, features, _ = _features(some["text"])
+            seen = np.sort((2 * features + some["toxic"].to_numpy()[rows]).astype(np.uint32))
+            starts = arrays.run_starts(ranges := seen >> _RANGE_BITS + 1)
+            yield [ranges[starts], arrays.binary_array(seen, np.append(starts, len(seen)))]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        packs = (row for batch in batches for row in batch.to_pylist())
+        for number, own in groupby(packs, itemgetter("range")):
+            first, counts = number << _RANGE_BITS, np.zeros(2 << _RANGE_BITS, np.int64)
+            for row in own:
+                np.add.at(counts, np.frombuffer(row["seen"], np.uint32) - 2 * first, 1)
+            recurring = np.flatnonzero(counts[::2] + counts[1::2] > 1)
+            texts, features = counts.reshape(-1, 2)[recurring].T, first + recurring
+            clean, toxic = np.log(texts / usual + _NEUTRAL_TEXTS)
+            evidence = np.where(features == _INTERCEPT, 1, np.abs(toxic - clean))
+            merit = evidence * np.abs(texts[1] - usual[1] * texts.sum(axis=0))
+            yield [features, evidence, np.where(features == _INTERCEPT, np.inf, merit)]
+
+    packs = map_batches(examples, "range int, seen binary", pack).repartition("range")
+    schema = "feature long, evidence double, merit double"
+    weighed = map_batches(packs.sortWithinPartitions("range"), schema, weigh)
+    best = weighed.orderBy(F.desc("merit"), "feature").limit(settings.max_features).toArrow()
+    return tuple(best.sort_by("feature")[name].to_numpy() for name in ("feature", "evidence"))
+
+
+def _example_vectors(examples: DataFrame, features: np.ndarray, evidence: np.ndarray) -> DataFrame:
+    """Each example's ``places`` among the ``features``, and its ``values`` times their evidence."""
+    shared = examples.sparkSession.sparkContext.broadcast((features, evidence))
+
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        known, scales = shared.value
+        for some in arrays.text_slices(batches):
+            rows, found, values = _features(some["text"])
+            places = pc.index_in(found, pa.array(known)).fill_null(-1).to_numpy()
+            rows, values, places = (column[places >= 0] for column in (rows, values, places))
+            offsets = np.searchsorted(rows, np.arange(len(some) + 1))
+            columns = places, (values * scales[places]).astype(np.float32)
+            packed = (arrays.binary_array(column, offsets) for column in columns)
+            yield [some["doc_id"], some["toxic"], *packed]
+
+    schema = "doc_id long, toxic int, places binary, values binary"
+    return materialize(map_batches(examples, schema, vectorize), "toxicity-vectors")
+
+
+def _learn(vectors: DataFrame, size: int, settings: Ftrl) -> np.ndarray:
+    """The weights after all rounds. A state is FTRL's ``z`` and the sums of squared gradients."""
+    shards = (
+        vectors.withColumn("shard", F.pmod(F.hash("doc_id"), settings.shards))
+        .repartitionById(settings.shards, "shard")
+        .sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id")
+        .persist()
+    )
 
-    weights = settings.weights(z, gradient_norm) * evidence
-    used = np.flatnonzero(weights)
-    return [features[used], weights[used] * len(labels)]
+    def summed(work: Callable, given: np.ndarray, *arguments) -> np.ndarray:
+        shared = vectors.sparkSession.sparkContext.broadcast(given)
+        parts = map_batches(shards, "shard int, part binary", work, shared, *arguments).collect()
+        shared.destroy()
+        return sum(np.frombuffer(part) for _, part in sorted(parts))
+
+    state, scales = np.zeros((2, size)), 1 / np.geomspace(settings.shards, 1, _MERGE_SCALES)
+    try:
+        for _ in range(settings.epochs):
+            change = summed(_learn_shards, state, settings).reshape(state.shape)
+            merges = state + scales[:, None, None] * change
+            weights = settings.weights(merges[:, 0], np.sqrt(merges[:, 1]))
+            best = summed(_losses, weights.astype(np.float32)).argmin()
+            state = merges[best]
+    finally:
+        shards.unpersist()
+    return weights[best]
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Each shard's examples, one at a time, as shard, label, places and values."""
+
+    def unpack(row: dict) -> tuple:
+        vector = np.frombuffer(row["places"], np.int32), np.frombuffer(row["values"], np.float32)
+        return row["shard"], row["toxic"], *vector
+
+    return groupby((unpack(row) for batch in batches for row in batch.to_pylist()), itemgetter(0))
+
+
+def _learn_shards(
+    batches: Iterator[pa.RecordBatch], start: Broadcast, settings: Ftrl
+) -> Iterator[list]:
+    for shard, examples in _by_shard(batches):
+        z, squares = state = start.value.copy()
+        for _, label, active, x in examples:
+            old_z, old_squares = z.take(active), squares.take(active)
+            old_norm = np.sqrt(old_squares)
+            weights = settings.weights(old_z, old_norm)
+            gradient = (_sigmoid((weights * x).sum()) - label) * x
+            squares[active] = new_squares = old_squares + gradient * gradient
+            pull = (np.sqrt(new_squares) - old_norm) / settings.alpha
+            z[active] = old_z + gradient - pull * weights
+        yield [[shard], [(state - start.value).tobytes()]]
+
+
+def _losses(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[list]:
+    """Each shard's logistic loss under every row of weights among the ``candidates``."""
+    for shard, examples in _by_shard(batches):
+        total = np.zeros(len(candidates.value))
+        for _, label, active, x in examples:
+            margins = (candidates.value.take(active, axis=1) * x).sum(axis=1)
+            total += np.logaddexp(0, -margins if label else margins)
+        yield [[shard], [total.tobytes()]]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

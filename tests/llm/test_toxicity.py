@@ -1,8 +1,13 @@
 """The classifier on made-up texts, in which invented words stand for insults."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from muster.llm.toxicity import Ftrl, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -25,7 +30,7 @@ def model(spark):
     texts = [example(lot, mark) for mark in marks]
     docs = documents(spark, [*texts, texts[0], None], [*range(2400), 0, 2400])
     labels = [*enumerate(marks), (1, marks[1]), (2, None), (2400, 0), (None, 1), (9999, 1), (3, 7)]
-    docs, settings = with_clashes(docs, "toxic"), Ftrl(max_examples=2000, shard_bytes=300_000)
+    docs, settings = with_clashes(docs, "toxic"), Ftrl(max_examples=2000, shards=2)
     return fit_toxicity(docs, frame(spark, LABELS, labels), settings)
 
 
@@ -59,3 +64,75 @@ def test_without_examples_every_score_is_one_half(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), model).collect() == []
     assert rows(score_toxicity(documents(spark, ["a"]), model, threshold=0.5)) == [(0, "a", 0.5, 1)]
+
+
+def plain_features(text):
+    words = re.findall("[a-z0-9]+", text.lower())
+    counts = Counter((1, "word", word) for word in words)
+    counts.update((1, "stem", word[:n]) for word in words for n in (4, 5, 6) if len(word) > n)
+    counts.update((0.25, gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:]))
+    scale = math.sqrt(100 / (100 + len(words)))
+    return {None: 3, **{f: (1 + math.log(n)) * f[0] * scale for f, n in counts.items()}}
+
+
+def plain_ftrl(examples, settings):
+    """The published algorithm, one coordinate at a time, on features that are not hashed."""
+    seen = Counter((feature, label) for x, label in examples for feature in x)
+    usual = [(sum(label == k for _, label in examples) + 1) / (len(examples) + 2) for k in (0, 1)]
+    evidence = {
+        i: abs(math.log((seen[i, 1] / usual[1] + 4) / (seen[i, 0] / usual[0] + 4)))
+        for i, _ in seen
+        if seen[i, 0] + seen[i, 1] > 1
+    } | {None: 1}
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(i):
+        rate = (settings.beta + math.sqrt(n[i])) / settings.alpha + settings.l2
+        return 0 if abs(z[i]) <= settings.l1 else (math.copysign(settings.l1, z[i]) - z[i]) / rate
+
+    for features, label in examples * settings.epochs:
+        x = {i: value * evidence[i] for i, value in features.items() if i in evidence}
+        error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in x))) - label
+        for i in x:
+            gradient = error * x[i]
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / settings.alpha
+            z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
+    return {i: weight(i) * evidence[i] for i in evidence if weight(i)}
+
+
+def test_weights_and_scores_of_one_shard_equal_those_of_plain_ftrl(spark):
+    lot, settings = random.Random(5), Ftrl(epochs=3, shards=1, l1=1)
+    marks = [1, 1, *(int(lot.random() < 0.3) for _ in range(150))]
+    texts = [example(lot, mark) for mark in marks]
+    texts[1] = f"{prose(lot, 10)} " * 30_000 + "grobnik"
+    docs, both_labels = documents(spark, texts), (0, 0)
+    model = fit_toxicity(docs, frame(spark, LABELS, [*enumerate(marks), both_labels]), settings)
+
+    order = [n for _, n in rows(docs, F.xxhash64("doc_id"), "doc_id")]
+    weights = plain_ftrl([(plain_features(texts[n]), marks[n]) for n in order], settings)
+    assert sorted(model.weights) == pytest.approx(sorted(weights.values()), abs=1e-3)
+    margins = [sum(weights.get(i, 0) * x for i, x in plain_features(t).items()) for t in texts]
+    expected = [1 / (1 + math.exp(-margin)) for margin in margins]
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_padding_the_training_texts_changes_nothing(spark):
+    lot, marks = random.Random(6), [0, 0, 1] * 100
+    texts, labels = [example(lot, mark) for mark in marks], frame(spark, LABELS, enumerate(marks))
+    plain, padded = (
+        fit_toxicity(documents(spark, [text + pad for text in texts]), labels, Ftrl(epochs=3))
+        for pad in ("", " " * 75_000)
+    )
+    assert len(plain.weights) and plain.weights.tolist() == padded.weights.tolist()
+
+
+@pytest.mark.parametrize("shards", [1, 16, 64])
+def test_held_out_recall_does_not_depend_on_the_number_of_shards(spark, data_root, shards):
+    docs, labels = (
+        spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, labels.where(~held_out), Ftrl(shards=shards))
+    scored = score_toxicity(docs.join(labels.where(held_out), "doc_id"), model)
+    flagged = dict(rows(scored.groupBy("toxic").avg("predicted")))
+    assert flagged[0] < 0.01 and flagged[1] >= 0.9
