@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,67 +20,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import arrays
+from muster.llm import centroids as sparse
+from muster.llm.centroids import Centroid, CentroidIndex, KMeans, Vectors
 from muster.llm.corpus import require, whole_text, with_fields
-from muster.llm.tasks import map_batches, map_groups, map_texts
+from muster.llm.tasks import map_batches, map_texts, short_lived_shuffles
+from muster.storage.scratch import discard, materialize
 
 UNDETERMINED = "und"
 _LONGEST_GRAM = 4
-# With many languages the hash space shrinks, so that a model never has more weights than this.
-_MAX_WEIGHTS = 1 << 25
-_MAX_BITS, _MIN_BITS = 17, 10
 # Band b holds the texts whose number of letters has b binary digits.
 _BANDS = 33
 _SLICE_BYTES = 1 << 17
-_KMEANS_STEPS = 8
-_OVERSAMPLING = 1.1
 _SCRAMBLE = np.uint32(0x9E3779B1)
 
-# Sparse vectors as rows, features and weights, sorted by row.
-Vectors = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column ``c`` of ``centroids`` belongs to ``languages[speaks[c]]``.
+    """Centroid ``c`` of ``centroids`` belongs to ``languages[speaks[c]]``.
 
-    ``typical[language, band]`` is the mean cosine of training texts with their nearest centroid.
+    ``typical[language, band]`` is the mean cosine of sample texts with their nearest centroid.
     """
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: CentroidIndex
     speaks: np.ndarray
     typical: np.ndarray
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's nearest language, its cosine and its length band (0 without letters)."""
-        vectors, letters = _vectors(texts, self.idf)
-        cosines = _cosines(vectors, self.centroids, len(texts))
-        best = cosines.max(axis=1).astype(np.float64).clip(0, 1)
-        return self.speaks[cosines.argmax(axis=1)], best, np.frexp(letters)[1]
-
-
-def fit_languages(docs: DataFrame, centroids: int = 4, sample_rows: int = 1000) -> LanguageModel:
+        vectors, bands = _vectors(texts, self.idf)
+        centroid, cosine = self.centroids.nearest(vectors, len(texts))
+        return self.speaks[centroid], cosine.clip(0, 1), bands
+
+
+def fit_languages(
+    docs: DataFrame,
+    centroids: int = 4,
+    sample_rows: int = 1000,
+    feature_bits: int = 17,
+    centroid_features: int = 8192,
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    Document frequencies and typical distances cover all of them, repeats included. The centroids
-    of a language are fitted on at most ``sample_rows`` of its texts, chosen by their hash.
-    Without any such row, the model calls every text ``und`` and rejects none for its distance.
+    N-grams are hashed to ``feature_bits`` bits, however many languages there are. Document
+    frequencies cover all rows, repeats included. A language's ``centroids`` and typical cosines are
+    fitted on about ``sample_rows`` of its distinct texts, chosen by their hash and read whole. A
+    centroid keeps its ``centroid_features`` largest weights, so a language adds at most 256 kB to
+    the model by default. Without any such row, the model calls every text ``und`` and rejects none
+    for its distance.
     """
-    require(centroids > 0 and sample_rows > 0, "centroids and sample_rows must be positive")
+    require(min(centroids, sample_rows, centroid_features) > 0, "all sizes must be positive")
+    require(0 < feature_bits <= 24, "feature_bits must be from 1 to 24")
     spark = docs.sparkSession
     examples = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
-    most = (_MAX_WEIGHTS >> _MIN_BITS) // centroids
-    kinds = examples.select("lang").distinct().count()
-    require(kinds <= most, f"lang has {kinds} values, too many to be languages")
-    bits = min(_MAX_BITS, (_MAX_WEIGHTS // (max(kinds, 1) * centroids)).bit_length() - 1)
-
-    idf = _inverse_frequencies(examples, bits)
-    schema = "lang string, centroid binary, members long"
-    sample = _sample_vectors(examples, sample_rows, spark.sparkContext.broadcast(idf))
-    fitted = map_groups(sample, ["lang"], schema, _cluster, sample_rows, centroids, len(idf))
-    model = _assemble(fitted.toArrow().sort_by("lang"), idf)
-    return replace(model, typical=_typical_cosines(examples, model))
+    with short_lived_shuffles(spark):
+        idf = _inverse_frequencies(examples, feature_bits)
+        sample = _sample_vectors(examples, sample_rows, spark.sparkContext.broadcast(idf))
+        model = _assemble(KMeans(len(idf), centroids, centroid_features).fit(sample), idf)
+        model = replace(model, typical=_typical_cosines(sample, model))
+    discard(sample)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.4) -> DataFrame:
@@ -123,66 +124,51 @@ def _inverse_frequencies(examples: DataFrame, bits: int) -> np.ndarray:
 
 
 def _sample_vectors(examples: DataFrame, size: int, idf: Broadcast) -> DataFrame:
-    """The vectors of a little more than ``size`` distinct texts per language, drawn by hash."""
+    """The stored vectors of about ``size`` distinct texts per language, drawn by hash."""
     ticket = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("ticket", ticket)
-    share = _OVERSAMPLING * size / F.approx_count_distinct("ticket")
+    share = size / F.approx_count_distinct("ticket")
+    # One number per language, which is far less than the model will hold for it.
     limits = drawn.groupBy("lang").agg(F.greatest(share, F.min("ticket")).alias("limit"))
     chosen = drawn.join(F.broadcast(limits), "lang").where(F.col("ticket") <= F.col("limit"))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for some in arrays.text_slices(batches, _SLICE_BYTES):
-            (rows, features, weights), _ = _vectors(some["text"], idf.value)
-            offsets = np.searchsorted(rows, np.arange(len(some) + 1))
-            packed = (arrays.binary_array(part, offsets) for part in (features, weights))
-            yield [some["lang"], some["ticket"], *packed]
-
-    schema = "lang string, ticket double, features binary, weights binary"
-    return map_batches(chosen.dropDuplicates(["lang", "ticket"]), schema, vectorize)
-
-
-def _cluster(sample: pa.Table, size: int, clusters: int, dimensions: int) -> list:
-    """Spherical k-means on ``size`` texts of one language."""
-    sample = sample.sort_by("ticket")[:size]
-    packed, offsets = arrays.flat_bytes(sample["features"])
-    rows, features = arrays.owners(offsets // 8), packed.view(np.int64)
-    weights = arrays.flat_bytes(sample["weights"])[0].view(np.float32)
-    choice = np.arange(len(sample)) % clusters
-    for _ in range(_KMEANS_STEPS):
-        members = np.bincount(choice, minlength=clusters)
-        sums = np.bincount(features * clusters + choice[rows], weights, dimensions * clusters)
-        centroids = _unit_columns(sums.reshape(dimensions, clusters))
-        choice = _cosines((rows, features, weights), centroids, len(sample)).argmax(axis=1)
-    used = np.flatnonzero(members)
-    return [sample["lang"][: len(used)], [centroids[:, c].tobytes() for c in used], members[used]]
-
-
-def _assemble(fitted: pa.Table, idf: np.ndarray) -> LanguageModel:
+            vectors, bands = _vectors(some["text"], idf.value)
+            yield [some["lang"], bands, *sparse.pack(vectors, len(some))]
+
+    distinct = chosen.dropDuplicates(["lang", "ticket"]).sortWithinPartitions("lang")
+    vectors = map_batches(distinct, f"label string, band int, {sparse.PACKED}", vectorize)
+    return materialize(vectors, "language-sample")
+
+
+def _assemble(fitted: dict[str, list[Centroid]], idf: np.ndarray) -> LanguageModel:
     """The model without clusters of mislabelled texts, which lie nearer to another language."""
-    if not len(fitted):
-        nowhere = np.zeros((len(idf), 1), np.float32)
-        return LanguageModel((UNDETERMINED,), idf, nowhere, np.zeros(1, int), np.zeros((1, _BANDS)))
-    coded = fitted["lang"].combine_chunks().dictionary_encode()
-    languages, speaks = tuple(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-    centroids = arrays.flat_bytes(fitted["centroid"])[0].view(np.float32).reshape(-1, len(idf)).T
-    weighted = centroids * fitted["members"].to_numpy().astype(np.float32)
-    nearness = centroids.T @ _unit_columns(np.add.reduceat(weighted, arrays.run_starts(speaks), 1))
-    is_own = nearness[np.arange(len(speaks)), speaks] >= nearness.max(axis=1)
+
+    def mean(own: list[Centroid]) -> Centroid:
+        total = sum(np.bincount(c.features, c.weights * c.members, len(idf)) for c in own)
+        return Centroid.of_sum(total, sum(c.members for c in own))
+
+    fitted = fitted or {UNDETERMINED: [Centroid.of_sum(np.zeros(1), 0)]}
+    centroids = [centroid for own in fitted.values() for centroid in own]
+    speaks = np.repeat(np.arange(len(fitted)), [*map(len, fitted.values())])
+    means = CentroidIndex([*map(mean, fitted.values())], len(idf))
+    is_own = means.nearest(sparse.as_vectors(centroids), len(centroids))[0] == speaks
     kept = is_own | ~np.isin(speaks, speaks[is_own])
-    centroids = np.ascontiguousarray(centroids[:, kept])
-    typical = np.zeros((len(languages), _BANDS))
-    return LanguageModel(languages, idf, centroids, speaks[kept], typical)
+    index = CentroidIndex(list(compress(centroids, kept)), len(idf))
+    return LanguageModel(tuple(fitted), idf, index, speaks[kept], np.zeros((len(fitted), _BANDS)))
 
 
-def _typical_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
+def _typical_cosines(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     """The mean cosine per nearest language and length band, interpolated where no text fell."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+    shared = sample.sparkSession.sparkContext.broadcast(model)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for some in arrays.text_slices(batches, _SLICE_BYTES):
-            yield shared.value.nearest(some["text"])
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for some in batches:
+            centroid, cosine = shared.value.centroids.nearest(sparse.unpack(some), len(some))
+            yield [shared.value.speaks[centroid], cosine, some["band"]]
 
-    found = map_batches(examples.select("text"), "language int, cosine double, band int", measure)
+    found = map_batches(sample, "language int, cosine double, band int", measure)
     means = found.where("band > 0").groupBy("language", "band").agg(F.round(F.avg("cosine"), 6))
     curves = [{0: 0.0} for _ in model.languages]
     for language, band, mean in sorted(means.collect()):
@@ -191,11 +177,11 @@ def _typical_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> tuple[Vectors, np.ndarray]:
-    """The unit vectors of the texts, and the number of letters in each."""
+    """The unit vectors of the texts, and the length band of each."""
     (rows, features, counts), letters = _count_grams(texts, len(idf).bit_length() - 1)
     weights = np.sqrt(counts, dtype=np.float32) * idf[features]
     norms = np.sqrt(np.bincount(rows, weights * weights), dtype=np.float32)
-    return (rows, features, weights / norms[rows]), letters
+    return (rows, features, weights / norms[rows]), np.frexp(letters)[1]
 
 
 def _count_grams(texts: pa.Array, bits: int) -> tuple[Vectors, np.ndarray]:
@@ -222,17 +208,6 @@ def _count_grams(texts: pa.Array, bits: int) -> tuple[Vectors, np.ndarray]:
     return counted, np.add.reduceat(is_letter, arrays.offsets_of(sizes)[:-1], dtype=np.int64)
 
 
-def _cosines(vectors: Vectors, centroids: np.ndarray, count: int) -> np.ndarray:
-    rows, features, weights = vectors
-    ends = np.searchsorted(rows, np.arange(count + 1))
-    spans = map(slice, ends, ends[1:])
-    return np.array([weights[span] @ centroids.take(features[span], axis=0) for span in spans])
-
-
-def _unit_columns(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / np.maximum(np.linalg.norm(matrix, axis=0), 1e-12)).astype(np.float32)
-
-
 @cache
 def _letters() -> np.ndarray:
     """Whether each code point is a letter."""

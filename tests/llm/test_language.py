@@ -1,6 +1,10 @@
 """Language identification on made-up languages, each of which has letters of its own."""
 
+import math
 import random
+import re
+from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -56,3 +60,44 @@ def test_without_examples_nothing_is_determined(spark):
     model = fit_languages(nothing)
     assert identify_languages(nothing, model).collect() == []
     assert rows(identify_languages(documents(spark, ["a"]), model)) == [(0, "a", "und", 0.0, False)]
+
+
+def test_scores_are_the_cosines_of_plain_tf_idf_vectors(spark):
+    def grams(text):
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        found = (w[i : i + n] for w in words for n in (1, 2, 3, 4) for i in range(len(w) - n + 1))
+        return Counter(gram for gram in found if gram != " ")
+
+    def unit(weights):
+        norm = math.hypot(*weights.values())
+        return Counter({gram: weight / norm for gram, weight in weights.items()})
+
+    def vector(text):
+        idf = {g: 1 + math.log((1 + len(texts)) / (1 + holders[g])) for g in grams(text)}
+        return unit({gram: math.sqrt(count) * idf[gram] for gram, count in grams(text).items()})
+
+    lot, langs = random.Random(4), ["aa", "bb"] * 10
+    texts = [prose(lot, 20, {"aa": "abc", "bb": "bcé"}[lang]) for lang in langs]
+    texts[0] = prose(lot, 40_000, "abc")
+    holders = Counter(gram for text in texts for gram in grams(text))
+    centroids = {langs[n]: unit(sum(map(vector, texts[n::2]), Counter())) for n in (0, 1)}
+    model = fit_languages(documents(spark, texts, lang=langs), centroids=1, feature_bits=22)
+
+    unseen = ["Cab, 2 bÉ!", *(prose(lot, 9, letters) for letters in ("ab", "éc", "abcé", "ax"))]
+    found = rows(identify_languages(documents(spark, unseen), model), "text", "score", "lang_pred")
+    for text, *nearest in found:
+        own = vector(text)
+        cosines = [(sum(c[gram] * own[gram] for gram in own), n) for n, c in centroids.items()]
+        assert nearest == pytest.approx(max(cosines), abs=1e-5)
+
+
+def test_two_hundred_languages_share_the_feature_space_of_two(spark, model):
+    lot = random.Random(5)
+    letters = {f"l{n:03}": lot.sample(ascii_lowercase, 7) for n in range(200)}
+    seen, unseen = (
+        documents(spark, [prose(lot, 60, letters[lang]) for lang in langs], lang=langs)
+        for langs in ([*letters] * 6, [*letters] * 2)
+    )
+    many = fit_languages(seen, centroids=2)
+    assert len(many.languages) == 200 and len(many.idf) == len(model.idf)
+    assert identify_languages(unseen, many).where("lang = lang_pred").count() >= 0.98 * 400
