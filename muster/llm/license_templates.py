@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, product, starmap
 
 
 @dataclass(frozen=True)
@@ -10,6 +12,7 @@ class Template:
     """The usual wording of a notice, and the ``key_phrases`` without which it does not count.
 
     A template without key phrases is a *marker*: all of its words must stand consecutively.
+    Of other templates that claim the same words, the one with the most key words wins.
     """
 
     label: str
@@ -24,7 +27,7 @@ MARKERS = (
 )
 
 # The opening sentences and short notices of common public licences, labelled by lower-case SPDX id.
-NOTICES = (
+_SENTENCES = (
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ("Apache", "2.0")),
     Template("mit", "Released under the MIT License", ("MIT License",)),
     Template(
@@ -46,15 +49,9 @@ NOTICES = (
         ("with or without fee",),
     ),
     Template("mpl-2.0", "terms of the Mozilla Public License, v. 2.0", ("Mozilla Public", "2.0")),
-    Template("gpl-2.0", "GNU General Public License, version 2", ("GNU General", "version 2")),
-    Template("gpl-3.0", "GNU General Public License, version 3", ("GNU General", "version 3")),
     Template("lgpl", "GNU Lesser General Public License", ("Lesser General Public",)),
     Template("agpl", "GNU Affero General Public License", ("Affero General Public",)),
     Template("gfdl", "GNU Free Documentation License", ("Free Documentation License",)),
-    Template("cc-by-nc", "CC BY-NC", ("CC BY-NC",)),
-    Template("cc-by-nd", "CC BY-ND", ("CC BY-ND",)),
-    Template("cc-by-sa", "CC BY-SA", ("CC BY-SA",)),
-    Template("cc-by", "under a Creative Commons Attribution", ("Creative Commons Attribution",)),
     Template("cc0-1.0", "CC0 1.0 Universal", ("CC0 1.0",)),
     Template(
         "unlicense",
@@ -62,3 +59,70 @@ NOTICES = (
         ("unencumbered software", "public domain"),
     ),
 )
+
+# Names that identify a licence wherever they stand.
+_NAMES = {
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
+    "bsd": ("BSD-2-Clause", "BSD-3-Clause"),
+    "mpl-2.0": ("Mozilla Public License 2.0", "MPL-2.0"),
+}
+# SPDX ids that are ordinary words too, and so count only in an SPDX line.
+_SHORT_IDS = ("MIT", "MIT-0", "ISC", "Unlicense", "Zlib")
+
+# The GNU licences: abbreviation, name and version.
+_GNU = (
+    ("GPL", "GNU General Public License", "2"),
+    ("GPL", "GNU General Public License", "3"),
+    ("LGPL", "Lesser General Public License", "2.1"),
+    ("LGPL", "Lesser General Public License", "3"),
+    ("AGPL", "Affero General Public License", "3"),
+)
+
+# The conditions that a Creative Commons licence can add to attribution, and how they are spelled.
+_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+
+
+def _exactly(label: str, wording: str) -> Template:
+    return Template(label.lower(), wording, (wording,))
+
+
+def _spdx_lines(short_id: str) -> Iterator[Template]:
+    """The id alone, or as the second choice after one of three words, such as Apache-2.0."""
+    tag = "SPDX-License-Identifier:"
+    yield _exactly(short_id, f"{tag} {short_id}")
+    yield Template(short_id.lower(), f"{tag} Apache-2.0 OR {short_id}", (tag, f"OR {short_id}"))
+
+
+def _gnu_notices(short: str, name: str, number: str) -> Iterator[Template]:
+    spdx_id, version = f"{short}-{float(number)}", f"version {number}"
+    publisher = "as published by the Free Software Foundation"
+    for link in ("", publisher, f"{publisher}, either"):
+        yield Template(spdx_id.lower(), f"{name} {link} {version}", (name, version))
+    for wording in (spdx_id, f"{short}v{number}", f"{name} v{number}"):
+        yield _exactly(spdx_id, wording)
+
+
+def _creative_commons(*conditions: str) -> Iterator[Template]:
+    code = "-".join(("CC-BY", *conditions))
+    if conditions:
+        yield _exactly(code, code)
+    for spelled in product(*(_CONDITIONS[condition] for condition in conditions)):
+        yield _exactly(code, "-".join(("Creative Commons Attribution", *spelled)))
+
+
+NOTICES = (
+    *_SENTENCES,
+    *(_exactly(label, name) for label, names in _NAMES.items() for name in names),
+    *chain.from_iterable(map(_spdx_lines, _SHORT_IDS)),
+    *chain.from_iterable(starmap(_gnu_notices, _GNU)),
+    *_creative_commons(),
+    *_creative_commons("NC"),
+    *_creative_commons("ND"),
+    *_creative_commons("SA"),
+    *_creative_commons("NC", "ND"),
+    *_creative_commons("NC", "SA"),
+)

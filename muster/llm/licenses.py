@@ -4,7 +4,9 @@ One pass over the texts notes where the words of any template stand. Each templa
 its key words with the highest inverse document frequency in the corpus. Where a file has such a
 word, the posting says at which word the template would have to begin. A place on which all its
 postings agree is then checked for the template's key phrases, and scored by the share of its
-words that stand where they should. Texts are never shuffled.
+words that stand where they should. Where notices overlap, the more specific one wins, so that a
+restrictive licence is not also reported as the permissive one whose name it begins with. Texts are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.llm.corpus import ids_and_texts, one_row_per_id, require
@@ -62,8 +64,9 @@ def find_notices(
     """Every match as ``doc_id``, ``label``, ``is_marker``, ``start`` (a word, from 0), ``score``.
 
     The score is the share of the template's words that are in place, at least ``min_score``.
-    Case is ignored, matches may overlap, and markers are found at all their places in the whole
-    text. Documents are addressed by id (see the package), and other columns are ignored.
+    Case is ignored, and markers are found at all their places in the whole text. Any other match
+    is left out if each of its key words is also a key word of a match that has more of them; ties
+    all stay. Documents are addressed by id (see the package), and other columns are ignored.
     """
     return _scan(docs, templates, min_score)[1]
 
@@ -79,7 +82,7 @@ def _scan(
     usage = index.select(F.explode(F.array_distinct("known.word")).alias("word"))
     files_with = dict(usage.groupBy("word").count().collect())
     entries = [_with_anchors(entry, files_with) for entry in entries]
-    return index, _verify(_align(index, entries), min_score)
+    return index, _most_specific(_verify(_align(index, entries), min_score))
 
 
 def _entry(number: int, template: Template) -> dict:
@@ -168,8 +171,24 @@ def _verify(places: DataFrame, min_score: float) -> DataFrame:
     return (
         places.withColumn("in_place", in_place)
         .where(has_key_phrases & (score >= min_score))
+        .withColumn("score", score)
+    )
+
+
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """The markers, and the other matches that are the most specific on one of their key words."""
+    claims = matches.withColumn("key_place", F.explode("key_places"))
+    # A word is claimed at most once for each key word of a template, however long its file is.
+    rivals = Window.partitionBy("doc_id", F.col("start") + F.col("key_place"), "is_marker")
+    key_words = F.size("key_places")
+    prevails = F.col("is_marker") | (key_words == F.max(key_words).over(rivals))
+    return (
+        claims.withColumn("prevails", prevails)
+        .where("prevails")
+        .select("doc_id", "label", "is_marker", "start", "score", "template")
+        .distinct()
         .withColumn("start", F.greatest("start", F.lit(0)).cast("long"))
-        .select("doc_id", "label", "is_marker", "start", score.alias("score"))
+        .drop("template")
     )
 
 

@@ -1,8 +1,9 @@
 """Licence scans on cases worked out by hand. All texts are made up."""
 
+import random
 import re
 
-from muster.llm.license_templates import Template
+from muster.llm.license_templates import MARKERS, NOTICES, Template
 from muster.llm.licenses import find_notices, scan_licenses
 from tests.llm.support import documents, with_clashes
 from tests.support import rows
@@ -25,6 +26,77 @@ CASES = {
     "Released under the Other License": (5, *NOTHING),
 }
 
+COMMONS = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+GNU = (
+    "under the terms of the GNU {}General Public License as published by\n * the Free Software "
+    "Foundation; either version {} of the License, or (at your option) any later version."
+)
+STANDARD_NOTICES = {
+    COMMONS.format(""): "cc-by",
+    COMMONS.format("-NonCommercial"): "cc-by-nc",
+    COMMONS.format("-NoDerivatives"): "cc-by-nd",
+    COMMONS.format("-ShareAlike"): "cc-by-sa",
+    COMMONS.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+    COMMONS.format("-Non-Commercial-Share Alike"): "cc-by-nc-sa",
+    COMMONS.format("-NoDerivs") + " " + COMMONS.format(""): "cc-by,cc-by-nd",
+    "(CC BY-NC-ND 4.0)": "cc-by,cc-by-nc-nd",
+    GNU.format("", 2): "gpl,gpl-2.0",
+    GNU.format("", 3): "gpl,gpl-3.0",
+    GNU.format("Lesser ", 2.1): "gpl,lgpl-2.1",
+    GNU.format("Affero ", 3): "agpl-3.0,gpl",
+    "see the GNU Lesser General Public License": "gpl,lgpl",
+    "Licensed under the Apache License 2.0": "apache-2.0",
+    "Apache License\nVersion 2.0, January 2004": "apache-2.0",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: MIT-0": "mit-0",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    "/* SPDX-License-Identifier: (GPL-2.0 OR MIT) */": "gpl-2.0,mit",
+    "Kaffee mit Milch": "",
+}
+
+
+def brute_force(text):
+    """The labels and the score from trying every template at every word."""
+    words, found = dict(enumerate(re.findall("[a-z0-9]+", text.lower()))), []
+    for template in MARKERS + NOTICES:
+        wording, *phrases = (
+            re.findall("[a-z0-9]+", part.lower())
+            for part in (template.wording, *(template.key_phrases or [template.wording]))
+        )
+        keys = set()
+        for phrase in phrases:
+            first = next(n for n in range(len(wording)) if wording[n:][: len(phrase)] == phrase)
+            keys.update(range(first, first + len(phrase)))
+        for start in range(-len(wording), len(words)):
+            right = {n for n, word in enumerate(wording) if words.get(start + n) == word}
+            if keys <= right and (score := len(right) / len(wording)) >= 0.6:
+                claimed = {start + n for n in keys} if template.key_phrases else set()
+                found.append((template.label, score, claimed))
+    kept = [
+        (label, score)
+        for label, score, own in found
+        if not own or own.difference(*(other for *_, other in found if len(other) > len(own)))
+    ]
+    return ",".join(sorted({label for label, _ in kept})), max((s for _, s in kept), default=0)
+
+
+def test_standard_notices_get_their_own_label_and_no_laxer_one(spark):
+    found = rows(scan_licenses(documents(spark, list(STANDARD_NOTICES))), "doc_id", "labels")
+    assert dict(zip(STANDARD_NOTICES, (labels for _, labels in found))) == STANDARD_NOTICES
+
+
+def test_labels_and_scores_equal_those_of_trying_every_place(spark):
+    lot = random.Random(1)
+
+    def garbled(template):
+        words = re.findall(r"\w+", template.wording)[lot.choice([0, 0, 1, 2]) :]
+        return " ".join(lot.choice([word] * 12 + ["the", "other", ""]) for word in words)
+
+    texts = [" ".join(map(garbled, lot.sample(NOTICES, lot.randint(1, 4)))) for _ in range(300)]
+    found = rows(scan_licenses(documents(spark, texts)), "doc_id", "labels", "score")
+    assert found == [(n, *brute_force(text)) for n, text in enumerate(texts)]
+
 
 def test_notices_in_short_texts(either):
     docs = with_clashes(documents(either, list(CASES)), "words", "label", "score", "n_words")
