@@ -6,7 +6,9 @@ connected through other confirmed links. No bucket is capped, and pairs never be
 
 1. Each member of a bucket is compared with the bucket's first document. That connects a group of
    near copies, however large, in linear work.
-2. Members that are still in different components are then compared with one another.
+2. Members that are still in different components are then compared with one another. Where they
+   are many, as with pages from one template, they are first sorted into the much finer buckets of
+   ``prefixes``, which lose no link.
 
 Both steps work on *tiles* of bounded size, so a large bucket is spread over many tasks. A tile's
 rows belong to *teams*, and only rows of different teams and components are compared.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from muster.llm import arrays
 from muster.llm.corpus import hot_keys, ids_and_texts, one_row_per_id, require
 from muster.llm.minhash import PROBE_BITS, MultiIndex, shingle_sets
+from muster.llm.prefixes import prefix_buckets
 from muster.llm.sieve import sharing_a_key
 from muster.llm.tasks import map_batches, short_lived_shuffles
 from muster.operators.components import connected_components, label_components
@@ -46,13 +49,16 @@ class Similarity:
     """Link documents whose sets of ``shingle_words``-grams have a Jaccard index of ``threshold``.
 
     With the default index, a pair right at 0.8 falls outside the radius with a chance below one
-    in a million. A tile holds up to two blocks of about ``block_shingles`` shingles.
+    in a million. A tile holds up to two blocks of about ``block_shingles`` shingles. A bucket is
+    crowded if more than ``max_strays`` of its members are outside its largest component. These two
+    decide how the work is done, and never change a result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     index: MultiIndex = MultiIndex()
     block_shingles: int = 1_000_000
+    max_strays: int = 32
 
     def __post_init__(self) -> None:
         require(min(self.shingle_words, self.block_shingles) > 0, "sizes must be positive")
@@ -133,13 +139,33 @@ def _components(originals: DataFrame, texts: DataFrame, similarity: Similarity)
 
     labelled = members.drop("pivot").join(roots, "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    labelled = materialize(labelled, "members")
-    links = _confirmed_links(_remaining_tiles(labelled, hot, similarity), compared, similarity)
-    components = _connect(links.union(roots))
-    discard(entries, pairs, compared, roots, labelled)
+    labelled = materialize(labelled.withColumn("is_core", F.lit(True)), "members")
+    discard(entries, pairs)
+
+    is_crowded = F.col("strays") > similarity.max_strays
+    layouts = materialize(_layouts(labelled, similarity), "layouts", crowded=F.count_if(is_crowded))
+    probe = F.col("bucket").bitwiseAND((1 << PROBE_BITS) - 1)
+    tiles, spent = _tiles(labelled, layouts.where(~is_crowded), hot, probe), [labelled, layouts]
+    if measures(layouts)["crowded"]:
+        crowd = spread_join(labelled, layouts.where(is_crowded), ["bucket"], hot=hot)
+        spent.append(finer := _regrouped(crowd, compared, similarity))
+        finer_layouts, finer_hot = _layouts(finer, similarity), hot_keys(finer, "bucket")
+        tiles = tiles.union(_tiles(finer, finer_layouts, finer_hot, F.lit(_ANY_PROBE)))
+    components = _connect(_confirmed_links(tiles, compared, similarity).union(roots))
+    discard(compared, roots, *spent)
     return components
 
 
+def _regrouped(crowd: DataFrame, compared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of all crowded buckets, in buckets by their rarest shingles instead."""
+    docs = materialize(crowd.select("doc_id", "weight", "component").distinct(), "crowd")
+    texts = compared.select("doc_id", "text").join(docs, "doc_id", "left_semi")
+    buckets = prefix_buckets(texts, similarity.shingle_words, similarity.is_met)
+    members = materialize(buckets.join(docs, "doc_id"), "regrouped")
+    discard(docs, buckets)
+    return members
+
+
 def _shared_buckets(originals: DataFrame, index: MultiIndex) -> DataFrame:
     """Each document's entry in every ``bucket`` in which it is not alone."""
 
@@ -204,27 +230,54 @@ def _pivot_tiles(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, hot: HotGroups, similarity: Similarity) -> DataFrame:
-    """Tiles that cover all pairs of a bucket's members from different components.
+def _layouts(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """How each ``bucket`` with several components is cut into blocks, and its number of ``strays``.
 
-    The bucket's largest component gets blocks of its own, which are never set against each other.
+    The ``largest`` component with a core member has its *own* blocks. Of the other members, the
+    core ones are in *mixed* blocks and the rest in *fringe* blocks.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    parts = members.groupBy("bucket", "component").agg(
+        F.max("is_core").alias("has_core"),
+        F.sum("weight").alias("weight"),
+        F.sum(F.when(F.col("is_core"), F.col("weight")).otherwise(0)).alias("core"),
+        F.count("*").alias("members"),
+    )
+    largest = F.max(F.struct("has_core", "weight", "component", "core", "members"))
+    others = {name: F.sum(name) - largest[name] for name in ("weight", "core", "members")}
     layouts = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        _blocks(F.max("weight"), similarity).alias("own_blocks"),
-        _blocks(F.sum("weight") - F.max("weight"), similarity).alias("mixed_blocks"),
+        largest["component"].alias("largest"),
+        _blocks(largest["weight"], similarity).alias("own"),
+        _blocks(others["core"], similarity).alias("mixed"),
+        _blocks(others["weight"] - others["core"], similarity).alias("fringe"),
+        others["members"].alias("strays"),
+    )
+    return layouts.where("strays > 0")
+
+
+def _tiles(members: DataFrame, layouts: DataFrame, hot: HotGroups, probe: Column) -> DataFrame:
+    """Tiles that cover the pairs of a bucket that have a core member and two components.
+
+    Blocks are numbered own, mixed, fringe. Neither two own nor two fringe blocks need to meet.
+    """
+    own, mixed, fringe = F.col("own"), F.col("mixed"), F.col("fringe")
+    is_own, ticket = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
+    is_fringe = ~is_own & ~F.col("is_core")
+    block = (
+        F.when(is_own, F.pmod(ticket, own))
+        .when(is_fringe, own + mixed + F.pmod(ticket, fringe))
+        .otherwise(own + F.pmod(ticket, mixed))
+    )
+    last_rival = own + mixed + F.when(is_fringe, 0).otherwise(fringe) - 1
+    rivals = F.sequence(F.when(is_own, own).otherwise(0), last_rival)
+    met = (
+        spread_join(members, layouts, ["bucket"], hot=hot)
+        .withColumns({"block": block, "probe": probe.cast("int")})
+        .withColumn("rival", F.explode(rivals))
     )
-    unsettled = spread_join(members, layouts.where("mixed_blocks > 0"), ["bucket"], hot=hot)
-    own, mixed, ticket = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64("doc_id")
-    is_largest = F.col("component") == F.col("largest")
-    block = F.when(is_largest, mixed + F.pmod(ticket, own)).otherwise(F.pmod(ticket, mixed))
-    rivals = F.sequence(F.lit(0), F.when(is_largest, mixed).otherwise(mixed + own) - 1)
-    met = unsettled.withColumn("block", block).withColumn("rival", F.explode(rivals))
     return met.selectExpr(
-        "xxhash64(bucket, least(block, rival), greatest(block, rival)) AS tile",
+        "xxhash64(probe, bucket, least(block, rival), greatest(block, rival)) AS tile",
         "if(block = rival, component, block) AS team",
-        f"int(bucket & {(1 << PROBE_BITS) - 1}) AS probe",
+        "probe",
         "component",
         "doc_id",
     )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from muster import InvalidSetting
 from muster.llm.minhash import PROBE_BITS, MultiIndex
 from muster.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from muster.llm.prefixes import prefix_buckets
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import rows
 
@@ -58,6 +60,37 @@ def test_groups_equal_those_of_all_pairs(request, session, block):
     assert rows(groups) == brute_force(texts, 4)
 
 
+def templated_corpus(count):
+    """Pages with 160 words in common. Most have 40 of their own, and a few link to others."""
+    lot = random.Random(count)
+    template = prose(lot, 160)
+    own = [prose(lot, 40) for _ in range(count)]
+    own += [edited(lot, words, lot.randint(4, 9)) for words in own[:40]]
+    own += [prose(lot, words) for words in range(6, 36, 3)]
+    return [f"{template} {words}" for words in lot.sample(own, len(own))]
+
+
+@pytest.mark.parametrize("texts", [awkward_corpus(), templated_corpus(250)])
+def test_the_prefix_filter_loses_no_link(strained, texts):
+    similarity = Similarity(shingle_words=4, block_shingles=40_000, max_strays=0)
+    groups = near_duplicate_groups(documents(strained, texts), similarity)
+    assert rows(groups) == brute_force(texts, 4)
+
+
+def test_every_link_has_a_prefix_bucket_and_templated_pages_have_none(spark):
+    lot, is_met = random.Random(4), Similarity().is_met
+    sets = [set(lot.sample("abcdefghijklmn", lot.randint(4, 12))) for _ in range(300)]
+    template = prose(lot, 160)
+    texts = [*map(" ".join, sets), *(f"{template} {prose(lot, 25, 'tuvwxyz')}" for _ in range(9))]
+    buckets = defaultdict(dict)
+    for bucket, n, is_core in rows(prefix_buckets(documents(spark, texts[:300]), 1, is_met)):
+        buckets[n][bucket] = is_core
+    for (m, a), (n, b) in combinations(enumerate(sets), 2):
+        if is_met(len(a & b), len(a | b)):
+            assert any(buckets[m][at] or buckets[n][at] for at in buckets[m].keys() & buckets[n])
+    assert prefix_buckets(documents(spark, texts[300:]), 4, is_met).isEmpty()
+
+
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(6, 7, 2, bits=2), MultiIndex(9, 3, 0)])
 def test_every_pair_within_the_radius_shares_its_first_probe(index):
     lot = np.random.default_rng(2)
