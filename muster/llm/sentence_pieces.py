@@ -37,7 +37,9 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
     No begin or end id is added, and a null or empty text has no ids. Characters that the model
     lacks become byte pieces, or else one unknown id per run. BPE and unigram models without
-    user-defined symbols are supported. Every row is kept, and an old ``piece_ids`` is replaced.
+    user-defined symbols are supported. Of merges with equal scores the leftmost is made, and of
+    unigram paths with equal sums the one with the longest last piece wins. Every row is kept, and
+    an old ``piece_ids`` is replaced.
     """
     shared = share_tokenizer(docs.sparkSession, model)
     _load(shared.value)

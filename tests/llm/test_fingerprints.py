@@ -1,13 +1,15 @@
 """Fingerprints measure the share of text that two documents have in common. All are made up."""
 
+import base64
 import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from muster.llm.arrays import flat_bytes
+from muster.llm.arrays import flat_bytes, hash_spans
 from muster.llm.fingerprints import (
     ENTROPY_LEVELS,
     WINDOW,
@@ -65,6 +67,40 @@ def test_likeness_follows_the_shared_part(spark, rarity):
         assert cases[number][2] <= there == back <= cases[number][3], number
 
 
+def plain_filters(text, rarity):
+    """The chain of Bloom filters as sets of bits, from a vote in every neighbourhood."""
+    data, offsets = flat_bytes(pa.array([text]))
+    ranks = [rarity[level] for level in entropy_levels(data, offsets) if level < ENTROPY_LEVELS]
+    around = (range(max(n, 0), min(n + WINDOW, len(ranks))) for n in range(1 - WINDOW, len(ranks)))
+    wins = Counter(min(places, key=ranks.__getitem__) for places in around if places)
+    starts = sorted(start for start in wins if wins[start] >= 8) if ranks else [0]
+    hashes = hash_spans(data, np.array(starts), np.full(len(starts), min(WINDOW, len(data))))
+    chain = (hashes[first : first + 160].tolist() for first in range(0, len(starts), 160))
+    return [{(hashed >> 11 * n) % 2048 for hashed in some for n in range(5)} for some in chain]
+
+
+def plain_likeness(ours, theirs):
+    def shared(a, b):
+        p, q = len(a) / 2048, len(b) / 2048
+        surplus = len(a & b) - 2048 * p * q
+        is_real = surplus > 2 + 4.5 * math.sqrt(2048 * p * q * (1 - p) * (1 - q))
+        return surplus / (1 - max(p, q)) if is_real else 0
+
+    sides = [(ours, theirs), (theirs, ours)]
+    best = sum(max(shared(a, b) for b in other) for own, other in sides for a in own)
+    return min(best / sum(map(len, ours + theirs)), 1)
+
+
+def test_features_bits_and_likeness_equal_those_of_plain_python(spark, rarity):
+    texts = [A, A[:9000] + B[:9000], B[:3000] + A[:500], A[:31], A[:32], A[:40], "é" * 99]
+    docs = documents(spark, texts, other=[A] * len(texts))
+    ours, theirs = fingerprint("text", rarity), fingerprint("other", rarity)
+    for text, digest, near in rows(docs, "text", ours, likeness(ours, theirs)):
+        bits = np.unpackbits(np.frombuffer(base64.b64decode(digest), np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(one)) for one in bits] == (own := plain_filters(text, rarity))
+        assert near == pytest.approx(plain_likeness(own, plain_filters(A, rarity)))
+
+
 def test_a_fingerprint_does_not_depend_on_the_rows_around_it(spark, rarity):
     texts = [*ODD_TEXTS[1:], "ab" * 100, *(A[:size] for size in (31, 32, 33, 500)), B]
     shuffled = random.Random(2).sample(texts * 8, 8 * len(texts))

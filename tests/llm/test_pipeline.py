@@ -1,10 +1,12 @@
 """Each stage's decisions take effect. The corpus is made up, and "grobnik" stands for an insult."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
+from muster.llm.jobs import BYTE_BPE
 from muster.storage.scratch import materialize
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import documents, library_encoder, prose, with_clashes
 from tests.support import frame, rows
 
 
@@ -51,6 +53,30 @@ def test_every_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, ca
     assert set(rows(packed, "doc_id")) == set(rows(docs, "doc_id"))
 
 
+def test_each_stage_on_its_own_takes_null_empty_tied_and_very_long_texts(spark, tmp_path):
+    lot = random.Random(2)
+    usual, long = [prose(lot, 150) for _ in range(30)], prose(lot, 120_000)
+    texts = [None, "", " \n", None, long, usual[0], usual[1], *usual]
+    ids = [0, 1, 2, 3, 4, 7, None, *range(7, 37)]
+    docs = write_corpus(spark, tmp_path, texts, [(n, 0) for n in range(37)], ids)
+    given = rows(docs, "doc_id", "text")
+    once = [row for row in dict.fromkeys(given) if row[0] is not None]
+
+    def after(stage, *columns):
+        return rows(stage(spark, docs, str(tmp_path)), "doc_id", *columns)
+
+    assert after(corpus_pipeline.drop_toxic, "text") == given
+    with_letters = [(n, text) for n, text in given if (text or "").strip()]
+    assert after(corpus_pipeline.drop_unknown_languages, "text") == with_letters
+    assert after(corpus_pipeline.drop_copies, "text") == once
+    assert after(corpus_pipeline.cut_repeats, "text") == once
+
+    packed, encode = Counter(), library_encoder(BYTE_BPE)
+    for n, length in after(corpus_pipeline.pack, "length"):
+        packed[n] += length
+    assert packed == {n: len(encode(text)) + 1 for n, text in once}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -2,6 +2,7 @@
 
 import random
 import struct
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,15 @@ def test_ids_equal_those_of_the_library_for_any_vocabulary(kind, seed):
         assert compared(ids) == compared(library.encode(text))
 
 
+def test_of_equally_good_paths_the_one_with_the_longest_last_piece_wins():
+    model = hand_made_model({"▁": -1.0, "a": -1.0, "b": -1.0, "aa": -2.0, "ab": -2.0}, UNIGRAM)
+    library = SentencePieceProcessor(model_proto=model)
+    texts = ["aaa", *("".join(letters) for letters in product("ab", repeat=7))]
+    found = PieceModel(model).encode(pa.array(texts)).to_pylist()
+    assert found == library.encode(texts)
+    assert library.id_to_piece(found[0])[-2:] == ["a", "aa"]
+
+
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(InvalidSetting):
         PieceModel(hand_made_model({"▁a": -1.0}, WORD))
