@@ -4,6 +4,9 @@ Put all shingles in one order, the rarest first. Two sets that share enough cann
 common shingle late in that order: it lies in the *prefix* of the larger set, and in the even
 shorter *core* of the smaller one (Xiao, Wang, Lin and Yu, 2008). Pages made from one template have
 their own words there and not the template's, so they never meet.
+
+A crowd has the same shingles over and over. So its sets stay packed in *blocks* of a few hundred
+documents, and a shingle is one row per block, however many of them have it.
 """
 
 from __future__ import annotations
@@ -12,53 +15,94 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm import arrays
 from muster.llm.corpus import hot_keys
 from muster.llm.minhash import shingle_sets
 from muster.llm.sieve import sharing_a_key
+from muster.llm.tasks import map_batches
 from muster.operators.skew import spread_join
 from muster.storage.scratch import discard, materialize
 
-_SHINGLE = {"shingle": "long", "doc_id": "long", "size": "int"}
+_BLOCKS = "block long, doc_ids array<long>, sizes array<long>, shingles binary"
+_TALLIES = {"shingle": "long", "block": "long", "holders": "int"}
+_PREFIXES = "shingle long, block long, members array<long>, cores array<long>"
 
 
-def prefix_buckets(
-    texts: DataFrame, width: int, is_met: Callable[[Column, Column], Column]
-) -> DataFrame:
+def prefix_buckets(texts: DataFrame, width: int, is_met: Callable) -> DataFrame:
     """A stored table of ``bucket``, ``doc_id`` and ``is_core`` that loses no link of ``texts``.
 
     Two texts are linked if ``is_met(shared, total)`` for their shingles of ``width`` words. Every
     such pair has a bucket in common in which at least one of them is core. The shingles whose first
     core document is the same are one bucket, so a long shared passage does not make many.
     """
-    shared = materialize(sharing_a_key(texts, _SHINGLE, _shingles, width), "shared-shingles")
-    holders = shared.groupBy("shingle").agg(F.count("*").alias("holders"))
-    counted = spread_join(shared, holders, ["shingle"], hot=hot_keys(shared, "shingle"))
-    # The most that a set can share with one that has none of its rarer shingles.
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
-    left, size = F.col("left"), F.col("size").cast("long")
-    prefixes = (
-        counted.withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .where(is_met(left, size))
-        .select("shingle", "doc_id", is_met(left, 2 * size - left).alias("is_core"))
+    blocks = materialize(map_batches(texts, _BLOCKS, _pack, width), "shingle-blocks")
+    tallies = materialize(sharing_a_key(blocks, _TALLIES, _tally), "shingle-tallies")
+    totals = tallies.groupBy("shingle").agg(F.sum("holders").alias("total"))
+    widespread = (
+        spread_join(tallies, totals, ["shingle"], hot=hot_keys(tallies, "shingle"))
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("shingle", "total")).alias("found"))
+        .selectExpr("block", "found.shingle AS widespread", "found.total AS totals")
     )
+    prefixes = map_batches(blocks.join(widespread, "block", "left"), _PREFIXES, _prefixes, is_met)
     prefixes = materialize(prefixes, "prefixes")
-    discard(shared)
+    discard(blocks, tallies)
 
-    heads = prefixes.where("is_core").groupBy("shingle").agg(F.min("doc_id").alias("bucket"))
-    filed = spread_join(prefixes, heads, ["shingle"], hot=hot_keys(prefixes, "shingle"))
-    members = filed.groupBy("bucket", "doc_id").agg(F.max("is_core").alias("is_core"))
-    buckets = materialize(members, "prefix-buckets")
+    heads = prefixes.groupBy("shingle").agg(F.min(F.array_min("cores")).alias("bucket")).dropna()
+    members, cores = (F.flatten(F.collect_list(name)) for name in ("members", "cores"))
+    fringe = F.array_except(members, cores)
+    roles = F.create_map(F.lit(True), F.array_distinct(cores), F.lit(False), fringe)
+    filed = (
+        spread_join(prefixes, heads, ["shingle"], hot=hot_keys(prefixes, "shingle"))
+        .groupBy("bucket", "block")
+        .agg(roles.alias("roles"))
+        .select("bucket", F.explode("roles").alias("is_core", "doc_ids"))
+        .select("bucket", F.explode("doc_ids").alias("doc_id"), "is_core")
+    )
+    buckets = materialize(filed, "prefix-buckets")
     discard(prefixes)
     return buckets
 
 
-def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
+def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
     for docs in arrays.text_slices(batches):
-        sets = list(shingle_sets(docs["text"], width))
-        sizes = [len(shingles) for shingles in sets]
-        owners = np.repeat(docs["doc_id"], sizes), np.repeat(sizes, sizes)
-        yield [np.concatenate(sets).view(np.int64), *owners]
+        ids, sets = docs["doc_id"].to_numpy(), list(shingle_sets(docs["text"], width))
+        yield [[ids.min()], [ids], [[*map(len, sets)]], [np.concatenate(sets).tobytes()]]
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    for batch in batches:
+        for block in batch.to_pylist():
+            yield block, np.frombuffer(block["shingles"], np.int64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block, shingles in _unpacked(batches):
+        distinct, holders = np.unique(shingles, return_counts=True)
+        yield [distinct, np.full(len(distinct), block["block"]), holders]
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], is_met: Callable) -> Iterator[list]:
+    """Per block and shared shingle, the documents with it in their prefix and in their core."""
+    for block, shingles in _unpacked(batches):
+        distinct, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        if block["widespread"]:
+            holders[np.searchsorted(distinct, block["widespread"])] = block["totals"]
+        offsets = arrays.offsets_of(block["sizes"])
+        doc = arrays.owners(offsets)
+        numbers = numbers[np.lexsort((numbers, holders[numbers], doc))]
+        # The most that a set can share with one that has none of its rarer shingles.
+        left, size = offsets[doc + 1] - np.arange(len(doc)), np.diff(offsets)[doc]
+        kept = np.flatnonzero((holders[numbers] > 1) & is_met(left, size))
+        kept = kept[np.argsort(numbers[kept])]
+        ids, is_core = np.take(block["doc_ids"], doc[kept]), is_met(left, 2 * size - left)[kept]
+        bounds = np.append(arrays.run_starts(numbers[kept]), len(kept))
+        yield [
+            distinct[numbers[kept[bounds[:-1]]]],
+            np.full(len(bounds) - 1, block["block"]),
+            pa.ListArray.from_arrays(bounds, ids),
+            pa.ListArray.from_arrays(arrays.offsets_of(is_core)[bounds], ids[is_core]),
+        ]
