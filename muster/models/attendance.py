@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.operators.skew import spread_join
 from muster.storage.scratch import materialize
 from muster.storage.snapshots import StoredTable
 
@@ -78,8 +79,7 @@ class AttendanceModel:
         narrowest = F.when(F.col("median").isNotNull(), F.col("breadth"))
         predicted = F.min_by(F.col("median") * F.col("unit"), narrowest)
         return (
-            _in_segments(shifts)
-            .join(self.medians, "segment", "left")
+            spread_join(_in_segments(shifts), self.medians, ["segment"], "left")
             .groupBy(F.col("id").alias("event_id"), "attendee_count")
             .agg(
                 F.greatest(predicted, F.lit(0.0)).alias("predicted"),
