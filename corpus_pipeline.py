@@ -30,7 +30,8 @@ from muster.storage.scratch import discard, materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` calls toxic.
 
-    Each row is judged alone, and a null text as an empty one. Without labels, all rows stay.
+    Each row is judged alone, on its whole text, and a null text as an empty one. So repeated rows
+    all stay or all go. A document with both labels is learned as toxic. Without labels, all stay.
     """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return _unboxed(score_toxicity(_boxed(docs), model).where("predicted = 0"))
@@ -39,7 +40,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are far from every language of the corpus.
 
-    So null and empty texts go. Each row is judged alone, and one without ``lang`` like any other.
+    So null and empty texts go. Each row is judged alone, on its whole text, and one without
+    ``lang`` like any other. One that is equally near two languages is held against the first.
     """
     identified = identify_languages(_boxed(docs), fit_languages(docs))
     return _unboxed(identified.where("NOT rejected"))
@@ -56,7 +58,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and drop the documents that lose all their words.
 
-    Other texts stay as they are, null and empty ones too. Ids are treated as in ``drop_copies``.
+    All occurrences go, so there are no ties. Other texts stay as they are, null and empty ones too.
+    Ids are treated as in ``drop_copies``.
     """
     cut = remove_repeats(_boxed(docs), REPEAT_WORDS).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:

@@ -9,5 +9,6 @@ otherwise, these rules hold:
   the name of a result. No other input column affects the result.
 * Operators that address documents by id see one document per id: of rows that share a ``doc_id``
   the one with the greatest text counts, and rows without an id are left out.
+* Search items, URLs and conversation turns are treated alike; see their modules.
 * An empty table gives an empty result with the usual columns.
 """

@@ -14,6 +14,7 @@ from tests.llm.support import with_clashes
 from tests.support import frame, rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
+FAULTS = ("blank", "duplicate", "truncated")
 CHEAP_INSERTS = Costs(rerole=2, delete=2, insert=1, truncated=1)
 
 
@@ -28,7 +29,7 @@ def scattered(spark):
 def odd_conversations(count, longest=9, seed=1):
     lot = random.Random(seed)
     roles = ["user", "assistant"] * 4 + ["system", "system", "tool", "uncle", "User", "", None]
-    texts = [None, "", " \t\n", "Hi.", "Hi.", "and then", "Why?\r\n ", "é!", "\u00a0", "Done.\u00a0"]
+    texts = [None, "", " \t\n", "Hi.", "Hi.", "and so", "Why?\r\n ", "é!", "\u00a0", "Done.\u00a0"]
 
     def turn(place):
         number = lot.choice([place] * 6 + [place + 3, 0, None])
@@ -43,7 +44,7 @@ def diagnose(turns):
     seen, found = set(), []
     for turn, role, text in sorted(filled, key=lambda row: (row[0] is not None, row)):
         last = text.rstrip(" \t\n\v\f\r")[-1:]
-        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        tests = dict(zip(FAULTS, (not last, (role, text) in seen, last not in ".!?")))
         found.append((turn, role, text, next((name for name in tests if tests[name]), None)))
         seen.add((role, text))
     return found
@@ -89,7 +90,7 @@ def by_hand(given, costs=Costs()):
     turns = diagnose(given)
     numbers = {turn for turn, *_ in turns} - {None}
     gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
-    faults = [sum(row[3] == name for row in turns) for name in ("blank", "duplicate", "truncated")]
+    faults = [sum(row[3] == name for row in turns) for name in FAULTS]
     illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials(turns)))
     cost, audit = search(turns, costs)
     made = carry_out(audit, turns, costs)[1]

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from uuid import UUID
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -45,7 +46,8 @@ def grow(template, pages, found):
                 group = min(int(sum(own) / n * 5), 4)
         merged[group].append(segment)
     for group, names in merged.items():
-        name = "*" if group == "*" else "|".join(names if len(names) < 3 else [names[0], "...", names[-1]])
+        shown = names if len(names) < 3 else [names[0], "...", names[-1]]
+        name = "*" if group == "*" else "|".join(shown)
         grow(f"{template}/{name}", sum((branches[segment] for segment in names), []), found)
 
 
@@ -74,7 +76,7 @@ def test_merged_branches_reveal_a_pattern_that_each_is_too_small_for(spark):
         marks |= {f"http://a.test/{shop}/item/{n}": False for n in range(3)}
         marks |= {f"http://a.test/{shop}/cart/{n:024x}": True for n in range(3)}
     unseen = {
-        "http://a.test/yew/cart/123e4567-e89b-12d3-a456-426614174000": ("a.test/*/cart/{id}", BLOCK),
+        f"http://a.test/yew/cart/{UUID(int=1)}": ("a.test/*/cart/{id}", BLOCK),
         "http://a.test/elm/item/77?cart=1": ("a.test/*/item/{n}", ALLOW),
         f"http://b.test/elm/cart/{0:024x}": ("b.test/*/*/*", ALLOW),
         **{f"http://a.test/docs/cart/{n:024x}": ("a.test/docs/cart/{id}", ALLOW) for n in range(5)},
@@ -104,7 +106,8 @@ def test_the_longest_rule_decides_before_any_template(spark):
         "x://tie.org/" + "a/" * 200_000: ("tie.org", "/" + "a/" * 200_000, "tie.org/", BLOCK),
     }
     spam = {f"x://spam.{end}/{n}": True for end in ("com", "net") for n in range(20)}
-    found = judge(spark, dict.fromkeys(cases) | spam, "host", "path", "rule", "verdict", rules=rules)
+    marks = dict.fromkeys(cases) | spam
+    found = judge(spark, marks, "host", "path", "rule", "verdict", rules=rules)
     assert {url: found[url] for url in cases} == cases
     assert {found[url][2:] for url in spam} == {("com/", ALLOW), (None, BLOCK)}
 
