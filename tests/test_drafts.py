@@ -55,7 +55,7 @@ def areas(store):
     return {folder.name for folder in Path(store.root).iterdir()}
 
 
-def test_what_was_reviewed_is_published_whatever_became_of_the_sources(spark, pull, store, tmp_path):
+def test_what_was_reviewed_is_published_although_the_sources_changed(spark, pull, store, tmp_path):
     prepared = pull()
     draft, expected = prepare(prepared), rows(prepared.rows)
     assert rows(draft.report(REVIEW_SHEET), *COUNTS) == [

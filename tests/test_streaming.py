@@ -8,7 +8,6 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from muster.session import STATE_STORE_SETTINGS
