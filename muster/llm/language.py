@@ -2,7 +2,7 @@
 
 A text is the unit vector of the TF-IDF weights of its hashed character n-grams. Spherical k-means
 gives each language a few centroids, so that its scripts and styles need not resemble one another.
-A text is rejected if it is much farther from its nearest centroid than training texts of that
+A text is rejected if it is much farther from its nearest centroid than sample texts of that
 language and length are.
 """
 
