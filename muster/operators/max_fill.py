@@ -8,6 +8,10 @@ Everyone starts at their nearest shift. A shift's *height* is a lower bound on t
 moves that it takes to pass a person on from there to a shift with room. Each pass raises the
 heights and lets overfull shifts send their excess downhill. Once some height below all overfull
 shifts is held by no shift, no chain of moves leads to room and the allocation is the largest.
+
+Nobody leaves a shift that has room, and a full shift stays full. So a party *rests* in the table
+where it started until its shift fills, and one without a second option rests for good. The passes
+shuffle and store only the others.
 """
 
 from __future__ import annotations
@@ -16,12 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.operators.skew import HotGroups, hot_groups, number_rows, running_totals, spread_join
-from muster.session import concurrently
+from muster.session import concurrently, union_all
 from muster.storage.scratch import discard, materialize
 
 # The height of a full shift whose people have nowhere else to go.
 _DEAD_END = 2**30
 _SHIFT = ["event_id"]
+_HAS_CHOICE = "size(options) > 1"
 
 
 def fill_most(pairs: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -58,27 +63,53 @@ def _options_per_person(pairs: DataFrame) -> DataFrame:
 
 def _settle(parties: DataFrame, quotas: DataFrame) -> DataFrame:
     """Move parties until no excess can reach a shift with room."""
-    parties = materialize(parties.withColumn("exit_height", F.lit(0)), "parties")
+    parties = materialize(parties, "parties")
     hot = hot_groups(parties.select(F.explode("options").alias("event_id")), _SHIFT)
-    shifts = materialize(_relabel(quotas.withColumn("height", F.lit(0)), parties), "heights")
+    shifts = materialize(_first_labels(quotas, parties), "heights")
+
+    def resting_at(some: DataFrame) -> DataFrame:
+        homes = some.where("resting > 0").select("event_id")
+        return spread_join(parties.where(_HAS_CHOICE), homes, _SHIFT, hot=hot)
+
+    awake, spent = parties.limit(0), [shifts]
     while not _excess_is_cut_off(shifts):
-        spent = parties, shifts
-        parties = materialize(_push(_with_exits(parties, shifts, hot), hot), "parties")
-        shifts = materialize(_relabel(shifts, parties), "heights")
+        awake = awake.unionByName(resting_at(shifts.where("excess >= 0")))
+        pushed = materialize(_push(_with_exits(awake, shifts, hot), hot), "pushed")
+        shifts = materialize(_relabel(shifts, pushed), "heights")
         discard(*spent)
-    return parties
+        awake, spent = pushed.drop("exit_height"), [pushed, shifts]
+    return union_all([awake, resting_at(shifts), parties.where(f"NOT {_HAS_CHOICE}")])
 
 
-def _relabel(shifts: DataFrame, parties: DataFrame) -> DataFrame:
-    """Give each shift its ``excess``, and lift full ones above the lowest exit of their people."""
+def _first_labels(quotas: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per shift: the ``places`` for people with a choice, and how many of them are ``resting``."""
     loads = parties.groupBy("event_id").agg(
+        F.sum(F.when(F.expr(_HAS_CHOICE), F.col("people"))).alias("resting"),
+        F.sum(F.when(~F.expr(_HAS_CHOICE), F.col("people"))).alias("bound"),
+    )
+    shifts = quotas.join(loads, "event_id", "left").select(
+        "event_id",
+        (F.col("quota") - F.zeroifnull("bound")).alias("places"),
+        F.zeroifnull("resting").alias("resting"),
+    )
+    excess = F.col("resting") - F.col("places")
+    return shifts.withColumns({"excess": excess, "height": (excess >= 0).cast("int")})
+
+
+def _relabel(shifts: DataFrame, pushed: DataFrame) -> DataFrame:
+    """Give each shift its ``excess``, and lift full ones above the lowest exit of their people."""
+    loads = pushed.groupBy("event_id").agg(
         F.sum("people").alias("load"), F.min("exit_height").alias("exit_height")
     )
-    excess = F.zeroifnull("load") - F.col("quota")
-    lifted = F.greatest("height", F.least(F.col("exit_height") + 1, F.lit(_DEAD_END)))
+    resting = F.when(F.col("excess") < 0, F.col("resting")).otherwise(0)
+    excess = F.zeroifnull("load") + resting - F.col("places")
+    # The exits of resting people have not been looked at, so any of them may have room.
+    exit_height = F.when(resting > 0, 0).otherwise(F.col("exit_height"))
+    lifted = F.greatest("height", F.least(exit_height + 1, F.lit(_DEAD_END)))
     return shifts.join(loads, "event_id", "left").select(
         "event_id",
-        "quota",
+        "places",
+        resting.alias("resting"),
         excess.alias("excess"),
         F.when(excess < 0, 0).otherwise(lifted).alias("height"),
     )

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict, deque
 
 from muster.jobs import allocation
 from muster.jobs.sql.allocation import CANDIDATES, QUOTAS
+from muster.operators import max_fill
 from muster.operators.max_fill import fill_most
 from muster.operators.strict_quota import fill_nearest_first
+from muster.storage.scratch import materialize, measures
 from tests.support import frame, rows, sql_rows
 
 PAIRS = "external_id string, event_id bigint, distance double"
@@ -92,6 +94,30 @@ def test_fill_most_moves_a_whole_chain_for_one_person(spark):
     assert placed == [("last", 0, 9.0)] + [(f"p{n}", n + 1, 1.0) for n in range(8)]
 
 
+def test_passes_leave_alone_the_people_who_have_room_or_no_choice(spark, monkeypatch):
+    pairs = [("last", 0, 9.0)] + [(f"p{n}", n + step, step) for n in range(3) for step in (0, 1)]
+    pairs += [(f"easy{n}", n + step, step) for n in range(100, 300) for step in (0, 1)]
+    pairs += [(f"bound{n}", n, 1.0) for n in range(400, 600)]
+    quotas = dict.fromkeys(range(600), 1) | dict.fromkeys(range(100, 301), 2)
+    sizes = defaultdict(list)
+
+    def measured(table, label):
+        stored = materialize(table, label)
+        sizes[label].append(measures(stored)["rows"])
+        return stored
+
+    monkeypatch.setattr(max_fill, "materialize", measured)
+    assert_largest(rows(fill_most(*tables(spark, pairs, quotas, "quota"))), pairs, quotas)
+    assert sizes["parties"] == [404] and max(sizes["pushed"]) == 3
+
+
+def test_resting_people_make_way_once_their_shift_fills(spark):
+    pairs = [("bound", 0, 0.0), ("resting", 1, 0.0), ("resting", 2, 1.0)]
+    pairs += [(person, shift, float(shift)) for person in "ab" for shift in (0, 1)]
+    placed = rows(fill_most(*tables(spark, pairs, {0: 1, 1: 2, 2: 1}, "quota")))
+    assert placed == [("a", 1, 1.0), ("b", 1, 1.0), ("bound", 0, 0.0), ("resting", 2, 1.0)]
+
+
 def test_both_jobs_on_the_sample_tables(spark, sample_dir):
     pairs = sql_rows(
         sample_dir,
