@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from muster.functions import ids
 from muster.functions.clock import hours
 from muster.functions.support import is_opposed, is_scored, is_supportive
+from muster.operators.skew import SALT, shuffle_partitions
 from muster.storage.changelog import ChangeLog
 from muster.streaming.job import StreamJob, each_update
 
@@ -33,7 +34,7 @@ def ingest_contacts(contacts: DataFrame, path: str) -> StreamJob:
         contacts.select(
             "contact_id", "actionkit_id", "person_id", student_hash, "support_int", "contacted_at"
         )
-        .dropDuplicates(["contact_id"])
+        .transform(first_copies)
         .withColumn("verdict", verdict)
     )
     table = f"{path}/contacts"
@@ -79,7 +80,7 @@ def count_daily_contacts(contacts: DataFrame, path: str) -> StreamJob:
     days = (
         contacts.dropna(subset=["contacted_at"])
         .select("contact_id", "contacted_at", "loaded_at", "voter_state", "support_int")
-        .dropDuplicates(["contact_id"])
+        .transform(first_copies)
         .groupBy(F.col("contacted_at").cast("date").alias("contact_day"), "voter_state")
         .agg(
             F.count("*").alias("contacts"),
@@ -91,6 +92,18 @@ def count_daily_contacts(contacts: DataFrame, path: str) -> StreamJob:
     return _upserting(days, path, "days", ["contact_day", "voter_state"])
 
 
+def first_copies(contacts: DataFrame) -> DataFrame:
+    """Each ``contact_id`` once, however many of its copies a batch holds.
+
+    A stream drops repeats only after its shuffle, so a delivery that is stuck on one contact would
+    end up in one task. The copies that each task reads therefore first meet among themselves, and
+    at most one per partition goes on. The price is a second key in the state for every contact.
+    """
+    piece = F.spark_partition_id() % shuffle_partitions(contacts.sparkSession)
+    thinned = contacts.withColumn(SALT, piece).dropDuplicates(["contact_id", SALT])
+    return thinned.drop(SALT).dropDuplicates(["contact_id"])
+
+
 def _upserting(totals: DataFrame, path: str, name: str, keys: list[str]) -> StreamJob:
     spark = totals.sparkSession
     table = ChangeLog(spark, f"{path}/{name}", dict(totals.dtypes), keys)

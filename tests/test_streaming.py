@@ -14,6 +14,7 @@ from muster.session import STATE_STORE_SETTINGS
 from muster.sources.schemas import TABLES
 from muster.sources.tables import read_stream
 from muster.streaming.catalog import STREAMS, stream_job
+from muster.streaming.contacts import first_copies
 from muster.streaming.texts import first_answers
 from tests.support import NOW, arrow_table, frame, rows, shift, sources_of, town
 
@@ -86,6 +87,18 @@ def test_contacts_land_once_and_unusable_ones_are_quarantined(spark, tmp_path):
     assert verdicts == [(2, "no_person"), (3, "bad_score"), (4, "no_time")]
 
 
+def test_a_flood_of_one_contact_is_thinned_before_its_copies_meet(spark, tmp_path):
+    arrivals, landed, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    flood = spark.range(4000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS contact_id")
+    flood.write.parquet(arrivals)
+    writer = first_copies(spark.readStream.schema(flood.schema).parquet(arrivals)).writeStream
+    query = writer.trigger(availableNow=True).start(landed, checkpointLocation=checkpoint)
+    query.awaitTermination()
+    assert sorted(rows(spark.read.parquet(landed))) == [(n,) for n in (0, *range(1, 4000, 2))]
+    keys = [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
+    assert sorted(keys) == [2000 + 1, 2000 + 4]
+
+
 def test_state_lies_in_rocksdb_even_if_the_session_did_not_ask(spark, tmp_path):
     plain = spark.newSession()
     for setting in STATE_STORE_SETTINGS:
