@@ -15,6 +15,7 @@ from muster.plans.corrections import Correction, correct
 from muster.plans.sending_order import in_sending_order
 from muster.plans.withdrawals import withdraw
 from muster.reports import lists as reports
+from muster.reports import overlaps
 from muster.sources.schemas import LIST_ROWS
 from muster.sources.tables import Sources
 from muster.storage.csv_files import CsvExport, archive_for
@@ -46,7 +47,7 @@ def unusable_exclusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusion_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phones that were listed while an earlier list that had them was still active."""
     sources = Sources.from_folder(spark, data_dir)
-    return reports.exclusion_breaches(sources.past_lists, sources.ledger)
+    return overlaps.exclusion_breaches(sources.past_lists, sources.ledger)
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many phones each two lists share."""
-    return reports.list_overlap(_past_lists(spark, data_dir))
+    return overlaps.list_overlap(_past_lists(spark, data_dir))
 
 
 def weekly_ask_saturation(spark: SparkSession, data_dir: str) -> DataFrame:

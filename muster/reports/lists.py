@@ -1,4 +1,4 @@
-"""Reports on list rows: their wording, their overlaps and how often they reach a phone."""
+"""Reports on list rows: their wording, their records and how often they reach a phone."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from muster.functions import sketches
 from muster.functions.clock import week_start
-from muster.operators.exclusions import NATIONWIDE, WEEKLY_ASKS, asks, listed_phones, with_phone
-from muster.operators.skew import first_per_group, hot_groups, spread_join
-from muster.storage.scratch import materialize
+from muster.operators.exclusions import WEEKLY_ASKS, asks, with_phone
+from muster.operators.skew import first_per_group, spread_join
 
 
 def copy_review(list_rows: DataFrame) -> DataFrame:
@@ -70,48 +69,6 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
-def list_overlap(list_rows: DataFrame) -> DataFrame:
-    """For each two lists that share phones, how many and what part of their union.
-
-    Phones on the same set of lists are counted together first. Pairs are formed per distinct
-    set rather than per phone, and each of them is a row of the result.
-    """
-    sets = _lists_per_phone(list_rows).groupBy("lists").agg(F.count("*").alias("phones"))
-    sets = materialize(sets, "list-sets").withColumn("list_a", F.explode("lists"))
-    sizes = sets.groupBy("list_a").agg(F.sum("phones"))
-    return (
-        sets.withColumn("list_b", F.explode("lists"))
-        .where("list_a < list_b")
-        .groupBy("list_a", "list_b")
-        .agg(F.sum("phones").alias("shared"))
-        .join(sizes.toDF("list_a", "phones_a"), "list_a")
-        .join(sizes.toDF("list_b", "phones_b"), "list_b")
-        .select("list_a", "list_b", "phones_a", "phones_b", "shared")
-        .withColumn("overlap", F.expr("shared / (phones_a + phones_b - shared)"))
-    )
-
-
-def exclusion_breaches(list_rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The phones that were put on a list while an earlier, still active list had them."""
-    memberships = (
-        _lists_per_phone(list_rows)
-        .where(F.size("lists") > 1)
-        .withColumn("table_name", F.explode("lists"))
-    )
-    hot = hot_groups(list_rows, ["table_name"])
-    return (
-        spread_join(memberships, _binding_lists(ledger), ["table_name"], hot=hot)
-        .withColumn("breached", F.array_intersect("binding", "lists"))
-        .where(F.size("breached") > 0)
-        .select(
-            "table_name",
-            "phone",
-            F.size("breached").cast("bigint").alias("earlier_lists"),
-            F.get("breached", 0).alias("first_list"),
-        )
-    )
-
-
 def ledger_audit(list_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per list, its rows, its recorded pulls and a ``finding`` on whether the two agree.
 
@@ -129,27 +86,3 @@ def ledger_audit(list_rows: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return sizes.join(records, "table_name", "full").fillna(0).withColumn("finding", finding)
-
-
-def _lists_per_phone(list_rows: DataFrame) -> DataFrame:
-    """Each phone's sorted ``lists``. However many rows it has, each name occurs only once."""
-    names = F.sort_array(F.collect_list("table_name"))
-    return listed_phones(list_rows).groupBy("phone").agg(names.alias("lists"))
-
-
-def _binding_lists(ledger: DataFrame) -> DataFrame:
-    """Per list, the ``binding`` lists that its pull had to exclude, the earliest first."""
-    pulls = ledger.groupBy("table_name").agg(F.min("created_at").alias("pulled_at"))
-    areas = ledger.groupBy("table_name", "state").agg(F.max("event_date").alias("last_day"))
-    areas = areas.join(pulls, "table_name")
-    later = areas.select(
-        "table_name", "pulled_at", F.explode(F.array("state", F.lit(NATIONWIDE))).alias("state")
-    )
-    earlier = areas.selectExpr("state", "last_day", "struct(pulled_at, table_name) AS earlier")
-    return (
-        later.distinct()
-        .join(earlier, "state")
-        .where("earlier.pulled_at < pulled_at AND last_day > CAST(pulled_at AS DATE)")
-        .groupBy("table_name")
-        .agg(F.sort_array(F.collect_set("earlier"))["table_name"].alias("binding"))
-    )
