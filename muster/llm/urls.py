@@ -100,11 +100,20 @@ def filter_urls(
     ``://`` has an empty host and path, and all such URLs share one template. URLs are read whole,
     however long. See ``learn_templates`` for ``labels``; without any, only rules block.
     """
-    templates = learn_templates(pages, labels, settings).drop(*_COUNTS)
+    return judge_urls(pages, learn_templates(pages, labels, settings), rules, settings)
+
+
+def judge_urls(
+    pages: DataFrame,
+    templates: DataFrame,
+    rules: Sequence[Rule] = (),
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """The result of ``filter_urls``, given the ``templates`` of these pages' hosts and shapes."""
     host, path = host_and_path("url")
-    key, shape = ["host", "shape"], _shape(path, settings).alias("shape")
+    key, shape = ["host", "shape"], path_shape(path, settings).alias("shape")
     located = pages.drop(*_ADDED).select(F.struct("*").alias("page"), host, path, shape)
-    judged = spread_join(located, templates, key, "left")
+    judged = spread_join(located, templates.drop(*_COUNTS), key, "left")
     fitting = longest_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("rejected"), BLOCK).otherwise(ALLOW)
     decided = {"rule": fitting["rule"], "verdict": F.coalesce(fitting["verdict"], learned)}
@@ -154,7 +163,7 @@ def learn_templates(
     return templates
 
 
-def _shape(path: Column, settings: TreeSettings) -> Column:
+def path_shape(path: Column, settings: TreeSettings) -> Column:
     """The segments of a path, with placeholders for ids and numbers."""
     for character, escaped in _RESERVED.items():
         path = F.replace(path, F.lit(character), F.lit(escaped))
@@ -171,7 +180,7 @@ def _leaves(pages: DataFrame, labels: DataFrame, settings: TreeSettings) -> Data
     leaves = (
         urls.groupBy(*host_and_path("url"))
         .agg(F.max("bad").alias("bad"))
-        .groupBy("host", _shape(F.col("path"), settings).alias("shape"))
+        .groupBy("host", path_shape(F.col("path"), settings).alias("shape"))
         .agg(
             F.count("*").alias("pages"),
             F.count("bad").alias("labelled"),
