@@ -31,11 +31,12 @@ from muster.operators.skew import shuffle_partitions, spread_join
 from muster.storage.scratch import discard, materialize, measures
 
 _TERM_BYTES = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
+SEGMENT_BYTES = 8 << 20
 # Within its segment a document has a 16-bit number.
 _SEGMENT_DOCUMENTS = 1 << 14
 # No term is empty, so this row of each segment can hold its documents' ids and lengths instead.
-_ROSTER = ""
-_POSTINGS = "term string, segment long, df int, docs binary, counts binary, length long"
+ROSTER = ""
+POSTINGS = "term string, segment long, df int, docs binary, counts binary, length long"
 _HITS = "item_id long, doc_id long, score long"
 _MASK_BITS = 64
 _BITS_OF_BYTES = np.arange(256) >> np.arange(8)[:, None] & 1
@@ -52,7 +53,7 @@ class Bm25:
         require(self.k1 >= 0 and 0 <= self.b <= 100, "k1 must be at least 0, and b from 0 to 100")
 
 
-def build_term_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
+def build_term_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The inverted index of whole texts: a stored table with one row per term and segment.
 
     It can be written anywhere and searched again. A term is a longest run of characters other than
@@ -62,7 +63,7 @@ def build_term_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame
     """
     require(segment_bytes > 0, "segment_bytes must be positive")
     texts = ids_and_texts(one_row_per_id(docs))
-    return materialize(map_batches(texts, _POSTINGS, _index, segment_bytes), "postings")
+    return materialize(map_batches(texts, POSTINGS, _index, segment_bytes), "postings")
 
 
 def search(
@@ -86,7 +87,7 @@ def search(
         postings = materialize(
             postings,
             "asked-postings",
-            documents=F.zeroifnull(F.sum(F.when(F.col("term") == _ROSTER, F.col("df")))),
+            documents=F.zeroifnull(F.sum(F.when(F.col("term") == ROSTER, F.col("df")))),
             length=F.zeroifnull(F.sum("length")),
         )
         corpus = measures(postings)
@@ -112,7 +113,7 @@ def _wishes(asked: DataFrame, postings: DataFrame, documents: int, blocks: int)
     """Per ``block`` and ``term``, the ``items`` that have it and its ``weights`` in them."""
     rarity = F.floor(1000 * F.ln(F.lit(2.0 * documents + 2) / (2 * F.sum("df") + 1)))
     weights = postings.groupBy("term").agg(rarity.alias("weight"))
-    useful = weights.where((F.col("weight") > 0) | (F.col("term") == _ROSTER))
+    useful = weights.where((F.col("weight") > 0) | (F.col("term") == ROSTER))
     askers = asked.groupBy(F.pmod(F.xxhash64("item_id"), blocks).alias("block"), "term").agg(
         F.collect_list(F.struct("item_id", "repeats")).alias("askers")
     )
@@ -135,25 +136,31 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for some in arrays.text_slices(batches):
         terms, term, item, repeats = _count_terms(some["text"])
         yield [some["doc_id"].take(item), terms.take(term), repeats]
-        yield [some["doc_id"], [_ROSTER] * len(some), [0] * len(some)]
+        yield [some["doc_id"], [ROSTER] * len(some), [0] * len(some)]
 
 
 def _index(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[list]:
     for docs in _segments(batches, segment_bytes):
-        terms, term, doc, counts = _count_terms(docs["text"])
-        ids, offsets = docs["doc_id"].to_numpy(), arrays.offsets_of(np.bincount(term))
-        lengths = np.bincount(doc, counts, len(ids)).astype(np.uint32)
-        # Its lowest id names the segment, the same way whenever a task is run again.
-        segment, df, length = ids.min(), np.count_nonzero(lengths), counts.sum()
-        yield [[_ROSTER], [segment], [df], [ids.tobytes()], [lengths.tobytes()], [length]]
-        yield [
-            terms,
-            np.full(len(terms), segment),
-            np.diff(offsets),
-            arrays.binary_array(doc.astype(np.uint16), offsets),
-            arrays.binary_array(counts.astype(np.uint32), offsets),
-            pa.nulls(len(terms), pa.int64()),
-        ]
+        yield from segment_rows(docs["doc_id"].to_numpy(), *_count_terms(docs["text"]))
+
+
+def segment_rows(
+    ids: np.ndarray, terms: pa.Array, term: np.ndarray, doc: np.ndarray, counts: np.ndarray
+) -> Iterator[list]:
+    """A segment's roster and postings, from the ``counts`` sorted by ``term`` and ``doc``."""
+    offsets = arrays.offsets_of(np.bincount(term))
+    lengths = np.bincount(doc, counts, len(ids)).astype(np.uint32)
+    # Its lowest id names the segment, the same way whenever a task is run again.
+    segment, df, length = ids.min(), np.count_nonzero(lengths), counts.sum(dtype=np.int64)
+    yield [[ROSTER], [segment], [df], [ids.tobytes()], [lengths.tobytes()], [length]]
+    yield [
+        terms,
+        np.full(len(terms), segment),
+        np.diff(offsets),
+        arrays.binary_array(doc.astype(np.uint16), offsets),
+        arrays.binary_array(counts.astype(np.uint32), offsets),
+        pa.nulls(len(terms), pa.int64()),
+    ]
 
 
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.Table]:
