@@ -19,12 +19,13 @@ from muster import jobs
 from muster.errors import EmptyPull, InvalidSetting, MusterError
 from muster.operators.audiences import members
 from muster.operators.shifts import SELECTION_KEY, listed_requests
-from muster.plans import exports
+from muster.plans import exports, uploads
 from muster.plans.cascade import run_cascade
 from muster.plans.corrections import Correction, correct
 from muster.plans.drafts import REVIEW_SHEET, Draft, prepare
 from muster.plans.pull import Pull
 from muster.plans.schedule import run_schedule
+from muster.plans.settlements import Settlement
 from muster.plans.spec import PullSpec, ScheduleSpec, StatewideSpec
 from muster.plans.statewide import publish_statewide
 from muster.plans.withdrawals import withdraw_from_store
@@ -32,7 +33,6 @@ from muster.reports.lists import copy_review
 from muster.session import build_session
 from muster.settings import DEFAULT_SEED, moment
 from muster.sources.tables import Sources, read_stream
-from muster.storage.csv_files import CsvExport, archive_for
 from muster.storage.lists import ListStore
 from muster.storage.scratch import release_scratch
 from muster.storage.snapshots import StoredTable
@@ -126,13 +126,20 @@ def build_parser() -> ArgumentParser:
     withdraw.add_argument("--exclusions", nargs="+", default=[], help="lists of barred phones")
     withdraw.add_argument("--containing", help="also every list with this text in its name")
 
+    settle = command("settle", _settle, data, store, timed)
+    settle.add_argument("--dry-run", action="store_true", help="only show the double bookings")
+
     export = command("export", _export, data, store, archived)
     export.add_argument("name")
-    export.add_argument("--by", choices=["list", "city", "day", "size"], default="list")
+    export.add_argument("--by", choices=uploads.SPLITS, default="list")
     export.add_argument("--cuts", type=int, nargs="*", default=[], help="days that begin a batch")
     export.add_argument("--limit", type=int, default=exports.UPLOAD_LIMIT, help="bytes per file")
     export.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the rows' order")
 
+    refresh = command("refresh", _refresh, data, store)
+    refresh.add_argument("names", nargs="*", metavar="name", help="default: all exported lists")
+    refresh.add_argument("--dry-run", action="store_true", help="only name the outdated exports")
+
     command("import-exclusions", _import_exclusions, store).add_argument("files")
 
     stream = command("stream", _stream, data, timed)
@@ -187,6 +194,9 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
         sheet = pull.store.report(spec.name, REVIEW_SHEET).write(pull.review_sheet)
         _show_reports({REVIEW_SHEET: sheet, **pull.reports()})
         print(f"Published {spec.name} with {pull.publish().count()} rows.")
+        if not (missed := pull.missed_lists()).isEmpty():
+            _show("Warning: run 'muster settle', as these lists were recorded meanwhile", missed)
+        _warn_of_exports(pull.store, [spec.name])
 
 
 def _show_reports(reports: dict[str, DataFrame]) -> None:
@@ -204,6 +214,7 @@ def _approve(spark: SparkSession, args: Namespace) -> None:
     if not (overlaps := draft.overlaps()).isEmpty():
         _show("Warning: these active lists have some of its phones too", overlaps)
     print(f"Published {args.name} with {draft.approve().count()} rows.")
+    _warn_of_exports(draft.store, [args.name])
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> None:
@@ -215,22 +226,28 @@ def _ledger(spark: SparkSession, args: Namespace) -> None:
 def _cascade(spark: SparkSession, args: Namespace) -> None:
     """Publish several pulls in priority order, each without the people of those before."""
     specs = [PullSpec.of(_timed(values, args)) for values in _read_json(args.specs)]
-    published = run_cascade(*_open(spark, args), specs, resume=not args.afresh)
+    sources, store = _open(spark, args)
+    published = run_cascade(sources, store, specs, resume=not args.afresh)
     print(f"Published {', '.join(published) or 'nothing'}.")
+    _warn_of_exports(store, published)
 
 
 def _schedule(spark: SparkSession, args: Namespace) -> None:
     """Publish a pull for each of several days, under a weekly cap on asks."""
-    published = run_schedule(*_open(spark, args), ScheduleSpec.of(_read_json(args.spec)))
+    sources, store = _open(spark, args)
+    published = run_schedule(sources, store, ScheduleSpec.of(_read_json(args.spec)))
     print(f"Published {', '.join(published) or 'nothing'}.")
+    _warn_of_exports(store, published)
 
 
 def _statewide(spark: SparkSession, args: Namespace) -> None:
     """Publish one message for everyone in some states."""
     spec = StatewideSpec.of(_timed(_read_json(args.spec), args))
     supplied = spark.read.parquet(args.members) if args.members else None
-    stored = publish_statewide(*_open(spark, args), spec, supplied)
+    sources, store = _open(spark, args)
+    stored = publish_statewide(sources, store, spec, supplied)
     print(f"Published {spec.name} with {stored.count()} rows.")
+    _warn_of_exports(store, [spec.name])
 
 
 def _review(spark: SparkSession, args: Namespace) -> None:
@@ -258,7 +275,9 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
         corrections.append(Correction.rebuild_sentence())
     if not corrections:
         raise InvalidSetting("give --set, --rebuild-sentence or both")
-    correct(ListStore(spark, args.store).table(args.name), corrections)
+    store = ListStore(spark, args.store)
+    correct(store.table(args.name), corrections)
+    _warn_of_exports(store, [args.name])
 
 
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
@@ -271,30 +290,43 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
         barring = barring.union(store.known_lists(F.col("table_name").contains(args.containing)))
     _show("Cells that bar nobody", store.keyless_cells(barring))
     _show("Lists", withdraw_from_store(store, barring, args.names or None).orderBy("table_name"))
+    _warn_of_exports(store, args.names or None)
+
+
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Take the phones that overlapping pulls both listed off the later list, unless texted."""
+    _, store = _open(spark, args)
+    settlement = Settlement(store, args.as_of or datetime.now())
+    _show("Double bookings", settlement.report().orderBy("table_name", "kept_by"))
+    if not args.dry_run:
+        _show("Lists", settlement.apply().orderBy("table_name"))
+        _warn_of_exports(store)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export a published list as CSV: whole, by city, by event day or in files of limited size."""
-    sources, store = _open(spark, args)
-    stored = store.table(args.name).read()
-    archive = archive_for(spark, f"{store.root}/exports", args.archive)
-    target = CsvExport(spark, store.export_path(args.name), archive)
-    if args.by in ("city", "day") and "ak_event_id" not in stored.columns:
-        raise InvalidSetting(f"{args.name} has no events to split by {args.by}")
-    rows, columns = exports.as_list_rows(stored, args.name), stored.columns
-    match args.by:
-        case "city":
-            written = exports.export_by_city(rows, target, columns, args.seed)
-        case "day":
-            rows = exports.with_event_dates(rows, sources.shifts)
-            batches = exports.day_batches(rows, args.cuts)
-            written = exports.export_by_day(rows, target, columns, batches, args.seed)
-            _show("Left out for lack of a date", exports.undated_rows(rows))
-        case "size":
-            written = exports.export_by_size(rows, target, columns, args.limit, args.seed)
-        case _:
-            written = exports.export_by_list(rows, target, columns, args.seed)
-    _show("Files", exports.exported_files(written))
+    spec = uploads.ExportSpec(args.by, args.cuts, args.limit, args.seed, args.archive)
+    _show_upload(args.name, uploads.export_list(*_open(spark, args), args.name, spec))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Export again, in the same way, the lists that have changed since their export."""
+    (sources, store), names = _open(spark, args), args.names or None
+    if not args.dry_run:
+        for name, upload in uploads.refresh_exports(sources, store, names).items():
+            _show_upload(name, upload)
+    print(f"Outdated exports: {', '.join(uploads.outdated_exports(store, names)) or 'none'}.")
+
+
+def _show_upload(name: str, upload: uploads.Upload) -> None:
+    if upload.undated is not None:
+        _show("Left out for lack of a date", upload.undated)
+    _show(f"Files of {name}", exports.exported_files(upload.rows))
+
+
+def _warn_of_exports(store: ListStore, names: Sequence[str] | None = None) -> None:
+    if outdated := uploads.outdated_exports(store, names):
+        print(f"Warning: run 'muster refresh' before sending {', '.join(outdated)}.")
 
 
 def _import_exclusions(spark: SparkSession, args: Namespace) -> None:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.clock import day_label
-from muster.jobs.campaign import EXCLUSION_MARK, RULES, Campaign, output_folder
+from muster.jobs.campaign import EXCLUSION_MARK, NOW, RULES, Campaign, output_folder
 from muster.operators import exclusions
 from muster.plans import exports
 from muster.plans.corrections import Correction, correct
 from muster.plans.sending_order import in_sending_order
+from muster.plans.settlements import settle
 from muster.plans.withdrawals import withdraw
 from muster.reports import lists as reports
 from muster.reports import overlaps
@@ -114,6 +115,15 @@ def withdraw_opt_outs(spark: SparkSession, data_dir: str, output: str | None = N
     return withdraw(table, opted_out)
 
 
+def settle_double_bookings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the lists, then take the unsent phones that an earlier open list keeps off each."""
+    sources, table = Sources.from_folder(spark, data_dir), _table(spark, output, "settled_lists")
+    table.write(sources.past_lists)
+    return settle(table, sources.ledger, NOW)
+
+
 def export_list_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, archive: str | None = None
 ) -> DataFrame:

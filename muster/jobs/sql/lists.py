@@ -1,6 +1,6 @@
 """What the jobs of ``muster.jobs.lists`` return."""
 
-from muster.jobs.sql.common import ASKS, LISTED_PHONES, PHONE_KEY, query
+from muster.jobs.sql.common import ASKS, LISTED_PHONES, NOW, PHONE_KEY, query
 from muster.jobs.sql.shifts import WEEKLY_SHIFTS
 
 ACTIVE_EXCLUSION_LISTS = f"""
@@ -137,3 +137,33 @@ SELECT table_name, texted_at, ({PHONE_KEY}) IN (SELECT phone FROM barred) AS is_
 FROM past_lists WHERE NOT contains(table_name, 'EXCLUSION')
 """,
 )
+
+SETTLE_DOUBLE_BOOKINGS = query(
+    """
+SELECT table_name, count(*) AS rows_before,
+    count(*) FILTER (is_barred AND texted_at IS NULL) AS withdrawn,
+    rows_before - withdrawn AS rows_after,
+    count(*) FILTER (is_barred AND texted_at IS NOT NULL) AS already_texted
+FROM keyed LEFT JOIN verdicts USING (table_name, phone) GROUP BY table_name
+""",
+    keyed=f"SELECT table_name, texted_at, {PHONE_KEY} AS phone FROM past_lists",
+    open_lists=f"""
+SELECT table_name, min(created_at) AS pulled_at, list_append(list(state), 'NATL') AS heeds,
+    list(state) FILTER (event_date > {NOW}::DATE) AS holds
+FROM ledger GROUP BY table_name HAVING pulled_at <= {NOW} AND max(event_date) > {NOW}::DATE
+""",
+    claims="""
+SELECT *, row_number() OVER (PARTITION BY phone ORDER BY pulled_at, table_name) AS turn
+FROM (SELECT table_name, phone, count(texted_at) > 0 AS is_sent FROM keyed GROUP BY ALL)
+JOIN open_lists USING (table_name) WHERE phone IS NOT NULL
+""",
+    verdicts="""
+WITH RECURSIVE walk(phone, turn, table_name, is_barred, held) AS (
+    SELECT phone, turn, table_name, false, holds FROM claims WHERE turn = 1
+    UNION ALL
+    SELECT c.phone, c.turn, c.table_name, list_has_any(w.held, c.heeds),
+        if(list_has_any(w.held, c.heeds) AND NOT c.is_sent, w.held, list_concat(w.held, c.holds))
+    FROM walk w JOIN claims c ON c.phone = w.phone AND c.turn = w.turn + 1)
+SELECT table_name, phone, is_barred FROM walk
+""",
+)

@@ -32,7 +32,11 @@ def prepare(pull: Pull) -> Draft:
     earlier draft of that list.
     """
     pull.store_selection()
-    notes = {"pull": uuid4().hex, "pulled_at": pull.spec.as_of.isoformat()}
+    notes = {
+        "pull": uuid4().hex,
+        "pulled_at": pull.spec.as_of.isoformat(),
+        "gives_way": str(pull.spec.exclude_active),
+    }
     try:
         pull.check()
     except EmptyPull as reason:
@@ -74,6 +78,7 @@ class Draft:
         self.as_of = datetime.fromisoformat(version.notes["pulled_at"])
         self.obstacle = version.notes.get("obstacle")
         self.topics = version.notes["topics"].split()
+        self._gives_way = version.notes.get("gives_way") == str(True)
         if draft_id not in (None, self.id):
             raise ListReplaced(f"the newest draft of {name} is {self.id}, not {draft_id}")
 
@@ -89,7 +94,7 @@ class Draft:
         """Per active list (``table_name``), the number of ``phones`` that it shares with this one.
 
         A draft cannot exclude the lists that were published while it waited. If any show up here,
-        prepare it again, or those people are texted twice.
+        prepare it again or make a ``Settlement`` after approval, or those people are texted twice.
         """
         self._require_rows()
         states = self.report(_ENTRIES).selectExpr("state AS event_state")
@@ -112,7 +117,7 @@ class Draft:
                 raise ListReplaced(f"this draft of {name} was published, and replaced since")
             copies = (partial(store.report(name, t).write, self.report(t)) for t in self.topics)
             concurrently(store.spark, *copies)
-            store.put(name, self.report(_ROWS), self.as_of, pull=self.id)
+            store.put(name, self.report(_ROWS), self.as_of, (), self.id, self._gives_way)
         if not store.is_recorded(name):
             store.record(name, self.report(_ENTRIES), self.as_of, pull=self.id)
         if not self.is_approved():

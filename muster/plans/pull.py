@@ -132,8 +132,7 @@ class Pull:
             is_marked = name.contains(spec.exclude_containing) & ~name.isin(spec.name, *self._later)
             found["marked"] = self.store.known_lists(is_marked)
         if spec.exclude_active:
-            ledger = self.store.ledger().where(~name.isin(*self._later))
-            found["active"] = exclusions.active_lists(ledger, self.shifts, spec.name, spec.as_of)
+            found["active"] = self._active_lists()
         lists = [rows.select(name, F.lit(why).alias("reason")) for why, rows in found.items()]
         return materialize(union_all(lists), "exclusions") if lists else None
 
@@ -249,14 +248,16 @@ class Pull:
     def store_list(self) -> DataFrame:
         """After ``check``, write the reports and then the list. Return the list as stored."""
         self.check()
-        name, reports = self.spec.name, self.reports()
+        spec, name, reports = self.spec, self.spec.name, self.reports()
         writes = [
             partial(self.store.report(name, topic).write, rows) for topic, rows in reports.items()
         ]
         rows, *_ = concurrently(self.sources.spark, lambda: self.rows, *writes)
         log.info("pull %s: wrote the reports %s", name, ", ".join(reports))
         self._stored_as = uuid4().hex
-        return self.store.put(name, rows, self.spec.as_of, self._earlier, self._stored_as)
+        return self.store.put(
+            name, rows, spec.as_of, self._earlier, self._stored_as, spec.exclude_active
+        )
 
     def record(self) -> None:
         """Enter the list in the ledger, so that later pulls leave its people out."""
@@ -271,6 +272,21 @@ class Pull:
         self.record()
         return stored
 
+    def missed_lists(self) -> DataFrame:
+        """Each ``table_name`` that was recorded too late for this pull to leave it out.
+
+        Of two pulls that overlap, at least one finds the other here once it is published. A
+        ``Settlement`` then takes the phones that they share off one of them.
+        """
+        active = self._active_lists().select("table_name")
+        if not self.spec.exclude_active:
+            return active.limit(0)
+        return active.join(self.excluded_lists, "table_name", "left_anti")
+
+    def _active_lists(self) -> DataFrame:
+        ledger = self.store.ledger().where(~F.col("table_name").isin(*self._later))
+        return exclusions.active_lists(ledger, self.shifts, self.spec.name, self.spec.as_of)
+
     @cached_property
     def _everyone(self) -> DataFrame:
         if self._supplied is not None:

@@ -42,10 +42,10 @@ def withdraw(lists: StoredTable, exclusion_rows: DataFrame) -> DataFrame:
     exempt = materialize(exempt, "exclusion-lists")
 
     def judge(rows: DataFrame) -> DataFrame:
-        return _with_bars(spread_join(rows, exempt, ["table_name"], "left"), barred)
+        judged = with_bars(spread_join(rows, exempt, ["table_name"], "left"), barred)
+        return judged.withColumn("barred_by", F.when(F.isnull("_exempt"), F.col("barred_by")))
 
-    before, after = repeat_on_conflict(partial(_rewrite, lists, judge))
-    return _summary(before, after)
+    return withdraw_barred(lists, judge).join(exempt, "table_name", "left_anti")
 
 
 def withdraw_from_store(
@@ -66,13 +66,8 @@ def withdraw_from_store(
 
     def clean(name: str) -> DataFrame:
         texts = sent.where(F.col("table_name") == name).drop("table_name")
-        constants = {"table_name": F.lit(name), "_exempt": F.lit(None).cast("boolean")}
-
-        def judge(rows: DataFrame) -> DataFrame:
-            return _with_bars(rows.withColumns(constants), barred.join(texts, "phone", "left"))
-
-        before, after = repeat_on_conflict(partial(_rewrite, store.table(name), judge))
-        return _summary(before, after.withColumns(constants), name)
+        judge = partial(with_bars, barred=barred.join(texts, "phone", "left"))
+        return withdraw_barred(store.table(name), judge, name)
 
     summaries = concurrently(store.spark, *(partial(clean, name) for name in sorted(names)))
     return union_all([literal_table(store.spark, SUMMARY), *summaries])
@@ -86,9 +81,24 @@ def withdrawn_rows(table: StoredTable) -> DataFrame:
     return table.spark.read.schema(nothing.schema).parquet(*paths) if paths else nothing.limit(0)
 
 
-def _with_bars(rows: DataFrame, barred: DataFrame) -> DataFrame:
+def with_bars(rows: DataFrame, barred: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """List rows with the columns of ``barred``, matched by phone and the columns ``within``."""
     keyed = rows.withColumn("_phone", phone_key(F.col("cell")))
-    return spread_join(keyed, barred.withColumnRenamed("phone", "_phone"), ["_phone"], "left")
+    bars = barred.withColumnRenamed("phone", "_phone")
+    return spread_join(keyed, bars, ["_phone", *within], "left")
+
+
+def withdraw_barred(
+    table: StoredTable, judge: Callable[[DataFrame], DataFrame], name: str | None = None
+) -> DataFrame:
+    """Withdraw the unsent rows to which ``judge`` gives a ``barred_by``; return the ``SUMMARY``.
+
+    The table holds the one list ``name``, or else its rows have a ``table_name``.
+    """
+    named = {} if name is None else {"table_name": F.lit(name)}
+    attempt = partial(_rewrite, table, lambda rows: judge(rows.withColumns(named)))
+    before, after = repeat_on_conflict(attempt)
+    return _summary(before, after.withColumns(named), name)
 
 
 def _rewrite(
@@ -101,17 +111,13 @@ def _rewrite(
     """
     version = table.current()
     rows = table.read(version)
-    is_barred = F.col("barred_by").isNotNull() & F.col("_exempt").isNull()
+    is_barred = F.col("barred_by").isNotNull()
     goes = is_barred & F.col("texted_at").isNull()
     judged = judge(rows)
-    counts = (
-        judged.where("_exempt IS NULL")
-        .groupBy("table_name")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count_if(goes).alias("withdrawn"),
-            F.count_if(is_barred & ~goes).alias("already_texted"),
-        )
+    counts = judged.groupBy("table_name").agg(
+        F.count("*").alias("rows_before"),
+        F.count_if(goes).alias("withdrawn"),
+        F.count_if(is_barred & ~goes).alias("already_texted"),
     )
     counts = materialize(counts, "withdrawals", withdrawn=F.sum("withdrawn"))
     if not measures(counts)["withdrawn"]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,11 +102,18 @@ class CsvExport(Snapshots):
     Once a new export is complete, the earlier ones move, unchanged, to the ``archive``, under this
     folder's name and the time. They show what may have been sent already. The remains of an export
     that fails, or loses to one that overlaps it, go there too. Nothing is deleted, and files that
-    others have put here stay where they are.
+    others have put here stay where they are. A new export is published with the ``notes``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archive: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        archive: str | None = None,
+        notes: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark, path)
+        self._notes = notes
         self.archive = f"{archive_for(spark, path, archive)}/{posixpath.basename(self.path)}"
         archive_for(spark, path, self.archive)
 
@@ -119,7 +126,7 @@ class CsvExport(Snapshots):
             write_csv(rows, target, folders)
 
         try:
-            path = self.publish(fill, based_on=self.number())
+            path = self.publish(fill, self._notes, based_on=self.number())
         except Exception:
             self._move_to_archive(begun, "unfinished")
             raise

@@ -18,6 +18,7 @@ from muster.settings import list_name
 from muster.sources.exclusion_files import ExclusionTable
 from muster.sources.schemas import conform
 from muster.sources.tables import Sources
+from muster.storage.folders import Folder
 from muster.storage.ledger import LEDGER, Ledger
 from muster.storage.snapshots import Snapshots, StoredTable, published_under, repeat_on_conflict
 
@@ -35,6 +36,7 @@ class ListStore:
     def __init__(self, spark: SparkSession, root: str, history: Sources | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.exports_root = f"{self.root}/exports"
         self.history = history or Sources.from_frames(spark)
         self.own_ledger = Ledger(spark, f"{self.root}/ledger")
         self.imported = ExclusionTable(spark, f"{self.root}/imported")
@@ -74,13 +76,18 @@ class ListStore:
             raise InvalidSetting(f"unknown exclusions {sorted(unknown)}")
         return literal_table(self.spark, {"table_name": "string"}, zip(sorted(set(names))))
 
+    def own_names(self, lists: DataFrame) -> list[str]:
+        """Those of the ``lists`` that are complete in this store. No other list is opened."""
+        folders = Folder(self.spark, f"{self.root}/lists").names()
+        begun = lists.where(F.col("table_name").isin(folders)).select("table_name").distinct()
+        names = sorted(name for (name,) in begun.collect()) if folders else []
+        return [name for name in names if self.table(name).exists()]
+
     def cells(self, lists: DataFrame) -> DataFrame:
         """``table_name`` and ``cell`` of all rows of the ``lists``. No other list is read."""
-        own = self.names()
-        is_own = F.col("table_name").isin(own)
-        wanted = lists.where(is_own).select("table_name").distinct().collect() if own else []
-        outside = rows_of_lists(self._outside_cells(), lists.where(~is_own))
-        return outside.unionByName(self._own_cells([name for (name,) in wanted]))
+        own = self.own_names(lists)
+        outside = rows_of_lists(self._outside_cells(), lists.where(~F.col("table_name").isin(own)))
+        return outside.unionByName(self._own_cells(own))
 
     def keyless_cells(self, lists: DataFrame) -> DataFrame:
         """The cells of the ``lists`` that have no phone key, with those quarantined on import."""
@@ -115,14 +122,16 @@ class ListStore:
         as_of: datetime,
         after: Sequence[str] = (),
         pull: str | None = None,
+        gives_way: bool = False,
     ) -> DataFrame:
         """Replace the list ``name`` and return it as stored.
 
         Its ``rows`` were pulled at ``as_of`` from the people whom the lists ``after`` left.
-        ``pull`` is an id that no other run has.
+        ``pull`` is an id that no other run has. A list ``gives_way`` if it is meant to leave out
+        the people of all active lists.
         """
-        notes = {"pull": pull or uuid4().hex, **self._origin(as_of, after)}
-        stored = self.table(name).write(rows, notes)
+        notes = {"pull": pull or uuid4().hex, "gives_way": str(gives_way)}
+        stored = self.table(name).write(rows, notes | self._origin(as_of, after))
         log.info("stored list %s", name)
         return stored
 
@@ -152,6 +161,10 @@ class ListStore:
         """The id of the pull that made the list ``name``; empty if there is no such list."""
         return version.notes.get("pull", "") if (version := self.table(name).newest()) else ""
 
+    def gives_way(self, name: str) -> bool:
+        """Whether the published list ``name`` is meant to share no phone with an active list."""
+        return self.table(name).notes().get("gives_way") == str(True)
+
     def is_stored(self, name: str, as_of: datetime, after: Sequence[str] = ()) -> bool:
         """Whether the list is complete, from ``as_of`` and from ``after`` as those stand now."""
         table = self.table(name)

@@ -2,13 +2,14 @@
 
 import csv
 import re
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from muster.cli import main
 from muster.sources.schemas import TABLES
-from tests.support import NOW, arrow_table, town, write_json, write_tables
+from tests.support import NOW, arrow_table, meanwhile, town, write_json, write_tables
 
 AS_OF = ("--as-of", "2020-02-24 12:00")
 
@@ -84,6 +85,27 @@ def test_hold_approve_and_withdraw(muster, data, store, tmp_path):
         assert texts and ("+11005550002" in "".join(texts)) == is_listed
 
 
+def test_an_overlapping_pull_is_noticed_settled_and_exported_again(muster, data, store, tmp_path):
+    def pull(name, request):
+        settings = {"name": name, "filters": {"req_id_in": request}}
+        spec = write_json(tmp_path / f"{name}.json", settings)
+        return muster("pull", spec, *data, *store, *AS_OF)
+
+    def pull_and_export():
+        # A second program would have scratch tables of its own.
+        with patch("muster.cli.release_scratch"):
+            assert "Warning" not in pull("b", 2) + muster("export", "b", *data, *store)
+
+    with meanwhile(pull_and_export, at="/lists/a/"):
+        assert "muster settle" in pull("a", 1)
+    assert "Warning" not in muster("settle", *data, *store, *AS_OF, "--dry-run")
+    assert "'muster refresh' before sending b." in muster("settle", *data, *store, *AS_OF)
+    assert "Outdated exports: b." in muster("refresh", *data, *store, "--dry-run")
+    assert "Outdated exports: none." in muster("refresh", *data, *store)
+    texts = [file.read_text() for file in (tmp_path / "store/exports").rglob("*.csv")]
+    assert re.findall(r"\+1\d+", "".join(texts)) == ["+11005550003"]
+
+
 def test_shifts_that_reach_nobody_are_shown_before_the_pull_stops(muster, data, store, tmp_path):
     settings = {"name": "far", "filters": {"ak_id_in": 2}, "rules": {"radius": 1}}
     shown = muster("pull", write_json(tmp_path / "far.json", settings), *data, *store, status=1)
