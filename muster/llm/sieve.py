@@ -81,10 +81,13 @@ def _compare(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_new = np.ones(len(order), bool)
     is_new[1:] = (np.diff(identities[order]) != 0) | (np.diff(records[key][order]) != 0)
     distinct = order[is_new]
-    records = records.take(distinct[np.argsort(records[key][distinct])])
+    # Of equal records from several tasks, only one may have met the other record with their key.
+    was_shared = np.logical_or.reduceat(records[_IS_SHARED][order], np.flatnonzero(is_new))
+    by_key = np.argsort(records[key][distinct])
+    records = records.take(distinct[by_key])
     firsts = arrays.run_starts(records[key])
     sizes = np.diff(firsts, append=len(records))
-    records[_IS_SHARED] |= np.repeat(sizes > 1, sizes)
+    records[_IS_SHARED] = was_shared[by_key] | np.repeat(sizes > 1, sizes)
     return records, firsts
 
 

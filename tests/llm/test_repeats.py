@@ -60,3 +60,13 @@ def test_only_the_repeated_words_are_cut(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_an_excerpt_is_cut_when_its_source_has_copies_in_other_tasks(spark):
+    sources = [[f"w{source}-{n}" for n in range(50)] for source in range(30)]
+    texts = [" ".join(words[:stop]) for words in sources for stop in (40, *[50] * 12)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cleaned = remove_repeats(documents(session, texts), 35)
+    assert Counter(rows(cleaned, "n_words", "n_removed")) == {(40, 40): 30, (50, 50): 360}
