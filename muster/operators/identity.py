@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions import ids
@@ -14,15 +14,24 @@ from muster.functions.phones import is_personal
 from muster.functions.text import fingerprint, standard_zip
 from muster.operators.audiences import member_rows, voter_details
 from muster.operators.components import connected_components, label_components, link_by_key
-from muster.operators.skew import first_per_group, hot_groups, spread_join
+from muster.operators.skew import (
+    HotGroups,
+    group_window,
+    hot_groups,
+    is_among,
+    spread_join,
+    tasks_for,
+)
 from muster.session import concurrently
 from muster.sources.tables import Sources
-from muster.storage.scratch import materialize, measures
+from muster.storage.scratch import materialize
 
 # What people type instead of a name, as a pattern over its fingerprint.
 NOT_A_NAME = r"\A(.?|na|none|null|noname|unknown|anonymous|test(er|ing)?|asdf.*|x+|.*[0-9].*)\z"
 # What is left of a phone without its area code.
 _LOCAL_NUMBERS = 10**7
+# What neighbours with like names can have in common, other than a local number.
+_RARE_NAME, _NAME_ALONE = -1, -2
 
 
 @dataclass(frozen=True)
@@ -73,40 +82,28 @@ def same_humans(
     tells whether they are the same. ``is_shared``: the id was also used under an altogether
     different name, which links nobody.
     """
-    mentions = materialize(_mentions(sources, others), "mentions")
-    names = _spellings(mentions)
-
-    def named(*details: str) -> DataFrame:
-        rows = names.where("NOT is_foreign")
-        for detail in details:
-            known = mentions.select("external_id", detail).dropna().distinct()
-            rows = rows.join(known, "external_id")
-        return rows.select("node", "first", "last", *details)
-
-    def alike(*place: str) -> list[tuple]:
-        return [((*place, "first"), "last"), ((*place, "last"), "first")]
-
-    def phone_keys() -> DataFrame:
-        by_phone = _entries(named("phone"), (("phone", "first"), None), alike("phone")[1])
-        by_number = _entries(named("zip", "local").dropna(), *alike("zip", "local"))
-        return _spelling_keys(by_phone.unionByName(by_number), strictness)
-
-    def home_keys() -> DataFrame:
-        homes = _with_namesake_risk(materialize(named("zip").dropna(), "homes"))
-        homes = homes.withColumn("is_rare", F.col("namesakes") < strictness.namesake_risk)
-        return _spelling_keys(_entries(homes, *alike("zip"), keep=["is_rare"]), strictness)
-
-    by_phone, by_home = concurrently(sources.spark, phone_keys, home_keys)
-    telling = by_phone.unionByName(by_home.where("is_rare").drop("is_rare"))
-    linked = materialize(connected_components(link_by_key(telling, ["key"], "node")), "linked")
-    flags = (
-        names.groupBy("node", "external_id")
-        .agg(F.bool_or("is_foreign").alias("is_shared"))
-        .join(_left_apart(by_home, linked).withColumn("has_namesake", F.lit(True)), "node", "left")
+    people = materialize(_profiles(_mentions(sources, others)), "people")
+    by_phone, by_home = concurrently(
+        sources.spark,
+        lambda: _phone_links(people, strictness),
+        lambda: _home_links(people, strictness),
     )
-    members = linked.join(names.select("node", "external_id").distinct(), "node").drop("node")
-    humans = _clusters(mentions, members).join(flags, "external_id", "left").fillna(False)
-    return humans.select("external_id", "cluster_id", "cluster_size", "has_namesake", "is_shared")
+    links = by_phone.unionByName(by_home.select("a", "b").dropna())
+    linked = materialize(connected_components(links), "linked")
+    doubts = by_home.selectExpr("key", "b AS node").dropna()
+    apart = _left_apart(doubts, linked).withColumn("has_namesake", F.lit(True))
+    members = people.join(linked, "node", "left").join(apart, "node", "left").fillna(False)
+    flags = ["has_namesake", "is_shared"]
+    members = materialize(members.select("external_id", "component", *flags), "members")
+    grouped = label_components(
+        members.where("component IS NOT NULL"),
+        F.min("external_id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+    )
+    alone = members.where("component IS NULL").withColumns(
+        {"cluster_id": F.col("external_id"), "cluster_size": F.lit(1)}
+    )
+    return grouped.unionByName(alone).select("external_id", "cluster_id", "cluster_size", *flags)
 
 
 def pledge_card_matches(sources: Sources, strictness: Strictness = Strictness()) -> DataFrame:
@@ -147,10 +144,13 @@ def _clusters(people: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _mentions(sources: Sources, others: DataFrame | None) -> DataFrame:
-    """How often each id was ``seen`` with each evened-out name, ZIP and phone."""
+    """The ids' records, with names and ZIPs evened out. A row stands for ``seen`` equal ones."""
     accounts = sources.accounts.withColumn("external_id", ids.external_id(ids.ACCOUNT, "id"))
-    voters = voter_details(sources.contacts).withColumn(
-        "external_id", ids.external_id(ids.VOTER, "person_id")
+    voters = (
+        voter_details(sources.contacts.dropna(subset=["person_id"]))
+        .groupBy("person_id", "first_name", "last_name", "zip")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("external_id", ids.external_id(ids.VOTER, "person_id"))
     )
     student_id = F.when(
         F.col("origin") == "roster", ids.external_id(ids.ROSTER_STUDENT, "student_hash")
@@ -164,40 +164,52 @@ def _mentions(sources: Sources, others: DataFrame | None) -> DataFrame:
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [*parts, phone_owners(sources.phones), *([] if others is None else [others])],
     )
-    return (
-        records.dropna(subset=["external_id"])
-        .groupBy("external_id", "first_name", "last_name", "zip", "phone")
-        .agg(F.count("*").alias("seen"))
-        .select(
-            "external_id",
-            _even_name("first_name").alias("first"),
-            _even_name("last_name").alias("last"),
-            standard_zip(F.col("zip")).alias("zip"),
-            _even_phone(F.col("phone")).alias("phone"),
-            _local_number(F.col("phone")).alias("local"),
-            "seen",
-        )
+    return records.dropna(subset=["external_id"]).select(
+        "external_id",
+        _even_name("first_name").alias("first"),
+        _even_name("last_name").alias("last"),
+        standard_zip(F.col("zip")).alias("zip"),
+        "phone",
+        F.coalesce("seen", F.lit(1)).alias("seen"),
     )
 
 
-def _spellings(mentions: DataFrame) -> DataFrame:
-    """Each id's distinct names, and a ``node`` number for it that is cheaper to link than text.
+def _profiles(mentions: DataFrame) -> DataFrame:
+    """Per id, its ``names``, ``zips`` and ``phones``, and a ``node`` number that is cheap to link.
 
-    A name ``is_foreign`` if neither of its parts is within a typo of the id's usual name.
+    A name is left out, and the id ``is_shared``, if neither of its parts is within a typo of the
+    id's usual name.
     """
-    spellings = mentions.dropna(subset=["first"]).groupBy("external_id", "first", "last")
-    spellings = spellings.agg(F.sum("seen").alias("seen"))
-    order = [F.isnull("last").asc(), F.desc("seen"), "first", "last"]
-    usual = first_per_group(spellings, ["external_id"], order).select(
+    seen = F.sum("seen").over(group_window(["external_id", "first", "last"]))
+    spelling = F.struct(F.isnull("last").alias("is_partial"), "rarity", "first", "last")
+    gathered = (
+        mentions.repartition("external_id")
+        .withColumn("rarity", -seen)
+        .groupBy("external_id")
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.isnotnull("first"), spelling))).alias("spellings"),
+            F.collect_set("zip").alias("zips"),
+            F.collect_set("phone").alias("phones"),
+        )
+    )
+
+    def is_foreign(name: Column) -> Column:
+        usual = F.get("spellings", 0)
+        first, last = (F.levenshtein(name[part], usual[part], 2) < 0 for part in ("first", "last"))
+        return (first & last).eqNullSafe(True)
+
+    names = F.transform(
+        F.filter("spellings", lambda name: ~is_foreign(name)),
+        lambda name: F.struct(name["first"].alias("first"), name["last"].alias("last")),
+    )
+    return gathered.select(
         "external_id",
-        F.struct("first", "last").alias("usual"),
         F.monotonically_increasing_id().alias("node"),
+        names.alias("names"),
+        "zips",
+        "phones",
+        F.exists("spellings", is_foreign).alias("is_shared"),
     )
-    first, last = (F.levenshtein(part, f"usual.{part}", 2) < 0 for part in ("first", "last"))
-    named = spellings.join(materialize(usual, "usual"), "external_id").select(
-        "external_id", "node", "first", "last", (first & last).eqNullSafe(True).alias("is_foreign")
-    )
-    return materialize(named, "names")
 
 
 def _even_name(column: str) -> Column:
@@ -216,49 +228,141 @@ def _local_number(phone: Column) -> Column:
     return F.when(is_bare | _even_phone(phone).isNotNull(), phone % _LOCAL_NUMBERS)
 
 
+def _numbers(even_out: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.array_compact(F.transform("phones", even_out)))
+
+
+def _phone_links(people: DataFrame, strictness: Strictness) -> DataFrame:
+    """Stored links (``a``, ``b``) between the nodes that have a phone and a name in common."""
+    entries = people.select("node", "phones", F.inline("names")).select(
+        "node",
+        F.col("first").alias("spelling"),
+        "last",
+        F.explode(_numbers(_even_phone)).alias("block"),
+    )
+
+    def link(blocks: DataFrame, shared: Callable) -> DataFrame:
+        with_surname = F.transform("variants", lambda first: F.xxhash64(F.lit(1), "last", first))
+        keys = F.array_append(with_surname, F.xxhash64(F.lit(0), "spelling"))
+        keyed = blocks.select("node", "block", F.explode(keys).alias("key"))
+        return shared(keyed, ["block", "key"]).selectExpr("hub AS a", "node AS b").where("a <> b")
+
+    hot = hot_groups(entries, ["block"])
+    return _block_by_block(entries, link, strictness, hot, tasks_for(people))
+
+
+def _home_links(people: DataFrame, strictness: Strictness) -> DataFrame:
+    """Stored links (``a``, ``b``) between the nodes that have like names in one ZIP.
+
+    Where the name alone proves nothing, ``b`` has the ``key`` of that name instead of an ``a``.
+    """
+    homes = (
+        people.select("node", "zips", _numbers(_local_number).alias("locals"), F.inline("names"))
+        .select("node", "first", "last", "locals", F.explode("zips").alias("zip"))
+        .dropna(subset=["last"])
+    )
+    sides = [
+        F.struct(
+            F.xxhash64(F.lit(exact), "zip", exact).alias("block"), F.col(loose).alias("spelling")
+        )
+        for exact, loose in (("first", "last"), ("last", "first"))
+    ]
+    both_sides = F.inline(F.array(*sides))
+
+    def link(blocks: DataFrame, shared: Callable) -> DataFrame:
+        keyed = blocks.withColumn("variant", F.explode("variants")).select(
+            *("node", "block", "locals", "is_rare", "code"),
+            F.xxhash64("block", "variant").alias("key"),
+            (F.col("variant") == F.col("spelling")).alias("is_whole"),
+        )
+        alike = shared(keyed, ["block", "key"], all_rare=F.bool_and("is_rare"), **_code_range())
+        rare = F.when(F.col("is_rare"), _RARE_NAME)
+        grounds = F.when(F.col("all_rare"), F.array(rare)).otherwise(
+            F.concat("locals", F.array(rare, F.lit(_NAME_ALONE)))
+        )
+        # Equal spellings have met under their whole form, and need not meet under each deletion.
+        grounded = alike.where("is_whole OR low_code < high_code").select(
+            "node", "block", "key", F.explode(grounds).alias("ground")
+        )
+        is_proof = F.col("ground") != _NAME_ALONE
+        return (
+            shared(grounded.dropna(), ["block", "key", "ground"])
+            .where(~is_proof | (F.col("hub") != F.col("node")))
+            .select(
+                F.when(is_proof, F.col("hub")).alias("a"),
+                F.col("node").alias("b"),
+                F.when(~is_proof, F.col("key")).alias("key"),
+            )
+        )
+
+    is_rare = (F.col("namesakes") < strictness.namesake_risk).alias("is_rare")
+    entries = _with_namesake_risk(homes).select("node", "locals", is_rare, both_sides)
+    hot = hot_groups(homes.select(both_sides), ["block"])
+    return _block_by_block(entries, link, strictness, hot, tasks_for(people))
+
+
 def _with_namesake_risk(homes: DataFrame) -> DataFrame:
     """Add the number of ``namesakes`` that a ZIP of that size would hold by chance."""
-    total = max(measures(homes)["rows"], 1)
-    weighed = homes
-    for column in ("zip", "first", "last"):
-        counts = homes.groupBy(column).agg(F.count("*").alias(f"same_{column}"))
-        weighed = spread_join(weighed, counts, [column], hot=hot_groups(homes, [column]))
+
+    def tally(column: str) -> tuple[DataFrame, HotGroups]:
+        # Stored, and without the many values that come once, the counts can mostly be broadcast.
+        counts = homes.groupBy(column).count().where("count > 1").toDF(column, f"same_{column}")
+        return materialize(counts, "counts"), hot_groups(homes, [column])
+
+    columns, weighed = ("zip", "first", "last"), homes
+    steps = (partial(tally, column) for column in columns)
+    total, *tallies = concurrently(homes.sparkSession, lambda: max(homes.count(), 1), *steps)
+    for column, (counts, hot) in zip(columns, tallies):
+        weighed = spread_join(weighed, counts, [column], "left", hot).fillna(1, [f"same_{column}"])
     namesakes = F.col("same_zip") * (F.col("same_first") / total) * (F.col("same_last") / total)
     return weighed.withColumn("namesakes", namesakes)
 
 
-def _entries(
-    rows: DataFrame, *rules: tuple[Sequence[str], str | None], keep: Sequence[str] = ()
+def _block_by_block(
+    entries: DataFrame, link: Callable, strictness: Strictness, hot: HotGroups, tasks: int
 ) -> DataFrame:
-    """Per row and rule, a ``block`` for the columns that must agree, and the loose ``spelling``."""
-    entries = [
-        F.struct(
-            F.xxhash64(F.lit(" ".join(exact)), *exact).alias("block"),
-            (F.col(loose) if loose else F.lit("")).alias("spelling"),
-        )
-        for exact, loose in rules
-    ]
-    return rows.select("node", *keep, F.inline(F.array(*entries)))
+    """Store ``link(blocks, shared)`` of the ``entries`` whose ``block`` has several nodes.
 
+    Two spellings that are one typo apart become equal when at most one letter is deleted from
+    each. Those are an entry's ``variants``; only blocks with more than one spelling need them.
+    ``shared`` groups the rows of a block further. An ordinary block is shuffled once, before it
+    has variants, and stays in its task. A hot one is spread over the cluster at every step.
+    """
+    spelling = F.col("spelling")
+    positions = F.sequence(F.lit(1), F.length(spelling) + 1)
+    deletions = F.transform(positions, lambda position: F.overlay(spelling, F.lit(""), position, 1))
+    is_tolerant = F.expr("low_code < high_code") & (F.length(spelling) >= strictness.typo_letters)
+    variants = F.when(is_tolerant, deletions).otherwise(F.array(spelling))
 
-def _spelling_keys(entries: DataFrame, strictness: Strictness) -> DataFrame:
-    """A ``key`` that entries of one block share if their spellings are equal or one typo apart.
+    def links(rows: DataFrame, shared: Callable) -> DataFrame:
+        blocks = shared(rows.withColumn("code", F.xxhash64(spelling)), ["block"], **_code_range())
+        return link(blocks.withColumn("variants", variants), shared)
 
-    Two such spellings become equal when at most one letter is deleted from each, so the hashes of
-    those deletions serve as keys. Only blocks with more than one spelling need them.
-    """
-    entries, code = materialize(entries, "entries"), F.xxhash64("spelling")
-    blocks = entries.groupBy("block").agg((F.min(code) < F.max(code)).alias("is_mixed"))
-    tolerant = entries.where(F.length("spelling") >= strictness.typo_letters)
-    hot = hot_groups(entries, ["block"])
-    variants = (
-        spread_join(tolerant, blocks.where("is_mixed"), ["block"], hot=hot)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("spelling") + 1)))
-        .withColumn("spelling", F.overlay("spelling", F.lit(""), "position", 1))
-    )
-    spelled = entries.unionByName(variants.select(entries.columns))
-    keys = spelled.withColumn("key", F.xxhash64("block", "spelling")).drop("block", "spelling")
-    return materialize(keys, "keys")
+    is_hot = is_among(["block"], hot) if hot else F.lit(False)
+    found = links(entries.where(~is_hot).repartition(tasks, "block"), _shared_in_place)
+    if hot:
+        found = found.unionByName(links(entries.where(is_hot), _shared_across_tasks))
+    return materialize(found, "links")
+
+
+def _code_range() -> dict[str, Column]:
+    return {"low_code": F.min("code"), "high_code": F.max("code")}
+
+
+def _shared_in_place(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The rows of groups with several nodes, with the lowest as ``hub`` and with ``totals``."""
+    totals |= {"hub": F.min("node"), "highest": F.max("node")}
+    group = Window.partitionBy(*keys)
+    totalled = rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    return totalled.where("hub < highest")
+
+
+def _shared_across_tasks(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The same as ``_shared_in_place``, for groups that may be too large for one task."""
+    totals |= {"hub": F.min("node"), "highest": F.max("node")}
+    rows = materialize(rows, "crowds")
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return spread_join(rows, groups.where("hub < highest"), keys)
 
 
 def _left_apart(keys: DataFrame, linked: DataFrame) -> DataFrame:

@@ -22,21 +22,20 @@ from muster.operators.skew import (
     nulls_last,
     salt,
     spread_join,
+    tasks_for,
     total_bytes,
 )
 from muster.session import concurrently
 from muster.settings import Rules
-from muster.storage.scratch import materialize, measures
+from muster.storage.scratch import materialize
 
 NAMES = ("first_name", "last_name")
 # The order in which one of a person's rows is preferred when several would do.
 _PERSON_ORDER = ("phone", "zip", *NAMES, "state")
 _PERSON_ROW = "person_row"
 _OFFER = ("mobilize_id", "event_id", "request_id", "distance", "capacity", "attendee_count")
-# The usual number of shifts in a person's range, and the people that one task can match with as
-# many. Adaptive execution would size the tasks by their small input.
+# The usual number of shifts in a person's range.
 _FAN_OUT = 20
-_PEOPLE_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def match_by_radius(
         return stored
 
     homes, offers = concurrently(spark, store_homes, store_offers)
-    tasks = _tasks_for(homes)
+    tasks = tasks_for(homes)
     # Either way a person's matches are drawn and ranked in the task that makes them, so that the
     # largest table of a pull is never shuffled.
     if fits_broadcast(offers):
@@ -144,7 +143,7 @@ def match_by_radius_or_school(
     )
     people = stored.select("external_id", _PERSON_ROW, "phone", "zip", *state, school)
     routes = F.array(_route("zip", None), _route(None, school), _route("zip", school))
-    route, tasks = F.explode(F.array_distinct(routes)), _tasks_for(stored)
+    route, tasks = F.explode(F.array_distinct(routes)), tasks_for(stored)
     if fits_broadcast(offered):
         people = people.repartition(tasks, "external_id").withColumn("route", route)
         matches = people.join(F.broadcast(offered), keys)
@@ -191,12 +190,6 @@ def _store_offers(offers: DataFrame) -> DataFrame:
     return materialize(offers, "offers", bytes=total_bytes(offers))
 
 
-def _tasks_for(people: DataFrame) -> int:
-    """Enough tasks for the matches of stored ``people``, in whole waves of the cluster's cores."""
-    cores = people.sparkSession.sparkContext.defaultParallelism
-    return cores * (1 + measures(people)["rows"] // (cores * _PEOPLE_PER_TASK))
-
-
 def _match_zip_by_zip(
     homes: DataFrame, offers: DataFrame, place: list[str], tasks: int, seed: int
 ) -> DataFrame:

@@ -21,6 +21,8 @@ HOT_ROWS_SETTING = "spark.muster.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 # The sample is just dense enough to hold this many rows of the smallest hot group.
 _SAMPLED_THRESHOLD = 200
+# The rows that one task can take although each fans out to some twenty.
+_ROWS_PER_TASK = 250_000
 SALT = "_salt"
 
 # The hash of each hot group's key, with the number of pieces to split the group into.
@@ -39,6 +41,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(table: DataFrame) -> int:
+    """Enough tasks for the rows of a stored ``table``, in whole waves of the cluster's cores.
+
+    Adaptive execution would size the tasks by their compressed input, not by what they make of it.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    count = measures(table)["rows"] if measures(table) else table.count()
+    return cores * (1 + count // (cores * _ROWS_PER_TASK))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HotGroups:
     """Estimate which groups would hold up a shuffle. Runs one job over a sample of the keys.
 

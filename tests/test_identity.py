@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster.jobs import people
+from muster.operators import identity
 from muster.operators.components import connected_components, label_components
 from muster.operators.identity import pledge_card_matches, same_humans
 from muster.operators.venues import canonical_venues
+from muster.storage.scratch import materialize, measures
 from tests.support import frame, rows, shift, sources_of, sql_rows
 
 
@@ -138,3 +140,40 @@ def test_venues_get_one_clean_name_or_a_reason(either):
     named = canonical_venues(sources_of(either, shifts=shifts).shifts)
     found = [name or status for _, _, name, status in rows(named)]
     assert found == [expected for *_, expected in cases]
+
+
+def crowded_zip(spark):
+    """Sixty Annas with a phone, each also under a typo, and fifty Sams who cannot be told apart."""
+    lot = random.Random(6)
+    surnames = ["".join(lot.choices("bcdfghjklm", k=12)) for _ in range(60)]
+    spellings = surnames + [surname[1:] for surname in surnames]
+    accounts = [(number, "Anna", name, "04185") for number, name in enumerate(spellings)]
+    accounts += [(number, "Sam", "Common", "04185") for number in range(200, 250)]
+    phones = [(1005550100 + number % 60, number) for number in range(120)]
+    cards = [(1, "Anna", surnames[0], 1005550100, "04185")]
+    return sources_of(spark, accounts=accounts, phones=phones, pledge_cards=cards)
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """Each scratch table that recognizing people makes, with its number of rows."""
+    tables = []
+
+    def noted(table, label):
+        table = materialize(table, label)
+        tables.append((table, measures(table)["rows"]))
+        return table
+
+    monkeypatch.setattr(identity, "materialize", noted)
+    return tables
+
+
+def test_the_variants_of_a_spelling_are_never_stored(spark, stored):
+    found = Counter(rows(same_humans(crowded_zip(spark)), "cluster_size", "has_namesake"))
+    assert found == {(2, False): 120, (1, True): 50}
+    assert max(count for _, count in stored) <= 2 * 170
+
+
+def test_blocks_too_large_for_one_task_give_the_same_humans(strained):
+    found = Counter(rows(same_humans(crowded_zip(strained)), "cluster_size", "has_namesake"))
+    assert found == {(2, False): 120, (1, True): 50}
