@@ -22,9 +22,9 @@ from muster.operators.skew import (
     spread_join,
     tasks_for,
 )
-from muster.session import concurrently
+from muster.session import concurrently, defaults
 from muster.sources.tables import Sources
-from muster.storage.scratch import materialize
+from muster.storage.scratch import discard, materialize
 
 # What people type instead of a name, as a pattern over its fingerprint.
 NOT_A_NAME = r"\A(.?|na|none|null|noname|unknown|anonymous|test(er|ing)?|asdf.*|x+|.*[0-9].*)\z"
@@ -32,6 +32,8 @@ NOT_A_NAME = r"\A(.?|na|none|null|noname|unknown|anonymous|test(er|ing)?|asdf.*|
 _LOCAL_NUMBERS = 10**7
 # What neighbours with like names can have in common, other than a local number.
 _RARE_NAME, _NAME_ALONE = -1, -2
+# Every step stores its result, so its shuffle files can go as soon as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -82,19 +84,9 @@ def same_humans(
     tells whether they are the same. ``is_shared``: the id was also used under an altogether
     different name, which links nobody.
     """
-    people = materialize(_profiles(_mentions(sources, others)), "people")
-    by_phone, by_home = concurrently(
-        sources.spark,
-        lambda: _phone_links(people, strictness),
-        lambda: _home_links(people, strictness),
-    )
-    links = by_phone.unionByName(by_home.select("a", "b").dropna())
-    linked = materialize(connected_components(links), "linked")
-    doubts = by_home.selectExpr("key", "b AS node").dropna()
-    apart = _left_apart(doubts, linked).withColumn("has_namesake", F.lit(True))
-    members = people.join(linked, "node", "left").join(apart, "node", "left").fillna(False)
+    with defaults(sources.spark, _FREE_SHUFFLES):
+        members = _members(_mentions(sources, others), strictness)
     flags = ["has_namesake", "is_shared"]
-    members = materialize(members.select("external_id", "component", *flags), "members")
     grouped = label_components(
         members.where("component IS NOT NULL"),
         F.min("external_id").alias("cluster_id"),
@@ -114,7 +106,8 @@ def pledge_card_matches(sources: Sources, strictness: Strictness = Strictness())
     """
     card = ids.external_id(ids.PLEDGE_CARD, "card_id")
     cards = sources.pledge_cards.withColumn("external_id", card)
-    humans = same_humans(sources, strictness, cards)
+    may_have_card = (F.col("cluster_size") > 1) | F.col("external_id").startswith(ids.PLEDGE_CARD)
+    humans = same_humans(sources, strictness, cards).where(may_have_card)
     humans = humans.join(cards.select("external_id", "card_id"), "external_id", "left")
     humans = materialize(humans, "humans")
     summaries = humans.groupBy("cluster_id").agg(
@@ -130,6 +123,25 @@ def pledge_card_matches(sources: Sources, strictness: Strictness = Strictness())
     )
 
 
+def _members(mentions: DataFrame, strictness: Strictness) -> DataFrame:
+    """Each id with its flags and, if it is linked to another, its ``component``, as stored."""
+    people = materialize(_profiles(mentions), "people")
+    by_phone, by_home = concurrently(
+        people.sparkSession,
+        lambda: _phone_links(people, strictness),
+        lambda: _home_links(people, strictness),
+    )
+    links = by_phone.unionByName(by_home.select("a", "b").dropna())
+    linked = materialize(connected_components(links), "linked")
+    doubts = by_home.selectExpr("key", "b AS node").dropna()
+    apart = _left_apart(doubts, linked).withColumn("has_namesake", F.lit(True))
+    members = people.join(linked, "node", "left").join(apart, "node", "left").fillna(False)
+    members = members.select("external_id", "component", "has_namesake", "is_shared")
+    members = materialize(members, "members")
+    discard(people, by_phone, by_home, linked)
+    return members
+
+
 def _clusters(people: DataFrame, linked: DataFrame) -> DataFrame:
     """Each distinct ``external_id`` of ``people`` with its ``cluster_id`` and ``cluster_size``."""
     labelled = label_components(

@@ -177,3 +177,8 @@ def test_the_variants_of_a_spelling_are_never_stored(spark, stored):
 def test_blocks_too_large_for_one_task_give_the_same_humans(strained):
     found = Counter(rows(same_humans(crowded_zip(strained)), "cluster_size", "has_namesake"))
     assert found == {(2, False): 120, (1, True): 50}
+
+
+def test_matching_cards_frees_the_tables_that_it_is_done_with(spark, stored):
+    assert rows(pledge_card_matches(crowded_zip(spark))) == [(1, 1, "ak_0", "known")]
+    assert sum(count for table, count in stored if measures(table)) <= 2 * 171
