@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.clock import wall_clock
@@ -82,10 +82,17 @@ def asks(list_rows: DataFrame) -> DataFrame:
 
 
 def recent_asks(list_rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Per ``phone``, its ``recent_asks`` in the week up to and including ``as_of``."""
-    asked_at = F.col("asked_at")
-    in_week = (asked_at > wall_clock(as_of - WEEK)) & (asked_at <= wall_clock(as_of))
-    return asks(list_rows).where(in_week).groupBy("phone").agg(F.count("*").alias("recent_asks"))
+    """Per ``phone``, its ``recent_asks`` in the week up to and including ``as_of``.
+
+    Only lists with a text in that week are grouped by phone, however long the history is.
+    """
+
+    def in_week(time: str) -> Column:
+        return (F.col(time) > wall_clock(as_of - WEEK)) & (F.col(time) <= wall_clock(as_of))
+
+    current = rows_of_lists(list_rows, list_rows.where(in_week("texted_at")))
+    asked = asks(current.unionByName(list_rows.where("table_name IS NULL")))
+    return asked.where(in_week("asked_at")).groupBy("phone").agg(F.count("*").alias("recent_asks"))
 
 
 def within_ask_cap(audience: DataFrame, recent: DataFrame, cap: int = WEEKLY_ASKS) -> DataFrame:

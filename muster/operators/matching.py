@@ -36,6 +36,8 @@ _PERSON_ROW = "person_row"
 _OFFER = ("mobilize_id", "event_id", "request_id", "distance", "capacity", "attendee_count")
 # The usual number of shifts in a person's range.
 _FAN_OUT = 20
+# ZIPs are hashed to this many slots, so that any set of them can be broadcast.
+_ZIP_SLOTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,13 @@ def reach(shifts: DataFrame, zip_pairs: DataFrame, radius: int | None = None) ->
     return shifts.join(distances(zip_pairs), "event_zip").where(F.col("distance") <= limit)
 
 
+def near_shifts(audience: DataFrame, shifts: DataFrame, zip_pairs: DataFrame) -> DataFrame:
+    """All rows of ``audience`` that a shift reaches, and few others. They are not shuffled."""
+    slot = F.pmod(F.xxhash64("zip"), _ZIP_SLOTS)
+    reached = reach(shifts, zip_pairs).select(slot.alias("_slot")).distinct()
+    return audience.join(F.broadcast(reached), slot == F.col("_slot"), "left_semi")
+
+
 def match_by_radius(
     audience: DataFrame,
     shifts: DataFrame,

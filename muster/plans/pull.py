@@ -16,7 +16,12 @@ from muster.operators import audiences, exclusions, messages
 from muster.operators import shifts as shift_operators
 from muster.operators.allocation import apply_pin
 from muster.operators.blocked_names import mark_blocked
-from muster.operators.matching import Matching, match_by_radius, match_by_radius_or_school
+from muster.operators.matching import (
+    Matching,
+    match_by_radius,
+    match_by_radius_or_school,
+    near_shifts,
+)
 from muster.operators.shifts import DOWNSTREAM_IDS, SELECTION_KEY
 from muster.operators.skew import hot_groups, spread_join
 from muster.plans.allocators import ALLOCATORS, Allocator
@@ -146,29 +151,17 @@ class Pull:
     @cached_property
     def audience(self) -> DataFrame:
         """The audience rows that take part. Excluded phones hold no place in any queue."""
-        stored = (self.store.table(name).read() for name in self._earlier)
-        taken = [rows.select(dialed_phone(F.col("cell")).alias("phone")) for rows in stored]
-        if self.excluded_cells is not None:
-            taken.append(exclusions.with_phone(self.excluded_cells).select("phone"))
-
-        people, cap = self._everyone, self.spec.weekly_ask_cap
-        if (taken or cap) and self._supplied is None:
-            people = materialize(people, "audience")
-        if cap and self.spec.share_phones:
-            taken.append(self._recent_asks().where(F.col("recent_asks") >= cap).select("phone"))
-        elif cap:
-            people = exclusions.within_ask_cap(people, self._recent_asks(), cap)
-            people = materialize(people, "audience")
-        return exclusions.without_phones(people, union_all(taken)) if taken else people
+        return self._without_taken(self._askable)
 
     @cached_property
     def matching(self) -> Matching:
         """Everyone's ranked candidates."""
-        people, shifts, zip_pairs = self.audience, self.shifts, self.sources.zip_pairs
-        rules = self.spec.rules
+        shifts, zip_pairs, rules = self.shifts, self.sources.zip_pairs, self.spec.rules
         if self.spec.audience is Audience.STUDENTS:
+            people = self.audience
             matching = match_by_radius_or_school(people, shifts, self.schools, zip_pairs, rules)
         else:
+            people = self._without_taken(near_shifts(self._askable, shifts, zip_pairs))
             matching = match_by_radius(people, shifts, zip_pairs, rules)
         return matching.stored()
 
@@ -293,6 +286,31 @@ class Pull:
             return self._supplied
         return selected_audience(self.sources, self.spec)
 
+    @cached_property
+    def _askable(self) -> DataFrame:
+        """Everyone or, under a cap that leaves each phone to one person, those within it."""
+        people, cap = self._everyone, self.spec.weekly_ask_cap
+        if (self._taken or cap) and self._supplied is None:
+            people = materialize(people, "audience")
+        if cap and not self.spec.share_phones:
+            people = exclusions.within_ask_cap(people, self._recent_asks(), cap)
+            people = materialize(people, "audience")
+        return people
+
+    @cached_property
+    def _taken(self) -> list[DataFrame]:
+        """Tables of the phones that this pull must not text."""
+        stored = (self.store.table(name).read() for name in self._earlier)
+        taken = [rows.select(dialed_phone(F.col("cell")).alias("phone")) for rows in stored]
+        if self.excluded_cells is not None:
+            taken.append(exclusions.with_phone(self.excluded_cells).select("phone"))
+        if (cap := self.spec.weekly_ask_cap) and self.spec.share_phones:
+            taken.append(self._recent_asks().where(F.col("recent_asks") >= cap).select("phone"))
+        return taken
+
+    def _without_taken(self, people: DataFrame) -> DataFrame:
+        return exclusions.without_phones(people, union_all(self._taken)) if self._taken else people
+
     def _worded_shifts(self) -> DataFrame:
         if self.spec.request_kinds:
             worded = messages.with_requested_copy(self.shifts, self.sources, self.spec.wording)

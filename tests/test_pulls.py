@@ -20,6 +20,7 @@ from muster import (
     run_schedule,
 )
 from muster.operators.audiences import members
+from muster.operators.exclusions import recent_asks
 from muster.operators.venues import tidy_venue
 from muster.plans.cascade import Progress, cascade_steps
 from muster.sources.schemas import MEMBERS
@@ -255,3 +256,18 @@ def test_a_schedule_rests_a_phone_after_two_asks_and_can_be_rerun(spark, store):
 def test_an_impossible_schedule_is_refused(changes):
     with pytest.raises(InvalidSetting):
         ScheduleSpec.of({"label": "daily", "pull_times": [NOW], **changes})
+
+
+def test_people_out_of_reach_are_left_out_before_matching(pull, tables):
+    tables["accounts"] += [(number, "far", "away", "elsewhere", "BR") for number in range(10, 60)]
+    tables["phones"] += [(1005550000 + number, number, None, 1) for number in range(10, 60)]
+    local = pull()
+    assert local.audience.count() == 53
+    assert people(local.matching.names) == ["ak_1", "ak_2", "ak_3"]
+
+
+def test_a_list_that_asked_a_phone_before_the_week_does_not_ask_it_again(spark):
+    ages = [("old", 20), ("long", 9), ("long", 2), ("new", 1), (None, 3), ("planned", -1)]
+    texts = [(name, "+11005550001", NOW - timedelta(days)) for name, days in ages]
+    table = frame(spark, "table_name string, cell string, texted_at timestamp_ntz", texts)
+    assert rows(recent_asks(table, NOW)) == [(1005550001, 2)]
