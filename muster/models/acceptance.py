@@ -108,6 +108,12 @@ class AcceptanceModel:
         """Add the ``probability`` of a sign-up."""
         return with_probability(self.regression, _featured(rows)).drop(*_FEATURES)
 
+    def predict_stored(self, rows: DataFrame) -> DataFrame:
+        """``predict`` for a large stored table: the model sees each set of features only once."""
+        featured = _featured(rows)
+        cells = with_probability(self.regression, featured.select(*_FEATURES).distinct())
+        return featured.join(materialize(cells, "chances"), list(_FEATURES)).drop(*_FEATURES)
+
 
 def _featured(rows: DataFrame) -> DataFrame:
     is_weekend, is_evening = F.weekday("starts_at") >= 5, F.hour("starts_at") >= 17
@@ -145,12 +151,12 @@ class LearnedRateAllocator:
             with_support(described, self.contacts, self.as_of), pair, ["proximity_rank"]
         )
         weight = F.greatest(F.round(F.col("probability") * _MILLIONTHS).cast("int"), F.lit(1))
-        scored = self.model.predict(options).select(*candidates.columns, "probability")
-        scored = materialize(scored.withColumn("weight", weight), "chances")
+        scored = self.model.predict_stored(materialize(options, "options"))
         accepted = fill_nearest_first(
-            scored, rooms.withColumn("room", F.col("open_places") * _MILLIONTHS)
+            scored.withColumn("weight", weight),
+            rooms.withColumn("room", F.col("open_places") * _MILLIONTHS),
         )
-        return scored.join(accepted, pair, "semi").drop("weight")
+        return scored.select(*candidates.columns, "probability").join(accepted, pair, "semi")
 
 
 def expected_turnout(assignment: DataFrame, shifts: DataFrame) -> DataFrame:

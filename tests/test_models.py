@@ -5,16 +5,18 @@ from statistics import mean
 
 import pytest
 
-from muster import ListStore, Sources
+from muster import ListStore, Pull, PullSpec, Sources
 from muster.jobs import models, pulls
 from muster.jobs.sql.allocation import CANDIDATES
 from muster.jobs.sql.models import INVITATIONS
+from muster.models import acceptance
 from muster.models.acceptance import AcceptanceModel
 from muster.models.attendance import AttendanceModel
+from muster.models.logistic import with_probability
 from muster.models.support import SupportModel
 from muster.sources.schemas import TABLES
 from muster.storage.snapshots import StoredTable
-from tests.support import frame, rows, shift, sources_of, sql_rows
+from tests.support import NOW, frame, rows, shift, sources_of, sql_rows, town
 
 
 def area_under_curve(scored):
@@ -121,3 +123,23 @@ def test_learned_rates_fill_shifts_without_overfilling_them(spark, sample_dir, t
     assert all(row.expected_rsvps < row.open_places + 1 for row in turnout)
     filled = [row for row in turnout if row.expected_rsvps >= row.open_places]
     assert 0 < sum(row.texts for row in filled) < 100 * sum(row.open_places for row in filled)
+
+
+def test_a_pull_asks_the_model_once_for_people_who_look_alike(spark, tmp_path, monkeypatch):
+    schema = "category_name string, starts_at timestamp_ntz, distance double, mean_score double"
+    texts = [("phone-bank", NOW, miles, None, miles < 5) for miles in (1.0, 9.0, 20.0)]
+    examples = frame(spark, f"{schema}, accepted boolean", [*texts, (None, None, None, 2.0, False)])
+    model, asked = AcceptanceModel.fit(examples), []
+
+    def counted(regression, table):
+        asked.append(table.count())
+        return with_probability(regression, table)
+
+    monkeypatch.setattr(acceptance, "with_probability", counted)
+    sources = sources_of(spark, **town({n: {1: 1 + n % 2 * 8} for n in range(40)}, {1: 99}))
+    allocator = acceptance.LearnedRateAllocator(model, sources.contacts, NOW)
+    store = ListStore(spark, str(tmp_path))
+    assert Pull(sources, store, PullSpec("list", NOW), allocator=allocator).assignment.count() == 40
+    assert asked == [2]
+    expected = model.predict(examples)
+    assert rows(model.predict_stored(examples), *expected.columns) == rows(expected)
