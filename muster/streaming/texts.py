@@ -11,7 +11,14 @@ from muster.functions import ids
 from muster.functions.clock import hours
 from muster.functions.support import is_scored
 from muster.operators import exclusions
-from muster.operators.skew import SALT, group_window, shuffle_partitions, spread_join
+from muster.operators.skew import (
+    SALT,
+    group_window,
+    hot_groups,
+    is_among,
+    shuffle_partitions,
+    spread_join,
+)
 from muster.storage.changelog import DELETED, ChangeLog
 from muster.storage.sliced import Slicing
 from muster.streaming.job import Relay, StreamJob, each_update
@@ -134,30 +141,74 @@ def track_follow_ups(list_rows: DataFrame, contacts: DataFrame, path: str) -> St
         margin = range(-FOLLOW_UP_DAYS, FOLLOW_UP_DAYS + 1)
         days = {day + step for day in by_day.slots_of(arrived) for step in margin}
         people = arrived.select("external_id").distinct()
-        nearby = spread_join(timeline.read(slots=days), people, ["external_id"])
         # A text is judged only if all the days on which its answer may lie were read.
         judged = [day for day in days if days.issuperset(range(day, day + FOLLOW_UP_DAYS + 1))]
         is_judged = F.unix_date(F.col("texted_at").cast("date")).isin(judged)
-        matches.apply(first_answers(nearby).where(is_judged), batch_id)
+        matches.apply(first_answers(timeline.read(slots=days), people).where(is_judged), batch_id)
 
     return StreamJob(spark, path, {"matches": each_update(arrivals, update)}, matches.read)
 
 
-def first_answers(timeline: DataFrame) -> DataFrame:
+def first_answers(timeline: DataFrame, people: DataFrame | None = None) -> DataFrame:
     """An as-of join: each text of ``timeline`` with its person's next answer, if that is soon.
 
-    Texts and answers are never paired. The next answer is found among a person's days, then among
-    a day's seconds, then among a second's instants, and each step hands its result down. A window
-    has one row per period, so the clock bounds its size even for an account that thousands share.
+    Texts and answers are never paired. A person's rows are shuffled once and read from the latest
+    back, unless they are too many for one task. ``people``, a table of distinct ``external_id``,
+    limits the result to theirs.
     """
+    person = ["external_id"]
+    hot = hot_groups(timeline, person)
+    is_hot = is_among(person, hot) if hot else F.lit(False)
+    ordinary, crowded = timeline.where(~is_hot), timeline.where(is_hot)
+    if people is not None:
+        ordinary = ordinary.join(people, person, "left_semi")
+        crowded = spread_join(crowded, people.where(is_hot), person, hot=hot)
+    texts = _next_answers(ordinary)
+    if hot:
+        texts = texts.unionByName(_next_answers_by_period(crowded))
+    return texts.select(
+        "table_name",
+        "external_id",
+        F.col("at").alias("texted_at"),
+        "answer.contact_id",
+        "answer.contacted_at",
+        "answer.support_int",
+    )
+
+
+def _own_answer() -> Column:
     answer = F.struct(F.col("at").alias("contacted_at"), "contact_id", "support_int")
+    return F.when(F.col("table_name").isNull(), answer)
+
+
+def _is_soon() -> Column:
+    return F.col("answer.contacted_at") <= F.col("at") + hours(24 * FOLLOW_UP_DAYS)
+
+
+def _next_answers(timeline: DataFrame) -> DataFrame:
+    """The distinct texts whose next ``answer`` is soon."""
+    # An answer at the very instant of a text is read after it, and so does not count for it.
+    order = [F.desc("at"), F.asc_nulls_last("table_name")]
+    later = group_window(["external_id"]).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    answer = F.min(_own_answer()).over(later).alias("answer")
+    answered = timeline.select("table_name", "external_id", "at", answer)
+    return answered.where(F.col("table_name").isNotNull() & _is_soon()).distinct()
+
+
+def _next_answers_by_period(timeline: DataFrame) -> DataFrame:
+    """The same as ``_next_answers``, for people with any number of rows.
+
+    The next answer is found among a person's days, then among a day's seconds, then among a
+    second's instants, and each step hands its result down. A window has one row per period, so the
+    clock bounds its size even for an account that thousands share.
+    """
     entries = timeline.select(
         "external_id",
         F.col("at").cast("date").alias("day"),
         (F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at")).alias("second"),
         "at",
         "table_name",
-        F.when(F.col("table_name").isNull(), answer).alias("answer"),
+        _own_answer().alias("answer"),
     )
     keys, texted = ["external_id"], None
     for period in ("day", "second", "at"):
@@ -172,12 +223,5 @@ def first_answers(timeline: DataFrame) -> DataFrame:
         texted = periods.withColumn("answer", following).where(F.size("lists") > 0)
         keys = [*keys, period]
 
-    is_soon = F.col("answer.contacted_at") <= F.col("at") + hours(24 * FOLLOW_UP_DAYS)
-    return texted.where(is_soon).select(
-        F.explode("lists").alias("table_name"),
-        "external_id",
-        F.col("at").alias("texted_at"),
-        "answer.contact_id",
-        "answer.contacted_at",
-        "answer.support_int",
-    )
+    table_name = F.explode("lists").alias("table_name")
+    return texted.where(_is_soon()).select(table_name, "external_id", "at", "answer")

@@ -277,3 +277,20 @@ def test_a_hundred_accounts_read_little_of_many_phones_and_offers(spark, tmp_pat
     folders = 2 * math.isqrt(60_000)
     assert 0 < share_read_by(feed, accounts=accounts) <= len(accounts) / folders
     assert feed.job().read().count() == 100
+
+
+def test_a_shared_account_does_not_make_everyones_rows_take_more_shuffles(strained, capsys):
+    schema = (
+        "external_id string, at timestamp_ntz, table_name string, "
+        "contact_id bigint, support_int int"
+    )
+    sent = [("shared", NOW + timedelta(hours=n)) for n in range(60)]
+    sent += [("ak_1", NOW), ("ak_2", NOW)]
+    soon = timedelta(minutes=1)
+    timeline = [(who, at, "a", None, None) for who, at in sent] * 2
+    timeline += [(who, at + soon * n, None, n, 1) for who, at in sent for n in (1, 2)]
+    people = frame(strained, "external_id string", [("shared",), ("ak_1",)])
+    matches = first_answers(frame(strained, schema, timeline), people)
+    matches.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("SortMergeJoin")[0]
+    assert rows(matches) == sorted(("a", who, at, 1, at + soon, 1) for who, at in sent[:-1])
