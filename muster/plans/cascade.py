@@ -13,7 +13,6 @@ from muster.plans.pull import Pull, selected_audience
 from muster.plans.spec import PullSpec
 from muster.sources.tables import Sources
 from muster.storage.lists import ListStore
-from muster.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,7 @@ def run_cascade(
 
     Every pull excludes the stored lists of the pulls before it. With ``resume``, whatever the
     store already holds from pulls with the same name and ``as_of`` is kept, so that a cascade
-    that stopped is finished by running it again.
+    that stopped is finished by running it again, with the audience that it began with.
     """
     steps = cascade_steps(sources, store, specs, resume)
     return [name for name, progress in steps if progress is Progress.PUBLISHED]
@@ -51,13 +50,18 @@ def cascade_steps(
     published: list[str] = []
     audiences: dict[tuple, DataFrame] = {}
     for position, spec in enumerate(specs):
+        # An audience takes a pass over the largest tables, so each is built only once. It is kept
+        # beside the first list that needs it, for the pulls that follow a stop.
+        key = (spec.audience.name, spec.voter_scores, spec.constituency)
+        kept = store.report(spec.name, "audience")
+        origin = {"audience": ascii(key), "pulled_at": spec.as_of.isoformat()}
         if resume and store.is_stored(spec.name, spec.as_of, after=published):
             pull = Pull(sources, store, spec)
+            if kept.exists() and origin.items() <= kept.notes().items():
+                audiences.setdefault(key, kept.read())
         else:
-            # An audience takes a pass over the largest tables, so each is built only once.
-            key = (spec.audience, spec.voter_scores, spec.constituency)
             if key not in audiences:
-                audiences[key] = materialize(selected_audience(sources, spec), "audience")
+                audiences[key] = kept.write(selected_audience(sources, spec), origin)
             later = [other.name for other in specs[position + 1 :]]
             pull = Pull(
                 sources, store, spec, audience=audiences[key], earlier=published, later=later

@@ -271,3 +271,10 @@ def test_a_list_that_asked_a_phone_before_the_week_does_not_ask_it_again(spark):
     texts = [(name, "+11005550001", NOW - timedelta(days)) for name, days in ages]
     table = frame(spark, "table_name string, cell string, texted_at timestamp_ntz", texts)
     assert rows(recent_asks(table, NOW)) == [(1005550001, 2)]
+
+
+def test_a_resumed_cascade_does_not_build_its_audience_again(spark, tables, store):
+    next(cascade_steps(sources_of(spark, **tables), store, tiers()))
+    without_people = sources_of(spark, **(tables | {"accounts": [], "phones": []}))
+    assert run_cascade(without_people, store, tiers()) == ["tier1", "tier2"]
+    assert people(store.table("tier2").read()) == ["ak_3"]
