@@ -47,11 +47,16 @@ class Matching:
     candidates: DataFrame
     names: DataFrame | None = None
 
+    @property
+    def name_key(self) -> list[str]:
+        """The columns that lead from a candidate to its ``names``."""
+        return [name for name in self.names.columns if name not in NAMES]
+
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Give some of the candidates the names of the audience row that they came from."""
         if self.names is None:
             return rows
-        return rows.join(self.names, [name for name in self.names.columns if name not in NAMES])
+        return rows.join(self.names, self.name_key)
 
     def stored(self) -> Matching:
         """The same matching, computed once so that several steps can read it."""

@@ -189,18 +189,17 @@ class Pull:
     @cached_property
     def rows(self) -> DataFrame:
         """The invitations in random order. Those to a state without a name cannot be worded."""
-        people = self.matching.with_names(self.assignment).select(
-            "external_id", "first_name", "last_name", "phone", "zip", *SELECTION_KEY
-        )
-        screened = mark_blocked(people, blocked_name_patterns(self.sources.lookups))
+        person = dict.fromkeys([*self.matching.name_key, "phone", "zip"])
+        people = self.assignment.select(*person, *SELECTION_KEY)
         hot = hot_groups(self.assignment, SELECTION_KEY)
+        worded = spread_join(people, self._worded_shifts(), SELECTION_KEY, hot=hot)
+        names = mark_blocked(self.matching.names, blocked_name_patterns(self.sources.lookups))
+        # The shuffle that brings people to their names is also the one that deals them out by lot.
         lot = F.xxhash64(F.lit(self.spec.rules.seed), "external_id")
-        shuffled = (
-            spread_join(screened, self._worded_shifts(), SELECTION_KEY, hot=hot)
-            .withColumnRenamed("event_id", "ak_event_id")
-            .repartition(lot)
-            .sortWithinPartitions(lot)
-        )
+        keys = ["lot", *self.matching.name_key]
+        worded, names = (side.withColumn("lot", lot).repartition(*keys) for side in (worded, names))
+        named = worded.join(names, keys).withColumnRenamed("event_id", "ak_event_id")
+        shuffled = named.sortWithinPartitions("lot")
         invited = messages.with_recipient_fields(shuffled)
         return invited.select(*(F.col(name).cast(kind) for name, kind in self.layout.items()))
 

@@ -278,3 +278,12 @@ def test_a_resumed_cascade_does_not_build_its_audience_again(spark, tables, stor
     without_people = sources_of(spark, **(tables | {"accounts": [], "phones": []}))
     assert run_cascade(without_people, store, tiers()) == ["tier1", "tier2"]
     assert people(store.table("tier2").read()) == ["ak_3"]
+
+
+def test_names_are_shuffled_once_on_their_way_into_a_list(strained, tables, tmp_path, capsys):
+    store = ListStore(strained, str(tmp_path))
+    listed = Pull(sources_of(strained, **tables), store, PullSpec("list", NOW)).rows
+    listed.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "last_name" in step for step in steps) == 1
+    assert people(listed) == ["ak_1", "ak_2", "ak_3"]
