@@ -116,7 +116,8 @@ def match_by_radius(
         people = homes.select(columns).repartition(tasks, "external_id")
         candidates = _draw_and_rank(people.join(F.broadcast(offers), place), rules.seed)
     else:
-        candidates = _match_zip_by_zip(homes.select(columns), offers, place, tasks, rules.seed)
+        people = homes.select(columns)
+        candidates = _match_zip_by_zip(people, offers, place, tasks, rules.seed, nearest_only)
     if nearest_only:
         candidates = candidates.where(F.col("proximity_rank") <= rules.depth)
     return Matching(candidates, homes.select("external_id", *place, *NAMES))
@@ -205,24 +206,60 @@ def _store_offers(offers: DataFrame) -> DataFrame:
 
 
 def _match_zip_by_zip(
-    homes: DataFrame, offers: DataFrame, place: list[str], tasks: int, seed: int
+    homes: DataFrame, offers: DataFrame, place: list[str], tasks: int, seed: int, are_few: bool
 ) -> DataFrame:
     """The candidates when the offers are too many to broadcast.
 
     People are brought to the offers of their ZIP, with crowded ZIPs salted. Only the matches of
-    the few people with several homes then have to be gathered from different tasks.
+    the few people with several homes then have to be gathered from different tasks. If a ZIP's
+    offers ``are_few``, they make one row, its *menu*, and the others' matches need no sorting.
     """
     hot = hot_groups(homes, place, _FAN_OUT)
-    people, offers, keys = salt(homes.withColumn("is_only", _is_only_home()), offers, place, hot)
-    settled = people.where("is_only").repartition(tasks, *keys).join(offers, keys)
-    scattered = people.where("NOT is_only").join(offers, keys)
-    return (
-        _draw_and_rank(settled, seed, colocated_by=keys)
-        .unionByName(_draw_and_rank(scattered, seed))
-        .drop("is_only", SALT)
+    homes = homes.withColumn("is_only", _is_only_home())
+    on_offer = _menus(offers, place) if are_few else offers
+    people, on_offer, keys = salt(homes.where("is_only"), on_offer, place, hot)
+    settled = people.repartition(tasks, *keys).join(on_offer, keys)
+    if are_few:
+        chosen = _choose_from_menu(settled, [*place, "external_id", "phone"], seed)
+    else:
+        chosen = _draw_and_rank(settled, seed, colocated_by=keys).drop("is_only", SALT)
+    scattered = spread_join(homes.where("NOT is_only").drop("is_only"), offers, place, hot=hot)
+    return chosen.unionByName(_draw_and_rank(scattered, seed))
+
+
+def _menus(offers: DataFrame, place: list[str]) -> DataFrame:
+    """Per place, the ``menu``: a list of offers for each event. Offers compare as they rank."""
+    offer = F.struct(
+        *("distance", "event_id", F.isnull("mobilize_id").alias("is_unlinked"), "mobilize_id"),
+        *("request_id", "capacity", "attendee_count"),
+    )
+    events = offers.repartition(*place).groupBy(*place, "mobilize_id")
+    shifts = events.agg(F.collect_list(offer).alias("shifts"))
+    return shifts.groupBy(*place).agg(F.collect_list("shifts").alias("menu"))
+
+
+def _choose_from_menu(people: DataFrame, columns: list[str], seed: int) -> DataFrame:
+    """What ``_draw_and_rank`` gives, for people who have all their offers on one ``menu``."""
+
+    def ticket(offer: Column) -> Column:
+        return F.struct(_lot(seed, offer["event_id"]).alias("lot"), offer.alias("offer"))
+
+    def draw(shifts: Column) -> Column:
+        drawn = F.array_min(F.transform(shifts, ticket))["offer"]
+        return F.when(F.size(shifts) == 1, shifts[0]).otherwise(drawn)
+
+    ranked = F.posexplode(F.sort_array(F.transform("menu", draw))).alias("nearer", "offer")
+    return people.select(*columns, ranked).select(
+        *columns,
+        *(f"offer.{name}" for name in _OFFER),
+        (F.col("nearer") + 1).alias("proximity_rank"),
     )
 
 
+def _lot(seed: int, event_id: Column) -> Column:
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), "external_id", event_id))
+
+
 def _is_only_home() -> Column:
     return F.count("*").over(group_window(["external_id"])) == 1
 
@@ -277,7 +314,7 @@ def _draw_and_rank(matches: DataFrame, seed: int, colocated_by: Sequence[str] =
     ``colocated_by`` names columns that are constant per person and partition ``matches`` already.
     """
     person = ["external_id", *colocated_by]
-    lot = F.md5(F.concat_ws("|", F.lit(str(seed)), "external_id", "event_id"))
+    lot = _lot(seed, F.col("event_id"))
     details = (name for name in (*_PERSON_ORDER, _PERSON_ROW) if name in matches.columns)
     ties = ["distance", "request_id", *details]
     drawn = first_per_group(matches, [*person, "mobilize_id"], [lot, *ties])

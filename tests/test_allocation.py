@@ -127,3 +127,12 @@ def test_matches_of_students_are_shuffled_once_and_without_names(strained, odd_d
 def test_nearest_people_are_limited_before_the_shuffle(spark, odd_dir, capsys):
     allocation.nearest_people_per_shift(spark, odd_dir).explain()
     assert "WindowGroupLimit" in capsys.readouterr().out.split("Exchange")[1]
+
+
+def test_the_nearest_matches_are_ranked_without_sorting_them_as_a_table(strained, odd_dir, capsys):
+    campaign = Campaign(strained, odd_dir)
+    nearest = campaign.matching(nearest_only=True).candidates
+    nearest.explain()
+    above_first_join = re.split("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)[0]
+    assert not re.search("Exchange|Window|Sort ", above_first_join)
+    assert rows(nearest) == rows(campaign.candidates().where("proximity_rank <= 5"))
