@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions.capacity import is_open, open_places, texts_needed
@@ -13,6 +13,7 @@ from muster.operators.allocation import fits, queue_up
 from muster.operators.components import connected_components, label_components, link_by_key
 from muster.operators.matching import reach
 from muster.operators.shifts import SELECTION_KEY
+from muster.operators.skew import group_window, tasks_for
 from muster.session import literal_table, union_all
 from muster.settings import Rules
 from muster.sources.lookups import states
@@ -187,20 +188,24 @@ def audience_outcomes(
 def rate_sweep(candidates: DataFrame, rates: Sequence[Decimal], depth: int) -> DataFrame:
     """The people, shifts and mean distance per proximity rank under each of ``rates``.
 
-    The queues do not depend on the rate, so all rates share one ranking and one shuffle.
+    The queues do not depend on the rate, so all rates share one ranking and one shuffle. Whoever
+    fits at one rate fits at all lower ones, so a candidate needs just one number for them all. It
+    is chosen at those of its rates at which no nearer one fits.
     """
-    choices = queue_up(candidates, depth).groupBy("external_id")
-    chosen = ("proximity_rank", "event_id", "distance")
-    per_rate = [
-        F.struct(
-            F.lit(rate).cast("decimal(9,6)").alias("rate"),
-            *(_of_first_fit(column, rate).alias(column) for column in chosen),
-        )
-        for rate in rates
-    ]
+    rising = sorted(set(rates))
+    fitting = sum(fits(rate).cast("int") for rate in rising).alias("fitting")
+    nearer = group_window(["external_id"]).orderBy("proximity_rank")
+    nearer = nearer.rowsBetween(Window.unboundedPreceding, -1)
+    all_rates = F.array(*(F.lit(rate).cast("decimal(9,6)") for rate in rising))
+    own_rates = F.slice(all_rates, F.col("settled") + 1, F.col("fitting") - F.col("settled"))
     per_shift = (
-        choices.agg(F.array(*per_rate).alias("per_rate"))
-        .select(F.inline("per_rate"))
+        queue_up(candidates, depth, rising[0])
+        .select("external_id", "proximity_rank", "event_id", "distance", fitting)
+        .where("fitting > 0")
+        .repartition(tasks_for(candidates), "external_id")
+        .withColumn("settled", F.zeroifnull(F.max("fitting").over(nearer)))
+        .where("fitting > settled")
+        .withColumn("rate", F.explode(own_rates))
         .groupBy("rate", "proximity_rank", "event_id")
         .agg(F.count("*").alias("people"), F.sum("distance").alias("miles"))
     )

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -9,6 +10,7 @@ from muster import ListStore, Pin, Pull, PullSpec, Rules
 from muster.jobs import allocation
 from muster.jobs.campaign import Campaign
 from muster.operators.matching import match_by_radius
+from muster.reports.allocation import rate_sweep
 from tests.odd_tables import write_odd_tables
 from tests.support import NOW, rows, shift, sources_of, town
 
@@ -136,3 +138,16 @@ def test_the_nearest_matches_are_ranked_without_sorting_them_as_a_table(strained
     above_first_join = re.split("SortMergeJoin|ShuffledHashJoin", capsys.readouterr().out)[0]
     assert not re.search("Exchange|Window|Sort ", above_first_join)
     assert rows(nearest) == rows(campaign.candidates().where("proximity_rank <= 5"))
+
+
+def test_a_sweep_holds_no_state_per_person_and_rate(pull, capsys):
+    candidates = pull(town(OVERFLOW, {A: 1, B: 1})).matching.candidates
+    swept = rate_sweep(candidates, [Decimal(1), Decimal("0.5")], 2)
+    swept.explain()
+    assert not re.search(r"Aggregate\(keys?=\[external_id", capsys.readouterr().out)
+    assert rows(swept) == [
+        (Decimal("0.5"), 1, 3, 2, 4 / 3),
+        (Decimal("0.5"), 2, 0, 0, None),
+        (1, 1, 2, 2, 1.0),
+        (1, 2, 1, 1, 3.0),
+    ]
