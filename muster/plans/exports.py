@@ -24,6 +24,9 @@ from muster.storage.scratch import materialize
 
 # The largest file that the texting tool accepts.
 UPLOAD_LIMIT = 18 * 1024 * 1024
+# A list that needs several files is measured in at least this many runs of records per file.
+_RUNS_PER_FILE = 16
+_RUN = ["table_name", "_run"]
 
 Target = CsvExport | str
 
@@ -120,6 +123,7 @@ def export_by_size(
             (F.sum(size) <= room).alias("_fits"),
             F.count_if(is_bulky).alias("_bulky_records"),
             (room + 1 - F.max(F.when(~is_bulky, size))).alias("_stride"),
+            F.ceil(F.log2(F.sum(size) / max(room, 1) * _RUNS_PER_FILE)).cast("int").alias("_bits"),
         )
     )
     lists = materialize(lists, "list-sizes")
@@ -129,16 +133,7 @@ def export_by_size(
     parts = parts.withColumn("part", F.lit(1))
     if not (too_long := lists.where("NOT _fits")).isEmpty():
         records = spread_join(rows, too_long, ["table_name"], hot=hot)
-        laid_out = running_totals(
-            records.withColumn("_bytes", record_bytes(columns)),
-            ["table_name"],
-            [_lot(columns, seed), *columns],
-            {"_nth_bulky": is_bulky.cast("int"), "_end": F.when(is_bulky, 0).otherwise(size)},
-            hot,
-        )
-        stride_number = F.expr("_bulky_records + 1 + (_end - _bytes) div _stride")
-        part = F.when(is_bulky, F.col("_nth_bulky")).otherwise(stride_number)
-        parts = parts.unionByName(laid_out.withColumn("part", part).select(parts.columns))
+        parts = parts.unionByName(_lay_out(records, columns, is_bulky, seed).select(parts.columns))
     files = _with_list_folder(parts).repartition("list", "part")
     return _export(files, target, columns, ["list", "part"], seed)
 
@@ -149,6 +144,40 @@ def exported_files(read_back: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return located.groupBy(located.columns).agg(F.count("*").alias("records"))
 
 
+def _lay_out(records: DataFrame, columns: Sequence[str], is_bulky: Column, seed: int) -> DataFrame:
+    """Give each record the ``part`` in which it begins when its list is laid out in lot order.
+
+    Records whose lots start with the same ``_bits`` lie together, in a *run*. The runs' sizes tell
+    where each begins, so only the records of those that reach into a second file are sorted.
+    """
+    lot, size = _lot(columns, seed), record_bytes(columns)
+    records = records.withColumn("_run", F.call_function("shiftright", lot, 64 - F.col("_bits")))
+    length = F.when(is_bulky, 0).otherwise(F.col("_bytes"))
+    runs = (
+        records.select(*_RUN, "_stride", size.alias("_bytes"))
+        .groupBy(*_RUN, "_stride")
+        .agg(F.count_if(is_bulky).alias("_bulky"), F.sum(length).alias("_length"))
+    )
+    ends = {"_bulky_so_far": F.col("_bulky"), "_stop": F.col("_length")}
+    runs = running_totals(materialize(runs, "runs"), ["table_name"], ["_run"], ends).selectExpr(
+        *_RUN,
+        "_bulky_so_far - _bulky AS _bulky_before",
+        "_stop - _length AS _start",
+        "_bulky = 0 AND (_stop - _length) div _stride = (_stop - 1) div _stride AS _is_whole",
+    )
+    runs, hot = materialize(runs, "runs"), hot_groups(records, _RUN)
+
+    whole = spread_join(records, runs.where("_is_whole"), _RUN, hot=hot)
+    whole = whole.withColumn("part", F.expr("_bulky_records + 1 + _start div _stride"))
+    split = spread_join(records, runs.where("NOT _is_whole"), _RUN, hot=hot)
+    split = materialize(split.withColumn("_bytes", size), "split-runs")
+    stride_number = F.expr("_bulky_records + 1 + (_start + _end - _bytes) div _stride")
+    part = F.when(is_bulky, F.expr("_bulky_before + _nth_bulky")).otherwise(stride_number)
+    amounts = {"_nth_bulky": is_bulky.cast("int"), "_end": length}
+    split = running_totals(split, _RUN, [lot, *columns], amounts).withColumn("part", part)
+    return whole.unionByName(split.select(whole.columns))
+
+
 def _with_list_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("list", folder_name(F.col("table_name")))
 

@@ -193,3 +193,13 @@ def test_lists_are_stored_in_sending_order(spark, sample_dir, tmp_path):
     stored = sql_rows(sample_dir, f"SELECT table_name, position FROM '{tmp_path}/*/*/*.parquet'")
     assert stored == rows(shuffled, "table_name", "position")
     assert [(len(stored),)] == sql_rows(sample_dir, "SELECT count(*) FROM past_lists")
+
+
+def test_only_records_near_the_end_of_a_file_are_sorted_to_cut_a_list(spark, tmp_path):
+    written = [("long", "c", f"{number:05d}") for number in range(4_000)]
+    limit = header_bytes(COLUMNS) + 13 * 1_000 + 12
+    with patch.object(exports, "running_totals", wraps=exports.running_totals) as sorting:
+        exports.export_by_size(frame(spark, SCHEMA, written), str(tmp_path), COLUMNS, limit)
+    assert sum(call.args[0].count() for call in sorting.call_args_list) < 500
+    assert [len(records(file)) for file in files(tmp_path)] == [1_000] * 4
+    assert sorted(record for file in files(tmp_path) for record in records(file)) == written
